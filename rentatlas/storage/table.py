@@ -4,9 +4,9 @@ Spark's ``overwrite`` mode deletes a table before it has a replacement, and ``ap
 a retry from new data. So every write goes to a folder of its own, and counts once Spark has put its
 ``_SUCCESS`` marker there::
 
-    <table>/version=000001-full/...
-    <table>/version=000002-append-<label>/...
-    <table>/version=000003-partitions-<label>/year=2021/month=6/...
+    <table>/table_version=000001-full/...
+    <table>/table_version=000002-append-<label>/...
+    <table>/table_version=000003-partitions-<label>/year=2021/month=6/...
 
 Nothing is ever deleted. One job writes to a table at a time; any number may read it.
 """
@@ -24,7 +24,7 @@ from rentatlas.storage import files
 
 _FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
 _LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_VERSION_FOLDER = re.compile(rf"version=(\d+)-({_FULL}|{_APPEND}|{_PARTITIONS})(?:-({_LABEL}))?")
+_VERSION_FOLDER = re.compile(rf"table_version=(\d+)-({_FULL}|{_APPEND}|{_PARTITIONS})(?:-({_LABEL}))?")
 
 
 def valid_label(label: str) -> str:
@@ -108,7 +108,7 @@ class StoredTable:
             .to(self.schema)
             .write.partitionBy(*self.partition_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/version={number:06d}-{kind}{suffix}")
+            .parquet(f"{self.path}/table_version={number:06d}-{kind}{suffix}")
         )
 
     def _versions(self) -> list[_Version]:
