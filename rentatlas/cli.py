@@ -1,0 +1,174 @@
+"""The command line: ``python -m rentatlas <job> ...``, or ``spark-submit`` with ``rentatlas/__main__.py``."""
+
+import argparse
+import logging
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentatlas.formatted.reconcile import ListingFormatter
+from rentatlas.formatted.zone import FormattedZone
+from rentatlas.functions.periods import month_ordinal
+from rentatlas.models.dataset import build_dataset
+from rentatlas.models.registry import ModelRegistry
+from rentatlas.models.regressors import RentModel, time_stamp
+from rentatlas.models.results import ModelZone
+from rentatlas.models.split import DEFAULT_SEED
+from rentatlas.plans.all_zones import JOBS, run_all_zones
+from rentatlas.plans.format_job import run_format_job, skipped_folders_table
+from rentatlas.plans.kpi_job import publish_star, run_kpi_job
+from rentatlas.plans.model_job import publish_model_results, run_model_job
+from rentatlas.sources.landing import Landing, LandingFiles, LandingTables
+from rentatlas.star.dashboard import export_dashboard
+from rentatlas.star.zone import StarZone
+from rentatlas.storage.database import Database
+from rentatlas.storage.scratch import materialized
+from rentatlas.storage.table import stored
+from rentatlas.streaming.listings import format_continuously
+from rentatlas.streaming.sinks import StreamRun
+
+# Credentials come from the environment, so that they show up in no process list or shell history.
+_CREDENTIAL_VARIABLES = {"user": "RENTATLAS_JDBC_USER", "password": "RENTATLAS_JDBC_PASSWORD"}
+_REPORT_ROWS_SHOWN = 100
+
+
+def _year_and_month(text: str) -> tuple[int, int]:
+    year, month = map(int, text.split("-"))
+    return year, month
+
+
+_OPTIONS = {
+    "--landing": {"required": True, "help": "root of the landing zone"},
+    "--tables": {"action": "store_true", "help": "the landing zone holds one Parquet table per input"},
+    "--formatted": {"required": True, "help": "output of the format job"},
+    "--star": {"required": True, "help": "output of the kpis job"},
+    "--models": {"required": True, "help": "output of the models job"},
+    "--model": {"required": True, "help": "folder of one saved model"},
+    "--registry": {"required": True, "help": "folder of the served model's versions and log"},
+    "--output": {"required": True, "help": "where to write"},
+    "--overwrite": {"action": "store_true", "help": "replace tables that exist"},
+    "--run-name": {"help": "resume the run of this name, or start it (default: the current time)"},
+    "--stop-after": {"choices": JOBS, "help": "leave the later jobs for another start"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the split and the trees"},
+    "--through": {"required": True, "type": _year_and_month, "metavar": "YYYY-MM", "help": "last complete month"},
+    "--url": {"required": True, "help": f"JDBC URL; log in with {' and '.join(_CREDENTIAL_VARIABLES.values())}"},
+    "--property": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "extra JDBC property"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+}
+
+
+def _landing(spark: SparkSession, args) -> Landing:
+    return LandingTables(spark, args.landing) if args.tables else LandingFiles(spark, args.landing)
+
+
+def _database(spark: SparkSession, args) -> Database:
+    login = {name: os.environ[variable] for name, variable in _CREDENTIAL_VARIABLES.items() if variable in os.environ}
+    return Database(spark, args.url, login | dict(pair.split("=", 1) for pair in args.property))
+
+
+def _format(spark: SparkSession, args) -> DataFrame:
+    """Turn the landing zone into the two formatted tables and list the folders that were skipped."""
+    run_format_job(spark, _landing(spark, args), args.output, overwrite=args.overwrite)
+    return skipped_folders_table(spark, args.output).read()
+
+
+def _kpis(spark: SparkSession, args) -> DataFrame:
+    """Build the star schema from the formatted tables."""
+    return run_kpi_job(spark, args.formatted, args.output, overwrite=args.overwrite)
+
+
+def _models(spark: SparkSession, args) -> DataFrame:
+    """Train, evaluate and save the four rent models."""
+    run_name = args.run_name or time_stamp()
+    zone = run_model_job(spark, args.formatted, args.output, run_name=run_name, seed=args.seed)
+    return zone.metrics.written_as(run_name)
+
+
+def _run(spark: SparkSession, args) -> DataFrame:
+    """Run format, kpis and models as one run that can be resumed."""
+    options = {"overwrite": args.overwrite, "stop_after": args.stop_after}
+    return run_all_zones(spark, _landing(spark, args), args.output, args.run_name or time_stamp(), **options)
+
+
+def _publish_star(spark: SparkSession, args) -> DataFrame:
+    """Replace the star schema in a database."""
+    return publish_star(StarZone(spark, args.star), _database(spark, args))
+
+
+def _publish_models(spark: SparkSession, args) -> DataFrame:
+    """Add the model results that a database lacks."""
+    return publish_model_results(ModelZone(spark, args.models), _database(spark, args))
+
+
+def _export(spark: SparkSession, args) -> None:
+    """Write the star schema as one flat table for the dashboard."""
+    export_dashboard(StarZone(spark, args.star), args.output)
+
+
+def _score(spark: SparkSession, args) -> None:
+    """Estimate the rent of the formatted listings with a saved model."""
+    scores = RentModel.load(spark, args.model).score(build_dataset(FormattedZone(spark, args.formatted)))
+    stored(scores, args.output, overwrite=args.overwrite)
+
+
+def _refresh(spark: SparkSession, args) -> DataFrame:
+    """Deploy a first served model, or review the new months and retrain it if it has degraded."""
+    is_complete = month_ordinal(F.col("year"), F.col("month")) <= month_ordinal(*args.through)
+    dataset = materialized(build_dataset(FormattedZone(spark, args.formatted)).where(is_complete), "dataset")
+    registry = ModelRegistry(spark, args.registry)
+    registry.deploy(dataset, *args.through)
+    registry.review(dataset)
+    return registry.log.read().orderBy(F.desc("event_no"))
+
+
+def _roll_back(spark: SparkSession, args) -> DataFrame:
+    """Serve the previous version of the model again."""
+    registry = ModelRegistry(spark, args.registry)
+    registry.roll_back()
+    return registry.log.read().orderBy(F.desc("event_no"))
+
+
+def _stream(spark: SparkSession, args) -> None:
+    """Append listings to the formatted table as their files land."""
+    landing, table = LandingFiles(spark, args.landing), FormattedZone(spark, args.output).listings_table
+    run = StreamRun(args.checkpoint, args.interval)
+    format_continuously(landing.listing_stream(), ListingFormatter.of(landing), table, run).awaitTermination()
+
+
+_COMMANDS = {
+    "format": (_format, "--landing --tables --output --overwrite"),
+    "kpis": (_kpis, "--formatted --output --overwrite"),
+    "models": (_models, "--formatted --output --run-name --seed"),
+    "run": (_run, "--landing --tables --output --run-name --overwrite --stop-after"),
+    "publish-star": (_publish_star, "--star --url --property"),
+    "publish-models": (_publish_models, "--models --url --property"),
+    "export": (_export, "--star --output"),
+    "score": (_score, "--formatted --model --output --overwrite"),
+    "refresh": (_refresh, "--formatted --registry --through"),
+    "roll-back": (_roll_back, "--registry"),
+    "stream": (_stream, "--landing --output --checkpoint --interval"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rentatlas", description="Rental market analytics on Spark.")
+    commands = parser.add_subparsers(dest="name", required=True)
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for option in options.split():
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job in the session that ``spark-submit`` configured, and print its report."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rentatlas").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"rentatlas {args.name}").getOrCreate()
+    if (report := args.job(spark, args)) is not None:
+        report.show(_REPORT_ROWS_SHOWN, truncate=False)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from rentatlas import schemas
 from rentatlas.formatted.names import income_names, rent_names, with_canonical_name
-from rentatlas.functions.stats import total
 from rentatlas.operators.joins import SideTable, null_safe_join
-from rentatlas.sources.incidents import typed_reports
+from rentatlas.sources.incidents import incident_totals
 from rentatlas.sources.landing import Landing, LandingTables
 from rentatlas.sources.listings import dated_listings
 
@@ -33,8 +32,7 @@ def _canonical_listings(matched: DataFrame) -> DataFrame:
 
 def reconcile_incidents(incidents: DataFrame, income_lookup: DataFrame) -> DataFrame:
     """Incident totals per reported place and month. Two spellings of one place stay two totals."""
-    totals = typed_reports(incidents).groupBy(*REPORT_GROUP).agg(total(F.col("n_incidents")).alias("incidents"))
-    matched = null_safe_join(totals, income_names(income_lookup), ["neighborhood"])
+    matched = null_safe_join(incident_totals(incidents, REPORT_GROUP), income_names(income_lookup), ["neighborhood"])
     others = [name for name in REPORT_GROUP if name != "neighborhood"]
     return with_canonical_name(matched).select("neighborhood", "id_neighborhood", *others, "incidents")
 
@@ -58,7 +56,7 @@ class ListingFormatter:
 
     def __init__(self, incidents: DataFrame, income_lookup: DataFrame, rent_lookup: DataFrame):
         totals = reconcile_incidents(incidents, income_lookup).select("id_neighborhood", "year", "month", "incidents")
-        self.place_months = SideTable(totals.join(rent_names(rent_lookup), "id_neighborhood"))
+        self.place_months = SideTable(totals.dropna().join(rent_names(rent_lookup), "id_neighborhood"))
 
     @classmethod
     def of(cls, landing: Landing) -> "ListingFormatter":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _DATED_FOLDER = r"\A[0-9]{4}_[0-9]{1,2}_"
-_SNAPSHOT_FOLDER = _DATED_FOLDER + r"([0-9]{1,2})_"
+_SNAPSHOT_FOLDER = _DATED_FOLDER + r"[0-9]{1,2}_"
 
 
 def is_dated(folder: Column) -> Column:
@@ -27,9 +27,8 @@ def folder_month(folder: Column) -> Column:
 
 def snapshot_date(folder: Column) -> Column:
     """The calendar day that a folder name starts with; null if it has none or the day does not exist."""
-    day = F.regexp_extract(folder, _SNAPSHOT_FOLDER, 1).try_cast("int")
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(folder_year(folder), folder_month(folder), day, *midnight).cast("date")
+    day = F.replace(F.substring_index(folder, "_", 3), F.lit("_"), F.lit("-"))
+    return F.when(folder.rlike(_SNAPSHOT_FOLDER), day.try_cast("date"))
 
 
 def is_calendar_month(month: Column) -> Column:

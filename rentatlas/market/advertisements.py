@@ -65,9 +65,8 @@ def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current advertisements from one load per calendar year of arrival."""
     listings, arrival_year = LandingTables(spark, data_dir).listings, F.year("landed_at")
     current = CurrentListings(spark, scratch_folder(spark, "current-listings"))
-    loads = listings.groupBy(arrival_year).agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string"))
-    for _, *period in sorted(loads.collect()):
-        current.merge(listings.where(F.col("landed_at").between(*(F.lit(end).cast("timestamp_ntz") for end in period))))
+    for (year,) in sorted(listings.select(arrival_year).distinct().collect()):
+        current.merge(listings.where(arrival_year == year))
     return current.read()
 
 

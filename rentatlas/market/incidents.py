@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from rentatlas.formatted.names import distinct_ids, income_names
 from rentatlas.formatted.reconcile import reconcile_incidents, reconcile_income
-from rentatlas.functions.stats import total
 from rentatlas.models.dataset import income_by_listing_year
 from rentatlas.operators.joins import null_safe_join
-from rentatlas.sources.incidents import typed_reports
+from rentatlas.sources.incidents import incident_totals
 from rentatlas.sources.landing import LandingTables
 
 _PLACE_YEAR = ["id_neighborhood", "year"]
@@ -24,12 +23,7 @@ def incident_rates(reconciled_incidents: DataFrame, income: DataFrame) -> DataFr
 
 def commonest_types(incidents: DataFrame, income_lookup: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` incident codes of each place and year, with their share of all its incidents."""
-    reported = (
-        typed_reports(incidents)
-        .groupBy("neighborhood", "year", "incident_code")
-        .agg(total(F.col("n_incidents")).alias("incidents"))
-        .dropna(subset=["year", "incident_code"])
-    )
+    reported = incident_totals(incidents, ["neighborhood", "year", "incident_code"]).dropna(subset=["year", "incident_code"])
     matched = null_safe_join(reported, distinct_ids(income_names(income_lookup)), ["neighborhood"])
     by_type = matched.groupBy(*_PLACE_YEAR, "incident_code").agg(F.sum("incidents").alias("incidents"))
     # A rank filter alone lets Spark keep only the leaders of each partition before the shuffle. A windowed

@@ -2,8 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -58,7 +56,7 @@ def with_numeric_features(rows: DataFrame, floors: FloorImputer) -> DataFrame:
 
 def has_values(features: Sequence[str]) -> Column:
     """Whether a row from :func:`with_numeric_features` has a value for each of the features."""
-    return reduce(and_, (F.col(_column_of(feature)).isNotNull() for feature in features))
+    return F.expr(" AND ".join(f"{_column_of(feature)} IS NOT NULL" for feature in features))
 
 
 def is_usable() -> Column:
@@ -128,10 +126,13 @@ class FeatureEncoder:
         self.floors.save(f"{path}/floor_medians")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``. Where a number is missing, its slot is NaN and ``has_features`` is false."""
+        """Add ``features`` to rows of the modelling dataset. The slot of a missing number is NaN."""
+        return self.assemble(with_numeric_features(rows, self.floors))
+
+    def assemble(self, filled: DataFrame) -> DataFrame:
+        """The part of :meth:`encode` after :func:`with_numeric_features`. It keeps partitions and order."""
         labels = {f"{name}_label": F.concat(F.lit(_LABEL_PREFIX), name) for name in CATEGORICAL_FEATURES}
-        prepared = with_numeric_features(rows, self.floors)
-        return self._pipeline.transform(prepared.withColumns({**labels, "has_features": has_values(self.numeric_features)}))
+        return self._pipeline.transform(filled.withColumns(labels))
 
 
 def _vector_pipeline(spark: SparkSession, slots: Sequence[Slot]) -> PipelineModel:

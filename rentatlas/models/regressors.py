@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rentatlas.concurrency import in_parallel, run_together
 from rentatlas.models.dataset import LABEL
-from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, is_usable
+from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable, with_numeric_features
 from rentatlas.models.floors import FloorImputer
 from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.schemas import MODEL_DATASET
@@ -47,7 +47,9 @@ def standard_regressors(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
         BOOSTED_TREES: GBTRegressor(labelCol=LABEL, maxIter=20, maxDepth=5, stepSize=0.1, seed=seed),
         RANDOM_FOREST: random_forest(seed=seed),
         DECISION_TREE: DecisionTreeRegressor(labelCol=LABEL, maxDepth=5, seed=seed),
-        LINEAR: LinearRegression(labelCol=LABEL),
+        # One-hot blocks are collinear, so Spark solves the normal equations iteratively, without reading the
+        # rows again. Its default of 100 steps can stop short of the least squared error.
+        LINEAR: LinearRegression(labelCol=LABEL, regParam=0.0, maxIter=2_000, tol=1e-10),
     }
 
 
@@ -101,9 +103,8 @@ def score_together(models: Mapping[str, RentModel], rows: DataFrame) -> DataFram
     encoder = next(iter(models.values())).encoder
     if any(model.encoder is not encoder for model in models.values()):
         raise ValueError("models that are scored together must come from one training set")
-    scored = encoder.encode(rows)
+    scored, estimate = encoder.encode(rows), F.when(has_values(encoder.numeric_features), F.col("_estimate"))
     for name, model in models.items():
-        estimate = F.when(F.col("has_features"), F.col("_estimate"))
         scored = model.regressor.transform(scored, {model.regressor.predictionCol: "_estimate"})
         scored = scored.withColumn(name, estimate).drop("_estimate")
     return scored.select(*(name for name in rows.columns if name != "usable"), *models, is_usable().alias("usable"))
@@ -137,9 +138,9 @@ def training_set(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) ->
         raise ValueError("no training row has a price and all numeric features")
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(rows / _MAX_ROWS_PER_PARTITION), min(cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION)))
-    row_hash = F.xxhash64(*MODEL_DATASET.fieldNames())
-    placed = encoder.encode(train).where(is_usable()).select("features", LABEL, row_hash.alias("_hash"))
-    vectors = placed.repartition(partitions, "_hash").sortWithinPartitions("_hash").drop("_hash").persist()
+    usable = with_numeric_features(train, encoder.floors).where(is_usable())
+    placed = usable.withColumn("_hash", F.xxhash64(*MODEL_DATASET.fieldNames())).repartition(partitions, "_hash")
+    vectors = encoder.assemble(placed.sortWithinPartitions("_hash")).select("features", LABEL).persist()
     try:
         vectors.count()
         yield TrainingSet(encoder, vectors, rows)

@@ -1,10 +1,9 @@
 """Relational constraints checked on whole DataFrames, so that a bad row is set aside, not fatal."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A relational table: enforced by :func:`enforce`, and turned into DDL by the database sink."""
+    """A relational table: enforced by :class:`Checked`, and turned into DDL by the database sink."""
 
     name: str
     schema: StructType
@@ -33,51 +32,55 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
 
-class Checked(NamedTuple):
-    """Every candidate is in exactly one of the two; ``rejected`` has an extra ``reason`` column."""
+class Checked:
+    """Candidates split by the constraints of ``spec``: each is in exactly one of ``accepted`` and ``rejected``.
 
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def enforce(candidates: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> Checked:
-    """Split candidates by the constraints of ``spec``, given the accepted rows of its parents by name.
-
-    The first broken constraint gives the reason: ``too_long``, ``null_key``, ``duplicate_key``, then
+    The first broken constraint gives the ``reason``: ``too_long``, ``null_key``, ``duplicate_key``, then
     that of each foreign key. Of the rows that share a primary key, the smallest by the other columns
-    stays (nulls last), so the outcome does not depend on the order of the input.
+    stays (nulls last), so the outcome does not depend on the order of the input. ``parent_rows`` gives
+    the accepted rows of a parent table.
     """
-    rows = candidates.select(*spec.schema.fieldNames()).to(spec.schema)
-    too_long = _any(F.length(column) > limit for column, limit in spec.max_lengths.items())
-    null_key = _any(F.col(column).isNull() for column in spec.primary_key)
-    rows, rejected = _split(rows.withColumn("reason", F.when(too_long, "too_long").when(null_key, "null_key")))
 
-    if spec.primary_key:
-        others = [F.col(name) for name in rows.columns if name not in spec.primary_key]
-        winners = first_per_key(rows, spec.primary_key, nulls_last(*others))
-        rejected = rejected.unionByName(rows.exceptAll(winners).withColumn("reason", F.lit("duplicate_key")))
-        rows = winners
+    def __init__(self, candidates: DataFrame, spec: TableSpec, parent_rows: Callable[[TableSpec], DataFrame] | None = None):
+        too_long = _any(F.length(column) > limit for column, limit in spec.max_lengths.items())
+        null_key = _any(map(F.isnull, spec.primary_key))
+        self._valued = candidates.to(spec.schema).withColumn("reason", F.when(too_long, "too_long").when(null_key, "null_key"))
+        self._spec = spec
+
+        self._unique = _passed(self._valued)
+        if spec.primary_key:
+            others = [F.col(name) for name in spec.schema.fieldNames() if name not in spec.primary_key]
+            self._unique = first_per_key(self._unique, spec.primary_key, nulls_last(*others))
 
-    if spec.foreign_keys:
-        rows, orphans = _split(_with_orphan_reason(rows, spec.foreign_keys, parents or {}))
-        rejected = rejected.unionByName(orphans)
-    return Checked(rows, rejected)
+        self._linked = _with_orphan_reason(self._unique, spec.foreign_keys, parent_rows)
+        self.accepted = _passed(self._linked)
 
+    @property
+    def rejected(self) -> DataFrame:
+        rejected = _failed(self._valued).unionByName(_failed(self._linked))
+        if not self._spec.primary_key:
+            return rejected
+        duplicates = _passed(self._valued).exceptAll(self._unique)
+        return rejected.unionByName(duplicates.withColumn("reason", F.lit("duplicate_key")))
 
-def _any(conditions) -> Column:
+
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _split(rows: DataFrame) -> Checked:
-    passed = F.col("reason").isNull()
-    return Checked(rows.where(passed).drop("reason"), rows.where(~passed))
+def _passed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("reason")).drop("reason")
+
+
+def _failed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("reason"))
 
 
-def _with_orphan_reason(rows: DataFrame, keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
+def _with_orphan_reason(rows: DataFrame, keys: Sequence[ForeignKey], parent_rows) -> DataFrame:
     columns, reasons = rows.columns, []
     for key in keys:
         found = f"_parent_{key.column}"
-        parent_keys = parents[key.parent.name].select(F.col(key.column).alias(found))
+        parent_keys = parent_rows(key.parent).select(F.col(key.column).alias(found))
         rows = rows.join(parent_keys, F.col(key.column) == F.col(found), "left")
-        reasons.append(F.when(F.col(key.column).isNotNull() & F.col(found).isNull(), key.reason))
-    return rows.select(*columns, F.coalesce(*reasons).alias("reason"))
+        reasons.append(F.when(F.isnotnull(key.column) & F.isnull(found), key.reason))
+    return rows.select(*columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias("reason"))

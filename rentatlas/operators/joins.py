@@ -1,12 +1,10 @@
 """Equi-joins in which null matches null and a hot key cannot pile up in one task."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from rentatlas.storage.scratch import checkpointed
 
@@ -14,13 +12,13 @@ BROADCAST_LIMIT_SETTING = "spark.rentatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 16
-_FIELD_BYTES = 8
+_WORD_BYTES = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, on, how)``, but null keys match. For inner, left, semi and anti joins."""
     aliases = {key: f"_right_{key}" for key in on}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -35,8 +33,7 @@ class SideTable:
     def __init__(self, frame: DataFrame, *, is_stored: bool = False):
         """Pass ``is_stored`` for a frame that is read straight from files and is cheap to read again."""
         self.frame = frame if is_stored else checkpointed(frame)
-        row_bytes = reduce(add, map(_field_bytes, frame.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-        self.rows, size = self.frame.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+        self.rows, size = self.frame.agg(F.count("*"), F.sum(_row_bytes(frame.schema))).collect()[0]
         limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.is_broadcast = (size or 0) <= limit
 
@@ -54,13 +51,15 @@ def enrich(large: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inn
     return SideTable(side).join_to(large, on, how)
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if not isinstance(field.dataType, AtomicType):
-        value = value.cast("string")
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_FIELD_BYTES)
-    return 2 * _FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+def _row_bytes(schema: StructType) -> Column:
+    """The size of a row in Spark's internal format: a word per field, plus what its texts and lists hold."""
+    lengths = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
+        for field in schema
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType)
+    ]
+    fixed = _ROW_OVERHEAD_BYTES + _WORD_BYTES * (len(schema) + len(lengths))
+    return F.expr(" + ".join([f"{fixed}L", *lengths]))
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:

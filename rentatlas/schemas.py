@@ -77,6 +77,7 @@ INCOME_DOCS = record(
     info=ArrayType(record(year=INT, pop=LONG, rfd=DOUBLE)),
 )
 INCOME_LINES = record(file_name=TEXT, line_no=LONG, exported_at=LOCAL_TIME, line=TEXT)
+INCOME_ENTRY = record(neigh_name=TEXT, district_name=TEXT, year=INT, population=LONG, rfd=DOUBLE)
 
 # An income document as the document store exports it. The name key really ends in a space.
 INCOME_NAME_KEY = "neigh_name "

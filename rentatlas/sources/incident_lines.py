@@ -1,58 +1,47 @@
 """Raw CSV lines from the annex offices, parsed one by one so that a broken line harms no other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentatlas import schemas
 from rentatlas.functions.stats import total
+from rentatlas.schemas import INCIDENT_REPORT, INCIDENT_TEXT, LONG, TEXT, record
 from rentatlas.sources.incidents import typed_reports
 from rentatlas.sources.landing import LandingTables
-from rentatlas.sources.quarantine import store_parsed
+from rentatlas.sources.quarantine import ParsedLines
 from rentatlas.storage.scratch import scratch_folder
 
-_FIELD_NAMES = schemas.INCIDENT_REPORT.fieldNames()
+# All fields are read as text, so the only way for a line to be corrupt is to have too few or too many.
+_LINE_SCHEMA = record(INCIDENT_TEXT, _miscounted=TEXT).simpleString()
+_LINE_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
-# Spark's CSV parser hides how many fields a line had and gives up on stray quotes, so fields are cut
-# by pattern. The quantifiers are possessive: no backtracking, and no recursion on very long lines.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+# The quantifiers are possessive: no backtracking, and no recursion on very long lines.
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def parse_incident_lines(lines: DataFrame) -> DataFrame:
     """Type every data line and give it an ``outcome``: ``ok``, ``field_count`` or ``no_period``.
 
-    Headers (line 1) and empty lines are skipped. A header repeated in mid-file has no period.
+    Headers (line 1) and empty lines are skipped. A header repeated in mid-file has no period. A quote
+    that is left open runs to the end of its own line.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), 1)
-    # Exploding a one-element array keeps the optimizer from copying the split into every later filter.
-    split = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", "line", F.explode(F.array(fields)).alias("fields")
-    )
-    texts = {name: _unquoted(F.get("fields", position)) for position, name in enumerate(_FIELD_NAMES)}
+    line = F.col("line")
+    closed = F.when(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"'))).otherwise(line)
+    # As the output of a generator, the fields cannot be inlined into later filters and parsed again.
+    fields = F.inline(F.array(F.from_csv(closed, _LINE_SCHEMA, _LINE_OPTIONS)))
+    reports = typed_reports(lines.where((F.col("line_no") > 1) & (line != "")).select("*", fields))
     outcome = (
-        F.when(F.size("fields") != len(_FIELD_NAMES), "field_count")
+        F.when(F.col("_miscounted").isNotNull(), "field_count")
         .when(F.col("year").isNull() | F.col("month").isNull(), "no_period")
         .otherwise("ok")
     )
-    reports = typed_reports(split.withColumns(texts))
-    return reports.select("file_name", "line_no", outcome.alias("outcome"), *_FIELD_NAMES, "line")
-
+    return reports.select("file_name", "line_no", outcome.alias("outcome"), *INCIDENT_REPORT.fieldNames(), line)
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
-
-def ingest_incident_lines(lines: DataFrame, output: str, *, overwrite: bool = False) -> DataFrame:
-    """Store good reports and quarantine broken lines under ``output``; return the outcome of each line."""
-    return store_parsed(
-        parse_incident_lines(lines),
-        output,
-        is_bad=F.col("outcome") != "ok",
-        identity=["file_name", "line_no"],
-        overwrite=overwrite,
-    )
+def ingest_incident_lines(lines: DataFrame, output: str, *, overwrite: bool = False) -> ParsedLines:
+    """Store the good reports and quarantine the broken lines under ``output``."""
+    store = ParsedLines(lines.sparkSession, output, record(file_name=TEXT, line_no=LONG), INCIDENT_REPORT)
+    return store.write(parse_incident_lines(lines), F.col("outcome") != "ok", overwrite=overwrite)
 
 
 def combined_monthly_totals(incidents: DataFrame, annex_lines: DataFrame) -> DataFrame:
@@ -74,7 +63,8 @@ def combined_monthly_totals(incidents: DataFrame, annex_lines: DataFrame) -> Dat
 
 def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the annex CSV lines into typed reports and quarantine the broken ones."""
-    return ingest_incident_lines(LandingTables(spark, data_dir).incident_lines, scratch_folder(spark, "annex"))
+    lines = LandingTables(spark, data_dir).incident_lines
+    return ingest_incident_lines(lines, scratch_folder(spark, "annex")).outcomes()
 
 
 def incident_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:

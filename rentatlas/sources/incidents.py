@@ -1,10 +1,13 @@
 """Incident deliveries: CSV files with a header, read by position as text and typed afterwards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rentatlas import schemas
+from rentatlas.functions.stats import total
 from rentatlas.functions.text import empty_to_null, truncated_decimal
 from rentatlas.sources import ACCEPT_LATE_FILES
 
@@ -23,7 +26,18 @@ def stream_incident_files(spark: SparkSession, path: str, **options) -> DataFram
 
 def typed_reports(incidents: DataFrame) -> DataFrame:
     """Give the text fields their declared types. Empty text and unreadable numbers become null."""
-    return incidents.withColumns({field.name: _typed(field) for field in schemas.INCIDENT_REPORT})
+    present = set(incidents.columns)
+    return incidents.withColumns({field.name: _typed(field) for field in schemas.INCIDENT_REPORT if field.name in present})
+
+
+def incident_totals(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``incidents``, the sum of the readable counts or else 0, for each combination of the typed ``keys``.
+
+    Reports are first totalled by the keys' raw text, so each spelling of a month is parsed once per
+    group instead of once per report. The second, small aggregate merges spellings such as 8 and 08.
+    """
+    by_spelling = incidents.groupBy(*keys).agg(total(_typed(schemas.INCIDENT_REPORT["n_incidents"])).alias("incidents"))
+    return typed_reports(by_spelling).groupBy(*keys).agg(F.sum("incidents").alias("incidents"))
 
 
 def _typed(field: StructField) -> Column:

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rentatlas import schemas
+from rentatlas.schemas import BOOLEAN, INCOME_ENTRY, INCOME_EXPORT, INCOME_NAME_KEY, INT, LOCAL_TIME, LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
-from rentatlas.sources.quarantine import store_parsed
+from rentatlas.sources.quarantine import ParsedLines
 from rentatlas.storage.scratch import scratch_folder
 
-_ENVELOPE = schemas.record(
-    items=ArrayType(schemas.record(schemas.INCOME_EXPORT, _end_of_line=schemas.BOOLEAN)),
-    _corrupt=schemas.TEXT,
+_ENVELOPE = record(
+    items=ArrayType(record(INCOME_EXPORT, _end_of_line=BOOLEAN)),
+    _corrupt=TEXT,
 )
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
@@ -51,7 +51,7 @@ def parse_income_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("entry_no"),
         outcome.alias("outcome"),
-        document[schemas.INCOME_NAME_KEY].alias("neigh_name"),
+        document[INCOME_NAME_KEY].alias("neigh_name"),
         document["district_name"].alias("district_name"),
         entry["year"].alias("year"),
         entry["pop"].alias("population"),
@@ -61,18 +61,14 @@ def parse_income_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_income_lines(lines: DataFrame, output: str, *, overwrite: bool = False) -> DataFrame:
-    """Store typed entries and quarantine malformed lines under ``output``; return the rows of both."""
-    return store_parsed(
-        parse_income_lines(lines),
-        output,
-        is_bad=F.col("outcome") == "malformed",
-        identity=["file_name", "line_no", "entry_no", "exported_at"],
-        overwrite=overwrite,
-    )
+def ingest_income_lines(lines: DataFrame, output: str, *, overwrite: bool = False) -> ParsedLines:
+    """Store the typed entries and quarantine the malformed lines under ``output``."""
+    source = record(file_name=TEXT, line_no=LONG, entry_no=INT, exported_at=LOCAL_TIME)
+    store = ParsedLines(lines.sparkSession, output, source, INCOME_ENTRY)
+    return store.write(parse_income_lines(lines), F.col("outcome") == "malformed", overwrite=overwrite)
 
 
 def income_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse exported income documents, flatten their yearly entries and quarantine malformed lines."""
     lines = LandingTables(spark, data_dir).income_lines
-    return ingest_income_lines(lines, scratch_folder(spark, "income-exports")).drop("exported_at")
+    return ingest_income_lines(lines, scratch_folder(spark, "income-exports")).outcomes().drop("exported_at")

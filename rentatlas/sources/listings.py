@@ -1,6 +1,6 @@
 """Listing snapshots: a tree of Parquet files in which only the top folder says when they were taken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas import schemas
@@ -14,13 +14,14 @@ PORTAL_SPELLING = {"price_by_area": "priceByArea", "property_type": "propertyTyp
 
 _FILE_SCHEMA = schemas.record(**{PORTAL_SPELLING.get(f.name, f.name): f.dataType for f in schemas.LISTING_FILE})
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_PARTITION_KEY = "folder="
 
 
 def read_listing_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every listing under ``root`` in one scan, with the name of its top folder as ``folder``.
 
     Folders may be plain (``2020_08_06_portal``) or partition-style (``folder=2020_08_06_portal``).
-    A file directly under the root has an empty folder name. A column that a file lacks is null.
+    A file directly under the root is its own folder. A column that a file lacks is null.
     """
     return _with_folder(spark.read.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS).parquet(root), root)
 
@@ -32,16 +33,19 @@ def stream_listing_tree(spark: SparkSession, root: str, **options) -> DataFrame:
 
 
 def _with_folder(rows: DataFrame, root: str) -> DataFrame:
-    root_path = files.encoded_path(rows.sparkSession, root)
-    top_folder = rf"\A[^/]*(?://[^/]*)?\Q{root_path}\E/([^/]*)/"
-    name = _percent_decoded(F.regexp_extract("_metadata.file_path", top_folder, 1))
-    key = "folder="
-    folder = F.when(name.startswith(key), _percent_decoded(F.substr(name, F.lit(len(key) + 1)))).otherwise(name)
-    columns = [F.col(PORTAL_SPELLING.get(column, column)).alias(column) for column in schemas.LISTING_FILE.fieldNames()]
-    return rows.select(*columns, folder.alias("folder"))
-
-
-def _percent_decoded(text):
+    path, depth = F.col("_metadata.file_path"), files.depth(rows.sparkSession, root) + 2
+    up_to_folder = F.when(path.contains("://"), F.substring_index(path, "/", depth + 2)).otherwise(
+        F.substring_index(path, "/", depth)
+    )
+    columns = (F.col(PORTAL_SPELLING.get(column, column)).alias(column) for column in schemas.LISTING_FILE.fieldNames())
+    # As the output of a generator, the name is cut from the path once and not again for each use.
+    named = rows.select(*columns, F.explode(F.array(F.substring_index(up_to_folder, "/", -1))).alias("folder"))
+    name = _percent_decoded(F.col("folder"))
+    partition_value = _percent_decoded(F.substr(name, F.lit(len(_PARTITION_KEY) + 1)))
+    return named.withColumn("folder", F.when(name.startswith(_PARTITION_KEY), partition_value).otherwise(name))
+
+
+def _percent_decoded(text: Column) -> Column:
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 

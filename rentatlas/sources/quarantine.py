@@ -1,26 +1,40 @@
-"""Storing the result of a line parser: typed rows in one table, bad lines verbatim in another."""
+"""Storing the result of a line parser: good rows typed, bad lines verbatim with the reason."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rentatlas.concurrency import run_together
-from rentatlas.storage.table import stored
+from rentatlas.schemas import TEXT, record
+from rentatlas.storage.table import StoredTable
 
 
-def store_parsed(
-    parsed: DataFrame, output: str, *, is_bad: Column, identity: Sequence[str], overwrite: bool = False
-) -> DataFrame:
-    """Write ``<output>/typed`` and ``<output>/quarantine`` and return the rows of both.
+class ParsedLines:
+    """A typed table and its quarantine, as the folders ``part=typed`` and ``part=quarantine`` of one write.
 
-    ``parsed`` carries the raw ``line`` and an ``outcome``. A quarantined row keeps those two and the
-    ``identity`` columns; in the returned frame its typed columns are null.
+    So every line is parsed once, and neither can exist without the other. ``source`` has the columns that
+    say where a row came from, and ``values`` those that a good line yields.
     """
-    good = parsed.where(~is_bad).drop("line")
-    bad = parsed.where(is_bad).select(*identity, "outcome", "line")
-    typed, quarantined = run_together(
-        parsed.sparkSession,
-        lambda: stored(good, f"{output}/typed", overwrite=overwrite),
-        lambda: stored(bad, f"{output}/quarantine", overwrite=overwrite),
-    )
-    return typed.unionByName(quarantined.drop("line"), allowMissingColumns=True)
+
+    def __init__(self, spark: SparkSession, path: str, source: StructType, values: StructType):
+        self._values: Sequence[str] = values.fieldNames()
+        schema = record(record(source, outcome=TEXT), values, line=TEXT, part=TEXT)
+        self._table = StoredTable(spark, path, schema, partition_by=("part",))
+
+    def write(self, parsed: DataFrame, is_bad: Column, *, overwrite: bool = False) -> "ParsedLines":
+        columns = {name: F.when(~is_bad, F.col(name)) for name in self._values}
+        columns |= {"line": F.when(is_bad, F.col("line")), "part": F.when(is_bad, "quarantine").otherwise("typed")}
+        self._table.write(parsed.withColumns(columns), overwrite=overwrite)
+        return self
+
+    def typed(self) -> DataFrame:
+        return self._table.read().where(F.col("part") == "typed").drop("line", "part")
+
+    def quarantined(self) -> DataFrame:
+        """The raw ``line`` of each bad row, with its ``outcome`` as the reason."""
+        return self._table.read().where(F.col("part") == "quarantine").drop(*self._values, "part")
+
+    def outcomes(self) -> DataFrame:
+        """Good and bad rows together; the values of a bad row are null."""
+        return self._table.read().drop("line", "part")

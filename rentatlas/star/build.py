@@ -10,7 +10,7 @@ from rentatlas.formatted.zone import Formatted, FormattedView
 from rentatlas.functions.periods import month_name, yearmonth
 from rentatlas.functions.recode import listing_year_of_income
 from rentatlas.functions.stats import RunningMeans
-from rentatlas.operators.constraints import Checked, TableSpec, enforce
+from rentatlas.operators.constraints import Checked, TableSpec
 from rentatlas.star.tables import INCOME, PLACE, PRICE_INCIDENTS, REJECTS, STAR_TABLES, TABLETIME, YEARS
 from rentatlas.storage.scratch import checkpointed, scratch_folder
 from rentatlas.storage.table import stored
@@ -60,7 +60,7 @@ def income_candidates(income: DataFrame) -> DataFrame:
 
 def places_of(listings: DataFrame) -> DataFrame:
     """The place dimension of some formatted listings: one row per id that passes the constraints."""
-    return enforce(place_candidates(listings), PLACE).accepted
+    return Checked(place_candidates(listings), PLACE).accepted
 
 
 class StarSchema:
@@ -100,12 +100,11 @@ class StarSchema:
 
     def rejects(self) -> DataFrame:
         """Every refused row of every table, with the constraint that it breaks."""
-        return combined_rejects({spec.name: self._check(spec).rejected for spec in STAR_TABLES})
+        return combined_rejects({spec.name: self._check(spec) for spec in STAR_TABLES})
 
     def _check(self, spec: TableSpec) -> Checked:
         if spec.name not in self._checked:
-            parents = {key.parent.name: self.table(key.parent) for key in spec.foreign_keys}
-            self._checked[spec.name] = enforce(self.candidates(spec), spec, parents)
+            self._checked[spec.name] = Checked(self.candidates(spec), spec, self.table)
         return self._checked[spec.name]
 
 
@@ -113,22 +112,22 @@ def _price_candidates(summary: DataFrame) -> DataFrame:
     return summary.groupBy(*fact_key()).agg(*FACT_MEANS.merge()).withColumns(FACT_MEANS.means())
 
 
-def combined_rejects(rejected: Mapping[str, DataFrame]) -> DataFrame:
+def combined_rejects(checks: Mapping[str, Checked]) -> DataFrame:
     """The refused rows of several tables in one; a column that a table lacks is null."""
-    labelled = (rows.withColumn("table_name", F.lit(name)) for name, rows in rejected.items())
+    labelled = (check.rejected.withColumn("table_name", F.lit(name)) for name, check in checks.items())
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
     return combined.select(*REJECTS.fieldNames())
 
 
 def dim_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year dimension: every year with a formatted listing."""
-    return enforce(year_candidates(FormattedView.of_tables(spark, data_dir).listings), YEARS).accepted
+    return Checked(year_candidates(FormattedView.of_tables(spark, data_dir).listings), YEARS).accepted
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month dimension, with its text key and month name."""
     months = checkpointed(FormattedView.of_tables(spark, data_dir).listings.select("year", "month").distinct())
-    return enforce(month_candidates(months), TABLETIME, {YEARS.name: year_candidates(months)}).accepted
+    return Checked(month_candidates(months), TABLETIME, lambda _: year_candidates(months)).accepted
 
 
 def dim_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def encoded_path(spark: SparkSession, path: str) -> str:
-    """The absolute, percent-encoded path as it appears in Spark's ``_metadata.file_path``."""
-    return _resolve(spark, path)[1].toUri().getRawPath().rstrip("/")
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute path, below the root of its file system."""
+    return _resolve(spark, path)[1].depth()
 
 
 def create_until_exit(spark: SparkSession, path: str) -> None:

@@ -9,7 +9,7 @@ from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import MONTH_PARTITIONS
 from rentatlas.models.dataset import INCOME_KEY, income_by_listing_year, recoded
 from rentatlas.models.regressors import RentModel
-from rentatlas.operators.joins import SideTable, null_safe_join
+from rentatlas.operators.joins import SideTable
 from rentatlas.schemas import DOUBLE, INT, LISTING_VALUES, LONG, MODEL_DATASET, TEXT, record
 from rentatlas.sources.listings import dated_listings
 from rentatlas.storage.table import StoredTable
@@ -39,7 +39,8 @@ class DistinctListings:
         month = F.col("year") * 100 + F.col("month")
         touched = [row[0] for row in batch.select(month).distinct().collect()]
         seen = self.table.read_or_empty().where(month.isin(touched))
-        self.table.append(null_safe_join(batch.distinct(), seen, batch.columns, "left_anti"), label)
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+        self.table.append(both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), label)
 
 
 class ListingScores:

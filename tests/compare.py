@@ -5,7 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rentatlas.concurrency import in_parallel
 
 LANDING_TABLES = (
     "listings",
@@ -25,6 +27,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def assert_matches_sql(spark: SparkSession, query, sql: str, *data_dirs: str) -> None:
+    """The query and the statement agree on each folder of landing tables."""
+    results = in_parallel(spark, lambda data_dir: query(spark, data_dir).toArrow(), data_dirs)
+    for data_dir, result in zip(data_dirs, results):
+        try:
+            assert_same_rows(result, run_sql(sql, data_dir))
+        except AssertionError as difference:
+            difference.add_note(f"on {data_dir}")
+            raise
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and same rows in any order; doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
