@@ -4,6 +4,8 @@ All joins are inner joins: a row without a match is dropped, and a row with seve
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,19 @@ from rentatlas.sources.listings import dated_listings
 # Everything a report says about its place and month; reports are totalled over the type of incident.
 REPORT_GROUP = ("district_code", "district", "neighborhood_code", "neighborhood", "year", "month", "month_name")
 
+# What decides which totals a listing is paired with.
+SPELLING_MONTH = ("neighborhood", "year", "month")
+
 
 def reconcile_listings(listings: DataFrame, rent_lookup: DataFrame) -> DataFrame:
     """Dated listings with their canonical neighbourhood. The district stays as the portal gave it."""
     names = SideTable(rent_names(rent_lookup), is_stored=True)
     matched = names.join_to(dated_listings(listings), ["neighborhood"])
-    return _canonical_listings(matched).select(*schemas.RECONCILED_LISTINGS.fieldNames())
+    return with_canonical_place(matched).select(*schemas.RECONCILED_LISTINGS.fieldNames())
 
 
-def _canonical_listings(matched: DataFrame) -> DataFrame:
+def with_canonical_place(matched: DataFrame) -> DataFrame:
+    """The formatted table's place columns, for listings that were joined to the portal's lookup."""
     return with_canonical_name(matched).withColumnRenamed("municipality", "city")
 
 
@@ -46,26 +52,37 @@ def reconcile_income(income_docs: DataFrame, income_lookup: DataFrame) -> DataFr
     return with_canonical_name(matched).select(*schemas.FORMATTED_INCOME.fieldNames())
 
 
+def place_months(incidents: DataFrame, income_lookup: DataFrame, rent_lookup: DataFrame) -> DataFrame:
+    """Each monthly incident total of a place, once for each of the portal's spellings of that place."""
+    totals = reconcile_incidents(incidents, income_lookup).select("id_neighborhood", "year", "month", "incidents")
+    return totals.dropna().join(rent_names(rent_lookup), "id_neighborhood")
+
+
+@dataclass(frozen=True)
 class ListingFormatter:
     """Gives listings their canonical neighbourhood and its incident total for their month.
 
-    The lookup and the totals are joined to each other first, into one row per spelling and month.
-    Listings, by far the largest input, then pass through a single join and are not shuffled. One
-    formatter serves any number of loads or a stream.
+    The lookups and the totals are joined to each other first, by :func:`place_months`. Listings, by far the
+    largest input, then pass through a single join and are not shuffled. One formatter serves any number of
+    loads or a stream.
     """
 
-    def __init__(self, incidents: DataFrame, income_lookup: DataFrame, rent_lookup: DataFrame):
-        totals = reconcile_incidents(incidents, income_lookup).select("id_neighborhood", "year", "month", "incidents")
-        self.place_months = SideTable(totals.dropna().join(rent_names(rent_lookup), "id_neighborhood"))
+    place_months: DataFrame
 
     @classmethod
-    def of(cls, landing: Landing) -> "ListingFormatter":
-        return cls(landing.incidents, landing.income_lookup, landing.rent_lookup)
+    def of(cls, landing: Landing, incidents: DataFrame | None = None) -> "ListingFormatter":
+        """A formatter with the landing zone's lookups, and all its reports unless ``incidents`` are given."""
+        reports = landing.incidents if incidents is None else incidents
+        return cls(place_months(reports, landing.income_lookup, landing.rent_lookup))
+
+    @cached_property
+    def _side(self) -> SideTable:
+        return SideTable(self.place_months)
 
     def format(self, listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Rows of the formatted listing table, followed by the listings' own ``keep`` columns."""
-        matched = self.place_months.join_to(dated_listings(listings), ["neighborhood", "year", "month"])
-        return _canonical_listings(matched).select(*schemas.FORMATTED_LISTINGS.fieldNames(), *keep)
+        """Rows of the formatted listing table, followed by the ``keep`` columns of either side of the join."""
+        matched = self._side.join_to(dated_listings(listings), SPELLING_MONTH)
+        return with_canonical_place(matched).select(*schemas.FORMATTED_LISTINGS.fieldNames(), *keep)
 
 
 def reconciled_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas import schemas
-from rentatlas.formatted.reconcile import ListingFormatter, reconcile_income
+from rentatlas.formatted.reconcile import ListingFormatter, place_months, reconcile_income
+from rentatlas.formatted.summary import summarise_landed
 from rentatlas.functions.periods import yearmonth
 from rentatlas.sources.landing import Landing, LandingTables
 from rentatlas.storage.scratch import scratch_folder
@@ -62,6 +63,10 @@ class FormattedView:
     def income(self) -> DataFrame:
         return reconcile_income(self.landing.income_docs, self.landing.income_lookup)
 
+    @property
+    def summary(self) -> DataFrame:
+        return summarise_landed(self.landing.listings, self.formatter)
+
 
 def count_place_listings(listings: DataFrame, place: str, year: int, yearmonths: Sequence[str]) -> DataFrame:
     """One row with the number of formatted listings of a neighbourhood id in some months of a year."""
@@ -91,9 +96,8 @@ def place_month_count(
     """Spot check: how many formatted listings one neighbourhood has in the chosen months."""
     landing = LandingTables(spark, data_dir)
     of_place = F.col("_id") == place
-    formatter = ListingFormatter(
-        landing.incidents, landing.income_lookup.where(of_place), landing.rent_lookup.where(of_place)
-    )
+    lookups = landing.income_lookup.where(of_place), landing.rent_lookup.where(of_place)
+    formatter = ListingFormatter(place_months(landing.incidents, *lookups))
     # Parquet can skip row groups on a prefix of the folder name, but not on the year parsed from it.
     of_year = landing.listings.where(F.col("folder").startswith(f"{year:04d}_"))
     return count_place_listings(formatter.format(of_year), place, year, yearmonths)

@@ -60,6 +60,11 @@ class RunningMeans:
             )
         ]
 
+    @staticmethod
+    def of_copies(column: str, copies: Column) -> list[Column]:
+        """The partial result of ``copies`` rows that all have this row's non-null value."""
+        return [(F.col(column).cast("double") * copies).alias(f"{column}_sum"), copies.alias(f"{column}_count")]
+
     def merge(self) -> list[Column]:
         """Aggregates over partial results that give a partial result again."""
         return [F.sum(name).alias(name) for name in self.schema.fieldNames()]

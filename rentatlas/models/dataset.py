@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import Formatted, FormattedView
 from rentatlas.functions.recode import flag, floor_level, listing_year_of_income
 from rentatlas.operators.joins import enrich
 from rentatlas.storage.scratch import materialized
 
 LABEL = "price"
-INCOME_KEY = ("id_neighborhood", "year")
+INCOME_KEY = ["id_neighborhood", "year"]
+INCOME_VALUES = ("population", "rfd")
 
 # Reports that test on the future of their training data learn from the years up to this one.
 LAST_TRAINING_YEAR = 2020
@@ -17,7 +19,12 @@ LAST_TRAINING_YEAR = 2020
 
 def income_by_listing_year(income: DataFrame) -> DataFrame:
     """Formatted income as ``(id_neighborhood, year, population, rfd)``, in the years of the listings."""
-    return income.select("id_neighborhood", listing_year_of_income(F.col("year")).alias("year"), "population", "rfd")
+    return income.select("id_neighborhood", listing_year_of_income(F.col("year")).alias("year"), *INCOME_VALUES)
+
+
+def with_income(formatter: ListingFormatter, income: DataFrame) -> ListingFormatter:
+    """A formatter that also pairs listings with the income rows of their year, still in a single join."""
+    return ListingFormatter(formatter.place_months.join(income_by_listing_year(income), INCOME_KEY))
 
 
 def recoded(rows: DataFrame) -> DataFrame:
@@ -34,14 +41,21 @@ def build_dataset(formatted: Formatted) -> DataFrame:
     return recoded(enrich(formatted.listings, income_by_listing_year(formatted.income), INCOME_KEY).distinct())
 
 
+def landed_dataset(view: FormattedView) -> DataFrame:
+    """:func:`build_dataset` straight from a landing zone, with one join of the listings instead of two."""
+    enriched = with_income(view.formatter, view.income).format(view.landing.listings, keep=INCOME_VALUES)
+    return recoded(enriched.distinct())
+
+
 def past_and_future(dataset: DataFrame, last_training_year: int) -> tuple[DataFrame, DataFrame]:
+    """The rows up to a year, and the later ones."""
     is_past = F.col("year") <= last_training_year
     return dataset.where(is_past), dataset.where(~is_past)
 
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted listings with population and income, without repeats, floor and exterior as numbers."""
-    return build_dataset(FormattedView.of_tables(spark, data_dir))
+    return landed_dataset(FormattedView.of_tables(spark, data_dir))
 
 
 def reusable_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas.formatted.names import rent_names
+from rentatlas.formatted.reconcile import SPELLING_MONTH
 from rentatlas.formatted.zone import FormattedView
 from rentatlas.functions.periods import folder_month, folder_year, is_dated
 from rentatlas.functions.recode import floor_level
 from rentatlas.functions.stats import total
 from rentatlas.functions.text import is_plain_decimal
-from rentatlas.models.dataset import build_dataset
+from rentatlas.models.dataset import landed_dataset
 from rentatlas.operators.joins import null_safe_join
 from rentatlas.schemas import LISTING_COLUMNS
 from rentatlas.sources.landing import Landing, LandingTables
@@ -53,9 +54,8 @@ def account_for_listings(landing: Landing) -> DataFrame:
         {"year": F.when(is_dated(folder), folder_year(folder)), "month": F.when(is_dated(folder), folder_month(folder))}
     )
     known = rent_names(landing.rent_lookup).select("neighborhood", F.lit(True).alias("is_known")).distinct()
-    spelling_month = ["neighborhood", "year", "month"]
-    fan_out = view.formatter.place_months.frame.groupBy(*spelling_month).agg(F.count("*").alias("matches"))
-    groups = null_safe_join(null_safe_join(groups, known, ["neighborhood"], "left"), fan_out, spelling_month, "left")
+    fan_out = view.formatter.place_months.groupBy(*SPELLING_MONTH).agg(F.count("*").alias("matches"))
+    groups = null_safe_join(null_safe_join(groups, known, ["neighborhood"], "left"), fan_out, SPELLING_MONTH, "left")
 
     fate = (
         F.when(F.col("year").isNull(), "undated")
@@ -68,7 +68,7 @@ def account_for_listings(landing: Landing) -> DataFrame:
         *(total(F.when(fate == name, landed)).alias(name) for name in ("undated", "unmatched", "no_incidents", "kept")),
         total(landed * matches).alias("formatted_rows"),
     )
-    modelled = build_dataset(view).groupBy("year", "month").agg(F.count("*").alias("model_rows"))
+    modelled = landed_dataset(view).groupBy("year", "month").agg(F.count("*").alias("model_rows"))
     return null_safe_join(months, modelled, ["year", "month"], "left").fillna({"model_rows": 0})
 
 

@@ -16,7 +16,19 @@ _LINE_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
 # The quantifiers are possessive: no backtracking, and no recursion on very long lines.
 _QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_FIELD_AND_COMMA = rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)'
+_ENDS_INSIDE_QUOTES = rf"\A{_FIELD_AND_COMMA}*+{_QUOTED_TEXT}\z"
+_HAS_EXTRA_FIELDS = rf"\A{_FIELD_AND_COMMA}{{{len(INCIDENT_TEXT)}}}"
+
+# Spark's parser fails the whole task, not just the line, on more fields than this.
+_PARSER_FIELD_LIMIT = 20_480
+
+
+def _parsable(line: Column) -> Column:
+    """The line with an open quote closed. One with too many fields to parse is replaced by one with too few."""
+    overflows = (F.octet_length(line) >= _PARSER_FIELD_LIMIT) & line.rlike(_HAS_EXTRA_FIELDS)
+    is_open = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    return F.when(overflows, ",").when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
 
 
 def parse_incident_lines(lines: DataFrame) -> DataFrame:
@@ -26,9 +38,8 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
     that is left open runs to the end of its own line.
     """
     line = F.col("line")
-    closed = F.when(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"'))).otherwise(line)
     # As the output of a generator, the fields cannot be inlined into later filters and parsed again.
-    fields = F.inline(F.array(F.from_csv(closed, _LINE_SCHEMA, _LINE_OPTIONS)))
+    fields = F.inline(F.array(F.from_csv(_parsable(line), _LINE_SCHEMA, _LINE_OPTIONS)))
     reports = typed_reports(lines.where((F.col("line_no") > 1) & (line != "")).select("*", fields))
     outcome = (
         F.when(F.col("_miscounted").isNotNull(), "field_count")

@@ -1,30 +1,22 @@
 """Deriving the star schema from the formatted tables in one pass over the listings."""
 
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentatlas.formatted.summary import FACT_MEANS, PLACE_COLUMNS, summarise
 from rentatlas.formatted.zone import Formatted, FormattedView
 from rentatlas.functions.periods import month_name, yearmonth
 from rentatlas.functions.recode import listing_year_of_income
-from rentatlas.functions.stats import RunningMeans
 from rentatlas.operators.constraints import Checked, TableSpec
 from rentatlas.star.tables import INCOME, PLACE, PRICE_INCIDENTS, REJECTS, STAR_TABLES, TABLETIME, YEARS
 from rentatlas.storage.scratch import checkpointed, scratch_folder
 from rentatlas.storage.table import stored
 
 FACT_KEY = ("year_id", "yearmonth", "neighborhood_id")
-FACT_MEANS = RunningMeans("latitude", "longitude", "price", "incidents")
-
-# The place dimension's name for each formatted column.
-_PLACE_NAMES = {
-    "id_neighborhood": "neighborhood_id",
-    "neighborhood": "neighborhood_name",
-    "district": "district_name",
-    "city": "city",
-}
 
 
 def fact_key() -> list[Column]:
@@ -50,7 +42,7 @@ def month_candidates(listings: DataFrame) -> DataFrame:
 
 
 def place_candidates(listings: DataFrame) -> DataFrame:
-    return listings.select(*_PLACE_NAMES).distinct().withColumnsRenamed(_PLACE_NAMES)
+    return listings.select(*PLACE_COLUMNS).distinct().toDF(*PLACE.schema.fieldNames())
 
 
 def income_candidates(income: DataFrame) -> DataFrame:
@@ -59,33 +51,34 @@ def income_candidates(income: DataFrame) -> DataFrame:
 
 
 def places_of(listings: DataFrame) -> DataFrame:
-    """The place dimension of some formatted listings: one row per id that passes the constraints."""
+    """The place dimension of formatted listings or their summary: one row per id that passes the constraints."""
     return Checked(place_candidates(listings), PLACE).accepted
 
 
 class StarSchema:
     """The five tables of a formatted zone, each checked against its constraints.
 
-    The listings are read once, into sums and counts per month and spelling of a place. That summary
-    grows with places and months, not with listings, and every table but ``income`` follows from it.
+    The listings are read once, into a :mod:`~rentatlas.formatted.summary`, and every table but ``income``
+    follows from that.
     """
 
-    def __init__(self, formatted: Formatted):
-        self._formatted = formatted
+    def __init__(self, summary: DataFrame, income: DataFrame):
+        self._summary, self._income = checkpointed(summary), income
         self._checked: dict[str, Checked] = {}
 
     @classmethod
-    def of_tables(cls, spark: SparkSession, data_dir: str) -> "StarSchema":
-        return cls(FormattedView.of_tables(spark, data_dir))
+    def of(cls, formatted: Formatted) -> "StarSchema":
+        return cls(summarise(formatted.listings), formatted.income)
 
-    @cached_property
-    def _summary(self) -> DataFrame:
-        return checkpointed(self._formatted.listings.groupBy("year", "month", *_PLACE_NAMES).agg(*FACT_MEANS.start()))
+    @classmethod
+    def of_tables(cls, spark: SparkSession, data_dir: str) -> "StarSchema":
+        view = FormattedView.of_tables(spark, data_dir)
+        return cls(view.summary, view.income)
 
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows offered to a table, before any constraint."""
         if spec is INCOME:
-            return income_candidates(self._formatted.income)
+            return income_candidates(self._income)
         derive = {
             YEARS.name: year_candidates,
             TABLETIME.name: month_candidates,
@@ -104,7 +97,10 @@ class StarSchema:
 
     def _check(self, spec: TableSpec) -> Checked:
         if spec.name not in self._checked:
-            self._checked[spec.name] = Checked(self.candidates(spec), spec, self.table)
+            # Every year and month of the summary is in its dimension, so only income can miss one.
+            breakable = [key for key in spec.foreign_keys if spec is INCOME or key.parent is PLACE]
+            checked = Checked(self.candidates(spec), replace(spec, foreign_keys=breakable), self.table)
+            self._checked[spec.name] = checked
         return self._checked[spec.name]
 
 
@@ -121,18 +117,18 @@ def combined_rejects(checks: Mapping[str, Checked]) -> DataFrame:
 
 def dim_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year dimension: every year with a formatted listing."""
-    return Checked(year_candidates(FormattedView.of_tables(spark, data_dir).listings), YEARS).accepted
+    return Checked(year_candidates(FormattedView.of_tables(spark, data_dir).summary), YEARS).accepted
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month dimension, with its text key and month name."""
-    months = checkpointed(FormattedView.of_tables(spark, data_dir).listings.select("year", "month").distinct())
-    return Checked(month_candidates(months), TABLETIME, lambda _: year_candidates(months)).accepted
+    months = month_candidates(FormattedView.of_tables(spark, data_dir).summary)
+    return Checked(months, replace(TABLETIME, foreign_keys=())).accepted
 
 
 def dim_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place dimension: one name, district and city per neighbourhood id."""
-    return places_of(FormattedView.of_tables(spark, data_dir).listings)
+    return places_of(FormattedView.of_tables(spark, data_dir).summary)
 
 
 def fact_price_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

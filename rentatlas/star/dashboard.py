@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentatlas.star.build import FACT_KEY, FACT_MEANS, StarSchema
+from rentatlas.formatted.summary import FACT_MEANS
+from rentatlas.star.build import FACT_KEY, StarSchema
 from rentatlas.star.tables import INCOME, PLACE, PRICE_INCIDENTS, TABLETIME
 from rentatlas.star.zone import Star
 from rentatlas.storage.scratch import scratch_folder

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentatlas.formatted.reconcile import ListingFormatter
+from rentatlas.formatted.summary import FACT_MEANS, PLACE_COLUMNS, summarise_landed
 from rentatlas.formatted.zone import FormattedView
 from rentatlas.functions.periods import landed_between
 from rentatlas.schemas import LONG, TEXT, record
-from rentatlas.star.build import FACT_KEY, FACT_MEANS, fact_key, places_of
+from rentatlas.sources.landing import LandingTables
+from rentatlas.star.build import FACT_KEY, fact_key, places_of
 from rentatlas.star.tables import PLACE, PRICE_INCIDENTS
 from rentatlas.storage.scratch import checkpointed, scratch_folder
 from rentatlas.storage.table import StoredTable
@@ -23,9 +26,8 @@ class PlaceDimension:
         (key,) = PLACE.primary_key
         details = F.struct(*(name for name in PLACE.schema.fieldNames() if name != key))
         old, new = F.col("old"), F.col("new")
-        outcome = (
-            F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
-        )
+        on_both_sides = F.when(old == new, "unchanged").otherwise("updated")
+        outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise(on_both_sides)
         stored = self.table.read_or_empty().select(key, details.alias("old"))
         both = stored.join(places.select(key, details.alias("new")), key, "full")
         merged = both.select(key, F.coalesce(new, old).alias("place"), outcome.alias("outcome"))
@@ -43,9 +45,9 @@ class PriceFact:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, record(self._PUBLISHED, FACT_MEANS.schema))
 
-    def merge(self, formatted_listings: DataFrame, label: str) -> None:
-        """Add a load of formatted listings to their months. A label that is already in is skipped."""
-        incoming = formatted_listings.groupBy(*fact_key()).agg(*FACT_MEANS.start(), F.count("*").alias("listings"))
+    def merge(self, summary: DataFrame, label: str) -> None:
+        """Add the summary of a load of listings to its months. A label that is already in is skipped."""
+        incoming = summary.select(*fact_key(), "listings", *FACT_MEANS.schema.fieldNames())
         stored = self.table.read_or_empty().select(*incoming.columns)
         both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
         outcome = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("kept")
@@ -60,9 +62,8 @@ class PriceFact:
 
 def dim_place_upsert(spark: SparkSession, data_dir: str, last_stored_year: int = 2020) -> DataFrame:
     """Store the places seen up to a year, merge in those of the later years and return the dimension."""
-    listings = FormattedView.of_tables(spark, data_dir).listings
-    is_stored = (F.col("year") <= last_stored_year).alias("is_stored")
-    seen = checkpointed(listings.select("id_neighborhood", "neighborhood", "district", "city", is_stored).distinct())
+    summary = FormattedView.of_tables(spark, data_dir).summary
+    seen = checkpointed(summary.select(*PLACE_COLUMNS, (F.col("year") <= last_stored_year).alias("is_stored")))
     dimension = PlaceDimension(spark, scratch_folder(spark, "place"))
     dimension.merge(places_of(seen.where(F.col("is_stored"))))
     dimension.merge(places_of(seen.where(~F.col("is_stored"))))
@@ -71,8 +72,9 @@ def dim_place_upsert(spark: SparkSession, data_dir: str, last_stored_year: int =
 
 def fact_price_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01") -> DataFrame:
     """Store the fact of the listings landed before ``cutoff``, merge in the rest and return it."""
-    view = FormattedView.of_tables(spark, data_dir)
+    landing = LandingTables(spark, data_dir)
+    formatter = ListingFormatter(checkpointed(ListingFormatter.of(landing).place_months))
     fact = PriceFact(spark, scratch_folder(spark, "price-fact"))
     for label, period in {"load-1": (None, cutoff), "load-2": (cutoff, None)}.items():
-        fact.merge(view.formatter.format(view.landing.listings.where(landed_between(*period))), label)
+        fact.merge(summarise_landed(landing.listings.where(landed_between(*period)), formatter), label)
     return fact.read()

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rentatlas.concurrency import run_together
 from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import MONTH_PARTITIONS
-from rentatlas.models.dataset import INCOME_KEY, income_by_listing_year, recoded
+from rentatlas.models.dataset import INCOME_VALUES, recoded, with_income
 from rentatlas.models.regressors import RentModel
-from rentatlas.operators.joins import SideTable
 from rentatlas.schemas import DOUBLE, INT, LISTING_VALUES, LONG, MODEL_DATASET, TEXT, record
 from rentatlas.sources.listings import dated_listings
 from rentatlas.storage.table import StoredTable
@@ -55,14 +54,13 @@ class ListingScores:
         scores = record(id_neighborhood=TEXT, price=DOUBLE, incidents=LONG, population=LONG, rfd=DOUBLE, prediction=DOUBLE)
         self.table = StoredTable(spark, f"{root}/scores", record(self._SIGHTING, scores))
         self.quarantine = StoredTable(spark, f"{root}/quarantine", record(self._SIGHTING, MODEL_DATASET))
-        self._formatter = formatter
-        self._income = SideTable(income_by_listing_year(income))
+        self._formatter = with_income(formatter, income)
         self._model = RentModel.load(spark, model_path)
 
     def score(self, listings: DataFrame) -> DataFrame:
         """Enrich and score listings, in a stream or a batch. Repeats stay."""
-        formatted = self._formatter.format(listings, keep=self._SIGHTING.fieldNames())
-        return self._model.score(recoded(self._income.join_to(formatted, INCOME_KEY)))
+        enriched = self._formatter.format(listings, keep=[*INCOME_VALUES, *self._SIGHTING.fieldNames()])
+        return self._model.score(recoded(enriched))
 
     def start(self, listings: DataFrame, run: StreamRun) -> StreamingQuery:
         return for_each_labelled_batch(self.score(listings), self._append, run)

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from rentatlas.formatted.summary import summarise
 from rentatlas.star.build import StarSchema
 from rentatlas.star.dashboard import drill_down_cube, export_dashboard
 from rentatlas.star.tables import INCOME, PLACE, PRICE_INCIDENTS, STAR_TABLES, TABLETIME
@@ -23,8 +24,9 @@ def star(spark):
         formatted_row(year=202, month=11),
         formatted_row(id_neighborhood="L", neighborhood="x" * 101, month=13),
     ]
-    income = [("A", 2016), ("A", 2016), ("A", None), ("A", 2015), ("L", 2017)]
-    return StarSchema(formatted(spark, listings, [{"id_neighborhood": place, "year": year, "rfd": 80.0} for place, year in income]))
+    years = [("A", 2016), ("A", 2016), ("A", None), ("A", 2015), ("L", 2017)]
+    income = [{"id_neighborhood": place, "year": year, "rfd": 80.0} for place, year in years]
+    return StarSchema.of(formatted(spark, listings, income))
 
 
 def test_dimensions_keep_one_row_per_key(star):
@@ -58,7 +60,7 @@ def test_the_preview_shows_the_smallest_row_of_each_table(star):
 
 def test_a_new_export_replaces_the_old_one(spark, star, tmp_path):
     assert rows_of(export_dashboard(star, str(tmp_path)), "year_id", "rfd") == [(202, None), (2020, 80.0), (2021, None)]
-    nothing = StarSchema(formatted(spark))
+    nothing = StarSchema.of(formatted(spark))
     assert export_dashboard(nothing, str(tmp_path)).collect() == drill_down_cube(nothing).collect() == []
 
 
@@ -79,9 +81,10 @@ def test_merging_places(spark, tmp_path):
 def test_a_retried_fact_merge_counts_no_listing_twice(spark, tmp_path):
     fact = PriceFact(spark, str(tmp_path))
     first = [formatted_row(price=100.0), formatted_row(price=200.0), formatted_row(month=7, price=None)]
-    fact.merge(formatted(spark, first).listings, "first")
+    second = [formatted_row(price=600.0), formatted_row(month=9)]
+    fact.merge(summarise(formatted(spark, first).listings), "first")
     for _ in range(2):
-        fact.merge(formatted(spark, [formatted_row(price=600.0), formatted_row(month=9)]).listings, "second")
+        fact.merge(summarise(formatted(spark, second).listings), "second")
     assert rows_of(fact.read(), "yearmonth", "price", "listings", "outcome") == [
         ("20207", None, 1, "kept"),
         ("20208", 300.0, 3, "updated"),
