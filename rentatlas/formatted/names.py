@@ -31,6 +31,11 @@ def distinct_ids(names: DataFrame) -> DataFrame:
     return names.select("neighborhood", "id_neighborhood").distinct()
 
 
+def known_spellings(names: DataFrame) -> DataFrame:
+    """Each spelling once, with an ``is_known`` that stays null in the unmatched rows of a left join."""
+    return names.select("neighborhood", F.lit(True).alias("is_known")).distinct()
+
+
 def with_canonical_name(matched: DataFrame) -> DataFrame:
     """Replace the source's spelling in rows that were joined to a lookup."""
     return matched.withColumn("neighborhood", F.col("canonical_name")).drop("canonical_name")

@@ -16,6 +16,7 @@ from rentatlas.operators.joins import SideTable, null_safe_join
 from rentatlas.sources.incidents import incident_totals
 from rentatlas.sources.landing import Landing, LandingTables
 from rentatlas.sources.listings import dated_listings
+from rentatlas.storage.scratch import checkpointed
 
 # Everything a report says about its place and month; reports are totalled over the type of incident.
 REPORT_GROUP = ("district_code", "district", "neighborhood_code", "neighborhood", "year", "month", "month_name")
@@ -75,6 +76,10 @@ class ListingFormatter:
         reports = landing.incidents if incidents is None else incidents
         return cls(place_months(reports, landing.income_lookup, landing.rent_lookup))
 
+    def reusable(self) -> "ListingFormatter":
+        """This formatter with the reports totalled now, for a job that builds on its totals more than once."""
+        return ListingFormatter(checkpointed(self.place_months))
+
     @cached_property
     def _side(self) -> SideTable:
         return SideTable(self.place_months)

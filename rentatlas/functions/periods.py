@@ -40,6 +40,11 @@ def month_ordinal(year: Column, month: Column) -> Column:
     return year * 12 + month
 
 
+def month_number(year: Column, month: Column) -> Column:
+    """``yyyymm`` for any month that a folder name can state, so there are at most a million; else null."""
+    return F.when(year.between(0, 9999) & month.between(0, 99), year * 100 + month)
+
+
 def yearmonth(year: Column, month: Column) -> Column:
     """The key of the time dimension: year and unpadded month, ``20208`` for August 2020."""
     return F.concat(year.cast("string"), month.cast("string"))

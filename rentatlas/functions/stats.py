@@ -18,6 +18,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def mean_and_deviation(value: Column) -> Column:
+    """A struct of the mean and the population standard deviation, which is null for a constant."""
+    return F.struct(F.avg(value), F.when(varies(value), F.stddev_pop(value)))
+
+
 def _paired(a: Column, b: Column) -> tuple[Column, Column]:
     return F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
 

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentatlas.functions.periods import snapshot_date
 from rentatlas.functions.recode import flag
 from rentatlas.operators.winners import first_per_key, nulls_last
 from rentatlas.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
+from rentatlas.sources.listings import sightings
 from rentatlas.storage.scratch import scratch_folder
 from rentatlas.storage.table import StoredTable, stored
 
 
-def _sightings(listings: DataFrame) -> DataFrame:
-    """The listings whose folder names a real day, with that day as ``seen_on``."""
-    return listings.withColumn("seen_on", snapshot_date(F.col("folder"))).where(F.col("seen_on").isNotNull())
-
-
 class CurrentListings:
     """A stored table with the latest state of every advertisement."""
 
@@ -27,7 +22,7 @@ class CurrentListings:
 
     def merge(self, listings: DataFrame) -> None:
         """Merge a load. The newest snapshot wins, so loads may be repeated or come in any order."""
-        incoming = _sightings(listings).withColumns({"first_seen": F.col("seen_on"), "last_seen": F.col("seen_on")})
+        incoming = sightings(listings).withColumns({"first_seen": F.col("seen_on"), "last_seen": F.col("seen_on")})
         candidates = self.table.read_or_empty().unionByName(incoming.select(*self.table.schema.fieldNames()))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         newest_first = [
@@ -47,7 +42,7 @@ def price_versions(listings: DataFrame) -> DataFrame:
 
     Sightings are first reduced to one price per day, so a window holds no more rows than there are days.
     """
-    priced = _sightings(listings.where(F.col("price").isNotNull()))
+    priced = sightings(listings.where(F.col("price").isNotNull()))
     daily = priced.groupBy("property_code", "seen_on").agg(F.max("price").alias("price"))
     advertisement = Window.partitionBy("property_code")
     by_day = advertisement.orderBy("seen_on")

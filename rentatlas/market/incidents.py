@@ -23,7 +23,8 @@ def incident_rates(reconciled_incidents: DataFrame, income: DataFrame) -> DataFr
 
 def commonest_types(incidents: DataFrame, income_lookup: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` incident codes of each place and year, with their share of all its incidents."""
-    reported = incident_totals(incidents, ["neighborhood", "year", "incident_code"]).dropna(subset=["year", "incident_code"])
+    reported = incident_totals(incidents, ["neighborhood", "year", "incident_code"])
+    reported = reported.dropna(subset=["year", "incident_code"])
     matched = null_safe_join(reported, distinct_ids(income_names(income_lookup)), ["neighborhood"])
     by_type = matched.groupBy(*_PLACE_YEAR, "incident_code").agg(F.sum("incidents").alias("incidents"))
     # A rank filter alone lets Spark keep only the leaders of each partition before the shuffle. A windowed
@@ -31,9 +32,8 @@ def commonest_types(incidents: DataFrame, income_lookup: DataFrame, top: int = 3
     rank = F.row_number().over(Window.partitionBy(_PLACE_YEAR).orderBy(F.desc("incidents"), "incident_code"))
     leaders = by_type.withColumn("type_rank", rank).where(F.col("type_rank") <= top)
     of_all_types = by_type.groupBy(_PLACE_YEAR).agg(F.sum("incidents").alias("all_incidents"))
-    return leaders.join(of_all_types, _PLACE_YEAR).select(
-        *_PLACE_YEAR, "type_rank", "incident_code", "incidents", F.try_divide("incidents", "all_incidents").alias("share")
-    )
+    shares = leaders.join(of_all_types, _PLACE_YEAR).withColumn("share", F.try_divide("incidents", "all_incidents"))
+    return shares.select(*_PLACE_YEAR, "type_rank", "incident_code", "incidents", "share")
 
 
 def incidents_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _month_equations(cells: DataFrame, periods: list[int]) -> list[Row]:
             "place_months": F.map_from_entries(F.collect_list(F.struct("period", listings)).over(place)),
         }
     )
-    counts = F.transform(F.lit(periods), lambda period: F.coalesce(F.try_element_at("place_months", period), F.lit(0.0)))
+    counts = F.transform(F.lit(periods), lambda month: F.coalesce(F.try_element_at("place_months", month), F.lit(0.0)))
     share = listings / F.col("place_listings")
     equations = profiled.groupBy("year", "month").agg(
         F.sum(listings).alias("listings"),

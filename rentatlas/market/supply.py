@@ -27,13 +27,16 @@ def turnover(listings: DataFrame, rent_lookup: DataFrame) -> DataFrame:
     # Without repeats an advertisement has at most one row per place and month, which bounds the window.
     presence = placed.select("property_code", "id_neighborhood", "year", "month").distinct()
     period, advertisement = month_ordinal(F.col("year"), F.col("month")), Window.partitionBy("property_code")
-    marked = presence.withColumns(
-        {"is_new": period == F.min(period).over(advertisement), "is_ending": period == F.max(period).over(advertisement)}
-    )
+    first, last = F.min(period).over(advertisement), F.max(period).over(advertisement)
     return (
-        marked.where(F.col("id_neighborhood").isNotNull())
+        presence.withColumns({"is_new": period == first, "is_ending": period == last})
+        .where(F.col("id_neighborhood").isNotNull())
         .groupBy("id_neighborhood", "year", "month")
-        .agg(F.count("*").alias("active_ads"), F.count_if("is_new").alias("new_ads"), F.count_if("is_ending").alias("ending_ads"))
+        .agg(
+            F.count("*").alias("active_ads"),
+            F.count_if("is_new").alias("new_ads"),
+            F.count_if("is_ending").alias("ending_ads"),
+        )
     )
 
 

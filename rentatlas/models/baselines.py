@@ -33,6 +33,11 @@ def baseline_estimates(dataset: DataFrame, last_training_year: int = LAST_TRAINI
     )
 
 
+def baseline_metrics(dataset: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+    """R2, RMSE and MAE of both baselines on the rows after the training years."""
+    return model_metrics(baseline_estimates(dataset, last_training_year), BASELINES)
+
+
 class MetricsHistory:
     """An append-only table of evaluation runs, each stamped with the time at which it was added."""
 
@@ -53,8 +58,8 @@ class MetricsHistory:
 
 
 def baseline_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R2, RMSE and MAE of both baselines on the years after training."""
-    return model_metrics(baseline_estimates(model_dataset(spark, data_dir)), BASELINES)
+    """Score the two simple estimates, as the bar that the learned models must clear."""
+    return baseline_metrics(model_dataset(spark, data_dir))
 
 
 def baseline_neighborhood_report(spark: SparkSession, data_dir: str) -> DataFrame:

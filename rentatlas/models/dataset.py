@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentatlas.formatted.reconcile import ListingFormatter
-from rentatlas.formatted.zone import Formatted, FormattedView
+from rentatlas.formatted.reconcile import ListingFormatter, reconcile_income
+from rentatlas.formatted.zone import Formatted
 from rentatlas.functions.recode import flag, floor_level, listing_year_of_income
 from rentatlas.operators.joins import enrich
+from rentatlas.sources.landing import Landing, LandingTables
 from rentatlas.storage.scratch import materialized
 
 LABEL = "price"
@@ -38,13 +39,16 @@ def build_dataset(formatted: Formatted) -> DataFrame:
     A listing seen in several snapshots of one month counts once. Repeats are removed before the
     recoding, so two listings whose floors are different unknown codes both stay.
     """
-    return recoded(enrich(formatted.listings, income_by_listing_year(formatted.income), INCOME_KEY).distinct())
+    income = income_by_listing_year(formatted.income).distinct()
+    return recoded(enrich(formatted.listings, income, INCOME_KEY).distinct())
 
 
-def landed_dataset(view: FormattedView) -> DataFrame:
+def landed_dataset(landing: Landing, formatter: ListingFormatter | None = None) -> DataFrame:
     """:func:`build_dataset` straight from a landing zone, with one join of the listings instead of two."""
-    enriched = with_income(view.formatter, view.income).format(view.landing.listings, keep=INCOME_VALUES)
-    return recoded(enriched.distinct())
+    income = reconcile_income(landing.income_docs, landing.income_lookup)
+    # Repeats on the small side would only multiply listings into rows that are removed again.
+    partners = with_income(formatter or ListingFormatter.of(landing), income).place_months.distinct()
+    return recoded(ListingFormatter(partners).format(landing.listings, keep=INCOME_VALUES).distinct())
 
 
 def past_and_future(dataset: DataFrame, last_training_year: int) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +59,7 @@ def past_and_future(dataset: DataFrame, last_training_year: int) -> tuple[DataFr
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted listings with population and income, without repeats, floor and exterior as numbers."""
-    return landed_dataset(FormattedView.of_tables(spark, data_dir))
+    return landed_dataset(LandingTables(spark, data_dir))
 
 
 def reusable_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

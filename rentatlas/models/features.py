@@ -9,12 +9,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentatlas.concurrency import run_together
 from rentatlas.frames import small_frame
 from rentatlas.functions.text import truncated_decimal
 from rentatlas.models.dataset import LABEL, LAST_TRAINING_YEAR, model_dataset, past_and_future, reusable_dataset
-from rentatlas.models.floors import FloorImputer
+from rentatlas.models.floors import FloorImputer, median_floors
 from rentatlas.schemas import INT, LONG, MODEL_DATASET, TEXT, record
-from rentatlas.storage.scratch import materialized
+from rentatlas.storage.scratch import checkpointed
 from rentatlas.storage.table import StoredTable
 
 # The model inputs in vector order: a one-hot block for each of the first, then the numbers.
@@ -50,8 +51,13 @@ def _column_of(feature: str) -> str:
     return _DERIVED_COLUMNS.get(feature, feature)
 
 
+def _with_whole_distance(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_column_of("distance"), truncated_decimal(F.col("distance")))
+
+
 def with_numeric_features(rows: DataFrame, floors: FloorImputer) -> DataFrame:
-    return floors.fill(rows).withColumn(_column_of("distance"), truncated_decimal(F.col("distance")))
+    """Add the two features that the dataset does not hold as whole numbers: the filled floor and the distance."""
+    return _with_whole_distance(floors.fill(rows))
 
 
 def has_values(features: Sequence[str]) -> Column:
@@ -70,16 +76,30 @@ def unusable_rows(rows: DataFrame, floors: FloorImputer) -> DataFrame:
     return with_numeric_features(rows, floors).where(~is_usable()).select(*rows.columns, missing.alias("missing"))
 
 
-def index_categories(train: DataFrame) -> DataFrame:
-    """Number each feature's categories from 0 by descending frequency, ties in code point order.
+def training_counts(train: DataFrame) -> DataFrame:
+    """Training ``rows`` per place, floor and combination of categories: all that an encoding is learned from.
+
+    ``complete_rows`` counts those that have the label and every numeric feature other than the floor.
+    """
+    is_complete = has_values([name for name in (LABEL, *NUMERIC_FEATURES) if name != "floor"])
+    groups = _with_whole_distance(train).groupBy("id_neighborhood", "floor", *CATEGORICAL_FEATURES)
+    return checkpointed(groups.agg(F.count("*").alias("rows"), F.count_if(is_complete).alias("complete_rows")))
+
+
+def index_categories(training: DataFrame) -> DataFrame:
+    """Number each feature's categories from 0 by descending frequency in the usable rows, ties in code point order.
 
-    The last index of each feature, with a null category, is for null and unseen values.
+    ``training`` comes from :func:`training_counts`. The last index of each feature, with a null category, is for
+    null and unseen values.
     """
+    # One known floor is enough to fill all the others; without any, no row is usable.
+    can_fill_floors = not training.where(F.col("floor").isNotNull()).isEmpty()
+    usable = training.where(F.lit(can_fill_floors) & (F.col("complete_rows") > 0))
     values = (F.struct(F.lit(name).alias("feature"), F.col(name).alias("category")) for name in CATEGORICAL_FEATURES)
-    seen = train.select(F.inline(F.array(*values)), F.lit(1).alias("rows"))
+    seen = usable.select(F.inline(F.array(*values)), F.col("complete_rows").alias("rows"))
     spare = [(name, None, 0) for name in CATEGORICAL_FEATURES]
     counts = (
-        seen.unionByName(small_frame(train.sparkSession, spare, record(feature=TEXT, category=TEXT, rows=LONG)))
+        seen.unionByName(small_frame(training.sparkSession, spare, record(feature=TEXT, category=TEXT, rows=LONG)))
         .groupBy("feature", "category")
         .agg(F.sum("rows").alias("frequency"))
     )
@@ -105,8 +125,12 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> tuple["FeatureEncoder", int]:
         """Learn floors from all training rows and categories from the usable ones, whose number is returned too."""
-        floors = FloorImputer.fit(train)
-        indexes = index_categories(with_numeric_features(train, floors).where(is_usable())).take(MAX_CATEGORIES + 1)
+        counts = training_counts(train)
+        floors, indexes = run_together(
+            train.sparkSession,
+            lambda: FloorImputer(median_floors(counts)),
+            lambda: index_categories(counts).take(MAX_CATEGORIES + 1),
+        )
         if len(indexes) > MAX_CATEGORIES:
             raise ValueError(f"the categorical features have over {MAX_CATEGORIES} values; clean them first")
         indexes.sort(key=lambda row: (CATEGORICAL_FEATURES.index(row.feature), row.category_index))
@@ -176,8 +200,8 @@ def floor_imputation(spark: SparkSession, data_dir: str, last_training_year: int
 
 def category_indexes(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """The index and frequency of every category among the usable rows of the training years."""
-    train = materialized(past_and_future(model_dataset(spark, data_dir), last_training_year)[0], "train")
-    return index_categories(with_numeric_features(train, FloorImputer.fit(train)).where(is_usable()))
+    train, _ = past_and_future(model_dataset(spark, data_dir), last_training_year)
+    return index_categories(training_counts(train))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:

@@ -14,12 +14,17 @@ from rentatlas.storage.table import StoredTable, stored
 _MEDIANS = record(id_neighborhood=TEXT, known_floors=LONG, missing_floors=LONG, floor_median=INT)
 
 
-def median_floors(train: DataFrame) -> DataFrame:
+def floor_counts(train: DataFrame) -> DataFrame:
+    """The number of training ``rows`` on each floor of each neighbourhood, computed now."""
+    return checkpointed(train.groupBy("id_neighborhood", "floor").agg(F.count("*").alias("rows")))
+
+
+def median_floors(counts: DataFrame) -> DataFrame:
     """The exact median floor of each neighbourhood as a whole number, halves going away from zero.
 
-    One more row, with a null id, holds the median of all rows.
+    ``counts`` is :func:`floor_counts` or any finer breakdown of it. One more row, with a null id, holds the
+    median of all rows.
     """
-    counts = checkpointed(train.groupBy("id_neighborhood", "floor").agg(F.count("*").alias("rows")))
     counts = counts.withColumn("id_neighborhood", F.explode(F.array("id_neighborhood", F.lit(None))))
     is_known = F.col("floor").isNotNull()
     tallies = counts.groupBy("id_neighborhood").agg(
@@ -34,18 +39,18 @@ def median_floors(train: DataFrame) -> DataFrame:
 class FloorImputer:
     """Floor medians learned from training rows, to be applied to any rows, in a batch or a stream."""
 
-    def __init__(self, medians: DataFrame):
-        self._medians = SideTable(medians)
+    def __init__(self, medians: DataFrame, *, is_stored: bool = False):
+        self._medians = SideTable(medians, is_stored=is_stored)
         overall = self._medians.frame.where(F.col("id_neighborhood").isNull()).select("floor_median").collect()
         self._overall = overall[0][0] if overall else None
 
     @classmethod
     def fit(cls, train: DataFrame) -> "FloorImputer":
-        return cls(median_floors(train))
+        return cls(median_floors(floor_counts(train)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FloorImputer":
-        return cls(StoredTable(spark, path, _MEDIANS).read())
+        return cls(StoredTable(spark, path, _MEDIANS).read(), is_stored=True)
 
     def save(self, path: str) -> None:
         medians = self._medians.frame
@@ -57,11 +62,12 @@ class FloorImputer:
         given, local = F.col("floor").cast("int"), F.col("floor_median")
         source = F.when(given.isNotNull(), "given").when(local.isNotNull(), "neighborhood").otherwise("overall")
         filled = F.coalesce(given, local, F.lit(self._overall).cast("int"))
-        return medians.select(*rows.columns, filled.alias("filled_floor"), source.alias("floor_source"))
+        added = {"filled_floor": filled, "floor_source": source}
+        return medians.withColumns(added).drop("known_floors", "missing_floors", "floor_median")
 
 
 def floor_medians(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Store the typical floor of each neighbourhood in the training years, and return those rows."""
     train, _ = past_and_future(model_dataset(spark, data_dir), last_training_year)
-    medians = stored(median_floors(train), scratch_folder(spark, "floor-medians"))
+    medians = stored(median_floors(floor_counts(train)), scratch_folder(spark, "floor-medians"))
     return medians.where(F.col("id_neighborhood").isNotNull())

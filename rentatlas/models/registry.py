@@ -38,7 +38,8 @@ class Event(NamedTuple):
     """One line of the log: what was decided for a month, and which version is served from then on.
 
     ``action`` is ``deployed``, ``kept``, ``too_few_rows``, ``challenger_rejected``, ``promoted`` or
-    ``rolled_back``. ``expected_rmse`` is the served version's held-out error when it was trained.
+    ``rolled_back``. ``expected_rmse`` starts as the first version's held-out error. It rises when not even a
+    retrained model reaches it, so a market that has become harder to predict is not retrained on every month.
     """
 
     event_no: int
@@ -96,7 +97,9 @@ class ModelRegistry:
         """Train and serve the first version on the months up to this one, unless there is one already."""
         if self.log.exists():
             return
-        model, expected = self._train(dataset, year, month)
+        recent = self._recent(dataset, year, month)
+        model = self._train(recent)
+        expected = model_metrics(model.score(recent.where(self._is_held_out())), ["prediction"]).first().rmse
         self._append([Event(1, year, month, "deployed", 1, None, expected, self._save(model, 1))])
 
     def review(self, dataset: DataFrame) -> None:
@@ -121,7 +124,7 @@ class ModelRegistry:
         last = history[-1]
         if last.previous_version is None:
             raise ValueError("the served model is the first version; there is nothing to go back to")
-        earlier = next(event for event in history if event.version == last.previous_version)
+        earlier = next(event for event in reversed(history) if event.version == last.previous_version)
         event = earlier._replace(event_no=last.event_no).followed_by(last.year, last.month, "rolled_back")
         self._append([event])
         return event
@@ -133,28 +136,28 @@ class ModelRegistry:
         if last.expected_rmse is not None and seen.rmse <= last.expected_rmse * (1 + self.policy.tolerance):
             return event
 
-        challenger, expected = self._train(dataset, seen.year, seen.month)
+        challenger = self._train(self._recent(dataset, seen.year, seen.month))
         trial = dataset.where((F.col("year") == seen.year) & (F.col("month") == seen.month) & self._is_held_out())
         scored = challenger.score(self._model(last).score(trial, "champion_rmse"), "challenger_rmse")
         errors = model_metrics(scored, ["champion_rmse", "challenger_rmse"]).collect()
         event = event._replace(action="challenger_rejected", **{row.model_type: row.rmse for row in errors})
-        if event.challenger_rmse is None or event.challenger_rmse >= event.champion_rmse:
+        if event.challenger_rmse is None:
             return event
-        return event._replace(
-            action="promoted",
-            version=next_version,
-            previous_version=last.version,
-            expected_rmse=expected,
-            model_path=self._save(challenger, next_version),
-        )
-
-    def _train(self, dataset: DataFrame, year: int, month: int) -> tuple[RentModel, float | None]:
-        """A model of the recent months up to this one, and its error on the rows held out from them."""
+        reachable = min(event.champion_rmse, event.challenger_rmse)
+        event = event._replace(expected_rmse=max(last.expected_rmse or 0.0, reachable))
+        if event.challenger_rmse >= event.champion_rmse:
+            return event
+        path = self._save(challenger, next_version)
+        return event._replace(action="promoted", version=next_version, previous_version=last.version, model_path=path)
+
+    def _recent(self, dataset: DataFrame, year: int, month: int) -> DataFrame:
+        """The rows of the training window that ends with this month."""
         end = month_ordinal(year, month)
-        recent = dataset.where(_row_month().between(end - self.policy.training_months + 1, end))
+        return dataset.where(_row_month().between(end - self.policy.training_months + 1, end))
+
+    def _train(self, rows: DataFrame) -> RentModel:
         regressor = standard_regressors(self.policy.seed)[self.policy.model_type]
-        model = fit_model(recent.where(~self._is_held_out()), regressor)
-        return model, model_metrics(model.score(recent.where(self._is_held_out())), ["prediction"]).collect()[0].rmse
+        return fit_model(rows.where(~self._is_held_out()), regressor)
 
     def _is_held_out(self) -> Column:
         # Drawn per dwelling, not per row: a flat stays listed for months, and no version may have seen it.

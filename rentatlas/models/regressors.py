@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from rentatlas.concurrency import in_parallel, run_together
 from rentatlas.models.dataset import LABEL
 from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable, with_numeric_features
-from rentatlas.models.floors import FloorImputer
 from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.schemas import MODEL_DATASET
 from rentatlas.storage import files
@@ -131,7 +130,7 @@ def training_set(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) ->
 
     Trees sample by position within a partition. Rows are therefore placed and ordered by their own
     hash: the same rows and seed give the same trees whatever the file layout, and a partition that is
-    lost with its executor comes back identical. ``train`` is read three times, so store it first.
+    lost with its executor comes back identical. ``train`` is read twice, so store it first.
     """
     encoder, rows = FeatureEncoder.fit(train, numeric)
     if rows == 0:

@@ -4,11 +4,14 @@ In each pass every node merges into the neighbour, or itself, with the smallest
 a merged node disappear. A constant share of the nodes goes in each pass, even on a long chain, so the
 number of passes is logarithmic and each is cheaper than the last. See Bögeholz, Brand and Todor,
 "In-database connected component analysis" (ICDE 2020).
+
+The first pass prefers the smallest node instead, which collapses a group from :func:`link_by_shared_key`
+at once, whatever its size.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentatlas.operators.joins import SideTable, enrich
@@ -36,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node of the component and ``size`` its number of nodes.
     """
     merges = []
-    for salt in count():
+    for pass_no in count():
         edges = materialized(_without_loops_and_copies(edges), "edges")
-        merge = SideTable(_smallest_neighbours(edges, salt))
+        merge = SideTable(_smallest_neighbours(edges, pass_no))
         if merges and merge.rows == 0:
             break
         merges.append(merge)
@@ -64,9 +67,9 @@ def _without_loops_and_copies(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _smallest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    def priority(node):
-        return F.xxhash64(F.lit(salt), node)
+def _smallest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
 
     preferred = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     return (

@@ -32,6 +32,9 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
 
+ParentRows = Callable[[TableSpec], DataFrame]
+
+
 class Checked:
     """Candidates split by the constraints of ``spec``: each is in exactly one of ``accepted`` and ``rejected``.
 
@@ -41,10 +44,11 @@ class Checked:
     the accepted rows of a parent table.
     """
 
-    def __init__(self, candidates: DataFrame, spec: TableSpec, parent_rows: Callable[[TableSpec], DataFrame] | None = None):
+    def __init__(self, candidates: DataFrame, spec: TableSpec, parent_rows: ParentRows | None = None):
         too_long = _any(F.length(column) > limit for column, limit in spec.max_lengths.items())
         null_key = _any(map(F.isnull, spec.primary_key))
-        self._valued = candidates.to(spec.schema).withColumn("reason", F.when(too_long, "too_long").when(null_key, "null_key"))
+        bad_value = F.when(too_long, "too_long").when(null_key, "null_key")
+        self._valued = candidates.to(spec.schema).withColumn("reason", bad_value)
         self._spec = spec
 
         self._unique = _passed(self._valued)
@@ -76,7 +80,7 @@ def _failed(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("reason"))
 
 
-def _with_orphan_reason(rows: DataFrame, keys: Sequence[ForeignKey], parent_rows) -> DataFrame:
+def _with_orphan_reason(rows: DataFrame, keys: Sequence[ForeignKey], parent_rows: ParentRows | None) -> DataFrame:
     columns, reasons = rows.columns, []
     for key in keys:
         found = f"_parent_{key.column}"

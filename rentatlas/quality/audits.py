@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentatlas.formatted.names import rent_names
-from rentatlas.formatted.reconcile import SPELLING_MONTH
-from rentatlas.formatted.zone import FormattedView
+from rentatlas.formatted.names import known_spellings, rent_names
+from rentatlas.formatted.reconcile import SPELLING_MONTH, ListingFormatter
 from rentatlas.functions.periods import folder_month, folder_year, is_dated
 from rentatlas.functions.recode import floor_level
 from rentatlas.functions.stats import total
@@ -47,14 +46,14 @@ def account_for_listings(landing: Landing) -> DataFrame:
 
     A listing's fate depends only on its folder and spelling, so listings are counted by those first.
     """
-    view = FormattedView(landing)
+    formatter = ListingFormatter.of(landing).reusable()
     folder, landed, matches = F.col("folder"), F.col("landed"), F.col("matches")
     groups = landing.listings.groupBy("folder", "neighborhood").agg(F.count("*").alias("landed"))
     groups = groups.withColumns(
         {"year": F.when(is_dated(folder), folder_year(folder)), "month": F.when(is_dated(folder), folder_month(folder))}
     )
-    known = rent_names(landing.rent_lookup).select("neighborhood", F.lit(True).alias("is_known")).distinct()
-    fan_out = view.formatter.place_months.groupBy(*SPELLING_MONTH).agg(F.count("*").alias("matches"))
+    known = known_spellings(rent_names(landing.rent_lookup))
+    fan_out = formatter.place_months.groupBy(*SPELLING_MONTH).agg(F.count("*").alias("matches"))
     groups = null_safe_join(null_safe_join(groups, known, ["neighborhood"], "left"), fan_out, SPELLING_MONTH, "left")
 
     fate = (
@@ -68,7 +67,7 @@ def account_for_listings(landing: Landing) -> DataFrame:
         *(total(F.when(fate == name, landed)).alias(name) for name in ("undated", "unmatched", "no_incidents", "kept")),
         total(landed * matches).alias("formatted_rows"),
     )
-    modelled = landed_dataset(view).groupBy("year", "month").agg(F.count("*").alias("model_rows"))
+    modelled = landed_dataset(landing, formatter).groupBy("year", "month").agg(F.count("*").alias("model_rows"))
     return null_safe_join(months, modelled, ["year", "month"], "left").fillna({"model_rows": 0})
 
 

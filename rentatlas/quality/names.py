@@ -64,7 +64,8 @@ def suggest_matches(landing: Landing, max_edits: int = 2) -> DataFrame:
         "known_spelling",
         max_edits,
     )
-    near = near.where(F.col("suggested_in") == F.col("lookup_name")).select(*key, "suggested_name", "suggested_id", "edits")
+    near = near.where(F.col("suggested_in") == F.col("lookup_name"))
+    near = near.select(*key, "suggested_name", "suggested_id", "edits")
     nearest = first_per_key(near, key, [F.col("edits"), F.col("suggested_name"), F.col("suggested_id")])
     return unmatched.drop("lookup_name").join(nearest, key, "left")
 
@@ -100,7 +101,8 @@ def find_alias_groups(landing: Landing) -> DataFrame:
         .groupBy("group_id")
         .agg(F.sum("rows").alias("group_listings"))
     )
-    return groups.join(at_stake, "group_id", "left").select(*groups.columns, "group_listings").fillna({"group_listings": 0})
+    counted = groups.join(at_stake, "group_id", "left").fillna({"group_listings": 0})
+    return counted.select(*groups.columns, "group_listings")
 
 
 def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:

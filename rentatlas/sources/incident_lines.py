@@ -8,6 +8,7 @@ from rentatlas.schemas import INCIDENT_REPORT, INCIDENT_TEXT, LONG, TEXT, record
 from rentatlas.sources.incidents import typed_reports
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.quarantine import ParsedLines
+from rentatlas.sources.text_files import read_numbered_lines
 from rentatlas.storage.scratch import scratch_folder
 
 # All fields are read as text, so the only way for a line to be corrupt is to have too few or too many.
@@ -24,6 +25,11 @@ _HAS_EXTRA_FIELDS = rf"\A{_FIELD_AND_COMMA}{{{len(INCIDENT_TEXT)}}}"
 _PARSER_FIELD_LIMIT = 20_480
 
 
+def read_incident_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the annex files under ``path``."""
+    return read_numbered_lines(spark, path).drop("modified_at")
+
+
 def _parsable(line: Column) -> Column:
     """The line with an open quote closed. One with too many fields to parse is replaced by one with too few."""
     overflows = (F.octet_length(line) >= _PARSER_FIELD_LIMIT) & line.rlike(_HAS_EXTRA_FIELDS)

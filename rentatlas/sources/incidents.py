@@ -21,13 +21,14 @@ def read_incident_files(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def stream_incident_files(spark: SparkSession, path: str, **options) -> DataFrame:
     """:func:`read_incident_files` as a stream of newly landed files."""
-    return spark.readStream.schema(schemas.INCIDENT_TEXT).options(**_CSV_OPTIONS | ACCEPT_LATE_FILES | options).csv(path)
+    options = _CSV_OPTIONS | ACCEPT_LATE_FILES | options
+    return spark.readStream.schema(schemas.INCIDENT_TEXT).options(**options).csv(path)
 
 
 def typed_reports(incidents: DataFrame) -> DataFrame:
     """Give the text fields their declared types. Empty text and unreadable numbers become null."""
-    present = set(incidents.columns)
-    return incidents.withColumns({field.name: _typed(field) for field in schemas.INCIDENT_REPORT if field.name in present})
+    present = [field for field in schemas.INCIDENT_REPORT if field.name in incidents.columns]
+    return incidents.withColumns({field.name: _typed(field) for field in present})
 
 
 def incident_totals(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:

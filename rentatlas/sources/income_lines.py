@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from rentatlas.schemas import BOOLEAN, INCOME_ENTRY, INCOME_EXPORT, INCOME_NAME_KEY, INT, LOCAL_TIME, LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.quarantine import ParsedLines
+from rentatlas.sources.text_files import read_numbered_lines
 from rentatlas.storage.scratch import scratch_folder
 
 _ENVELOPE = record(
@@ -20,6 +21,11 @@ _STRICT_JSON = {
 }
 
 
+def read_income_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the exports under ``path``. A file counts as exported when it was last modified."""
+    return read_numbered_lines(spark, path).withColumnRenamed("modified_at", "exported_at")
+
+
 def _document(line: Column) -> Column:
     """The line as an income document; null unless it is exactly one object that fits the schema.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas import schemas
-from rentatlas.functions.periods import folder_month, folder_year, is_dated
+from rentatlas.functions.periods import folder_month, folder_year, is_dated, snapshot_date
 from rentatlas.sources import ACCEPT_LATE_FILES
 from rentatlas.storage import files
 from rentatlas.storage.table import stored
@@ -56,6 +56,11 @@ def dated_listings(listings: DataFrame) -> DataFrame:
     return listings.where(is_dated(folder)).withColumns({"year": folder_year(folder), "month": folder_month(folder)})
 
 
+def sightings(listings: DataFrame) -> DataFrame:
+    """The listings whose folder names a real day, with that day as ``seen_on``."""
+    return listings.withColumn("seen_on", snapshot_date(F.col("folder"))).where(F.col("seen_on").isNotNull())
+
+
 def undated_folders(listings: DataFrame) -> DataFrame:
     """The folders that :func:`dated_listings` skips, with the number of listings in each."""
     return listings.where(~is_dated(F.col("folder"))).groupBy("folder").agg(F.count("*").alias("listings"))

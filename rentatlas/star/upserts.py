@@ -73,7 +73,7 @@ def dim_place_upsert(spark: SparkSession, data_dir: str, last_stored_year: int =
 def fact_price_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01") -> DataFrame:
     """Store the fact of the listings landed before ``cutoff``, merge in the rest and return it."""
     landing = LandingTables(spark, data_dir)
-    formatter = ListingFormatter(checkpointed(ListingFormatter.of(landing).place_months))
+    formatter = ListingFormatter.of(landing).reusable()
     fact = PriceFact(spark, scratch_folder(spark, "price-fact"))
     for label, period in {"load-1": (None, cutoff), "load-2": (cutoff, None)}.items():
         fact.merge(summarise_landed(landing.listings.where(landed_between(*period)), formatter), label)

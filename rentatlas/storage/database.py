@@ -5,6 +5,7 @@ and a task that is retried may insert its rows twice. Executors therefore write
 staging tables, and one transaction inside the database moves each row across exactly once.
 """
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -19,7 +20,17 @@ from rentatlas.storage.scratch import checkpointed, is_local
 
 Load = Sequence[tuple[TableSpec, DataFrame]]
 
-_SQL_TYPES = {schemas.INT: "INTEGER", schemas.LONG: "BIGINT", schemas.DOUBLE: "DOUBLE PRECISION", schemas.INSTANT: "TIMESTAMP"}
+URL_SETTING = "spark.rentatlas.jdbcUrl"
+
+# Credentials come from the environment, so that they show up in no process list, setting or shell history.
+CREDENTIAL_VARIABLES = {"user": "RENTATLAS_JDBC_USER", "password": "RENTATLAS_JDBC_PASSWORD"}
+
+_SQL_TYPES = {
+    schemas.INT: "INTEGER",
+    schemas.LONG: "BIGINT",
+    schemas.DOUBLE: "DOUBLE PRECISION",
+    schemas.INSTANT: "TIMESTAMP",
+}
 
 # Lengths are checked in code points before the load; some databases count up to two units for one.
 _UNITS_PER_CHARACTER = 2
@@ -34,11 +45,23 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> "Database":
+        """The database at ``url``, logged into with the credentials that the environment holds."""
+        login = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
+        return cls(spark, url, {**login, **(properties or {})})
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that ``spark.rentatlas.jdbcUrl`` names, or an :meth:`embedded` one without that setting."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls.at(spark, url) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database inside a local session, for trying a load without a server."""
         if not is_local(spark):
-            raise ValueError("executors cannot reach an embedded database; pass the JDBC URL of a shared one")
+            raise ValueError(f"executors cannot reach an embedded database; set {URL_SETTING} to a shared one")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.method") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -8,7 +8,8 @@ a retry from new data. So every write goes to a folder of its own, and counts on
     <table>/table_version=000002-append-<label>/...
     <table>/table_version=000003-partitions-<label>/year=2021/month=6/...
 
-Nothing is ever deleted. One job writes to a table at a time; any number may read it.
+Nothing is ever deleted; :meth:`StoredTable.superseded_folders` tells a retention job what may go.
+One job writes to a table at a time; any number may read it.
 """
 
 import re
@@ -64,7 +65,19 @@ class StoredTable:
         return self.read_or_empty()
 
     def read_or_empty(self) -> DataFrame:
-        return self._scan(self._live_folders())
+        return self._scan(self.current_folders())
+
+    def current_folders(self) -> list[str]:
+        """The folders whose Parquet files make up the table now, for readers other than this class."""
+        return self._classify_folders()[0]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows later writes have replaced.
+
+        Their Parquet files can be expired once running readers have finished. Keep the ``_SUCCESS``
+        markers, which record that a label has been written.
+        """
+        return self._classify_folders()[1]
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label, whatever was written afterwards."""
@@ -118,21 +131,25 @@ class StoredTable:
     def _is_complete(self, version: _Version) -> bool:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")
 
-    def _live_folders(self) -> list[str]:
-        """Walk back to the last full write, leaving out the partitions that a later write replaced."""
-        folders: list[str] = []
+    def _classify_folders(self) -> tuple[list[str], list[str]]:
+        """Current and superseded folders, found by walking back to the last full write."""
+        current: list[str] = []
+        superseded: list[str] = []
         replaced: set[str] = set()
-        for version in filter(self._is_complete, reversed(self._versions())):
+        versions = self._versions()
+        for version in filter(self._is_complete, reversed(versions)):
             if replaced or version.kind == _PARTITIONS:
                 partitions = self._partitions(version)
-                folders += [version.path + partition for partition in partitions if partition not in replaced]
+                for partition in partitions:
+                    (superseded if partition in replaced else current).append(version.path + partition)
                 if version.kind == _PARTITIONS:
                     replaced.update(partitions)
             else:
-                folders.append(version.path)
+                current.append(version.path)
             if version.kind == _FULL:
+                superseded += [earlier.path for earlier in versions if earlier.number < version.number]
                 break
-        return folders
+        return current, superseded
 
     def _partitions(self, version: _Version) -> list[str]:
         partitions = [""]

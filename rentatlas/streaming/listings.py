@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentatlas.concurrency import run_together
 from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import MONTH_PARTITIONS
+from rentatlas.functions.periods import month_number
 from rentatlas.models.dataset import INCOME_VALUES, recoded, with_income
 from rentatlas.models.regressors import RentModel
 from rentatlas.schemas import DOUBLE, INT, LISTING_VALUES, LONG, MODEL_DATASET, TEXT, record
@@ -15,7 +16,9 @@ from rentatlas.storage.table import StoredTable
 from rentatlas.streaming.sinks import StreamRun, for_each_labelled_batch
 
 
-def format_continuously(listings: DataFrame, formatter: ListingFormatter, table: StoredTable, run: StreamRun) -> StreamingQuery:
+def format_continuously(
+    listings: DataFrame, formatter: ListingFormatter, table: StoredTable, run: StreamRun
+) -> StreamingQuery:
     """Append newly landed listings to the formatted table, where the batch jobs read them."""
     return for_each_labelled_batch(formatter.format(listings), table.append, run)
 
@@ -25,19 +28,27 @@ class DistinctListings:
 
     A repeat may land any time later, so ``dropDuplicates`` would have to keep every listing in its state
     for ever. The table is that memory already: a batch is checked against just the months it touches.
+
+    A batch of up to ``small_batch_rows`` broadcasts an 8-byte hash per row, so that only the stored rows with
+    one of those hashes are shuffled and compared. A larger one is compared with its months in full.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, small_batch_rows: int = 2_000_000):
         self.table = StoredTable(spark, path, record(LISTING_VALUES, year=INT, month=INT), MONTH_PARTITIONS)
+        self._small_batch_rows = small_batch_rows
 
     def start(self, listings: DataFrame, run: StreamRun) -> StreamingQuery:
         sightings = dated_listings(listings).select(*self.table.schema.fieldNames())
         return for_each_labelled_batch(sightings, self._append_unseen, run)
 
     def _append_unseen(self, batch: DataFrame, label: str) -> None:
-        month = F.col("year") * 100 + F.col("month")
-        touched = [row[0] for row in batch.select(month).distinct().collect()]
-        seen = self.table.read_or_empty().where(month.isin(touched))
+        month = month_number(F.col("year"), F.col("month"))
+        rows_by_month = dict(batch.groupBy(month).count().collect())
+        seen = self.table.read_or_empty().where(month.isin(list(rows_by_month)))
+        if sum(rows_by_month.values()) <= self._small_batch_rows:
+            row_hash = F.xxhash64(*batch.columns)
+            hashes = F.broadcast(batch.select(row_hash.alias("batch_hash")))
+            seen = seen.join(hashes, row_hash == F.col("batch_hash"), "left_semi")
         both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
         self.table.append(both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), label)
 
@@ -49,10 +60,10 @@ class ListingScores:
     """
 
     _SIGHTING = record(property_code=LONG, folder=TEXT)
+    _SCORE = record(id_neighborhood=TEXT, price=DOUBLE, incidents=LONG, population=LONG, rfd=DOUBLE, prediction=DOUBLE)
 
     def __init__(self, spark: SparkSession, root: str, model_path: str, formatter: ListingFormatter, income: DataFrame):
-        scores = record(id_neighborhood=TEXT, price=DOUBLE, incidents=LONG, population=LONG, rfd=DOUBLE, prediction=DOUBLE)
-        self.table = StoredTable(spark, f"{root}/scores", record(self._SIGHTING, scores))
+        self.table = StoredTable(spark, f"{root}/scores", record(self._SIGHTING, self._SCORE))
         self.quarantine = StoredTable(spark, f"{root}/quarantine", record(self._SIGHTING, MODEL_DATASET))
         self._formatter = with_income(formatter, income)
         self._model = RentModel.load(spark, model_path)

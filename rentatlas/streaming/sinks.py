@@ -25,7 +25,9 @@ class StreamRun:
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def for_each_labelled_batch(stream: DataFrame, append: Callable[[DataFrame, str], None], run: StreamRun) -> StreamingQuery:
+def for_each_labelled_batch(
+    stream: DataFrame, append: Callable[[DataFrame, str], None], run: StreamRun
+) -> StreamingQuery:
     """Call ``append(batch, label)`` with a label that is the same when Spark replays the batch after a stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

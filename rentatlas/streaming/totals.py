@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentatlas.formatted.names import distinct_ids, income_names, rent_names
+from rentatlas.formatted.names import distinct_ids, income_names, known_spellings, rent_names
 from rentatlas.formatted.reconcile import REPORT_GROUP
 from rentatlas.functions.periods import snapshot_date
 from rentatlas.functions.stats import total
@@ -85,7 +85,7 @@ class LandingMonitor:
 
     def __init__(self, spark: SparkSession, path: str, rent_lookup: DataFrame):
         self.table = StoredTable(spark, path, self._SCHEMA)
-        self._names = SideTable(rent_names(rent_lookup).select("neighborhood", F.lit(True).alias("is_known")).distinct())
+        self._names = SideTable(known_spellings(rent_names(rent_lookup)))
 
     def start(self, listings: DataFrame, run: StreamRun) -> StreamingQuery:
         landed_on, taken_on = F.col("landed_at").cast("date"), snapshot_date(F.col("folder"))

@@ -13,6 +13,7 @@ from tests.builders import arrow_table, income_doc
 # U+FF5E sorts before U+1F3E0 by code point, but after it in UTF-16.
 _NAMES = ["Alder", "alder", " Alder", "Birch", "Birhc", "Café", "Café", "d'Elm", "Long", "Old", "Fir", "", None]
 _DISTRICTS = ["Harbour", "Hill", "～", "\U0001f3e0", "", "x" * 101, None]
+_FLOORS = ["1", "2", "7", "-1", "-2", "0", "bj", "en", "st", "ss", "2.5", "-0.5", " 3", "3.", "", None]
 _FOLDERS = [
     "2019_12_05_portal",
     "2020_01_02_portal",
@@ -100,7 +101,7 @@ def _listing(rng: random.Random) -> dict:
         "bathrooms": _usually(rng, rng.randrange(3), 9),
         "distance": _usually(rng, str(rng.randrange(5000)), "far", " 850 ", "640.7", "1e3", "1234567890", "7\n", "+3"),
         "exterior": rng.choice([True, False, None]),
-        "floor": rng.choice(["1", "2", "7", "-1", "-2", "0", "bj", "en", "st", "ss", "2.5", "-0.5", " 3", "3.", "", None]),
+        "floor": rng.choice(_FLOORS),
         "latitude": _usually(rng, 36 + rng.randrange(12) / 200, 0.0, -0.0),
         "longitude": _usually(rng, -41 - rng.randrange(12) / 200, 0.0, -0.0),
         "price": _usually(rng, size * rate, 0.0),

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -33,6 +34,18 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stopped by the test").isNull())
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that go back to their defaults when the block ends."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def listing(**changes) -> dict:
     return {
         "property_code": 1,

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from rentatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.awkward import write_awkward_landing
+from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The tests run thousands of tiny jobs, whose time goes into compiling and loading generated code.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC and with daylight saving, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -47,9 +52,5 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every join side as too large to broadcast."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -4,10 +4,10 @@ import pytest
 
 from rentatlas.crosscheck import duckdb_sql
 from rentatlas.formatted import income_revisions, incremental, reconcile, zone
-from rentatlas.market import advertisements, incidents, prices, supply, trends
+from rentatlas.market import advertisements, durations, incidents, prices, supply, trends
 from rentatlas.models import baselines, dataset, features, floors, split
 from rentatlas.plans import kpi_job
-from rentatlas.quality import audits, locate, names
+from rentatlas.quality import audits, gaps, locate, names
 from rentatlas.sources import incident_lines, income_lines
 from rentatlas.star import build, dashboard, upserts
 from tests.compare import assert_matches_sql
@@ -51,6 +51,8 @@ QUERIES = [
     names.lookup_conflicts,
     names.place_alias_groups,
     locate.locate_unmatched_listings,
+    gaps.incident_coverage_gaps,
+    gaps.model_input_gaps,
     trends.monthly_price_trend,
     trends.price_income_correlation,
     trends.price_incident_correlation,
@@ -61,6 +63,7 @@ QUERIES = [
     prices.neighborhood_size_price_fits,
     supply.monthly_listing_turnover,
     supply.same_dwelling_groups,
+    durations.time_on_market,
     advertisements.current_listings_upsert,
     advertisements.listing_price_history,
 ]
@@ -77,7 +80,12 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [features.floor_imputation, build.fact_price_incidents, supply.monthly_listing_turnover, locate.locate_unmatched_listings],
+    [
+        features.floor_imputation,
+        build.fact_price_incidents,
+        supply.monthly_listing_turnover,
+        locate.locate_unmatched_listings,
+    ],
     ids=_name,
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, no_broadcasts, query):

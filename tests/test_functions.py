@@ -18,7 +18,9 @@ def assert_maps(spark, function, expected: dict, input_type: str = "string") ->
     assert dict(values.select("value", function(F.col("value"))).collect()) == expected
 
 
-NOT_DECIMALS = dict.fromkeys(["", " ", "far", "1,2", "1e3", "NaN", "3.", ".5", "2d", "7\n", "\t7", "٣", "1234567890", None])
+NOT_DECIMALS = dict.fromkeys(
+    ["", " ", "far", "1,2", "1e3", "NaN", "3.", ".5", "2d", "7\n", "\t7", "٣", "1234567890", None]
+)
 
 
 def test_only_plain_decimals_are_numbers(spark):
@@ -62,7 +64,8 @@ def test_folder_periods(spark):
 
 def test_snapshot_dates_are_real_days(spark):
     days = {"2020_02_29_x": date(2020, 2, 29), "2021_9_3_portal": date(2021, 9, 3)}
-    assert_maps(spark, snapshot_date, days | dict.fromkeys(["2021_02_29_x", "2020_13_01_x", "2020_08_06", "2020_8_x", "x"]))
+    not_days = dict.fromkeys(["2021_02_29_x", "2020_13_01_x", "2020_08_06", "2020_8_x", "x"])
+    assert_maps(spark, snapshot_date, days | not_days)
 
 
 def test_month_names_and_keys(spark):

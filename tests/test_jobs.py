@@ -1,11 +1,14 @@
 """The whole jobs and the command line, from landed files to stored tables."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 
-from rentatlas.cli import main
+from rentatlas.cli import main, reports
+from rentatlas.concurrency import in_parallel
+from rentatlas.formatted.income_revisions import IncomeFigures
 from rentatlas.formatted.zone import FormattedZone
 from rentatlas.models.evaluation import model_metrics
 from rentatlas.models.regressors import RentModel
@@ -34,12 +37,13 @@ def landed(tmp_path_factory) -> str:
         sizes = [(place, rng.uniform(30, 130)) for place in places for _ in range(20)]
         listings = [listing(neighborhood=place, size=size, price=20 * size) for place, size in sizes]
         land_listings(root / f"listings/2020_{month}_03_portal/part.parquet", *listings, listing(distance="far"))
-        land_reports(root / f"incidents/{month}.csv", *(report(neighborhood=place.lower(), month=str(month)) for place in places))
+        reports = [report(neighborhood=place.lower(), month=str(month)) for place in places]
+        land_reports(root / f"incidents/{month}.csv", *reports)
     land_listings(root / "listings/tmp_upload/part.parquet", listing())
     land_lookups(root)
-    extra = (("L", "Long", LONG_NAME), ("U", "Unnamed", None))
-    land_documents(root / "rent_lookup/extra.json", *({"_id": key, "ne": raw, "ne_re": name} for key, raw, name in extra))
-    land_documents(root / "income_lookup/extra.json", *({"_id": key, "neighborhood": raw.lower()} for key, raw, _ in extra))
+    for key, raw, name in (("L", "Long", LONG_NAME), ("U", "Unnamed", None)):
+        land_documents(root / f"rent_lookup/{key}.json", {"_id": key, "ne": raw, "ne_re": name})
+        land_documents(root / f"income_lookup/{key}.json", {"_id": key, "neighborhood": raw.lower()})
     info = [{"year": 2015, "pop": 900, "RFD": 70}, {"year": 2016, "pop": 1000, "RFD": 71.5}]
     land_documents(root / "income/all.json", *({"neigh_name ": place.lower(), "info": info} for place in places))
     return str(root)
@@ -83,7 +87,8 @@ class TestNamedRun:
 
     def test_its_star_schema_equals_that_of_an_uninterrupted_job(self, spark, zones, tmp_path):
         load = run_kpi_job(spark, f"{zones}/formatted", str(tmp_path))
-        assert rows_of(load.where("rejected > 0")) == [("income", 8, 3, 5), ("place", 4, 3, 1), ("price_incidents", 8, 6, 2)]
+        expected = [("income", 8, 3, 5), ("place", 4, 3, 1), ("price_incidents", 8, 6, 2)]
+        assert rows_of(load.where("rejected > 0")) == expected
         for spec in STAR_TABLES:
             assert_same_rows(StarZone(spark, f"{zones}/star").table(spec), StarZone(spark, str(tmp_path)).table(spec))
 
@@ -167,7 +172,8 @@ class TestCommandLine:
 
     def test_reports_of_finished_runs(self, run, landed, zones):
         assert "|place|3|2|" in run(f"run --landing {landed} --output {zones} --run-name nightly")
-        assert "regression_gbt" in run(f"models --formatted {zones}/formatted --output {zones}/models --run-name nightly")
+        metrics = run(f"models --formatted {zones}/formatted --output {zones}/models --run-name nightly")
+        assert "regression_gbt" in metrics
 
     def test_publishing(self, spark, run, zones, tmp_path):
         url = Database.embedded(spark).url
@@ -185,6 +191,62 @@ class TestCommandLine:
         assert "|2020|9|" in run(f"{refresh} 2020-09")
 
     def test_streaming(self, spark, run, landed, zones, tmp_path):
-        run(f"stream --landing {landed} --output {tmp_path}/formatted --checkpoint {tmp_path}/progress")
+        run(f"stream formatted --landing {landed} --output {tmp_path}/formatted --checkpoint {tmp_path}/progress")
         streamed, batch = (FormattedZone(spark, f"{root}/formatted").listings for root in (tmp_path, zones))
         assert_same_rows(streamed, batch)
+
+    def test_the_other_streams(self, spark, run, landed, zones, tmp_path):
+        (model,) = Path(zones).glob("models/runs/nightly/models/linear_regression_*")
+        expected = {"distinct": 162, f"scores --model {model}": 160, "incidents": 8, "kpis": 8, "monitor": 1}
+
+        def stored_rows(stream: str) -> int:
+            folder = tmp_path / stream.split()[0]
+            main(f"stream {stream} --landing {landed} --output {folder}/table --checkpoint {folder}/progress".split())
+            return spark.read.parquet(f"{folder}/table/scores" if "model" in stream else f"{folder}/table").count()
+
+        assert in_parallel(spark, stored_rows, expected) == list(expected.values())
+
+    def test_deliveries_applied_one_by_one_equal_a_rebuild(self, spark, run, landed, tmp_path):
+        root = Path(shutil.copytree(landed, tmp_path / "landing"))
+        shared = f"--landing {root} --load-no 1 --formatted {tmp_path}/updated"
+        for _ in range(2):
+            run(f"update listings {shared} --delivery {root}/listings")
+        land_reports(root / "incidents/late/8.csv", report(n_incidents="5"))
+        run(f"update incidents {shared} --delivery {root}/incidents/late")
+        rebuilt = run_format_job(spark, str(root), f"{tmp_path}/rebuilt")
+        assert_same_rows(FormattedZone(spark, f"{tmp_path}/updated").listings, rebuilt.listings)
+
+    def test_merging_a_delivery_of_listings(self, spark, run, landed, tmp_path):
+        delivery = f"--delivery {landed}/listings --output {tmp_path}"
+        assert "|inserted|3|" in run(f"update places --landing {landed} {delivery}/places")
+        assert "|inserted|8|" in run(f"update facts --landing {landed} --load-no 1 {delivery}/facts")
+        run(f"update advertisements {delivery}/advertisements")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/advertisements"), "property_code") == [(1,)]
+
+    def test_line_files_are_parsed_and_merged(self, spark, run, landed, tmp_path):
+        land_reports(tmp_path / "annex/a.csv", report(), report(month="?"))
+        outcomes = run(f"parse-annex --delivery {tmp_path}/annex --output {tmp_path}/reports")
+        assert "|ok|1|" in outcomes and "|no_period|1|" in outcomes
+
+        land_documents(tmp_path / "exports/a.jsonl", {"neigh_name ": "alder", "info": [{"year": 2016, "pop": 7}]}, [])
+        merge = f"update income --landing {landed} --delivery {tmp_path}/exports --load-no 1 --output {tmp_path}/income"
+        assert "|malformed|1|" in run(merge)
+        figures = IncomeFigures(spark, f"{tmp_path}/income/figures").read().where("neigh_name = 'alder'")
+        assert rows_of(figures, "year", "population") == [(2015, 900), (2016, 7)]
+
+    def test_every_report_that_fits_no_trees_stores_its_table(self, spark, landed, zones, tmp_path):
+        locations = {
+            "--landing": landed,
+            "--formatted": f"{zones}/formatted",
+            "--star": f"{zones}/star",
+            "--save-to": f"{tmp_path}/models",
+        }
+
+        def store(name: str) -> None:
+            needed = reports.COMMANDS[name].options.split()
+            inputs = (f"{option}={place}" for option, place in locations.items() if option in needed)
+            main(["report", name, *inputs, f"--output={tmp_path}/reports/{name}"])
+
+        names = set(reports.COMMANDS) - {"cross-validation", "backtest", "importances", "forest-tuning"}
+        in_parallel(spark, store, sorted(names))
+        assert {marker.parents[1].name for marker in tmp_path.glob("reports/*/*/_SUCCESS")} == names

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentatlas import schemas
 from rentatlas.formatted.reconcile import reconciled_listings
 from rentatlas.market.advertisements import CurrentListings, price_versions
+from rentatlas.market.durations import days_listed
 from rentatlas.market.prices import QUANTILES, rent_quantiles
 from rentatlas.market.rent_index import monthly_rent_index
 from rentatlas.market.segments import MEASURES, neighborhood_segments, segment_places
@@ -20,7 +21,7 @@ from rentatlas.quality.names import name_match_suggestions, unmatched_names
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.listings import dated_listings
 from tests.brute_force import edit_distance
-from tests.builders import frame, listing
+from tests.builders import frame, landing, listing
 from tests.compare import rows_of
 
 
@@ -76,8 +77,10 @@ class TestSegments:
 def test_approximate_quantiles_are_rents_of_nearly_the_right_rank(spark):
     place = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.floor(F.log2(F.col("id"))).cast("string"))
     price = F.when(F.col("id") % 50 != 7, F.pmod(F.xxhash64("id"), F.lit(10_000)).cast("double"))
-    listings = spark.range(150_000, numPartitions=6).select(place.alias("id_neighborhood"), F.lit(2020).alias("year"), price.alias("price"))
-    rents = {name: sorted(group) for name, group in listings.dropna().toArrow().to_pandas().groupby("id_neighborhood").price}
+    columns = {"id_neighborhood": place, "year": F.lit(2020), "price": price}
+    listings = spark.range(150_000, numPartitions=6).withColumns(columns)
+    priced = listings.dropna().toArrow().to_pandas()
+    rents = {name: sorted(group) for name, group in priced.groupby("id_neighborhood").price}
     result = rent_quantiles(listings).collect()
     assert {row.id_neighborhood: row.listings for row in result} == {name: len(group) for name, group in rents.items()}
     for row in result:
@@ -133,14 +136,27 @@ def test_a_return_to_an_old_price_is_a_new_version(spark):
     ]
 
 
+def test_advertisements_that_are_still_up_do_not_shorten_the_time_on_the_market(spark):
+    def seen(code, *days, place="Alder"):
+        return [listing(property_code=code, folder=f"2020_{day}_portal", neighborhood=place) for day in days]
+
+    ended = seen(1, "1_2", "1_9") + seen(2, "1_2", "2_6") + seen(3, "1_2", "1_2", "2_13")
+    just_listed = seen(4, "3_5") + seen(5, "3_5") + seen(6, "3_5") + seen(7, "3_5", place="Birch")
+    landed = landing(spark, ended + just_listed + seen(8, "1_2", place="unknown"))
+    expected = [("A", 6, 3, 35, pytest.approx(2 / 3)), ("B", 1, 0, None, 1.0)]
+    assert rows_of(days_listed(landed.listings, landed.rent_lookup)) == expected
+
+
 def test_suggested_names_are_the_nearest_in_their_lookup(spark, data_dir):
     tables = LandingTables(spark, data_dir)
     rent, income = rows_of(tables.rent_lookup, "ne", "_id"), rows_of(tables.income_lookup, "neighborhood", "_id")
 
     def suggestion(source, raw_name):
         spelling = raw_name.strip(" ").lower()
-        entries = [(name.strip(" ").lower(), name, place) for name, place in (rent if source == "listings" else income) if name is not None]
-        similar = [(edit_distance(spelling, known), name, place) for known, name, place in entries if abs(len(known) - len(spelling)) <= 2]
+        lookup = rent if source == "listings" else income
+        entries = [(name.strip(" ").lower(), name, place) for name, place in lookup if name is not None]
+        entries = [entry for entry in entries if abs(len(entry[0]) - len(spelling)) <= 2]
+        similar = [(edit_distance(spelling, known), name, place) for known, name, place in entries]
         edits, name, place = min(similar, default=(3, None, None))
         return (name, place, edits) if edits <= 2 else (None, None, None)
 

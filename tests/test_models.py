@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentatlas.models import scoring, selection
 from rentatlas.models.baselines import baseline_price_metrics, model_metrics_history
 from rentatlas.models.dataset import reusable_dataset
+from rentatlas.models.drift import WATCHED_NUMBERS, feature_drift, input_drift
 from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, Slot, floor_imputation, unusable_rows
 from rentatlas.models.floors import FloorImputer
 from rentatlas.models.regressors import (
@@ -56,7 +57,8 @@ class TestSplit:
     def test_both_sides_together_are_the_dataset(self, spark, sample_dir, dataset):
         split = train_test_split(spark, sample_dir)
         assert_same_rows(split.drop("split"), dataset)
-        for year in split.groupBy("year").agg(F.count("*").alias("n"), F.count_if(F.col("split") == "train").alias("train")).collect():
+        sizes = split.groupBy("year").agg(F.count("*").alias("n"), F.count_if(F.col("split") == "train").alias("train"))
+        for year in sizes.collect():
             assert abs(year.train - 0.7 * year.n) <= 2.5 * math.sqrt(year.n)
 
     def test_the_split_follows_the_seed_and_not_the_layout(self, dataset):
@@ -100,33 +102,70 @@ class TestFeatures:
             Slot("size"),
         ]
         encoded = encoder.encode(rows(spark, {"district": ""}, {"district": "New", "neighborhood": None}))
-        assert sorted(row.features.toArray().tolist() for row in encoded.collect()) == [[0, 0, 0, 1, 50], [0, 1, 1, 1, 50]]
+        vectors = sorted(row.features.toArray().tolist() for row in encoded.collect())
+        assert vectors == [[0, 0, 0, 1, 50], [0, 1, 1, 1, 50]]
+
+
+class TestDrift:
+    def test_it_is_the_share_of_rows_that_would_have_to_change(self, spark):
+        past = [{"size": 40.0}, {"size": 60.0}]
+        later = [{"size": 40.0, "status": None}, {"size": 900.0, "distance": "far"}, {"size": None}, {"size": 60.0}]
+        dataset = rows(spark, *past, *(change | {"year": 2021, "district": "New"} for change in later))
+        moved = input_drift(dataset).where("drift > 0")
+        expected = [("distance", 4, 0.25), ("district", 4, 1.0), ("size", 4, 0.5), ("status", 4, 0.25)]
+        assert rows_of(moved, "input_name", "listings", "drift") == expected
+
+    def test_it_equals_a_direct_count_on_awkward_rows(self, spark, awkward_dir):
+        table = floor_imputation(spark, awkward_dir).toPandas()
+        past = table[table.year <= 2020]
+
+        def shares(part, name):
+            values = part[name]
+            if name in WATCHED_NUMBERS:
+                values = (2 * (values - past[name].mean()) / past[name].std(ddof=0)).round().clip(-6, 6) + 0.0
+            return values.astype(str).value_counts(normalize=True)
+
+        result = feature_drift(spark, awkward_dir).collect()
+        assert len(result) == table[table.year > 2020].month.nunique() * (4 + len(WATCHED_NUMBERS))
+        for row in (row for row in result if row.input_name != "floor"):
+            month = table[(table.year == row.year) & (table.month == row.month)]
+            difference = shares(month, row.input_name).sub(shares(past, row.input_name), fill_value=0)
+            assert (row.listings, row.drift) == (len(month), pytest.approx(difference.abs().sum() / 2))
+
+    def test_without_training_rows_everything_has_moved(self, spark):
+        assert {row.drift for row in input_drift(rows(spark, {"year": 2021})).collect()} == {1.0}
 
 
 class TestLinearModel:
     def test_a_line_is_recovered_when_all_else_is_constant_or_null(self, spark):
         unnamed = dict.fromkeys(["district", "neighborhood", "property_type", "status"])
-        train = rows(spark, *({"size": float(size), "price": 100.0 + 12 * size, "rfd": 83.9} | unnamed for size in range(30, 90)))
+        line = [{"size": float(size), "price": 100.0 + 12 * size, "rfd": 83.9} for size in range(30, 90)]
+        train = rows(spark, *(point | unnamed for point in line))
         model = fit_model(train, standard_regressors()[LINEAR])
-        assert model.score(rows(spark, {"size": 200.0, "rfd": 83.9})).first().prediction == pytest.approx(2500, rel=1e-4)
+        larger = model.score(rows(spark, {"size": 200.0, "rfd": 83.9})).first()
+        assert larger.prediction == pytest.approx(2500, rel=1e-4)
 
     def test_its_squared_error_is_the_least_possible(self, dataset):
         with training_set(dataset) as prepared:
             model = prepared.fit(standard_regressors()[LINEAR])
             vectors = prepared.vectors.collect()
-        features, prices = np.array([row.features.toArray() for row in vectors]), np.array([row.price for row in vectors])
+        features = np.array([row.features.toArray() for row in vectors])
+        prices = np.array([row.price for row in vectors])
         centred = features - features.mean(axis=0)
         best = centred @ np.linalg.lstsq(centred, prices - prices.mean())[0] + prices.mean()
         fitted = features @ model.regressor.coefficients.toArray() + model.regressor.intercept
         assert np.sum((fitted - prices) ** 2) == pytest.approx(np.sum((best - prices) ** 2), rel=1e-6)
 
-    def test_nothing_to_learn_from_is_a_clear_error(self, spark):
+    @pytest.mark.parametrize("missing", ["price", "floor"])
+    def test_nothing_to_learn_from_is_a_clear_error(self, spark, missing):
         with pytest.raises(ValueError, match="no training row"):
-            fit_model(rows(spark, {"price": None}), standard_regressors()[LINEAR])
+            fit_model(rows(spark, {missing: None}), standard_regressors()[LINEAR])
 
 
 @pytest.mark.parametrize("model_type", [LINEAR, DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES])
-def test_each_model_is_accurate_on_held_out_rows_and_the_same_after_loading(spark, dataset, usable_rows, tmp_path, model_type):
+def test_each_model_is_accurate_on_held_out_rows_and_the_same_after_loading(
+    spark, dataset, usable_rows, tmp_path, model_type
+):
     result = scoring.fit_and_score(dataset, model_type, str(tmp_path))
     scored = result.collect()
     assert len(scored) == len(usable_rows)
@@ -145,7 +184,8 @@ def test_each_model_is_accurate_on_held_out_rows_and_the_same_after_loading(spar
 
 
 def test_a_forest_depends_on_its_rows_and_seed_but_not_on_their_layout(dataset):
-    first, second = (fit_model(train, random_forest(trees=3)) for train in (dataset, dataset.orderBy("price").repartition(5)))
+    layouts = (dataset, dataset.orderBy("price").repartition(5))
+    first, second = (fit_model(train, random_forest(trees=3)) for train in layouts)
     assert_same_rows(first.score(dataset), second.score(dataset))
 
 
@@ -163,7 +203,8 @@ def test_saved_files_alone_reproduce_the_scores_of_later_rows(spark, sample_dir,
     scores = scoring.saved_model_scoring(spark, sample_dir)
     assert_same_rows(scores.select(dataset.columns), dataset.where("year > 2020"))
     scored = scores.collect()
-    assert all(row.prediction == row.prediction_before_save and row.scored == (row.prediction is not None) for row in scored)
+    assert all(row.prediction == row.prediction_before_save for row in scored)
+    assert all(row.scored == (row.prediction is not None) for row in scored)
     assert sum(row.scored for row in scored) == sum(row.year > 2020 for row in usable_rows)
     assert r2(row for row in scored if row.scored) > 0.7
 
@@ -186,7 +227,8 @@ class TestSelection:
         (saved,) = Path(tmp_path).glob("*")
         model = RentModel.load(spark, str(saved))
         assert (model.regressor.getMaxDepth(), model.regressor.getNumTrees) == (chosen.max_depth, chosen.trees)
-        errors = model.score(train_and_test(with_split(dataset))[1]).select(F.col("price") - F.col("prediction")).dropna()
+        _, test = train_and_test(with_split(dataset))
+        errors = model.score(test).select(F.col("price") - F.col("prediction")).dropna()
         assert math.sqrt(np.mean(np.square(errors.collect()))) == pytest.approx(chosen.test_rmse)
 
     def test_a_backtest_sees_a_later_rise_in_rents_as_bias(self, dataset, usable_rows):
@@ -198,7 +240,7 @@ class TestSelection:
             assert row.bias == pytest.approx(-5000 if row.month > 6 else 0, abs=500)
 
     def test_the_inputs_that_make_up_the_rent_matter_most(self, spark, sample_dir):
-        ranking = sorted(selection.price_feature_importances(spark, sample_dir).collect(), key=lambda row: row.importance_rank)
+        ranking = selection.price_feature_importances(spark, sample_dir).orderBy("importance_rank").collect()
         shares = [row.importance for row in ranking]
         assert len(ranking) == 4 + len(NUMERIC_FEATURES)
         assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
@@ -209,4 +251,5 @@ def test_the_metrics_history_holds_each_run_once_in_order(spark, sample_dir):
     history = model_metrics_history(spark, sample_dir)
     assert [run for _, run in rows_of(history, "timestamp_column", "run_no")] == [1, 1, 2, 2]
     assert history.select("timestamp_column").distinct().count() == 2
-    assert_same_rows(history.where("run_no = 2").drop("run_no", "timestamp_column"), baseline_price_metrics(spark, sample_dir))
+    full_run = history.where("run_no = 2").drop("run_no", "timestamp_column")
+    assert_same_rows(full_run, baseline_price_metrics(spark, sample_dir))

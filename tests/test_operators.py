@@ -17,7 +17,7 @@ from rentatlas.operators.sampling import uniform_draw
 from rentatlas.operators.winners import first_per_key, last_per_key, nulls_last
 from rentatlas.schemas import INT, TEXT, record
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -38,19 +38,17 @@ class TestJoins:
 
     def test_a_side_is_broadcast_only_up_to_the_limit(self, spark, side):
         assert SideTable(side).is_broadcast
-        assert not SideTable(spark.range(70).withColumn("text", F.repeat(F.lit("x"), 2**20)), is_stored=True).is_broadcast
+        few_but_wide = spark.range(70).withColumn("text", F.repeat(F.lit("x"), 2**20))
+        assert not SideTable(few_but_wide, is_stored=True).is_broadcast
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_the_salted_join_gives_the_rows_of_a_plain_one(self, large, side, no_broadcasts, how):
         assert_same_rows(SideTable(side).join_to(large, ["key"], how), null_safe_join(large, side, ["key"], how))
 
     def test_the_salted_join_spreads_copies_over_several_tasks(self, spark, large, side, no_broadcasts):
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        try:
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             joined = SideTable(side).join_to(large, ["key"]).select("key", F.spark_partition_id().alias("task"))
             assert len({row.task for row in joined.collect() if row.key == 0}) > 1
-        finally:
-            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.mark.parametrize("values_per_task", [1_000_000, 40], ids=["whole groups", "sliced groups"])
@@ -67,14 +65,16 @@ def test_medians_are_exact(spark, values_per_task):
         known = [value for value in values if value is not None]
         return statistics.median(known) if known else None
 
-    expected = {key: medians for key, values in groups.items() if (medians := tuple(map(median, zip(*values)))) != (None, None)}
+    expected = {key: tuple(map(median, zip(*values))) for key, values in groups.items()}
+    expected = {key: medians for key, medians in expected.items() if medians != (None, None)}
     table = frame(spark, "key string, a double, b double", rows)
     result = exact_medians(table, ["key"], {"of_a": "a", "of_b": "b"}, values_per_task=values_per_task)
     assert {row.key: (row.of_a, row.of_b) for row in result.collect()} == expected
 
 
 def test_weighted_medians_count_each_row_as_many(spark):
-    counts = frame(spark, "key int, value double, n long", [(1, 1.0, 3), (1, 5.0, 2), (1, 9.0, 1), (2, 1.0, 1), (2, 7.0, 10**12)])
+    rows = [(1, 1.0, 3), (1, 5.0, 2), (1, 9.0, 1), (2, 1.0, 1), (2, 7.0, 10**12)]
+    counts = frame(spark, "key int, value double, n long", rows)
     assert rows_of(exact_medians(counts, ["key"], {"median": "value"}, weight="n")) == [(1, 3.0), (2, 7.0)]
 
 
@@ -82,12 +82,14 @@ def test_a_winner_is_one_whole_row(spark):
     rows = frame(spark, "key int, a string, b int", [(1, None, 0), (1, "y", 1), (1, "x", None), (None, None, None)])
     order = nulls_last(F.col("a"))
     assert rows_of(first_per_key(rows, ["key"], order)) == [(None, None, None), (1, "x", None)]
-    assert rows_of(last_per_key(rows, ["key"], order, F.count("*").alias("n"))) == [(None, None, None, 1), (1, None, 0, 3)]
+    counted = last_per_key(rows, ["key"], order, F.count("*").alias("n"))
+    assert rows_of(counted) == [(None, None, None, 1), (1, None, 0, 3)]
 
 
 def test_each_candidate_is_accepted_or_rejected_for_its_first_broken_constraint(spark):
     parent = TableSpec("parent", record(link=INT), primary_key=("link",))
-    spec = TableSpec("child", record(key=TEXT, name=TEXT, link=INT), ("key",), (ForeignKey("link", parent, "orphan"),), {"name": 2})
+    link = ForeignKey("link", parent, "orphan")
+    spec = TableSpec("child", record(key=TEXT, name=TEXT, link=INT), ("key",), (link,), {"name": 2})
     accepted = [("a", "b", 1), ("c", "\U0001f3e0\U0001f3e0", None)]
     rejected = [
         (None, "x", 1, "null_key"),
@@ -134,7 +136,8 @@ def test_the_edit_distance_join_finds_exactly_the_near_pairs(spark, max_edits):
     texts |= {"x" * 80, "y" + "x" * 78 + "y"}
     probes, targets = (frame(spark, f"{name} string", [(text,) for text in texts]) for name in ("probe", "target"))
     found = set(map(tuple, within_edits(probes, "probe", targets, "target", max_edits).collect()))
-    assert found == {(a, b, edits) for a in texts for b in texts if (edits := brute_force.edit_distance(a, b)) <= max_edits}
+    every_pair = ((a, b, brute_force.edit_distance(a, b)) for a in texts for b in texts)
+    assert found == {(a, b, edits) for a, b, edits in every_pair if edits <= max_edits}
 
 
 def test_the_nearest_site_is_found_anywhere_on_the_globe(spark):

@@ -1,8 +1,11 @@
 """File readers and line parsers. The broken lines here are made up for the tests."""
 
 import csv
+import gzip
 import itertools
+import os
 import re
+from datetime import UTC, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,13 +17,15 @@ from rentatlas.sources.incident_lines import ingest_incident_lines, parse_incide
 from rentatlas.sources.incidents import read_incident_files, typed_reports
 from rentatlas.sources.income_lines import ingest_income_lines, parse_income_lines
 from rentatlas.sources.listings import ingest_listing_tree, read_listing_tree
+from rentatlas.sources.text_files import read_numbered_lines
 from rentatlas.storage.table import StoredTable
-from tests.builders import frame, land_documents, land_listings, land_reports, listing, report
+from tests.builders import frame, land_documents, land_listings, land_reports, listing, report, settings
 from tests.compare import rows_of
 
 
 def numbered(spark, schema, lines):
-    return frame(spark, schema, [{"file_name": "f", "line_no": no, "line": line} for no, line in enumerate(lines, start=1)])
+    rows = [{"file_name": "f", "line_no": line_no, "line": line} for line_no, line in enumerate(lines, start=1)]
+    return frame(spark, schema, rows)
 
 
 class TestListingTree:
@@ -68,7 +73,8 @@ class TestDocuments:
         land_documents(tmp_path / "income.json", {"_id": {"$oid": "1"}, "neigh_name ": "Café", "info": info})
         (document,) = read_income_documents(spark, str(tmp_path)).collect()
         assert document.neigh_name == "Café"
-        assert [(entry.year, entry["pop"], entry.rfd) for entry in document.info] == [(2016, 10, 71.0), (2017, None, 83.9)]
+        entries = [(entry.year, entry["pop"], entry.rfd) for entry in document.info]
+        assert entries == [(2016, 10, 71.0), (2017, None, 83.9)]
 
     def test_a_broken_lookup_fails_the_read(self, spark, tmp_path):
         (tmp_path / "lookup.json").write_text('{"_id": "A", "ne": "Ald')
@@ -76,10 +82,26 @@ class TestDocuments:
             read_documents(spark, str(tmp_path), schemas.RENT_LOOKUP).collect()
 
     def test_documents_kept_in_code(self, spark):
-        assert rows_of(documents_in_memory(spark, [{"ne": "Alder", "_id": "A"}], schemas.RENT_LOOKUP)) == [("A", "Alder", None)]
+        extra_spelling = documents_in_memory(spark, [{"ne": "Alder", "_id": "A"}], schemas.RENT_LOOKUP)
+        assert rows_of(extra_spelling) == [("A", "Alder", None)]
         assert documents_in_memory(spark, [], schemas.RENT_LOOKUP).collect() == []
 
 
+def test_lines_are_numbered_across_the_blocks_of_their_file(spark, tmp_path):
+    lines = ["" if number % 7 == 0 else f"línea {number}" * (number % 90) for number in range(1, 400)]
+    (tmp_path / "split.csv").write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
+    (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(b"first\nlast"))
+    (tmp_path / "empty.csv").touch()
+    modified = datetime(2021, 11, 7, 9, 30)
+    os.utime(tmp_path / "whole.csv.gz", (0, modified.replace(tzinfo=UTC).timestamp()))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        read = read_numbered_lines(spark, str(tmp_path))
+    assert rows_of(read.where("file_name LIKE '%.csv'"), "line_no", "line") == list(enumerate(lines, start=1))
+    compressed = rows_of(read.where("file_name LIKE '%.gz'"), "line_no", "line", "modified_at")
+    assert compressed == [(1, "first", modified), (2, "last", modified)]
+
+
 class TestIncidentLines:
     def test_every_short_mix_of_quotes_and_commas_splits_as_in_the_csv_module(self, spark):
         """Text after a closing quote has no agreed meaning, so such lines are left out."""
@@ -129,7 +151,8 @@ class TestIncomeLines:
         ]
         empty = ["{}", ' {"info": null} ', '{"info": [], "extra": {"a": [1]}}', '{"INFO": 3}']
         parsed = parse_income_lines(numbered(spark, schemas.INCOME_LINES, [*malformed, *empty, ""]))
-        assert dict(rows_of(parsed, "line", "outcome")) == dict.fromkeys(malformed, "malformed") | dict.fromkeys(empty, "no_entries")
+        expected = dict.fromkeys(malformed, "malformed") | dict.fromkeys(empty, "no_entries")
+        assert dict(rows_of(parsed, "line", "outcome")) == expected
 
     def test_entries_are_numbered_and_malformed_lines_quarantined(self, spark, tmp_path):
         lines = [

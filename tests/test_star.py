@@ -31,7 +31,8 @@ def star(spark):
 
 def test_dimensions_keep_one_row_per_key(star):
     assert rows_of(star.table(PLACE)) == [("A", "Alder", "Harbour", "Northam")]
-    assert rows_of(star.table(TABLETIME)) == [("202013", 13, None, 2020), ("20208", 8, "aug", 2020), ("20211", 1, "jan", 2021)]
+    months = [("202013", 13, None, 2020), ("20208", 8, "aug", 2020), ("20211", 1, "jan", 2021)]
+    assert rows_of(star.table(TABLETIME)) == months
 
 
 def test_facts_average_over_all_spellings_of_a_place(star):

@@ -9,7 +9,7 @@ from rentatlas.concurrency import in_parallel
 from rentatlas.operators.constraints import ForeignKey, TableSpec
 from rentatlas.schemas import DOUBLE, INT, TEXT, record
 from rentatlas.storage import database as database_module
-from rentatlas.storage.database import Database
+from rentatlas.storage.database import URL_SETTING, Database
 from rentatlas.storage.scratch import materialized, scratch_folder, shared_root
 from rentatlas.storage.table import StoredTable
 from tests.builders import failing, frame
@@ -75,6 +75,17 @@ class TestStoredTable:
         assert untouched <= set(table.read().inputFiles())
         assert rows_of(table.written_as("load")) == [("d", 1), ("e", 2)]
 
+    def test_superseded_files_can_be_expired_without_losing_rows_or_labels(self, table, rows):
+        table.append(rows(("a", 1)), "load")
+        table.write(rows(("b", 1), ("c", 2)), overwrite=True)
+        table.replace_partitions(rows(("d", 2)), "fix")
+        for folder in table.superseded_folders():
+            for file in Path(folder).rglob("*.parquet"):
+                file.unlink()
+        table.append(rows(("a", 1)), "load")
+        assert rows_of(table.read()) == [("b", 1), ("d", 2)]
+        assert len(list(Path(table.path).rglob("*.parquet"))) == len(table.read().inputFiles())
+
     def test_a_label_cannot_leave_the_table_folder(self, table, rows):
         with pytest.raises(ValueError):
             table.append(rows(), "../elsewhere")
@@ -112,7 +123,8 @@ class TestDatabase:
         return Database.embedded(spark)
 
     def load(self, spark, parents, children):
-        return [(spec, frame(spark, spec.schema, rows)) for spec, rows in ((self.PARENT, parents), (self.CHILD, children))]
+        tables = ((self.PARENT, parents), (self.CHILD, children))
+        return [(spec, frame(spark, spec.schema, rows)) for spec, rows in tables]
 
     def assert_loaded(self, database):
         assert rows_of(database.read(self.PARENT)) == self.PARENTS
@@ -154,3 +166,15 @@ class TestDatabase:
     def test_credentials_stay_out_of_logs(self, spark):
         # The password is made up for the test.
         assert "made-up" not in repr(Database(spark, "jdbc:example://host?password=made-up", {"password": "made-up"}))
+
+    def test_the_session_names_the_database_and_the_environment_the_login(self, monkeypatch):
+        # The login is made up for the test.
+        monkeypatch.setenv("RENTATLAS_JDBC_USER", "someone")
+        monkeypatch.setenv("RENTATLAS_JDBC_PASSWORD", "made-up")
+        database = Database.of_session(SimpleNamespace(conf={URL_SETTING: "jdbc:example://host"}))
+        assert database.url == "jdbc:example://host"
+        assert database.properties == {"user": "someone", "password": "made-up"}
+
+    def test_a_cluster_must_name_a_database(self):
+        with pytest.raises(ValueError, match=URL_SETTING):
+            Database.of_session(SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn")))

@@ -85,8 +85,9 @@ def test_formatted_listings_arrive_once_however_late(spark, feed, request, broad
     assert rows_of(table.read(), "month", "incidents") == [(8, 1), (9, 4), (9, 4), (9, 4)]
 
 
-def test_a_repeat_is_dropped_within_its_month_only(spark, feed):
-    job = DistinctListings(spark, feed.output)
+@pytest.mark.parametrize("small_batch_rows", [100, 0], ids=["small batches", "large batches"])
+def test_a_repeat_is_dropped_within_its_month_only(spark, feed, small_batch_rows):
+    job = DistinctListings(spark, feed.output, small_batch_rows)
 
     def start():
         return job.start(feed.files.listing_stream(), feed.run)
@@ -102,7 +103,8 @@ def test_a_repeat_is_dropped_within_its_month_only(spark, feed):
 def test_streamed_scores_equal_batch_scores_and_incomplete_listings_are_quarantined(spark, feed, tmp_path):
     past = [listing(size=float(size), price=20.0 * size) for size in range(30, 130)]
     view = FormattedView(landing(spark, past, [report()], [income_doc(1, "alder", (2016, 1000, 80.0))]))
-    job = ListingScores(spark, feed.output, train_on_past(view, DECISION_TREE, f"{tmp_path}/models", 2020), view.formatter, view.income)
+    model_path = train_on_past(view, DECISION_TREE, f"{tmp_path}/models", 2020)
+    job = ListingScores(spark, feed.output, model_path, view.formatter, view.income)
 
     def start():
         return job.start(feed.files.listing_stream(), feed.run)
@@ -113,7 +115,8 @@ def test_streamed_scores_equal_batch_scores_and_incomplete_listings_are_quaranti
     catch_up(start)
     scores = job.table.read()
     assert_same_rows(scores, job.score(feed.files.listings).dropna(subset="prediction").select(scores.columns))
-    assert rows_of(scores, "property_code", "prediction") == [(1, pytest.approx(1000, abs=80))] * 2 + [(3, pytest.approx(2400, abs=80))]
+    expected = [(1, pytest.approx(1000, abs=80))] * 2 + [(3, pytest.approx(2400, abs=80))]
+    assert rows_of(scores, "property_code", "prediction") == expected
     assert rows_of(job.quarantine.read(), "property_code") == [(2,)]
 
 
