@@ -5,13 +5,16 @@ Both forms expose the same lazily read DataFrames, so a job does not care which
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentatlas import schemas
-from rentatlas.sources import documents, incidents, listings
+from rentatlas.sources import documents, incidents
+from rentatlas.sources.listings import FolderFilter, ListingTree, stream_listing_tree
 
 
 class Landing(Protocol):
@@ -23,6 +26,9 @@ class Landing(Protocol):
     income_lookup: DataFrame
     rent_lookup: DataFrame
 
+    def listings_in(self, folders: FolderFilter) -> DataFrame:
+        """The listings of some folders, reading as little of the others as the source allows."""
+
 
 @dataclass(frozen=True)
 class LandingFiles:
@@ -30,15 +36,24 @@ class LandingFiles:
 
     ``listings`` is a tree of dated Parquet folders and ``incidents`` holds CSV files with a header.
     ``income``, ``income_lookup`` and ``rent_lookup`` hold JSON documents, one per line.
+
+    The tree is listed on first use, so all steps of a job see the same listings while more are landing.
     """
 
     spark: SparkSession
     root: str
     csv_options: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def _tree(self) -> ListingTree:
+        return ListingTree(self.spark, f"{self.root}/listings")
+
     @property
     def listings(self) -> DataFrame:
-        return listings.read_listing_tree(self.spark, f"{self.root}/listings")
+        return self._tree.read()
+
+    def listings_in(self, folders: FolderFilter) -> DataFrame:
+        return self._tree.read(folders)
 
     @property
     def incidents(self) -> DataFrame:
@@ -58,7 +73,7 @@ class LandingFiles:
 
     def listing_stream(self, **options) -> DataFrame:
         """Listings as their files land. Options such as ``maxFilesPerTrigger`` go to the source."""
-        return listings.stream_listing_tree(self.spark, f"{self.root}/listings", **options)
+        return stream_listing_tree(self.spark, f"{self.root}/listings", **options)
 
     def incident_stream(self, **options) -> DataFrame:
         """Incident reports as their files land."""
@@ -76,6 +91,9 @@ class LandingTables:
     def listings(self) -> DataFrame:
         return self._read("listings", schemas.LISTINGS)
 
+    def listings_in(self, folders: FolderFilter) -> DataFrame:
+        return self.listings.where(folders(F.col("folder")))
+
     @property
     def incidents(self) -> DataFrame:
         return self._read("incidents", schemas.INCIDENTS)

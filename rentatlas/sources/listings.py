@@ -1,5 +1,7 @@
 """Listing snapshots: a tree of Parquet files in which only the top folder says when they were taken."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from rentatlas.sources import ACCEPT_LATE_FILES
 from rentatlas.storage import files
 from rentatlas.storage.table import stored
 
+# Turns the name of a folder into the condition under which its listings are wanted.
+FolderFilter = Callable[[Column], Column]
+
 # Column names as the portal's files spell them.
 PORTAL_SPELLING = {"price_by_area": "priceByArea", "property_type": "propertyType"}
 
@@ -17,32 +22,52 @@ _TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 _PARTITION_KEY = "folder="
 
 
-def read_listing_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every listing under ``root`` in one scan, with the name of its top folder as ``folder``.
+class ListingTree:
+    """The Parquet files that are under ``root`` now, listed once for any number of reads.
 
     Folders may be plain (``2020_08_06_portal``) or partition-style (``folder=2020_08_06_portal``).
     A file directly under the root is its own folder. A column that a file lacks is null.
     """
-    return _with_folder(spark.read.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS).parquet(root), root)
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._rows = spark.read.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS).parquet(root)
+        self._segment = _top_segment(spark, root)
+
+    def read(self, folders: FolderFilter | None = None) -> DataFrame:
+        """The listings with the name of their top ``folder``. Files of unwanted ``folders`` are not opened."""
+        rows = self._rows if folders is None else self._rows.where(folders(_folder_name(self._segment)))
+        return _with_folder(rows, self._segment)
+
+
+def read_listing_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing of a :class:`ListingTree`, in one scan."""
+    return ListingTree(spark, root).read()
 
 
 def stream_listing_tree(spark: SparkSession, root: str, **options) -> DataFrame:
     """:func:`read_listing_tree` as a stream of newly landed files."""
     reader = spark.readStream.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS, **ACCEPT_LATE_FILES).options(**options)
-    return _with_folder(reader.parquet(root), root)
+    return _with_folder(reader.parquet(root), _top_segment(spark, root))
+
 
+def _top_segment(spark: SparkSession, root: str) -> Column:
+    """The part of a row's file URI that comes right after the root."""
+    path, slashes = F.col("_metadata.file_path"), files.depth(spark, root) + 2
+    with_host, without_host = F.substring_index(path, "/", slashes + 2), F.substring_index(path, "/", slashes)
+    return F.substring_index(F.when(path.contains("://"), with_host).otherwise(without_host), "/", -1)
 
-def _with_folder(rows: DataFrame, root: str) -> DataFrame:
-    path, depth = F.col("_metadata.file_path"), files.depth(rows.sparkSession, root) + 2
-    up_to_folder = F.when(path.contains("://"), F.substring_index(path, "/", depth + 2)).otherwise(
-        F.substring_index(path, "/", depth)
-    )
+
+def _with_folder(rows: DataFrame, segment: Column) -> DataFrame:
     columns = (F.col(PORTAL_SPELLING.get(column, column)).alias(column) for column in schemas.LISTING_FILE.fieldNames())
-    # As the output of a generator, the name is cut from the path once and not again for each use.
-    named = rows.select(*columns, F.explode(F.array(F.substring_index(up_to_folder, "/", -1))).alias("folder"))
-    name = _percent_decoded(F.col("folder"))
+    # As the output of a generator, the segment is cut from the path once and not again for each use.
+    named = rows.select(*columns, F.explode(F.array(segment)).alias("folder"))
+    return named.withColumn("folder", _folder_name(F.col("folder")))
+
+
+def _folder_name(segment: Column) -> Column:
+    name = _percent_decoded(segment)
     partition_value = _percent_decoded(F.substr(name, F.lit(len(_PARTITION_KEY) + 1)))
-    return named.withColumn("folder", F.when(name.startswith(_PARTITION_KEY), partition_value).otherwise(name))
+    return F.when(name.startswith(_PARTITION_KEY), partition_value).otherwise(name)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -61,13 +86,13 @@ def sightings(listings: DataFrame) -> DataFrame:
     return listings.withColumn("seen_on", snapshot_date(F.col("folder"))).where(F.col("seen_on").isNotNull())
 
 
-def undated_folders(listings: DataFrame) -> DataFrame:
+def undated_folders(listings_in: Callable[[FolderFilter], DataFrame]) -> DataFrame:
     """The folders that :func:`dated_listings` skips, with the number of listings in each."""
-    return listings.where(~is_dated(F.col("folder"))).groupBy("folder").agg(F.count("*").alias("listings"))
+    return listings_in(lambda folder: ~is_dated(folder)).groupBy("folder").agg(F.count("*").alias("listings"))
 
 
 def ingest_listing_tree(spark: SparkSession, root: str, report_path: str) -> DataFrame:
     """The dated listings under ``root``. The folders that are left out are reported at ``report_path``."""
-    listings = read_listing_tree(spark, root)
-    stored(undated_folders(listings), report_path, overwrite=True)
-    return dated_listings(listings).select("folder", *schemas.LISTING_COLUMNS, "year", "month")
+    tree = ListingTree(spark, root)
+    stored(undated_folders(tree.read), report_path, overwrite=True)
+    return dated_listings(tree.read()).select("folder", *schemas.LISTING_COLUMNS, "year", "month")

@@ -107,8 +107,10 @@ INCOME_LOOKUP = (("A", "alder", "Alder"), ("B", "birch", "Birch"))
 
 
 def landing(spark, listings=(), incidents=(), income_docs=(), rent_lookup=RENT_LOOKUP, income_lookup=INCOME_LOOKUP):
+    landed = frame(spark, schemas.LISTINGS, listings)
     return SimpleNamespace(
-        listings=frame(spark, schemas.LISTINGS, listings),
+        listings=landed,
+        listings_in=lambda folders: landed.where(folders(F.col("folder"))),
         incidents=frame(spark, schemas.INCIDENTS, incidents),
         income_docs=frame(spark, schemas.INCOME_DOCS, income_docs),
         rent_lookup=frame(spark, schemas.RENT_LOOKUP, rent_lookup),

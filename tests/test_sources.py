@@ -16,7 +16,7 @@ from rentatlas.sources.documents import documents_in_memory, read_documents, rea
 from rentatlas.sources.incident_lines import ingest_incident_lines, parse_incident_lines
 from rentatlas.sources.incidents import read_incident_files, typed_reports
 from rentatlas.sources.income_lines import ingest_income_lines, parse_income_lines
-from rentatlas.sources.listings import ingest_listing_tree, read_listing_tree
+from rentatlas.sources.listings import ListingTree, ingest_listing_tree, read_listing_tree, undated_folders
 from rentatlas.sources.text_files import read_numbered_lines
 from rentatlas.storage.table import StoredTable
 from tests.builders import frame, land_documents, land_listings, land_reports, listing, report, settings
@@ -55,6 +55,14 @@ class TestListingTree:
         report_schema = schemas.record(folder=schemas.TEXT, listings=schemas.LONG)
         assert rows_of(StoredTable(spark, f"{tmp_path}/report", report_schema).read()) == [("tmp_upload", 3)]
 
+    def test_a_filter_on_the_folder_opens_no_other_folder(self, spark, tmp_path):
+        for folder in ("2020_08_06_portal", "2020_09_03_portal", "tmp_upload"):
+            land_listings(tmp_path / folder / "a.parquet", listing())
+        (tmp_path / "2020_09_03_portal/a.parquet").write_text("made up for the test: not Parquet")
+        tree = ListingTree(spark, str(tmp_path))
+        assert rows_of(undated_folders(tree.read)) == [("tmp_upload", 1)]
+        assert rows_of(tree.read(lambda folder: folder.startswith("2020_08")), "price") == [(1000.0,)]
+
 
 def test_incident_files_are_read_by_position_and_typed(spark, tmp_path):
     description = 'Litter, marked "urgent"  '
