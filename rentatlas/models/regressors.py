@@ -132,9 +132,7 @@ def training_set(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) ->
     hash: the same rows and seed give the same trees whatever the file layout, and a partition that is
     lost with its executor comes back identical. ``train`` is read twice, so store it first.
     """
-    encoder, rows = FeatureEncoder.fit(train, numeric)
-    if rows == 0:
-        raise ValueError("no training row has a price and all numeric features")
+    encoder, rows = _fit_encoder(train, numeric)
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(rows / _MAX_ROWS_PER_PARTITION), min(cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION)))
     usable = with_numeric_features(train, encoder.floors).where(is_usable())
@@ -149,5 +147,16 @@ def training_set(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) ->
 
 def fit_model(train: DataFrame, regressor: Estimator, numeric: Sequence[str] = NUMERIC_FEATURES) -> RentModel:
     """Learn the encoding and one regressor from the same rows."""
+    if isinstance(regressor, LinearRegression):
+        # Least squares is a sum over the rows in any order, so they need neither a shuffle nor a cache.
+        encoder, _ = _fit_encoder(train, numeric)
+        return RentModel(encoder, regressor.fit(encoder.encode(train).where(is_usable()).select("features", LABEL)))
     with training_set(train, numeric) as prepared:
         return prepared.fit(regressor)
+
+
+def _fit_encoder(train: DataFrame, numeric: Sequence[str]) -> tuple[FeatureEncoder, int]:
+    encoder, rows = FeatureEncoder.fit(train, numeric)
+    if rows == 0:
+        raise ValueError("no training row has a price and all numeric features")
+    return encoder, rows

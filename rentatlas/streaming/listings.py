@@ -19,7 +19,11 @@ from rentatlas.streaming.sinks import StreamRun, for_each_labelled_batch
 def format_continuously(
     listings: DataFrame, formatter: ListingFormatter, table: StoredTable, run: StreamRun
 ) -> StreamingQuery:
-    """Append newly landed listings to the formatted table, where the batch jobs read them."""
+    """Append newly landed listings to the formatted table, where the batch jobs read them.
+
+    The incident totals are those known when the stream starts. Reports that land later take effect through
+    :func:`~rentatlas.formatted.incremental.restate_months`.
+    """
     return for_each_labelled_batch(formatter.format(listings), table.append, run)
 
 
