@@ -27,7 +27,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "root of the landing zone"},
     "--tables": {"action": "store_true", "help": "the landing zone holds one Parquet table per input"},
     "--delivery": {"required": True, "help": "folder with just the newly delivered files"},
-    "--load-no": {"required": True, "type": int, "help": "number of the delivery; one that is already in is skipped"},
+    "--load-no": {"required": True, "type": int, "help": "number of the delivery; a retry under it changes nothing"},
     "--formatted": {"required": True, "help": "output of the format job"},
     "--star": {"required": True, "help": "output of the kpis job"},
     "--models": {"required": True, "help": "output of the models job"},

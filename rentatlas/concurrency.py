@@ -14,6 +14,11 @@ PARALLEL_JOBS_SETTING = "spark.rentatlas.parallelJobs"
 DEFAULT_PARALLEL_JOBS = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to each item and return the results in order; the first failure is raised.
 

@@ -1 +1 @@
-"""Rent models: the modelling dataset, its features, four regressors, and how they are judged and served."""
+"""Rent models: the modelling dataset, its features, four regressors, and how they are evaluated and served."""

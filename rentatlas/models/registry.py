@@ -24,7 +24,7 @@ from rentatlas.storage.table import StoredTable
 
 @dataclass(frozen=True)
 class RefreshPolicy:
-    """When a model counts as degraded, and how its challenger is trained and judged."""
+    """When a model counts as degraded, and how its challenger is trained and tested."""
 
     model_type: str = LINEAR
     tolerance: float = 0.10

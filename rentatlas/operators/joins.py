@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from rentatlas.concurrency import shuffle_partitions
 from rentatlas.storage.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.rentatlas.broadcastLimitBytes"
@@ -14,6 +15,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 16
 _WORD_BYTES = 8
 
+# Enough that a hot key takes few others along when its bucket is spread.
+_BUCKETS_PER_PARTITION = 16
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, on, how)``, but null keys match. For inner, left, semi and anti joins."""
@@ -62,29 +66,32 @@ def _row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join([f"{fixed}L", *lengths]))
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted_join(large: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread each key over as many tasks as its share of the rows calls for.
 
-    Only keys with more than one partition's worth of rows are spread. There are fewer of those than
-    shuffle partitions, which bounds the list that is broadcast here.
+    Rows are counted by hash bucket, which stays cheap however many keys there are. Only buckets with more than
+    one partition's worth of rows are spread. There are fewer of those than shuffle partitions, which bounds the
+    list that is broadcast here.
     """
-    counts = checkpointed(large.groupBy(*on).agg(F.count("*").alias("_rows")))
-    fair_share = max((counts.agg(F.sum("_rows")).collect()[0][0] or 0) / _shuffle_partitions(large), 1)
-    hot = counts.where(F.col("_rows") > fair_share)
-    hot = F.broadcast(hot.select(*on, F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts")))
+    partitions = shuffle_partitions(large.sparkSession)
+    keys = (F.col(key).try_cast(large.schema[key].dataType) for key in on)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    large, side = large.withColumn("_bucket", bucket), side.withColumn("_bucket", bucket)
+
+    counts = checkpointed(large.groupBy("_bucket").agg(F.count("*").alias("_rows")))
+    fair_share = max((counts.agg(F.sum("_rows")).collect()[0][0] or 0) / partitions, 1)
+    spread = counts.select("_bucket", F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts"))
+    hot = F.broadcast(spread.where(F.col("_salts") > 1))
+
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    large = _with_one_salt(null_safe_join(large, hot, on, "left"), salts).drop("_salts")
-    side = _with_every_salt(null_safe_join(side, hot, on, "left"), salts).drop("_salts")
+    large = _with_one_salt(large.join(hot, "_bucket", "left"), salts).drop("_bucket", "_salts")
+    side = _with_every_salt(side.join(hot, "_bucket", "left"), salts).drop("_bucket", "_salts")
     return null_safe_join(large, side, [*on, "_salt"], how).drop("_salt")
 
 
 def _salted_stream_join(large: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A stream cannot be counted in advance, so every key is spread over the same number of tasks."""
-    salts = F.lit(max(int(_shuffle_partitions(large) ** 0.5), 1))
+    salts = F.lit(max(int(shuffle_partitions(large.sparkSession) ** 0.5), 1))
     joined = null_safe_join(_with_one_salt(large, salts), _with_every_salt(side, salts), [*on, "_salt"], how)
     return joined.drop("_salt")
 

@@ -1,20 +1,26 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` holds all distinct values of a group in the memory of one task. Here values are
-first counted, which is enough for floors or rents. If a group still has too many distinct values,
-the counts are range-partitioned and only the one or two slices around its middle are ranked.
+Spark's ``median`` holds all distinct values of a group in the memory of one task. Here values are first counted,
+which is enough for floors or rents. If a group still has more distinct values than is fair for one task, the n
+counts are sorted across the cluster and cut into slices of √n. Ranking the slices finds those that hold a middle,
+and only they are ranked value by value, so no window sees much more than √n rows.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentatlas.concurrency import shuffle_partitions
 from rentatlas.operators.joins import null_safe_join
 from rentatlas.storage.scratch import checkpointed, materialized
 
 VALUES_PER_TASK = 2_000_000
 
+# One task ranks this many values in less time than it takes to slice them.
+_ALWAYS_FAIR = 100_000
+
 
 def exact_medians(
     rows: DataFrame,
@@ -38,10 +44,11 @@ def exact_medians(
         .agg(F.sum("_rows").alias("_rows"))
     )
     distinct_values = histogram.count()
-    if distinct_values <= values_per_task or _largest_group(histogram, group) <= values_per_task:
+    fair_share = min(max(distinct_values / shuffle_partitions(rows.sparkSession), _ALWAYS_FAIR), values_per_task)
+    if distinct_values <= fair_share or _largest_group(histogram, group) <= fair_share:
         ranked = _with_ranks(histogram, group, "_value")
     else:
-        ranked = _ranked_middle_slices(histogram, group, slices=-(-distinct_values // values_per_task))
+        ranked = _ranked_middle_slices(histogram, group, slice_size=math.isqrt(distinct_values))
     return (
         ranked.where(_covers_middle())
         .groupBy(*keys)
@@ -53,26 +60,28 @@ def _largest_group(histogram: DataFrame, group: Sequence[str]) -> int:
     return histogram.groupBy(*group).agg(F.count("*").alias("_values")).agg(F.max("_values")).collect()[0][0]
 
 
+def _rows_before(group: Sequence[str], order: str) -> Column:
+    running = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_rows").over(running) - F.col("_rows")
+
+
 def _with_ranks(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Add the group's row count and the number of its rows that come before each entry."""
-    whole = Window.partitionBy(*group)
-    running = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumns(
-        {"_before": F.sum("_rows").over(running) - F.col("_rows"), "_total": F.sum("_rows").over(whole)}
-    )
+    total = F.sum("_rows").over(Window.partitionBy(*group))
+    return counts.withColumns({"_before": _rows_before(group, order), "_total": total})
 
 
-def _covers_middle():
+def _covers_middle() -> Column:
     """True for the entry that holds both middle rows of its group, or for the two that hold one each."""
     return (2 * F.col("_before") <= F.col("_total")) & (F.col("_total") <= 2 * (F.col("_before") + F.col("_rows")))
 
 
-def _ranked_middle_slices(histogram: DataFrame, group: Sequence[str], slices: int) -> DataFrame:
-    sliced = histogram.repartitionByRange(slices, *group, "_value").withColumn("_slice", F.spark_partition_id())
-    sliced = materialized(sliced, "median-slices")
+def _ranked_middle_slices(histogram: DataFrame, group: Sequence[str], slice_size: int) -> DataFrame:
+    # Row ids rise with the sort order. They differ from one sort to the next, so the slices are stored.
+    slice_no = F.expr(f"monotonically_increasing_id() DIV {slice_size}")
+    sliced = materialized(histogram.orderBy(*group, "_value").withColumn("_slice", slice_no), "median-slices")
     slice_key = [*group, "_slice"]
     sizes = sliced.groupBy(*slice_key).agg(F.sum("_rows").alias("_rows"))
     middle = _with_ranks(sizes, group, "_slice").where(_covers_middle()).drop("_rows")
-    running = Window.partitionBy(*slice_key).orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("_before") + F.sum("_rows").over(running) - F.col("_rows")
+    before = F.col("_before") + _rows_before(slice_key, "_value")
     return null_safe_join(sliced, middle, slice_key).withColumn("_before", before)

@@ -25,7 +25,9 @@ from rentatlas.storage import files
 
 _FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
 _LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_VERSION_FOLDER = re.compile(rf"table_version=(\d+)-({_FULL}|{_APPEND}|{_PARTITIONS})(?:-({_LABEL}))?")
+_VERSION_FOLDER = re.compile(
+    rf"table_version=(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND}|{_PARTITIONS})(?:-(?P<label>{_LABEL}))?"
+)
 
 
 def valid_label(label: str) -> str:
@@ -112,9 +114,10 @@ class StoredTable:
 
     def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> None:
         names = [name for name in files.child_names(self.spark, self.path) if not name.startswith((".", "_"))]
-        if not all(_VERSION_FOLDER.fullmatch(name) for name in names):
+        matches = [_VERSION_FOLDER.fullmatch(name) for name in names]
+        if not all(matches):
             raise FileExistsError(f"{self.path} holds files that are not part of a stored table")
-        number = max((version.number for version in self._versions()), default=0) + 1
+        number = max((int(match["number"]) for match in matches), default=0) + 1
         suffix = "" if label is None else f"-{valid_label(label)}"
         (
             rows.select(*self.schema.fieldNames())
@@ -126,7 +129,7 @@ class StoredTable:
 
     def _versions(self) -> list[_Version]:
         matches = (_VERSION_FOLDER.fullmatch(name) for name in files.child_names(self.spark, self.path))
-        return sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
+        return sorted(_Version(int(m["number"]), m["kind"], m["label"], f"{self.path}/{m[0]}") for m in matches if m)
 
     def _is_complete(self, version: _Version) -> bool:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")

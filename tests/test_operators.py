@@ -45,6 +45,10 @@ class TestJoins:
     def test_the_salted_join_gives_the_rows_of_a_plain_one(self, large, side, no_broadcasts, how):
         assert_same_rows(SideTable(side).join_to(large, ["key"], how), null_safe_join(large, side, ["key"], how))
 
+    def test_the_salted_join_matches_keys_of_different_widths(self, large, side, no_broadcasts):
+        narrow = large.withColumn("key", F.col("key").cast("int"))
+        assert_same_rows(SideTable(side).join_to(narrow, ["key"]), null_safe_join(narrow, side, ["key"]))
+
     def test_the_salted_join_spreads_copies_over_several_tasks(self, spark, large, side, no_broadcasts):
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             joined = SideTable(side).join_to(large, ["key"]).select("key", F.spark_partition_id().alias("task"))
@@ -72,6 +76,15 @@ def test_medians_are_exact(spark, values_per_task):
     assert {row.key: (row.of_a, row.of_b) for row in result.collect()} == expected
 
 
+def test_the_median_of_a_group_that_spans_several_partitions(spark):
+    value = F.pmod(F.xxhash64("id"), F.lit(10**7)).cast("double")
+    key = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 50)
+    rows = spark.range(400_000, numPartitions=8).select(key.alias("key"), value.alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = exact_medians(rows, ["key"], {"median": "value"})
+    assert_same_rows(result, rows.groupBy("key").agg(F.median("value").alias("median")))
+
+
 def test_weighted_medians_count_each_row_as_many(spark):
     rows = [(1, 1.0, 3), (1, 5.0, 2), (1, 9.0, 1), (2, 1.0, 1), (2, 7.0, 10**12)]
     counts = frame(spark, "key int, value double, n long", rows)
