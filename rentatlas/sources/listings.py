@@ -17,7 +17,9 @@ FolderFilter = Callable[[Column], Column]
 # Column names as the portal's files spell them.
 PORTAL_SPELLING = {"price_by_area": "priceByArea", "property_type": "propertyType"}
 
-_FILE_SCHEMA = schemas.record(**{PORTAL_SPELLING.get(f.name, f.name): f.dataType for f in schemas.LISTING_FILE})
+# Files hold the counts as 32 or 64 bits, depending on the tool that wrote them, and Spark can only widen on read.
+_WIDEST = schemas.retyped(schemas.LISTING_FILE, bathrooms=schemas.LONG, rooms=schemas.LONG)
+_FILE_SCHEMA = schemas.record(**{PORTAL_SPELLING.get(field.name, field.name): field.dataType for field in _WIDEST})
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 _PARTITION_KEY = "folder="
 
@@ -58,7 +60,8 @@ def _top_segment(spark: SparkSession, root: str) -> Column:
 
 
 def _with_folder(rows: DataFrame, segment: Column) -> DataFrame:
-    columns = (F.col(PORTAL_SPELLING.get(column, column)).alias(column) for column in schemas.LISTING_FILE.fieldNames())
+    fields = zip(_FILE_SCHEMA.fieldNames(), schemas.LISTING_FILE, strict=True)
+    columns = (F.col(in_file).try_cast(field.dataType).alias(field.name) for in_file, field in fields)
     # As the output of a generator, the segment is cut from the path once and not again for each use.
     named = rows.select(*columns, F.explode(F.array(segment)).alias("folder"))
     return named.withColumn("folder", _folder_name(F.col("folder")))

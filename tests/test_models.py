@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rentatlas.functions.text import truncated_decimal
 from rentatlas.models import scoring, selection
 from rentatlas.models.baselines import baseline_price_metrics, model_metrics_history
 from rentatlas.models.dataset import reusable_dataset
@@ -116,7 +117,8 @@ class TestDrift:
         assert rows_of(moved, "input_name", "listings", "drift") == expected
 
     def test_it_equals_a_direct_count_on_awkward_rows(self, spark, awkward_dir):
-        table = floor_imputation(spark, awkward_dir).toPandas()
+        dataset = reusable_dataset(spark, awkward_dir)
+        table = dataset.withColumn("distance", truncated_decimal(F.col("distance"))).toPandas()
         past = table[table.year <= 2020]
 
         def shares(part, name):
@@ -127,7 +129,7 @@ class TestDrift:
 
         result = feature_drift(spark, awkward_dir).collect()
         assert len(result) == table[table.year > 2020].month.nunique() * (4 + len(WATCHED_NUMBERS))
-        for row in (row for row in result if row.input_name != "floor"):
+        for row in result:
             month = table[(table.year == row.year) & (table.month == row.month)]
             difference = shares(month, row.input_name).sub(shares(past, row.input_name), fill_value=0)
             assert (row.listings, row.drift) == (len(month), pytest.approx(difference.abs().sum() / 2))

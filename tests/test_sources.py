@@ -7,6 +7,8 @@ import os
 import re
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -55,6 +57,13 @@ class TestListingTree:
         report_schema = schemas.record(folder=schemas.TEXT, listings=schemas.LONG)
         assert rows_of(StoredTable(spark, f"{tmp_path}/report", report_schema).read()) == [("tmp_upload", 3)]
 
+    def test_files_may_differ_in_their_columns_and_integer_widths(self, spark, tmp_path):
+        land_listings(tmp_path / "2020_08_06_portal/a.parquet", listing())
+        pq.write_table(pa.table({"rooms": [3, 2**40], "extra": ["x", "y"]}), tmp_path / "2020_08_06_portal/b.parquet")
+        tree = read_listing_tree(spark, str(tmp_path))
+        assert tree.schema.simpleString() == schemas.LISTINGS.simpleString()
+        assert rows_of(tree, "rooms", "price") == [(None, None), (2, 1000.0), (3, None)]
+
     def test_a_filter_on_the_folder_opens_no_other_folder(self, spark, tmp_path):
         for folder in ("2020_08_06_portal", "2020_09_03_portal", "tmp_upload"):
             land_listings(tmp_path / folder / "a.parquet", listing())
