@@ -134,6 +134,23 @@ def test_late_reports_revise_their_month(spark, feed):
     assert rows_of(job.table.read()) == [("A", 2020, 8, 2, 7), ("A", 2022, 8, 1, 0)]
 
 
+def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(spark, feed):
+    job = IncidentTotals(spark, feed.output, landing(spark).income_lookup)
+    feed.reports(report(n_incidents="2"))
+    query = job.start(feed.files.incident_stream(), StreamRun(feed.run.checkpoint, "200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        # A running stream must not see a file before it is complete.
+        land_reports(upload := feed.root / "upload.csv", report(n_incidents="5"))
+        upload.rename(feed.root / "incidents" / upload.name)
+        # The first wait may be ended by a trigger that listed the folder just before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert query.isActive and rows_of(job.table.read()) == [("A", 2020, 8, 2, 7)]
+    finally:
+        query.stop()
+
+
 def test_a_kpi_appears_once_both_feeds_have_its_month(spark, feed):
     lookups = landing(spark)
     job = PriceIncidentKpis(spark, feed.output, lookups.income_lookup, lookups.rent_lookup)
