@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _DRAW_STEPS = 2**53
 
 
-def uniform_draw(columns: Sequence[str], seed: int, purpose: str) -> Column:
+def uniform_draw(columns: Sequence[str | Column], seed: int, purpose: str) -> Column:
     """A number in [0, 1) for each row. Draws with different purposes are independent."""
     return F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed).cast("long"), *columns), F.lit(_DRAW_STEPS)) / _DRAW_STEPS
 

@@ -1,5 +1,7 @@
 """File listings through Hadoop, so that every path Spark can read works here too."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,14 @@ def depth(spark: SparkSession, path: str) -> int:
     return _resolve(spark, path)[1].depth()
 
 
-def create_until_exit(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
+def create_until_exit(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """Create a new folder that is removed when the application ends, and return a function that removes it earlier.
+
+    An existing folder is refused.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)

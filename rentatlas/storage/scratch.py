@@ -26,11 +26,17 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+class OwnFolder:
+    """A new, empty shared folder with a random name. It is removed when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = f"{shared_root(spark).rstrip('/')}/rentatlas-{purpose}-{uuid.uuid4().hex}"
+        self.remove = files.create_until_exit(spark, self.path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_root(spark).rstrip('/')}/rentatlas-{purpose}-{uuid.uuid4().hex}"
-    files.create_until_exit(spark, path)
-    return path
+    return OwnFolder(spark, purpose).path
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
