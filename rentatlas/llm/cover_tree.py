@@ -37,13 +37,14 @@ class CoverTree:
             self.children.append(np.arange(first_child, len(spans)))
         self.ids, self.points, self.radius = ids[order], points[order], np.array(radii)
         self.start, self.stop = np.array(spans).T
+        self.size = self.stop - self.start
         self.centres = self.points[self.start]
         self.norms = np.linalg.norm(self.centres, axis=1)
         self.is_leaf = np.array([not len(children) for children in self.children])
 
     def members(self, nodes: np.ndarray) -> np.ndarray:
         """The places in ``points`` of everything under some nodes."""
-        sizes = self.stop[nodes] - self.start[nodes]
+        sizes = self.size[nodes]
         return np.repeat(self.stop[nodes] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
 
     def narrowed(self, nodes: np.ndarray, radius: float) -> np.ndarray:
@@ -69,12 +70,17 @@ class DualSearch:
         """Compare query nodes with candidate nodes, and return the comparisons left, the most promising last."""
         queries, candidates = self.queries, self.candidates
         bounds = self._bounds(groups, nodes)
-        alive = bounds >= self._worst_scores(groups)[:, None]
-        leaves = candidates.is_leaf[nodes] & alive.any(axis=0)
-        asking, offered = queries.members(groups[alive[:, leaves].any(axis=1)]), candidates.members(nodes[leaves])
-        for at in range(0, len(offered), _STEP):
-            self._offer(asking, offered[at : at + _STEP])
+        leaves = np.flatnonzero(candidates.is_leaf[nodes])
+        leaves = leaves[np.argsort(-bounds[:, leaves].max(axis=0))]
+        steps = candidates.size[nodes[leaves]].cumsum() // _STEP
+        for some in np.split(leaves, np.flatnonzero(np.diff(steps)) + 1):
+            alive = bounds[:, some] >= self._worst_scores(groups)[:, None]
+            if alive.any():
+                offered = candidates.members(nodes[some[alive.any(axis=0)]])
+                for part in np.array_split(offered, len(offered) // (2 * _STEP) + 1):
+                    self._offer(queries.members(groups[alive.any(axis=1)]), part)
 
+        alive = bounds >= self._worst_scores(groups)[:, None]
         inner, further = np.flatnonzero(~candidates.is_leaf[nodes] & alive.any(axis=0)), []
         for column in inner[np.argsort(bounds[:, inner].max(axis=0))]:
             children = candidates.children[nodes[column]]
@@ -89,7 +95,7 @@ class DualSearch:
         return queries.centres[groups] @ candidates.centres[nodes].T + far * (1 + _ROUNDING_ALLOWANCE) - near
 
     def _worst_scores(self, groups: np.ndarray) -> np.ndarray:
-        sizes = self.queries.stop[groups] - self.queries.start[groups]
+        sizes = self.queries.size[groups]
         return np.minimum.reduceat(self.scores[self.queries.members(groups), -1], sizes.cumsum() - sizes)
 
     def _offer(self, asking: np.ndarray, offered: np.ndarray) -> None:
