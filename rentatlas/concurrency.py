@@ -1,7 +1,10 @@
 """Submitting independent Spark jobs side by side, so that one's idle executors serve another."""
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +16,25 @@ Result = TypeVar("Result")
 PARALLEL_JOBS_SETTING = "spark.rentatlas.parallelJobs"
 DEFAULT_PARALLEL_JOBS = 4
 
+_earlier_values: dict[tuple[int, str], list[str | None]] = defaultdict(list)
+_settings_lock = Lock()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting at a value. Where the blocks of several threads overlap, the last to end restores it."""
+    with _settings_lock:
+        _earlier_values[id(spark), name].append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if (earlier := _earlier_values[id(spark), name].pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""

@@ -102,21 +102,24 @@ class Database:
     @contextmanager
     def _staged(self, load: Load) -> Iterator["_Session"]:
         """Fill the staging tables, create missing targets, and run the caller's statements as one transaction."""
-        for spec, rows in load:
-            numbered = rows.select(*spec.schema.fieldNames(), F.monotonically_increasing_id().alias("row_id"))
-            writer = checkpointed(numbered).write.option("numPartitions", self.connections)
-            writer.jdbc(self.url, _staging_name(spec), mode="overwrite", properties=dict(self.properties))
-        with closing(self._connect()) as connection:
-            session = _Session(connection)
-            with session.transaction():
-                for spec, _ in load:
-                    if not session.has_table(spec.name):
-                        session.execute(create_table_sql(spec))
-            with session.transaction():
-                yield session
-            with session.transaction():
-                for spec, _ in load:
-                    session.execute(f"DROP TABLE {_staging_name(spec)}")
+        run_id = uuid.uuid4().hex[:12]
+        try:
+            for spec, rows in load:
+                numbered = rows.select(*spec.schema.fieldNames(), F.monotonically_increasing_id().alias("row_id"))
+                writer = checkpointed(numbered).write.option("numPartitions", self.connections)
+                writer.jdbc(self.url, _staging_name(spec, run_id), properties=dict(self.properties))
+            with closing(self._connect()) as connection:
+                session = _Session(connection, run_id)
+                with session.transaction():
+                    for spec, _ in load:
+                        if not session.has_table(spec.name):
+                            session.execute(create_table_sql(spec))
+                with session.transaction():
+                    yield session
+        finally:
+            with closing(self._connect()) as connection, (session := _Session(connection, run_id)).transaction():
+                for name in filter(session.has_table, (_staging_name(spec, run_id) for spec, _ in load)):
+                    session.execute(f"DROP TABLE {name}")
 
     def _connect(self):
         properties = self.spark._jvm.java.util.Properties()
@@ -128,8 +131,8 @@ class Database:
 class _Session:
     """The few statements that Spark's JDBC writer cannot issue, on one ``java.sql.Connection``."""
 
-    def __init__(self, connection):
-        self._connection = connection
+    def __init__(self, connection, run_id: str):
+        self._connection, self._run_id = connection, run_id
         self._metadata = connection.getMetaData()
         connection.setAutoCommit(False)
 
@@ -159,7 +162,7 @@ class _Session:
         quote = self._metadata.getIdentifierQuoteString()
         names = spec.schema.fieldNames()
         typed = ", ".join(f"CAST({quote}{name}{quote} AS {_sql_type(spec, name)}) AS {name}" for name in names)
-        staged = f"SELECT DISTINCT {quote}row_id{quote}, {typed} FROM {_staging_name(spec)}"
+        staged = f"SELECT DISTINCT {quote}row_id{quote}, {typed} FROM {_staging_name(spec, self._run_id)}"
         return f"INSERT INTO {spec.name} ({', '.join(names)}) SELECT {', '.join(names)} FROM ({staged}) staged"
 
 
@@ -183,5 +186,5 @@ def _sql_type(spec: TableSpec, column: str) -> str:
     return f"VARCHAR({_UNITS_PER_CHARACTER * spec.max_lengths[column]})" if kind == schemas.TEXT else _SQL_TYPES[kind]
 
 
-def _staging_name(spec: TableSpec) -> str:
-    return f"rentatlas_staging_{spec.name}"
+def _staging_name(spec: TableSpec, run_id: str) -> str:
+    return f"rentatlas_staging_{spec.name}_{run_id}"

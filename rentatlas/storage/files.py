@@ -1,14 +1,20 @@
-"""File listings through Hadoop, so that every path Spark can read works here too."""
+"""Files through Hadoop, so that every path Spark can read works here too."""
 
+import re
 from collections.abc import Callable
+from contextlib import closing
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+class File(NamedTuple):
+    """A file's path below the folder that was listed, its bytes, and when it was changed in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,7 +27,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(child.rpartition("/")[2] for child in _Entries(spark, file_system, location).texts("getPath"))
+
+
+def tree(spark: SparkSession, root: str) -> list[File]:
+    """Every file under a folder, those that Spark hides included, in a few calls per level of depth."""
+    file_system, folders = _resolve(spark, root)
+    found = []
+    for level in count(1):
+        entries = _Entries(spark, file_system, folders)
+        folders = entries.take_folders()
+        for path, size, modified in zip(*map(entries.texts, ("getPath", "getLen", "getModificationTime"))):
+            found.append(File("/".join(path.split("/")[-level:]), int(size), int(modified)))
+        if not len(folders):
+            return sorted(found)
+
+
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -29,14 +53,85 @@ def depth(spark: SparkSession, path: str) -> int:
     return _resolve(spark, path)[1].depth()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the footer of one Parquet file names."""
+    inputs = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = inputs.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 def create_until_exit(spark: SparkSession, path: str) -> Callable[[], bool]:
     """Create a new folder that is removed when the application ends, and return a function that removes it earlier.
 
     An existing folder is refused.
     """
+    remove = claim(spark, path)
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return lambda: file_system.delete(location, True)
+    return remove
+
+
+def claim(spark: SparkSession, path: str) -> Callable[..., bool]:
+    """For a folder that the caller is about to make: a function that removes it, or a part given as ``/name``.
+
+    This is the library's only way to remove anything, and it is refused for a path that exists already.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+
+    def remove(part: str = "") -> bool:
+        file_system, location = _resolve(spark, path + part)
+        return file_system.delete(location, True)
+
+    return remove
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+class _Entries:
+    """What lies in one or more folders. A call into Java per entry would be slow, so all are handled at once."""
+
+    def __init__(self, spark: SparkSession, file_system, folders):
+        self._spark = spark
+        self._iterators, self._collections, self._getters, self._tests = (
+            _java(spark, f"org.apache.commons.collections4.{kind}Utils")
+            for kind in ("Iterator", "Collection", "Transformer", "Predicate")
+        )
+        self._statuses = self._iterators.toList(self._iterators.getIterator(file_system.listStatus(folders)))
+
+    def texts(self, getter: str) -> list[str]:
+        values = self._collections.collect(self._statuses, self._getters.invokerTransformer(getter))
+        joined = _java(self._spark, "org.apache.commons.lang3.StringUtils").join(values, "\0")
+        return joined.split("\0") if joined else []
+
+    def take_folders(self):
+        """Keep only the files, and return the paths of the folders as a Java array."""
+        is_folder = self._tests.invokerPredicate("isDirectory")
+        folders = self._collections.select(self._statuses, is_folder)
+        self._statuses = self._collections.selectRejected(self._statuses, is_folder)
+        paths = self._collections.collect(folders, self._getters.invokerTransformer("getPath"))
+        path_class = _java(self._spark, "org.apache.hadoop.fs.Path")("/").getClass()
+        return self._iterators.toArray(paths.iterator(), path_class)

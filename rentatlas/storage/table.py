@@ -8,12 +8,13 @@ a retry from new data. So every write goes to a folder of its own, and counts on
     <table>/table_version=000002-append-<label>/...
     <table>/table_version=000003-partitions-<label>/year=2021/month=6/...
 
-Nothing is ever deleted; :meth:`StoredTable.superseded_folders` tells a retention job what may go.
+A write never deletes anything; see :meth:`StoredTable.remove_superseded`.
 One job writes to a table at a time; any number may read it.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,28 +23,25 @@ from pyspark.sql.types import StructType
 
 from rentatlas.frames import small_frame
 from rentatlas.storage import files
+from rentatlas.storage.versions import APPEND, FULL, LABEL, PARTITIONS, History, Version, data_files, data_folders
 
-_FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
-_LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_VERSION_FOLDER = re.compile(
-    rf"table_version=(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND}|{_PARTITIONS})(?:-(?P<label>{_LABEL}))?"
-)
+
+class _OwnWrite(NamedTuple):
+    columns: set[str]
+    remove: Callable[..., bool]
+
+
+# The version folders that this process made, by table and in order. No others are ever removed.
+_own_writes: dict[str, dict[str, _OwnWrite]] = defaultdict(dict)
 
 
 def valid_label(label: str) -> str:
     """Return the label if it is safe as part of a folder name, else raise ``ValueError``."""
-    if not re.fullmatch(_LABEL, label):
+    if not re.fullmatch(LABEL, label):
         raise ValueError(f"{label!r} must be letters, digits, '_', '.' or '-', starting with a letter or digit")
     return label
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    path: str
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table with a declared schema. A write whose ``label`` is already stored is skipped."""
@@ -53,117 +51,138 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
 
+    def history(self) -> History:
+        return History.load(self.spark, self.path)
+
     def exists(self) -> bool:
-        return any(self._is_complete(version) for version in reversed(self._versions()))
+        return bool(self.history().current)
 
     def has(self, label: str) -> bool:
         """Whether the write with this label ran to its end."""
-        return bool(self._labelled(label))
+        return label in self.history().labels
 
     def read(self) -> DataFrame:
-        """The current rows. Raises ``FileNotFoundError`` if no write has completed."""
-        if not self.exists():
+        """The current rows.
+
+        Raises ``FileNotFoundError`` if no write has completed, and ``ValueError`` if the files lack a declared
+        column, which Spark would silently read as null.
+        """
+        history = self.history()
+        if not history.current:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        return self.read_or_empty()
+        return self._read(history)
 
     def read_or_empty(self) -> DataFrame:
-        return self._scan(self.current_folders())
+        return self._read(self.history())
+
+    def written_as(self, *labels: str) -> DataFrame:
+        """The rows of the writes with these labels, whatever was written afterwards."""
+        folders = self.history().labels
+        return self.scan([f"{self.path}/{folders[label]}" for label in labels if label in folders])
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.fieldNames())
+
+    def stored_columns(self) -> set[str]:
+        """The columns that the files have, which may be more than are declared here."""
+        return self._stored_columns(self.history())
 
     def current_folders(self) -> list[str]:
         """The folders whose Parquet files make up the table now, for readers other than this class."""
-        return self._classify_folders()[0]
+        return self._current_folders(self.history())
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose rows later writes have replaced.
+        """The folders with Parquet files that do not count, because they were replaced or their write failed.
 
-        Their Parquet files can be expired once running readers have finished. Keep the ``_SUCCESS``
+        A retention job can expire those files once running readers have finished. It must keep the ``_SUCCESS``
         markers, which record that a label has been written.
         """
-        return self._classify_folders()[1]
+        history = self.history()
+        newest = max((Version.of(folder).number for folder in history.current), default=0)
+        current = {f"/{folder}{part}" for folder in history.current for part in history.partitions(folder)}
+        others = (folder for folder in data_folders(self.spark, self.path) if folder not in current) if newest else ()
+        return [self.path + folder for folder in others if Version.of(folder.split("/")[1]).number < newest]
 
-    def written_as(self, label: str) -> DataFrame:
-        """The rows of the write with this label, whatever was written afterwards."""
-        return self._scan([version.path for version in self._labelled(label)])
+    def remove_superseded(self, *, keep: int = 0) -> None:
+        """Delete the replaced files that this process wrote, except those of its last ``keep`` writes.
+
+        Files of earlier runs are never touched; :meth:`superseded_folders` lists them. Labels stay on record.
+        """
+        history, own = self.history(), _own_writes[self.path]
+        for folder in list(own)[: max(len(own) - keep, 0)]:
+            remaining = history.current.get(folder, [])
+            if remaining is None:
+                continue
+            if remaining or folder in history.sources or Version.of(folder).label:
+                for file in data_files(self.spark, f"{self.path}/{folder}"):
+                    if f"/{file.path}".rpartition("/")[0] not in remaining:
+                        own[folder].remove(f"/{file.path}")
+            else:
+                own[folder].remove()
+            if not remaining:
+                del own[folder]
 
     def write(self, rows: DataFrame, *, overwrite: bool = False, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table's current rows."""
         require_writable([self], overwrite=overwrite, label=label)
-        if label is None or not self.has(label):
-            self._add_version(rows, _FULL, label)
+        self._add_version(rows, FULL, label)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` exactly once, however often the same label is submitted."""
-        if not self.has(label):
-            self._add_version(rows, _APPEND, label)
+        self._add_version(rows, APPEND, label)
 
     def replace_partitions(self, rows: DataFrame, label: str) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        if not self.has(label):
-            self._add_version(rows, _PARTITIONS, label)
-
-    def _labelled(self, label: str) -> list[_Version]:
-        return [version for version in self._versions() if version.label == label and self._is_complete(version)]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.fieldNames())
+        self._add_version(rows, PARTITIONS, label)
+
+    def _read(self, history: History) -> DataFrame:
+        if missing := set(self.schema.fieldNames()) - self._stored_columns(history):
+            raise ValueError(f"the table at {self.path} lacks the columns {', '.join(sorted(missing))}")
+        return self.scan(self._current_folders(history))
+
+    def _current_folders(self, history: History) -> list[str]:
+        return [f"{self.path}/{folder}{part}" for folder, parts in history.current.items() for part in parts or [""]]
+
+    def _stored_columns(self, history: History) -> set[str]:
+        """All current writes have the same columns, so one file tells. A table without files has any columns."""
+        for folder in reversed(history.current):
+            if folder in _own_writes[self.path]:
+                return _own_writes[self.path][folder].columns
+            for file in data_files(self.spark, f"{self.path}/{folder}")[:1]:
+                in_path = {part.partition("=")[0] for part in file.path.split("/")[:-1]}
+                return in_path | set(files.parquet_columns(self.spark, f"{self.path}/{folder}/{file.path}"))
+        return set(self.schema.fieldNames())
 
     def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        names = [name for name in files.child_names(self.spark, self.path) if not name.startswith((".", "_"))]
-        matches = [_VERSION_FOLDER.fullmatch(name) for name in names]
-        if not all(matches):
+        history, columns = self.history(), self.schema.fieldNames()
+        if label in history.labels:
+            return
+        if history.holds_other_files:
             raise FileExistsError(f"{self.path} holds files that are not part of a stored table")
-        number = max((int(match["number"]) for match in matches), default=0) + 1
-        suffix = "" if label is None else f"-{valid_label(label)}"
+        if kind != FULL and (different := self._stored_columns(history) ^ set(columns)):
+            raise ValueError(f"the rows and the table at {self.path} differ in {', '.join(sorted(different))}")
+        version = Version(history.last_number + 1, kind, None if label is None else valid_label(label))
+        if version.number > 1:
+            history.save(version)
+        remove = files.claim(self.spark, f"{self.path}/{version.folder}")
         (
-            rows.select(*self.schema.fieldNames())
+            rows.select(*columns)
             .to(self.schema)
             .write.partitionBy(*self.partition_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/table_version={number:06d}-{kind}{suffix}")
+            .parquet(f"{self.path}/{version.folder}")
         )
-
-    def _versions(self) -> list[_Version]:
-        matches = (_VERSION_FOLDER.fullmatch(name) for name in files.child_names(self.spark, self.path))
-        return sorted(_Version(int(m["number"]), m["kind"], m["label"], f"{self.path}/{m[0]}") for m in matches if m)
-
-    def _is_complete(self, version: _Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/_SUCCESS")
-
-    def _classify_folders(self) -> tuple[list[str], list[str]]:
-        """Current and superseded folders, found by walking back to the last full write."""
-        current: list[str] = []
-        superseded: list[str] = []
-        replaced: set[str] = set()
-        versions = self._versions()
-        for version in filter(self._is_complete, reversed(versions)):
-            if replaced or version.kind == _PARTITIONS:
-                partitions = self._partitions(version)
-                for partition in partitions:
-                    (superseded if partition in replaced else current).append(version.path + partition)
-                if version.kind == _PARTITIONS:
-                    replaced.update(partitions)
-            else:
-                current.append(version.path)
-            if version.kind == _FULL:
-                superseded += [earlier.path for earlier in versions if earlier.number < version.number]
-                break
-        return current, superseded
-
-    def _partitions(self, version: _Version) -> list[str]:
-        partitions = [""]
-        for column in self.partition_by:
-            partitions = [
-                f"{parent}/{name}"
-                for parent in partitions
-                for name in files.child_names(self.spark, version.path + parent)
-                if name.startswith(f"{column}=")
-            ]
-        return partitions
+        _own_writes[self.path][version.folder] = _OwnWrite(set(columns), remove)
+        if kind == PARTITIONS:
+            # Working out what was replaced takes listings, which readers need not repeat.
+            history.add(version)
+            history.save()
 
 
 def require_writable(tables: Iterable[StoredTable], *, overwrite: bool, label: str | None) -> None:

@@ -32,14 +32,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """The smallest set of sample landing tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def larger_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

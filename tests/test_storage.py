@@ -1,3 +1,5 @@
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from rentatlas.concurrency import in_parallel
+from rentatlas.concurrency import in_parallel, session_setting
 from rentatlas.operators.constraints import ForeignKey, TableSpec
 from rentatlas.schemas import DOUBLE, INT, TEXT, record
 from rentatlas.storage import database as database_module
+from rentatlas.storage import files
+from rentatlas.storage.compaction import compact, files_by_partition
 from rentatlas.storage.database import URL_SETTING, Database
 from rentatlas.storage.scratch import materialized, scratch_folder, shared_root
 from rentatlas.storage.table import StoredTable
@@ -86,6 +90,64 @@ class TestStoredTable:
         assert rows_of(table.read()) == [("b", 1), ("d", 2)]
         assert len(list(Path(table.path).rglob("*.parquet"))) == len(table.read().inputFiles())
 
+    def test_files_that_lack_a_declared_column_are_refused(self, table, rows, tmp_path):
+        table.write(rows(("a", 1)))
+        wider = replace(table, path=str(shutil.copytree(table.path, tmp_path / "copy")), schema=record(SCHEMA, n=INT))
+        with pytest.raises(ValueError, match="lacks the columns n"):
+            wider.read()
+        with pytest.raises(ValueError, match="differ in n"):
+            wider.append(rows(("b", 1)).selectExpr("*", "1 AS n"), "load")
+
+    def test_a_long_history_is_resolved_without_visiting_its_folders(self, table, rows, monkeypatch):
+        for number in range(1, 301):
+            (folder := Path(table.path, f"table_version={number:06d}-append-{number}")).mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+        table.append(rows(("a", 1)), "first")
+        visits, resolve = [], files._resolve
+        monkeypatch.setattr(files, "_resolve", lambda *place: visits.append(place) or resolve(*place))
+        table.append(rows(("b", 1)), "second")
+        assert len(table.current_folders()) == 302 and table.has("17") and len(visits) < 15
+
+    def test_a_torn_manifest_changes_nothing(self, table, rows):
+        table.write(rows(("a", 1), ("b", 2)))
+        table.replace_partitions(rows(("c", 1)), "fix")
+        Path(table.path, "_manifest.json").write_text('{"last_number": 2, "lab')
+        assert rows_of(table.read()) == [("b", 2), ("c", 1)] and table.has("fix")
+
+    def test_compaction_merges_small_files_and_keeps_rows_and_labels(self, table, rows, monkeypatch):
+        for label, load in {"one": [("a", 1), ("b", 2)], "two": [("a", 1)], "three": [("c", 1)]}.items():
+            table.append(rows(*load), label)
+        before, compact_month = rows_of(table.read()), files_by_partition(table)["/month=2"]
+        with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
+            scan = StoredTable.scan
+            patch.setattr(StoredTable, "scan", lambda *inputs: failing(scan(*inputs)))
+            compact(table)
+        table.remove_superseded()
+        assert rows_of(table.read()) == before
+
+        compact(table)
+        table.remove_superseded()
+        table.append(rows(("a", 1)), "two")
+        assert rows_of(table.read()) == before and files_by_partition(table)["/month=2"] == compact_month
+        assert len(list(Path(table.path).rglob("*.parquet"))) == 2 and table.superseded_folders() == []
+
+    def test_a_large_partition_is_merged_into_files_of_the_wanted_size(self, spark, table):
+        table.write(spark.range(0, 6_000, 1, 12).selectExpr("md5(string(id)) AS name", "1 AS month"))
+        third = sum(file.size for file in files_by_partition(table)["/month=1"]) // 3 + 1
+        for _ in range(2):
+            compact(table, third)
+        assert [file.size for file in files_by_partition(table)["/month=1"]] == [pytest.approx(third, rel=0.15)] * 3
+        assert table.history().last_number == 2
+
+    def test_the_files_of_an_earlier_run_are_listed_but_never_removed(self, table, rows, tmp_path):
+        table.write(rows(("old", 1)))
+        inherited = replace(table, path=str(shutil.copytree(table.path, tmp_path / "copy")))
+        for name in ("newer", "newest"):
+            inherited.write(rows((name, 1)), overwrite=True)
+        inherited.remove_superseded()
+        assert inherited.superseded_folders() == [f"{inherited.path}/table_version=000001-full/month=1"]
+        assert len(list(Path(inherited.path).glob("table_version=*"))) == 2
+
     def test_a_label_cannot_leave_the_table_folder(self, table, rows):
         with pytest.raises(ValueError):
             table.append(rows(), "../elsewhere")
@@ -112,6 +174,15 @@ def test_parallel_work_keeps_its_order_and_the_callers_job_properties(spark):
         in_parallel(spark, lambda item: 1 / item, range(3))
 
 
+def test_the_last_of_overlapping_blocks_restores_a_setting(spark):
+    first, second = (session_setting(spark, "test.setting", "held") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("test.setting") == "held"
+    assert spark.conf.get("test.setting", None) is None
+
+
 class TestDatabase:
     PARENT = TableSpec("parent", record(code=TEXT, name=TEXT), ("code",), max_lengths={"code": 5, "name": 8})
     CHILD = TableSpec("child", record(code=TEXT, amount=DOUBLE), foreign_keys=(ForeignKey("code", PARENT, "orphan"),))
@@ -163,6 +234,12 @@ class TestDatabase:
             database.add_missing([(self.PARENT, frame(spark, self.PARENT.schema, rows))])
         assert rows_of(database.read(self.PARENT)) == [("a", "first"), ("b", "new")]
 
+    def test_two_publishers_do_not_share_their_staging_tables(self, spark, database):
+        with database._staged([(self.PARENT, frame(spark, self.PARENT.schema, [("a", "slow")]))]) as session:
+            database.add_missing([(self.PARENT, frame(spark, self.PARENT.schema, [("b", "quick")]))])
+            session.execute(session.insert_from_staging(self.PARENT))
+        assert rows_of(database.read(self.PARENT)) == [("a", "slow"), ("b", "quick")]
+
     def test_credentials_stay_out_of_logs(self, spark):
         # The password is made up for the test.
         assert "made-up" not in repr(Database(spark, "jdbc:example://host?password=made-up", {"password": "made-up"}))
