@@ -14,7 +14,7 @@ from rentatlas.sources import ACCEPT_LATE_FILES
 _CSV_OPTIONS = {"header": "true", "sep": ",", "escape": '"', "recursiveFileLookup": "true"}
 
 
-def read_incident_files(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_incident_files(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """The ten text fields of every report under ``path``. ``options`` go to Spark's CSV reader."""
     return spark.read.schema(schemas.INCIDENT_TEXT).options(**_CSV_OPTIONS | options).csv(path)
 

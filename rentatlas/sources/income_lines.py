@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rentatlas.schemas import BOOLEAN, INCOME_ENTRY, INCOME_EXPORT, INCOME_NAME_KEY, INT, LOCAL_TIME, LONG, TEXT, record
+from rentatlas.schemas import INCOME_ENTRY, INCOME_EXPORT, INCOME_NAME_KEY, INT, LOCAL_TIME, LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.quarantine import ParsedLines
 from rentatlas.sources.text_files import read_numbered_lines
 from rentatlas.storage.scratch import scratch_folder
 
 _ENVELOPE = record(
-    items=ArrayType(record(INCOME_EXPORT, _end_of_line=BOOLEAN)),
+    items=ArrayType(record(INCOME_EXPORT, _line_hash=TEXT)),
     _corrupt=TEXT,
 )
 _STRICT_JSON = {
@@ -29,16 +29,19 @@ def read_income_lines(spark: SparkSession, path: str) -> DataFrame:
 def _document(line: Column) -> Column:
     """The line as an income document; null unless it is exactly one object that fits the schema.
 
-    ``from_json`` stops after the first value and ignores what follows it. Inside an array that ends
-    with a marker, anything after the document is a syntax error or an extra element.
+    ``from_json`` stops after the first value and ignores what follows it. Inside an array, between two
+    markers, anything beside the document is a syntax error or an extra element. A marker holds the
+    hash of the line, so the line cannot forge one.
     """
-    enveloped = F.concat(F.lit('{"items":['), line, F.lit(',{"_end_of_line":true}]}'))
+    marker = F.concat(F.lit('{"_line_hash":"'), F.md5(line), F.lit('"}'))
+    enveloped = F.concat(F.lit('{"items":['), marker, F.lit(","), line, F.lit(","), marker, F.lit("]}"))
     parsed = F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)
 
     def only_item(envelope: Column) -> Column:
         items = envelope["items"]
-        is_whole = envelope["_corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end_of_line"]
-        return F.when(is_whole, F.get(items, 0))
+        opening, closing = (F.get(items, place)["_line_hash"] for place in (0, 2))
+        is_whole = envelope["_corrupt"].isNull() & (F.size(items) == 3) & (opening == closing)
+        return F.when(is_whole & (opening == F.md5(line)), F.get(items, 1))
 
     return F.transform(F.array(parsed), only_item)[0]
 

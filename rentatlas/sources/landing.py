@@ -55,6 +55,10 @@ class LandingFiles:
     def listings_in(self, folders: FolderFilter) -> DataFrame:
         return self._tree.read(folders)
 
+    def skipped_files(self) -> DataFrame:
+        """The files in the listing tree that are not read, with the reason."""
+        return self._tree.skipped_files()
+
     @property
     def incidents(self) -> DataFrame:
         return incidents.read_incident_files(self.spark, f"{self.root}/incidents", **self.csv_options)
@@ -120,3 +124,14 @@ class LandingTables:
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+
+
+class AmendedLanding:
+    """A landing zone in which some inputs are replaced by the given DataFrames."""
+
+    def __init__(self, landing: Landing, **inputs: DataFrame):
+        self._landing = landing
+        vars(self).update(inputs)
+
+    def __getattr__(self, name: str):
+        return getattr(self._landing, name)

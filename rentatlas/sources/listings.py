@@ -1,11 +1,13 @@
 """Listing snapshots: a tree of Parquet files in which only the top folder says when they were taken."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas import schemas
+from rentatlas.frames import small_frame
 from rentatlas.functions.periods import folder_month, folder_year, is_dated, snapshot_date
 from rentatlas.sources import ACCEPT_LATE_FILES
 from rentatlas.storage import files
@@ -23,18 +25,39 @@ _FILE_SCHEMA = schemas.record(**{PORTAL_SPELLING.get(field.name, field.name): fi
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 _PARTITION_KEY = "folder="
 
+SKIPPED_FILES = schemas.record(file=schemas.TEXT, reason=schemas.TEXT)
+
+# Spark passes over folders that start with an underscore, unless it is pointed straight at them.
+_PASSED_OVER = re.compile(r"(.*/)?_(?!metadata|common_metadata)[^/=]*(?=/)")
+
+# The same folders as a pattern for streams, without those that start with ``_temp``.
+_UNDERSCORED = "_{[^t]*,t[^e]*,te[^m]*,tem[^p]*}"
+_STREAM_LEVELS = 4
+
 
 class ListingTree:
     """The Parquet files that are under ``root`` now, listed once for any number of reads.
 
     Folders may be plain (``2020_08_06_portal``) or partition-style (``folder=2020_08_06_portal``).
     A file directly under the root is its own folder. A column that a file lacks is null.
+    With ``only``, just the files at these paths below the root are considered.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._rows = spark.read.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS).parquet(root)
+    def __init__(self, spark: SparkSession, root: str, only: Sequence[str] | None = None):
+        paths = [file.path for file in files.tree(spark, root)] if only is None else only
+        self._spark, self._reasons = spark, {path: skip_reason(path, ".parquet") for path in paths}
+        starts = [f"/{path}" for path, reason in self._reasons.items() if reason is None]
+        if only is None:
+            starts = sorted({"", *(folder[0] for folder in map(_PASSED_OVER.match, starts) if folder)})
+        reader = spark.read.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS)
+        self._rows = reader.parquet(*(files.literal(root + start) for start in starts))
         self._segment = _top_segment(spark, root)
 
+    def skipped_files(self) -> DataFrame:
+        """The landed files that are not read, with the reason. Markers and checksums are not worth a row."""
+        skipped = [(path, reason) for path, reason in self._reasons.items() if reason not in (None, "marker")]
+        return small_frame(self._spark, skipped, SKIPPED_FILES)
+
     def read(self, folders: FolderFilter | None = None) -> DataFrame:
         """The listings with the name of their top ``folder``. Files of unwanted ``folders`` are not opened."""
         rows = self._rows if folders is None else self._rows.where(folders(_folder_name(self._segment)))
@@ -47,9 +70,26 @@ def read_listing_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_listing_tree(spark: SparkSession, root: str, **options) -> DataFrame:
-    """:func:`read_listing_tree` as a stream of newly landed files."""
+    """:func:`read_listing_tree` as a stream of newly landed files.
+
+    A stream is given one pattern, which finds folders that start with an underscore down to the fourth level.
+    """
     reader = spark.readStream.schema(_FILE_SCHEMA).options(**_TREE_OPTIONS, **ACCEPT_LATE_FILES).options(**options)
-    return _with_folder(reader.parquet(root), _top_segment(spark, root))
+    underscored = ",".join(f"{'/*' * level}/{_UNDERSCORED}" for level in range(_STREAM_LEVELS))
+    rows = reader.parquet(f"{files.literal(root.rstrip('/'))}{{,{underscored}}}")
+    return _with_folder(rows, _top_segment(spark, root))
+
+
+def skip_reason(path: str, suffix: str = "") -> str | None:
+    """Why a landed file is not data: ``marker``, ``unfinished``, ``hidden_name`` or ``other_format``; else ``None``."""
+    *folders, name = path.split("/")
+    if name == "_SUCCESS" or name.endswith(".crc"):
+        return "marker"
+    if name.endswith("._COPYING_") or any(folder.startswith((".", "_temp")) for folder in folders):
+        return "unfinished"
+    if name.startswith((".", "_")):
+        return "hidden_name"
+    return None if name.endswith(suffix) else "other_format"
 
 
 def _top_segment(spark: SparkSession, root: str) -> Column:
@@ -95,7 +135,11 @@ def undated_folders(listings_in: Callable[[FolderFilter], DataFrame]) -> DataFra
 
 
 def ingest_listing_tree(spark: SparkSession, root: str, report_path: str) -> DataFrame:
-    """The dated listings under ``root``. The folders that are left out are reported at ``report_path``."""
+    """The dated listings under ``root``.
+
+    The undated folders are reported at ``report_path``, and files that are not read at ``<report_path>_files``.
+    """
     tree = ListingTree(spark, root)
     stored(undated_folders(tree.read), report_path, overwrite=True)
+    stored(tree.skipped_files(), f"{report_path}_files", overwrite=True)
     return dated_listings(tree.read()).select("folder", *schemas.LISTING_COLUMNS, "year", "month")

@@ -57,6 +57,19 @@ class TestListingTree:
         report_schema = schemas.record(folder=schemas.TEXT, listings=schemas.LONG)
         assert rows_of(StoredTable(spark, f"{tmp_path}/report", report_schema).read()) == [("tmp_upload", 3)]
 
+    def test_folders_that_start_with_an_underscore_are_read_and_skipped_files_reported(self, spark, tmp_path):
+        read = ["2020_8_a/_retry/a.parquet", "2020_8_a/_retry/x/_[2]/a.parquet", "_retry/a.parquet", "_k=v/a.parquet"]
+        skipped = {
+            "2020_8_a/_b.parquet": "hidden_name",
+            "2020_8_a/_temporary/0/_retry/a.parquet": "unfinished",
+            "2020_8_a/a.csv": "other_format",
+        }
+        for code, path in enumerate([*read, *skipped, "2020_8_a/_SUCCESS"]):
+            land_listings(tmp_path / path, listing(property_code=code))
+        tree = ListingTree(spark, str(tmp_path))
+        assert rows_of(tree.read(), "property_code", "folder") == list(enumerate(path.split("/")[0] for path in read))
+        assert dict(rows_of(tree.skipped_files())) == skipped
+
     def test_files_may_differ_in_their_columns_and_integer_widths(self, spark, tmp_path):
         land_listings(tmp_path / "2020_08_06_portal/a.parquet", listing())
         pq.write_table(pa.table({"rooms": [3, 2**40], "extra": ["x", "y"]}), tmp_path / "2020_08_06_portal/b.parquet")
@@ -165,6 +178,9 @@ class TestIncomeLines:
             '{"info": [{"RFD": "71"}]}',
             '{"info": [{"RFD": NaN}]}',
             '{"info": [{"RFD": "NaN"}]}',
+            '{"info":[{"year":2017}]},{"_end_of_line":true}]} junk',
+            '{"info":[{"year":2017}]},{"_line_hash":""}]} junk',
+            '{}],"items":[{},{"info":[{"year":2017}]}',
         ]
         empty = ["{}", ' {"info": null} ', '{"info": [], "extra": {"a": [1]}}', '{"INFO": 3}']
         parsed = parse_income_lines(numbered(spark, schemas.INCOME_LINES, [*malformed, *empty, ""]))
