@@ -44,11 +44,16 @@ def reconcile_incidents(incidents: DataFrame, income_lookup: DataFrame) -> DataF
     return with_canonical_name(matched).select("neighborhood", "id_neighborhood", *others, "incidents")
 
 
-def reconcile_income(income_docs: DataFrame, income_lookup: DataFrame) -> DataFrame:
-    """One row per yearly entry of each income document, under the canonical neighbourhood."""
-    entries = income_docs.select(
-        F.col("neigh_name").alias("neighborhood"), F.col("district_name").alias("district"), F.inline("info")
-    ).withColumnRenamed("pop", "population")
+def reconcile_income(income_docs: DataFrame, income_lookup: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+    """One row per yearly entry of each income document, under the canonical neighbourhood.
+
+    Each of the ``revisions`` takes the place of all entries with its name, district and year, if there are any.
+    """
+    entries = income_docs.select("neigh_name", "district_name", F.inline("info")).withColumnRenamed("pop", "population")
+    if revisions is not None:
+        unrevised = null_safe_join(entries, revisions, ["neigh_name", "district_name", "year"], "left_anti")
+        entries = unrevised.unionByName(revisions.select(*entries.columns))
+    entries = entries.withColumnsRenamed({"neigh_name": "neighborhood", "district_name": "district"})
     matched = null_safe_join(entries, income_names(income_lookup), ["neighborhood"])
     return with_canonical_name(matched).select(*schemas.FORMATTED_INCOME.fieldNames())
 
@@ -85,8 +90,12 @@ class ListingFormatter:
         return SideTable(self.place_months)
 
     def format(self, listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Rows of the formatted listing table, followed by the ``keep`` columns of either side of the join."""
-        matched = self._side.join_to(dated_listings(listings), SPELLING_MONTH)
+        """Rows of the formatted listing table, followed by the ``keep`` columns of either side of the join.
+
+        ``listings`` have their ``folder``, or in its place the ``year`` and ``month`` that were read from it.
+        """
+        dated = dated_listings(listings) if "folder" in listings.columns else listings
+        matched = self._side.join_to(dated, SPELLING_MONTH)
         return with_canonical_place(matched).select(*schemas.FORMATTED_LISTINGS.fieldNames(), *keep)
 
 

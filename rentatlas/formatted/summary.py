@@ -17,9 +17,9 @@ LISTING_MEANS = RunningMeans("latitude", "longitude", "price")
 FACT_MEANS = RunningMeans(*LISTING_MEANS.columns, "incidents")
 
 
-def summarise(formatted_listings: DataFrame) -> DataFrame:
+def summarise(formatted_listings: DataFrame, *more_keys: str) -> DataFrame:
     """The summary of rows of the formatted table."""
-    groups = formatted_listings.groupBy("year", "month", *PLACE_COLUMNS)
+    groups = formatted_listings.groupBy("year", "month", *PLACE_COLUMNS, *more_keys)
     return groups.agg(F.count("*").alias("listings"), *FACT_MEANS.start())
 
 

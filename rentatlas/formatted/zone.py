@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas import schemas
+from rentatlas.formatted.income_revisions import IncomeFigures
 from rentatlas.formatted.reconcile import ListingFormatter, place_months, reconcile_income
 from rentatlas.formatted.summary import summarise_landed
 from rentatlas.functions.periods import yearmonth
-from rentatlas.sources.landing import Landing, LandingTables
+from rentatlas.sources.landing import AmendedLanding, Landing, LandingTables
 from rentatlas.storage.scratch import scratch_folder
 from rentatlas.storage.table import StoredTable
 
@@ -26,11 +27,29 @@ class Formatted(Protocol):
 
 
 class FormattedZone:
-    """The stored tables under ``root``. Listings are partitioned by year and month."""
+    """The stored tables under ``root``. Listings are partitioned by year and month.
+
+    Income revisions and a repaired name lookup are kept beside them, so that later loads and rebuilds apply them too.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.listings_table = StoredTable(spark, f"{root}/listings", schemas.FORMATTED_LISTINGS, MONTH_PARTITIONS)
         self.income_table = StoredTable(spark, f"{root}/income", schemas.FORMATTED_INCOME)
+        self.income_figures = IncomeFigures(spark, f"{root}/income_revisions")
+        repaired = schemas.record(schemas.RENT_LOOKUP, is_gained=schemas.BOOLEAN)
+        self.repaired_lookup = StoredTable(spark, f"{root}/rent_lookup", repaired)
+
+    def repaired(self, landing: Landing) -> Landing:
+        """The landing zone with this zone's repair of the portal's lookup, if one was made."""
+        if not self.repaired_lookup.exists():
+            return landing
+        landed = landing.rent_lookup
+        gained = self.repaired_lookup.read().where("is_gained").join(landed, "ne", "left_anti").drop("is_gained")
+        return AmendedLanding(landing, rent_lookup=landed.distinct().unionByName(gained))
+
+    def revised_income(self, landing: Landing) -> DataFrame:
+        """Formatted income rows of the landed documents, with the revisions that were merged into this zone."""
+        return reconcile_income(landing.income_docs, landing.income_lookup, self.income_figures.revisions())
 
     @property
     def listings(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Years, months and dates: from landing folder names, and as the star schema spells them."""
 
-from pyspark.sql import Column
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Month labels of the time dimension, January first.
@@ -63,3 +65,9 @@ def landed_between(start: str | None, end: str | None) -> Column:
     if end is not None:
         condition &= F.col("landed_at") < F.lit(end).cast("timestamp_ntz")
     return condition
+
+
+def arrival_periods(rows: DataFrame, unit: str) -> list[Column]:
+    """One condition, which Parquet can use, per ``year`` or ``quarter`` in which rows landed; at least one."""
+    starts = sorted(rows.select(F.trunc(F.col("landed_at").cast("date"), unit)).distinct().collect())
+    return [landed_between(*period) for period in pairwise([None, *(str(row[0]) for row in starts[1:]), None])]

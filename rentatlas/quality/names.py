@@ -1,5 +1,6 @@
 """Where the name lookups lose rows or multiply them, and which entries would repair that."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from rentatlas.operators.winners import first_per_key
 from rentatlas.sources.landing import Landing, LandingTables
 from rentatlas.storage.scratch import checkpointed
 
+SOURCES = ("listings", "incidents", "income")
+
 
 def _rows_per_name(rows: DataFrame, name: Column) -> DataFrame:
     return rows.groupBy(name.alias("raw_name")).agg(F.count("*").alias("rows"))
@@ -41,21 +44,21 @@ def _lookup_rows(landing: Landing) -> DataFrame:
     return rent.unionByName(income).select("lookup_name", F.col("neighborhood").alias("raw_name"), "id_neighborhood")
 
 
-def find_unmatched(landing: Landing) -> DataFrame:
+def find_unmatched(landing: Landing, sources: Sequence[str] = SOURCES) -> DataFrame:
     """The spellings that a source uses and its lookup lacks, with the rows that are lost to each."""
-    uses = _name_uses(landing, "listings", "incidents", "income")
+    uses = _name_uses(landing, *sources)
     unmatched = null_safe_join(uses, _lookup_rows(landing), ["lookup_name", "raw_name"], "left_anti")
     return unmatched.select("source", "raw_name", F.col("rows").alias("lost_rows"), "lookup_name")
 
 
-def suggest_matches(landing: Landing, max_edits: int = 2) -> DataFrame:
+def suggest_matches(landing: Landing, max_edits: int = 2, sources: Sequence[str] = SOURCES) -> DataFrame:
     """The nearest lookup entry for each unmatched spelling, ignoring case and outer spaces; null if none is near."""
 
     def folded(name: str) -> Column:
         return F.lower(F.trim(name))
 
     key = ["source", "raw_name"]
-    unmatched = checkpointed(find_unmatched(landing).where(F.col("raw_name").isNotNull()))
+    unmatched = checkpointed(find_unmatched(landing, sources).where(F.col("raw_name").isNotNull()))
     entries = _lookup_rows(landing).dropna(subset="raw_name").toDF("suggested_in", "suggested_name", "suggested_id")
     near = within_edits(
         unmatched.withColumn("spelling", folded("raw_name")),
