@@ -4,6 +4,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentatlas.concurrency import session_setting
 from rentatlas.storage.scratch import OwnFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,12 +24,8 @@ class Workspace:
     def save(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once and cut its lineage. Its shuffle files are released as soon as it is written."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with session_setting(self.spark, _SHUFFLE_CLEANUP, "true"):
             frame.write.parquet(path)
-        finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":
