@@ -48,9 +48,10 @@ class CoverTree:
         return np.repeat(self.stop[nodes] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
 
     def narrowed(self, nodes: np.ndarray, radius: float) -> np.ndarray:
-        """The nodes, with those wider than ``radius`` replaced by their children."""
-        wide = (self.radius[nodes] > radius) & ~self.is_leaf[nodes]
-        return np.concatenate([nodes[~wide], *(self.children[node] for node in nodes[wide])])
+        """The nodes, with those wider than ``radius`` replaced by their descendants."""
+        while (wide := (self.radius[nodes] > radius) & ~self.is_leaf[nodes]).any():
+            nodes = np.concatenate([nodes[~wide], *(self.children[node] for node in nodes[wide])])
+        return nodes
 
 
 class DualSearch:
@@ -84,14 +85,14 @@ class DualSearch:
         inner, further = np.flatnonzero(~candidates.is_leaf[nodes] & alive.any(axis=0)), []
         for column in inner[np.argsort(bounds[:, inner].max(axis=0))]:
             children = candidates.children[nodes[column]]
-            narrower = queries.narrowed(groups[alive[:, column]], candidates.radius[children].max())
+            narrower = queries.narrowed(groups[alive[:, column]], np.median(candidates.radius[children]))
             further += [(narrower, children[at : at + _STEP]) for at in range(0, len(children), _STEP)]
         return further
 
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         queries, candidates = self.queries, self.candidates
         near = np.outer(queries.norms[groups], candidates.norms[nodes])
-        far = np.outer(queries.norms[groups] + queries.radius[groups], candidates.norms[nodes] + candidates.radius[nodes])
+        far = np.outer((queries.norms + queries.radius)[groups], (candidates.norms + candidates.radius)[nodes])
         return queries.centres[groups] @ candidates.centres[nodes].T + far * (1 + _ROUNDING_ALLOWANCE) - near
 
     def _worst_scores(self, groups: np.ndarray) -> np.ndarray:
@@ -100,7 +101,8 @@ class DualSearch:
 
     def _offer(self, asking: np.ndarray, offered: np.ndarray) -> None:
         """Score some candidates for some queries and keep each query's best, ties going to the smaller id."""
-        scores, offered_ids = self.queries.points[asking] @ self.candidates.points[offered].T, self.candidates.ids[offered]
+        scores = self.queries.points[asking] @ self.candidates.points[offered].T
+        offered_ids = self.candidates.ids[offered]
         self.pairs_scored += scores.size
         if self.exclude_self:
             scores[self.queries.ids[asking, None] == offered_ids] = -np.inf
