@@ -1,95 +1,94 @@
 """From buckets of possibly similar texts to verified components, without listing the pairs inside a group.
 
 Every member of a bucket is first compared with one hub, which joins a group of n near copies in n comparisons.
-After that a pair can only matter if its texts are still in different sets, so only those pairs are compared. The
-components are exactly those that comparing all pairs of every bucket would give.
+After that a pair can only matter if its texts are still in different sets, and it is listed only if a cheap bound
+allows a link. The components are exactly those that comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentatlas.llm.corpus import join_summary
 from rentatlas.llm.union_find import UnionFind
 from rentatlas.llm.workspace import Workspace
 
-PairTest = Callable[[Column, Column], Column]
-
 # A large bucket is compared in tiles of about this many members a side, which go to different tasks.
-_TILE = 256
+_TILE = 2048
+
+# A sketch costs about as much as a comparison, so it pays only in buckets of at least this size.
+_WORTH_SKETCHING = 5
+
+
+class Sketch(NamedTuple):
+    """How to summarise ``(node, text)`` rows, and a condition that the summaries of linked texts always meet."""
+
+    summarise: Callable[[DataFrame], DataFrame]
+    may_link: str
 
 
 def in_shared_buckets(postings: DataFrame) -> DataFrame:
     """The rows whose ``bucket`` has another row. In a corpus of mostly unique texts these are few."""
     shared = postings.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    # Under a new name the key has its own shuffle, without which Spark could not split the join of a hot bucket.
-    keys = shared.select(F.bitwise_not("bucket").alias("inverse")).hint("shuffle_hash")
-    return postings.join(keys, F.bitwise_not("bucket") == F.col("inverse"), "left_semi")
+    return join_summary(postings, shared, "bucket", "left_semi")
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """``members`` has ``(bucket, node, copies)`` and what ``may_link`` reads; ``texts`` has ``(node, text)``.
+    """``members`` has ``(bucket, node, standing)``, the highest standing making a hub; ``texts`` has ``(node, text)``.
 
-    ``may_link`` is a cheap test on two rows of ``members`` that each linked pair passes in at least one bucket.
-    ``is_linked`` is the exact test on two texts.
+    ``is_linked`` is the exact test on two texts. ``may_link`` is a condition on the members ``one`` and ``other``
+    that each linked pair meets in at least one of its buckets.
     """
 
     members: DataFrame
     texts: DataFrame
-    is_linked: PairTest
-    may_link: PairTest = lambda one, other: F.lit(True)
+    is_linked: Callable[[Column, Column], Column]
+    may_link: str = "true"
+    sketch: Sketch | None = None
 
     def components(self, workspace: Workspace) -> UnionFind:
-        sets = UnionFind(workspace)
         if self.members.isEmpty():
-            return sets
-        first = workspace.save(self._verified(self._hub_pairs()))
-        sets.union_once(first.where("linked"))
-        labelled = workspace.save(sets.find(self.members, "node", "label"))
-        tested = first.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        second = workspace.save(self._verified(self._pairs_across(labelled).join(tested, ["low", "high"], "left_anti")))
-        sets.union(first.unionByName(second).where("linked"))
+            return UnionFind(workspace)
+        compared = workspace.save(self._verified(self._hub_pairs()))
+        sets = UnionFind(workspace, compared.where("linked"))
+        contested = workspace.save(_contested(sets.find(self.members, "node", "label")))
+        if not contested.isEmpty():
+            known = compared.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+            pairs = self._pairs_across(contested, workspace).join(known, ["low", "high"], "left_anti")
+            sets.union(compared.unionByName(workspace.save(self._verified(pairs))).where("linked"))
         return sets
 
     def links(self, workspace: Workspace) -> DataFrame:
         """Every linked pair ``(a, b)``, once. Unlike the components, these grow with the square of a group."""
-        pairs = self._pairs_across(self.members.withColumn("label", F.col("node")))
+        pairs = self._pairs_across(_contested(self.members.withColumn("label", F.col("node"))), workspace)
         return workspace.save(self._verified(pairs)).where("linked").select("a", "b")
 
     def _hub_pairs(self) -> DataFrame:
-        """The hub is the text with the most exact copies, which is likely the one that the others vary."""
-        rows = self.members.select("bucket", F.struct("*").alias("member"))
-        standing = F.struct(F.negative("member.copies"), "member.node")
-        hubs = rows.groupBy("bucket").agg(F.min_by("member", standing).alias("hub")).select("hub")
-        spokes = rows.join(hubs, F.col("bucket") == F.col("hub.bucket"))
-        spokes = spokes.where((F.col("hub.node") != F.col("member.node")) & self.may_link(F.col("hub"), F.col("member")))
-        return spokes.select(F.col("hub.node").alias("a"), F.col("member.node").alias("b")).distinct()
-
-    def _pairs_across(self, labelled: DataFrame) -> DataFrame:
-        """Pairs in one bucket with different labels. Those within its largest label are not even enumerated."""
-        tallies = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        mixed = (
-            tallies.groupBy("bucket")
-            .agg(F.max(F.struct("n", "label", "bucket")).alias("largest"), F.sum("n").alias("everyone"))
-            .select("largest", "everyone", (F.col("everyone") - F.col("largest.n")).alias("outsiders"))
-            .where(F.col("outsiders") > 0)
-        )
-        rows = labelled.select("bucket", F.struct("*").alias("member"))
-        rows = rows.join(mixed, F.col("bucket") == F.col("largest.bucket"))
-        rows = rows.withColumn("is_inside", F.col("member.label") == F.col("largest.label"))
-        outsiders = rows.where(~F.col("is_inside")).select(
-            "bucket", _own_tile("outsiders").alias("row"), _every_tile("everyone").alias("column"), F.col("member").alias("one")
-        )
-        partners = rows.select(
-            "bucket", _every_tile("outsiders").alias("row"), _own_tile("everyone").alias("column"), "is_inside", "member"
-        )
-        one, other = F.col("one"), F.col("member")
-        pairs = outsiders.join(partners, ["bucket", "row", "column"])
-        pairs = pairs.where((F.col("is_inside") | (one.label < other.label)) & self.may_link(one, other))
-        ends = F.least(one.node, other.node).alias("low"), F.greatest(one.node, other.node).alias("high")
-        once = pairs.groupBy(*ends).agg(F.min(one.node).alias("a"))
+        """Each member with the hub of each of its buckets. Hubs rank in one order, so these pairs form no cycle."""
+        details = ["node", *self.members.drop("bucket", "node", "standing").columns]
+        hubs = self.members.groupBy("bucket").agg(F.max(F.struct("standing", *details)).alias("one"))
+        spokes = join_summary(self.members.select("bucket", F.struct(*details).alias("other")), hubs, "bucket")
+        spokes = spokes.where(f"one.node != other.node AND ({self.may_link})")
+        return spokes.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+
+    def _pairs_across(self, rows: DataFrame, workspace: Workspace) -> DataFrame:
+        """Possible links between different labels in a bucket. Pairs within its largest label are never formed."""
+        conditions = ["other.is_inside OR one.label < other.label", self.may_link]
+        if self.sketch:
+            crowded = rows.where(F.col("everyone") >= _WORTH_SKETCHING)
+            sketches = workspace.save(self.sketch.summarise(self.texts.join(crowded, "node", "left_semi")))
+            rows = workspace.save(rows.join(sketches, "node", "left"))
+            conditions.append(f"({self.sketch.may_link}) IS NOT FALSE")
+        outsiders = rows.where(~F.col("is_inside"))
+        one = outsiders.withColumns({"row": _own_tile("outsiders"), "column": _every_tile("everyone")}).alias("one")
+        other = rows.withColumns({"row": _every_tile("outsiders"), "column": _own_tile("everyone")}).alias("other")
+        pairs = one.join(other, ["bucket", "row", "column"]).where(" AND ".join(f"({part})" for part in conditions))
+        ends = F.least("one.node", "other.node").alias("low"), F.greatest("one.node", "other.node").alias("high")
+        once = pairs.groupBy(*ends).agg(F.min("one.node").alias("a"))
         return once.withColumn("b", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -99,8 +98,21 @@ class Buckets:
         return pairs.select("a", "b", self.is_linked(F.col("text_a"), F.col("text_b")).alias("linked"))
 
 
+def _contested(labelled: DataFrame) -> DataFrame:
+    """The members of buckets with several labels: whether each is inside the largest, and how many are not."""
+    tallies = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = (
+        tallies.groupBy("bucket")
+        .agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("everyone"))
+        .withColumn("outsiders", F.col("everyone") - F.col("largest.n"))
+        .where(F.col("outsiders") > 0)
+    )
+    rows = join_summary(labelled, mixed, "bucket")
+    return rows.withColumn("is_inside", F.col("label") == F.col("largest.label")).drop("largest")
+
+
 def _own_tile(count: str) -> Column:
-    return F.pmod(F.xxhash64("member.node"), F.ceil(F.col(count) / _TILE))
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE))
 
 
 def _every_tile(count: str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_INPUTS = ("doc_id", "text", "source", "n_chars")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -27,6 +29,20 @@ def private_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().int}"
 
 
+class Renamed:
+    """Documents whose extra columns are out of the way, under numbered names, while an operator adds its own."""
+
+    def __init__(self, docs: DataFrame):
+        self._names = docs.columns
+        self.rows = docs.toDF(*(name if name in _INPUTS else f"extra_{at}" for at, name in enumerate(self._names)))
+
+    def restored(self, rows: DataFrame, *results: str) -> DataFrame:
+        """The documents' columns under their own names, followed by ``results`` in place of any namesakes."""
+        pairs = zip(self.rows.columns, self._names)
+        kept = (F.col(alias).alias(name) for alias, name in pairs if name.lower() not in results)
+        return rows.select(*kept, *results)
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of the same name."""
     holder = private_name("fields")
@@ -35,6 +51,17 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one narrow row per whole-number key, in a way that can split a hot key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Comparing the complements of
+    the keys keeps Spark from joining the aggregate where it lies.
+    """
+    inverse = f"{key}_complement"
+    keyed = summary.withColumn(inverse, F.bitwise_not(key)).drop(key).hint("shuffle_hash")
+    return rows.join(keyed, F.bitwise_not(key) == F.col(inverse), how).drop(inverse)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_rows: int) -> DataFrame:
     """At most ``max_rows`` different texts, with their ``targets`` as an array of 0 and 1 named ``targets``.
 

@@ -15,9 +15,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentatlas.llm.batches import bounds_of, byte_strings, expose_package, list_array, struct_array, text_slices, text_udf
+from rentatlas.llm.batches import (
+    bounds_of,
+    byte_strings,
+    expose_package,
+    list_array,
+    struct_array,
+    text_slices,
+    text_udf,
+)
 from rentatlas.llm.buckets import Buckets, in_shared_buckets
-from rentatlas.llm.corpus import private_name, text_or_empty
+from rentatlas.llm.corpus import join_summary, private_name, text_or_empty
 from rentatlas.llm.shingles import PrefixScheme, counter_of, exact_shingles, hashed_shingles
 from rentatlas.llm.workspace import Workspace
 
@@ -91,15 +99,14 @@ class JaccardJoin:
         with Workspace(self._spark, "jaccard") as workspace:
             profiles, classes, buckets = self._index(workspace)
             rooted = buckets.components(workspace).find(classes.select("node", "digest", "first"), "node", "root")
-            leaders = rooted.groupBy("root").agg(F.min(F.struct("first.*", "root")).alias("leader")).select("leader")
-            named = rooted.join(leaders, F.col("root") == F.col("leader.root")).select("digest", "leader")
-            is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
+            leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+            named = join_summary(rooted, leaders, "root").select("digest", "leader")
             rows = profiles.join(named, "digest", "left").select(
                 "doc_id",
                 "text_hash",
                 "n_shingles",
                 F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-                (F.col("leader").isNull() | is_leader).alias("is_first"),
+                (F.col("leader").isNull() | _is_row("leader")).alias("is_first"),
             )
             return Workspace(self._spark, "jaccard-components").save(rows)
 
@@ -114,23 +121,23 @@ class JaccardJoin:
 
         classes = profiles.where(F.col("n_shingles") > 0).groupBy("digest").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash")).alias("first"),
-            F.count("*").alias("copies"),
+            F.count("*").alias("standing"),
             F.first("n_shingles").alias("size"),
             F.first("signatures").alias("signatures"),
         )
         classes = workspace.save(classes.withColumn("node", F.monotonically_increasing_id()))
-        members = workspace.save(in_shared_buckets(classes.select(F.inline("signatures"), "node", "copies", "size")))
+        members = workspace.save(in_shared_buckets(classes.select(F.inline("signatures"), "node", "standing", "size")))
 
         wanted = classes.join(members.select("node").distinct(), "node").select("node", "first").hint("shuffle_hash")
-        is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-        texts = workspace.save(rows.join(wanted, is_first).groupBy("node").agg(F.first("text").alias("text")))
+        texts = workspace.save(rows.join(wanted, _is_row("first")).groupBy("node").agg(F.first("text").alias("text")))
         compare = partial(_compare, length=length, threshold=self._threshold)
         is_linked = text_udf(self._spark, lambda ones, others: compare(ones, others), "boolean")
-        return profiles, classes, Buckets(members, texts, is_linked, self._may_link)
+        return profiles, classes, Buckets(members, texts, is_linked, self._may_link())
 
-    def _may_link(self, one: Column, other: Column) -> Column:
-        overlap = F.least(one.reach, other.reach)
-        return overlap * self._threshold.denominator >= (one.size + other.size - overlap) * self._threshold.numerator
+    def _may_link(self) -> str:
+        """Sets that first meet at a signature share no more shingles than either has from there on."""
+        part, whole = self._threshold.as_integer_ratio()
+        return f"least(one.reach, other.reach) * {whole + part} >= (one.size + other.size) * {part}"
 
     def _scheme(self, rows: DataFrame) -> PrefixScheme:
         """Count the shingles of all documents into hashed counters, which tasks add up in stripes."""
@@ -150,6 +157,10 @@ class JaccardJoin:
         return PrefixScheme(relative, (limits[0] - lowest, limits[1] - lowest), self._threshold)
 
 
+def _is_row(named_by: str) -> Column:
+    return F.expr(f"doc_id <=> {named_by}.doc_id AND text_hash = {named_by}.text_hash")
+
+
 def _count_shingles(batches: Iterator[pa.RecordBatch], length: int, stripe_length: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_STRIPES * stripe_length, np.uint32)
     for batch in batches:

@@ -12,8 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentatlas.llm.buckets import Buckets, in_shared_buckets
-from rentatlas.llm.corpus import private_name
+from rentatlas.llm.buckets import Buckets, Sketch, in_shared_buckets
+from rentatlas.llm.corpus import join_summary, private_name
 from rentatlas.llm.union_find import UnionFind
 from rentatlas.llm.workspace import Workspace
 
@@ -23,6 +23,9 @@ _CHARACTER_BYTES = 4
 # Shingles per exploded row. They share one lookup and one update of their line's signature.
 _SHINGLES_PER_ROW = 16
 
+# With many more words, the generated join outgrows what the JVM will compile.
+_SKETCH_WORDS = 20
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -42,7 +45,7 @@ class LineSimilarity:
             raise ValueError("the threshold must lie in (0, 1], and the other settings must be positive")
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """``(node, copies, buckets)`` for rows ``(node, copies, line)``; it needs no shuffle if they lie by node."""
+        """``(node, copies, length, buckets)`` for ``(node, copies, line)``, with no shuffle if rows lie by node."""
         stride = _CHARACTER_BYTES * _SHINGLES_PER_ROW
         wide = lines.select("node", "copies", F.encode("line", "UTF-32").alias("wide"))
         wide = wide.withColumn("last", self._last_offset(F.col("wide")))
@@ -61,14 +64,38 @@ class LineSimilarity:
             return f"min(least({', '.join(f'shiftleft({name}, {shift}) ^ {mask}L' for name in names)}))"
 
         keys = (f"xxhash64({band}, {', '.join(map(minimum, range(self.band_rows)))})" for band in range(self.bands))
-        signed = rows.selectExpr("node", "copies", *hashes).groupBy("node")
-        return signed.agg(F.max("copies").alias("copies"), F.expr(f"array({', '.join(keys)})").alias("buckets"))
+        return (
+            rows.selectExpr("node", "copies", "last", *hashes)
+            .groupBy("node")
+            .agg(F.max("copies"), F.max("last"), F.expr(f"array({', '.join(keys)})"))
+            .toDF("node", "copies", "length", "buckets")
+        )
+
+    def parity_sketch(self) -> Sketch:
+        """Each shingle flips one bit. Shared shingles cancel, so two lines differ in no more bits than shingles."""
+        words = [f"word_{index}" for index in range(_SKETCH_WORDS)]
+
+        def summarise(texts: DataFrame) -> DataFrame:
+            shingles = texts.select("node", F.explode(F.array_distinct(self._shingles(F.col("text")))).alias("shingle"))
+            by_word = shingles.groupBy("node", F.expr(f"pmod(shiftright(shingle, 6), {len(words)})").alias("word"))
+            flipped = by_word.agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
+            columns = (F.expr(f"bit_or(if(word = {index}, bits, 0)) AS {word}") for index, word in enumerate(words))
+            return flipped.groupBy("node").agg(F.sum("n").alias("size"), *columns)
+
+        # Doubles are exact for these small whole numbers, and unlike integers are added without overflow checks.
+        part, whole = self._share.as_integer_ratio()
+        is_few = f"* {whole + part} <= (double(one.size) + other.size) * {whole - part}"
+        differing = " + ".join(f"double(bit_count(one.{word} ^ other.{word}))" for word in words)
+        return Sketch(summarise, f"abs(double(one.size) - other.size) {is_few} AND ({differing}) {is_few}")
 
     def is_linked(self, one: Column, other: Column) -> Column:
-        share = Fraction(self.threshold).limit_denominator(10**6)
         one, other = self._shingles(one), self._shingles(other)
         common, either = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
-        return common.cast("long") * share.denominator >= either.cast("long") * share.numerator
+        return common.cast("long") * self._share.denominator >= either.cast("long") * self._share.numerator
+
+    @property
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     def _shingles(self, line: Column) -> Column:
         def hashes(wide: Column) -> Column:
@@ -98,10 +125,14 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     with Workspace(spark, "lines") as workspace:
         distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
         signed = workspace.save(similarity.band_keys(distinct))
-        members = workspace.save(in_shared_buckets(signed.select(F.explode("buckets").alias("bucket"), "node", "copies")))
+        # The line that others vary is likely the one with the most copies, or else the shortest.
+        standing = (F.shiftleft("copies", 20) - F.col("length")).alias("standing")
+        postings = signed.select(F.explode("buckets").alias("bucket"), "node", standing)
+        members = workspace.save(in_shared_buckets(postings))
         suspects = workspace.save(_suspects(occurrences, signed, members))
         texts = workspace.save(suspects.dropna(subset="line").groupBy("node").agg(F.first("line").alias("text")))
-        components = Buckets(members, texts, similarity.is_linked).components(workspace)
+        buckets = Buckets(members, texts, similarity.is_linked, sketch=similarity.parity_sketch())
+        components = buckets.components(workspace)
         removals = Workspace(spark, "removed-lines").save(_removals(suspects, components))
     return _without_lines(docs, removals)
 
@@ -123,23 +154,24 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _suspects(occurrences: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
     """The occurrences of lines that repeat or share a band. Only the latter keep their text."""
     repeated = signed.where(F.col("copies") > 1).select("node", F.lit(False).alias("is_member"))
-    nodes = repeated.union(members.select("node", F.lit(True))).groupBy("node").agg(F.max("is_member").alias("is_member"))
-    keys = nodes.select(F.bitwise_not("node").alias("inverse"), "is_member").hint("shuffle_hash")
-    found = occurrences.join(keys, F.bitwise_not("node") == F.col("inverse"))
+    either = repeated.union(members.select("node", F.lit(True)))
+    nodes = either.groupBy("node").agg(F.max("is_member").alias("is_member"))
+    found = join_summary(occurrences, nodes, "node")
     return found.select("node", "document", "position", F.when(F.col("is_member"), F.col("line")).alias("line"))
 
 
 def _removals(suspects: DataFrame, components: UnionFind) -> DataFrame:
     """``(document, positions)`` of the lines to remove."""
     places = components.find(suspects.select("node", F.struct("document", "position").alias("place")), "node", "root")
-    firsts = places.groupBy("root").agg(F.min(F.struct("place", "root")).alias("first")).select("first")
-    later = places.join(firsts, F.col("root") == F.col("first.root")).where(F.col("place") != F.col("first.place"))
+    firsts = places.groupBy("root").agg(F.min("place").alias("first"))
+    later = join_summary(places, firsts, "root").where(F.col("place") != F.col("first"))
     return later.groupBy("place.document").agg(F.collect_set("place.position").alias("positions"))
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     document, positions = private_name("document"), private_name("positions")
-    joined = docs.join(removals.toDF(document, positions).hint("shuffle_hash"), _document_key() == F.col(document), "left")
+    removals = removals.toDF(document, positions).hint("shuffle_hash")
+    joined = docs.join(removals, _document_key() == F.col(document), "left")
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(positions))

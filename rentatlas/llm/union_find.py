@@ -8,15 +8,21 @@ a component: the aggregates combine map-side, and adaptive execution splits the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentatlas.llm.corpus import join_summary
 from rentatlas.llm.workspace import Workspace
 
 
 class UnionFind:
-    """Disjoint sets of 64-bit nodes. A set's root is its smallest node, and a node never seen is alone."""
+    """Disjoint sets of 64-bit nodes, in which a node never seen is alone.
 
-    def __init__(self, workspace: Workspace):
+    It may start from ``pointers``, links without a cycle in which each ``b`` is given one of its ``a`` as its parent.
+    """
+
+    def __init__(self, workspace: Workspace, pointers: DataFrame | None = None):
         self._workspace = workspace
         self._roots: DataFrame | None = None
+        if pointers is not None:
+            self._hook(pointers)
 
     def find(self, rows: DataFrame, column: str, result: str) -> DataFrame:
         """Set the column ``result`` to the root of the node in ``column``."""
@@ -29,10 +35,6 @@ class UnionFind:
         while not (links := self._workspace.save(self._between_roots(links).distinct())).isEmpty():
             self._hook(links)
 
-    def union_once(self, links: DataFrame) -> None:
-        """One round of :meth:`union`. It makes most of the merges, and no wrong one, at a fraction of the cost."""
-        self._hook(self._between_roots(links))
-
     def _between_roots(self, links: DataFrame) -> DataFrame:
         ends = self.find(self.find(links, "a", "a"), "b", "b").where(F.col("a") != F.col("b"))
         return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -51,8 +53,7 @@ class UnionFind:
 
 def _jumped(hooks: DataFrame) -> DataFrame:
     """Point every node at its grandparent, and note which are now known to point at a root."""
-    above = hooks.toDF("above", "grandparent", "above_at_root")
-    return hooks.join(above, F.col("parent") == F.col("above"), "left").select(
+    return join_summary(hooks, hooks.toDF("parent", "grandparent", "above_at_root"), "parent", "left").select(
         "child",
         F.coalesce("grandparent", "parent").alias("parent"),
         F.coalesce("above_at_root", F.lit(True)).alias("at_root"),
