@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentatlas.concurrency import shuffle_partitions
-from rentatlas.llm.corpus import private_name
+from rentatlas.llm.corpus import Renamed
 from rentatlas.operators.joins import SideTable
 from rentatlas.operators.sampling import uniform_draw
 from rentatlas.storage.scratch import materialized
@@ -31,7 +31,9 @@ def tempered(exponent: float) -> Weights:
     return lambda size: F.pow(size, exponent)
 
 
-def repetition_rates(docs: DataFrame, weights: Weights, *, epochs: float = 1.0, size: Column | None = None) -> DataFrame:
+def repetition_rates(
+    docs: DataFrame, weights: Weights, *, epochs: float = 1.0, size: Column | None = None
+) -> DataFrame:
     """``(source, size, rate)``: how often each source must be repeated to reach its weight. See :func:`mix_sources`."""
     if not 0 <= epochs < math.inf:
         raise ValueError("epochs must be a finite number that is not negative")
@@ -60,17 +62,22 @@ def mix_sources(
     parts = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1))
     laws = rates.select("source", parts.alias("parts"), _poisson_distribution(F.col("rate") / parts).alias("cdf"))
     identity = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    rows = docs.select("source", identity.alias("identity"), F.struct("*").alias("document"))
-    counted = SideTable(laws, is_stored=True).join_to(rows, ["source"])
-    counted = counted.select("identity", "document", _poisson_count(seed).alias("copies"))
+    renamed = Renamed(docs)
+    counted = SideTable(laws, is_stored=True).join_to(renamed.rows.withColumn("identity", identity), ["source"])
+    counted = counted.withColumn("last", _poisson_count(seed) - 1).drop("parts", "cdf")
 
-    last = F.col("copies") - 1
+    first, last = F.col("first"), F.col("last")
     runs = counted.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))))
+    partitions = shuffle_partitions(docs.sparkSession)
     if not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty():
         # A few documents make up much of the result, so many tasks share the work of copying them.
-        runs = runs.repartition(shuffle_partitions(docs.sparkSession), "identity", "first")
-    copies = runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, last))))
-    return _shuffled(copies, uniform_draw(["identity", "copy"], seed, "order"))
+        runs = runs.repartition(partitions, "identity", "first")
+    copies = runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last))))
+
+    # The keys are uniform, so their ranges are known without the sampling pass that a sort would make.
+    keyed = copies.withColumn("shuffle_key", uniform_draw(["identity", "copy"], seed, "order"))
+    dealt = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
+    return renamed.restored(dealt.sortWithinPartitions("shuffle_key"), "copy", "shuffle_key")
 
 
 def _listed(weights: Mapping[str | None, float]) -> Column:
@@ -97,13 +104,3 @@ def _poisson_count(seed: int) -> Column:
     return F.aggregate(
         draws, F.lit(0).cast("long"), lambda total, draw: total + F.size(F.filter("cdf", lambda level: level <= draw))
     )
-
-
-def _shuffled(copies: DataFrame, key: Column) -> DataFrame:
-    # The keys are uniform, so their ranges are known without the sampling pass that a sort would make.
-    partitions = shuffle_partitions(copies.sparkSession)
-    keyed = copies.select("document", "copy", key.alias("shuffle_key"))
-    ordered = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
-    added = private_name("added")
-    rows = ordered.sortWithinPartitions("shuffle_key").select("document.*", F.struct("copy", "shuffle_key").alias(added))
-    return rows.withColumns({name: F.col(added)[name] for name in ("copy", "shuffle_key")}).drop(added)
