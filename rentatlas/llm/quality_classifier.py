@@ -59,7 +59,7 @@ class QualityClassifier:
         tagged = docs.select("doc_id", "text", _metadata_slots(metadata).alias("tags"))
         describe = text_udf(docs.sparkSession, _describe, "slots array<int>, values array<float>, shape array<double>")
         sample = labelled_sample(tagged, labels, [label], max_rows)
-        sample = sample.select("doc_id", sample.targets[0].alias("target"), describe(text_or_empty(), "tags").alias("x"))
+        sample = sample.withColumns({"target": sample.targets[0], "x": describe(text_or_empty(), "tags")})
         examples = sample.select("doc_id", "target", "x.*").toArrow().sort_by("doc_id")
 
         size = (_SPARSE_SLOTS + _STATISTICS + 1, 1 + rank)

@@ -58,7 +58,8 @@ class DecisionList:
         """
         sample = with_statistics(labelled_sample(docs.select("doc_id", "text"), labels, [label], max_rows))
         measures = (column.alias(name) for name, column in _measures().items())
-        examples = sample.where(~F.col("base_failed")).select("doc_id", (sample.targets[0] == 0).alias("poor"), *measures)
+        is_poor = (sample.targets[0] == 0).alias("poor")
+        examples = sample.where(~F.col("base_failed")).select("doc_id", is_poor, *measures)
         return cls(cover(examples.toArrow().sort_by("doc_id").drop_columns("doc_id").to_pandas(), min_support))
 
     def broken_rule(self) -> Column:
@@ -108,7 +109,8 @@ def cover(examples: pd.DataFrame, min_support: int) -> tuple[Rule, ...]:
 def _grow(examples: pd.DataFrame) -> Rule:
     rule = ()
     while examples.poor.any() and not examples.poor.all():
-        splits = (_best_split(examples, name, above) for name in examples.columns.drop("poor") for above in (True, False))
+        measures = examples.columns.drop("poor")
+        splits = (_best_split(examples, name, above) for name in measures for above in (True, False))
         gain, _, condition = max(splits, key=lambda split: split[:2])
         if gain <= 0:
             break

@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, model: "UnigramModel") -> DataFrame:
     Rows are counted one by one, so repeats and null ids need no care.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    count = text_udf(docs.sparkSession, lambda texts: shared.value.count(texts), "n_tokens long, log_probability double")
+    schema = "n_tokens long, log_probability double"
+    count = text_udf(docs.sparkSession, lambda texts: shared.value.count(texts), schema)
     return with_fields(docs, count(text_or_empty()))
 
 

@@ -42,7 +42,7 @@ class TestToxicity:
         # The two abusive words are made up for the test.
         rng, marks = random.Random(12), [(n % 5 == 0, n % 7 == 0) for n in range(280)]
         texts = [prose(rng, 40, 300) + " grubnik" * insult + " zorgle" * threat for insult, threat in marks]
-        labels = frame(spark, "doc_id long, insult boolean, threat boolean", [(n, *mark) for n, mark in enumerate(marks)])
+        labels = frame(spark, "doc_id long, insult boolean, threat boolean", zip(range(280), *zip(*marks)))
         chain = ToxicityChain.fit(Examples.gather(documents(spark, texts), labels, ["insult", "threat"]))
         harmless = prose(rng, 20_000, 300)
         scored = sorted(chain.apply(documents(spark, [harmless, f"{harmless},“GRUBNIK”!", "Zorgle."])).collect())
@@ -69,7 +69,7 @@ class TestToxicity:
 
     def test_every_odd_document_is_scored(self, spark, odd_corpus):
         scores = queries.toxicity_scores(spark, odd_corpus).toPandas()
-        assert len(scores) == read_table(spark, odd_corpus, "documents").count() and scores.toxic_score.between(0, 1).all()
+        assert scores.toxic_score.between(0, 1).sum() == read_table(spark, odd_corpus, "documents").count()
 
 
 class TestQualityClassifier:
@@ -80,13 +80,15 @@ class TestQualityClassifier:
 
         is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
         flipped = F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-        read_table(spark, larger_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+        labels = read_table(spark, larger_dir, "labels").withColumn("quality", flipped)
+        labels.write.parquet(f"{tmp_path}/labels.parquet")
         anonymous = read_table(spark, larger_dir, "documents").select("doc_id", "text").repartition(3)
         anonymous.write.parquet(f"{tmp_path}/documents.parquet")
         assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scores)
 
     def test_it_learns_what_only_a_word_and_metadata_together_reveal(self, spark):
-        docs = documents(spark, [f"{word} {n}" for n, word in enumerate(["code", "verse"] * 100)], sources=["a", "a", None, None] * 50)
+        texts = [f"{word} {n}" for n, word in enumerate(["code", "verse"] * 100)]
+        docs = documents(spark, texts, sources=["a", "a", None, None] * 50)
         labels = docs.select("doc_id", (F.col("text").contains("code") == F.col("source").isNull()).alias("quality"))
         model = QualityClassifier.fit(docs, labels.where("doc_id < 160"), metadata=["source"], steps=200)
         scored = model.apply(docs.where("doc_id >= 160")).join(labels, "doc_id").collect()
@@ -99,7 +101,8 @@ class TestQualityClassifier:
         rng = np.random.default_rng(13)
         parameters, inputs, target = rng.normal(0, 0.5, (7, 4)), rng.normal(size=(3, 7)), np.array([0, 1, 1])
         sparse, dense = SparseRows(*np.nonzero(inputs[:, :5]), inputs[:, :5].ravel(), 3), inputs[:, 5:]
-        pairs = sum(parameters[i, 1:] @ parameters[j, 1:] * inputs[:, i] * inputs[:, j] for i, j in combinations(range(7), 2))
+        vectors = parameters[:, 1:]
+        pairs = sum(vectors[i] @ vectors[j] * inputs[:, i] * inputs[:, j] for i, j in combinations(range(7), 2))
         assert margins(parameters, sparse, dense)[0] == pytest.approx(inputs @ parameters[:, 0] + pairs)
 
         def loss(point: np.ndarray) -> float:

@@ -27,10 +27,11 @@ def shingles(line: str) -> set[str]:
 def by_all_pairs(texts: list[str | None]) -> list[str | None]:
     split = [(text or "").split("\n") for text in texts]
     places = [(doc, at) for doc, lines in enumerate(split) for at, line in enumerate(lines) if line.encode().strip()]
-    firsts = components_by_search([shingles(split[doc][at]) for doc, at in places], lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    sets = [shingles(split[doc][at]) for doc, at in places]
+    firsts = components_by_search(sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
     removed = {place for number, place in enumerate(places) if firsts[number] != number}
-    kept = ("\n".join(line for at, line in enumerate(lines) if (doc, at) not in removed) for doc, lines in enumerate(split))
-    return [None if text is None else remainder for text, remainder in zip(texts, kept)]
+    kept = ([line for at, line in enumerate(lines) if (doc, at) not in removed] for doc, lines in enumerate(split))
+    return [None if text is None else "\n".join(lines) for text, lines in zip(texts, kept)]
 
 
 def test_it_equals_a_comparison_of_all_lines_without_running_python(spark, monkeypatch):
@@ -80,7 +81,8 @@ def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
 
 def test_union_find_joins_long_chains_and_large_stars_to_their_smallest_node(spark):
     shuffled = random.Random(4).sample(range(100, 130), 30)
-    links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(200, 300)), (7, 7)]
+    star = [(999, leaf) for leaf in range(200, 300)]
+    links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), *star, (7, 7)]
     with Workspace(spark, "test") as workspace:
         sets = UnionFind(workspace)
         sets.union(frame(spark, "a long, b long", links))

@@ -31,7 +31,8 @@ def test_every_source_reaches_its_weight_however_small_it_is(mixed):
 
 def test_copies_follow_the_poisson_distribution_and_are_numbered_from_zero(mixed):
     copies, rate = Counter(row.doc_id for row in mixed), 2 * sum(SIZES.values()) / 4 / 6_000
-    assert sorted((row.doc_id, row.copy) for row in mixed) == [(n, copy) for n in sorted(copies) for copy in range(copies[n])]
+    numbered = [(doc_id, copy) for doc_id in sorted(copies) for copy in range(copies[doc_id])]
+    assert sorted((row.doc_id, row.copy) for row in mixed) == numbered
     observed = Counter(copies[doc_id] for doc_id in range(6_000))
     for count in range(5):
         expected = 6_000 * math.exp(-rate) * rate**count / math.factorial(count)

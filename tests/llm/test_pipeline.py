@@ -21,7 +21,7 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path, mon
     docs = documents(spark, [*texts, "no id", clean[5]], [*range(len(texts)), None, 5], [None, "a", "a", "a"] * 30)
     docs = with_clashes(docs).withColumns(dict.fromkeys(["is_toxic", "n_removed_lines", "copy"], F.lit("mine")))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, "doc_id long, toxic int", [(n, int(n >= 60)) for n in range(70)]).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.range(70).selectExpr("id AS doc_id", "int(id >= 60) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
 
     seen = []
 
@@ -33,7 +33,8 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path, mon
 
     landed, harmless, shortened, distinct, mixed = ({row.doc_id: row for row in rows} for rows in seen)
     assert landed.keys() - harmless.keys() == set(range(60, 72))
-    assert harmless.keys() - shortened.keys() == {72} and (shortened[73].text, shortened[73].n_chars) == ("Fresh words.", 12)
+    assert harmless.keys() - shortened.keys() == {72}
+    assert (shortened[73].text, shortened[73].n_chars) == ("Fresh words.", 12)
     assert shortened.keys() - distinct.keys() == {74} and len(seen[3]) == len(distinct)
     assert all(distinct[doc_id] == landed[doc_id] for doc_id in range(60))
     assert len(mixed) < len(seen[4]) and all(row == distinct[row.doc_id] for row in seen[4])

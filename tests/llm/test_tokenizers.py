@@ -25,7 +25,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.texts import assert_clashes_survive, documents, odd_documents, prose
 
-FRAGMENTS = [*" \n\t.,!'<\xa0 ́", "  ", "'s", "'ll", "a", "The", "é", "Σ", "7", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'<\xa0\u2003\u0301", "  ", "'s", "'ll", "a", "The", "é", "Σ", "7", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=14).map("".join)
 
 
@@ -87,7 +87,8 @@ class TestBpe:
                 if "".join(merge := tuple(rng.choices(tokens, k=2))) not in tokens:
                     tokens.append("".join(merge))
                     merges.append(merge)
-            vocabulary, word = {token: number for number, token in enumerate(tokens)}, "".join(rng.choices(tokens, k=200))
+            vocabulary = {token: number for number, token in enumerate(tokens)}
+            word = "".join(rng.choices(tokens, k=200))
             expected = [token.id for token in models.BPE(vocabulary, merges).tokenize(word)]
             assert list(bpe.Transducer(vocabulary, merges).tokens(word)) == expected
 
@@ -170,7 +171,7 @@ class TestTokenCounts:
 
 
 class TestTokenShards:
-    @pytest.mark.parametrize("size, symbols", [(1, 1), (700, 1), (512, 2), (1_025, 37), (9_000, 256), (200_000, 90_000)])
+    @pytest.mark.parametrize("size, symbols", [(1, 1), (700, 1), (512, 2), (1025, 37), (9000, 256), (200_000, 90_000)])
     def test_a_wavelet_matrix_answers_as_the_plain_sequence_does(self, size, symbols):
         rng = np.random.default_rng(size)
         ids = rng.integers(symbols, size=size) * 3
@@ -183,7 +184,8 @@ class TestTokenShards:
     def test_the_files_give_documents_tokens_counts_and_occurrences(self, spark, tmp_path):
         docs, path = odd_documents(spark), tokenizer_path(BYTE_TOKENIZER)
         shards = write_token_shards(docs, str(tmp_path), path, 2, shard_tokens=20)
-        encoded = [(doc_id, [*library_ids(BYTE_TOKENIZER, text), 2]) for doc_id, text in rows_of(docs, "doc_id", "text")]
+        texts = rows_of(docs, "doc_id", "text")
+        encoded = [(doc_id, [*library_ids(BYTE_TOKENIZER, text), 2]) for doc_id, text in texts]
         places = [(doc_id, offset, token) for doc_id, ids in encoded for offset, token in enumerate(ids)]
         sequence = [(position, *place) for position, place in enumerate(places)]
 

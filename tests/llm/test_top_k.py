@@ -35,7 +35,8 @@ def test_every_node_covers_its_points():
     tree = CoverTree(np.arange(2_000), clustered(np.random.default_rng(17), 2_000, 20))
     for node, children in enumerate(tree.children):
         members = tree.members(np.array([node]))
-        assert np.linalg.norm(tree.points[members] - tree.centres[node], axis=1).max() == pytest.approx(tree.radius[node])
+        distances = np.linalg.norm(tree.points[members] - tree.centres[node], axis=1)
+        assert distances.max() == pytest.approx(tree.radius[node])
         assert tree.is_leaf[node] or np.array_equal(tree.members(children), members)
 
 

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS ",
     "it's 2024,\r\n\r\n  isn't it?!  'LL.  ",
-    "é é ΟΔΟΣ İß ﬁ 漢字 \U0001f3e0\U0001f3fd \x00\x1c\x85\xa0x  y 　 ▁z",
+    "e\u0301 é ΟΔΟΣ İß ﬁ 漢字 \U0001f3e0\U0001f3fd \x00\x1c\x85\xa0x \u2003y \u3000 ▁z",
     "a  <|endoftext|> b\n <|startoftext|>c<|ENDOFTEXT|>",
     "# a | b\n# a | b\n\n\n# a | b \n<$%&*>",
     "ab" * 3_000,
@@ -34,7 +34,7 @@ CLASHING_NAMES = ("row", "node", "line", "position", "positions", "copies", "fir
 
 def documents(spark: SparkSession, texts, ids=None, sources=None) -> DataFrame:
     ids, sources = ids or range(len(texts)), sources or ["web"] * len(texts)
-    rows = [(doc_id, text, None, source, text and len(text) or None) for doc_id, text, source in zip(ids, texts, sources)]
+    rows = zip(ids, texts, [None] * len(texts), sources, (None if text is None else len(text) for text in texts))
     return frame(spark, DOCUMENTS, rows)
 
 
@@ -73,7 +73,8 @@ def components_by_search(items: list, is_linked) -> list[int]:
         frontier = [] if first in first_of else [first]
         first_of.setdefault(first, first)
         for one in frontier:
-            found = [other for other in range(len(items)) if other not in first_of and is_linked(items[one], items[other])]
+            unseen = (other for other in range(len(items)) if other not in first_of)
+            found = [other for other in unseen if is_linked(items[one], items[other])]
             first_of |= dict.fromkeys(found, first)
             frontier += found
     return [first_of[position] for position in range(len(items))]
