@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas.llm import bpe
-from rentatlas.llm.corpus import read_table, tokenizer_path
+from rentatlas.llm.corpus import Renamed, read_table, tokenizer_path
 from rentatlas.llm.jaccard_join import JaccardJoin
 from rentatlas.llm.line_dedup import deduplicate_lines
 from rentatlas.llm.mixing import mix_sources
@@ -16,8 +16,9 @@ from rentatlas.llm.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity chain rejects. Null and empty texts stay, and so do all without labels."""
-    return _unpacked(toxicity_chain(docs, sf_dir).apply(_packed(docs)).where(~F.col("is_toxic")))
+    """Drop the documents that the toxicity chain rejects. Null and empty texts stay; without any labels, all do."""
+    renamed = Renamed(docs)
+    return renamed.restored(toxicity_chain(docs, sf_dir).apply(renamed.rows).where(~F.col("is_toxic")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,11 +26,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows a text that was shortened. Texts that were null or blank before stay as they are.
     """
-    shortened = deduplicate_lines(_packed(docs))
+    renamed = Renamed(docs)
+    shortened = deduplicate_lines(renamed.rows)
     is_intact = F.col("n_removed_lines") == 0
-    n_chars = F.when(is_intact, F.col("row.n_chars")).otherwise(F.length("text"))
+    n_chars = F.when(is_intact, F.col("n_chars")).otherwise(F.length("text"))
     remaining = shortened.where(is_intact | F.col("text").rlike(r"\S"))
-    return _unpacked(remaining.withColumn("row", F.col("row").withField("n_chars", n_chars)))
+    return renamed.restored(remaining.withColumn("n_chars", n_chars))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents to bring the sources, null included, to their weights. Copies keep their id."""
-    return _unpacked(mix_sources(_packed(docs), SOURCE_WEIGHTS))
+    renamed = Renamed(docs)
+    return renamed.restored(mix_sources(renamed.rows, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,12 +72,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.save(stage(spark, docs, sf_dir))
     return docs
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    """The operators' inputs beside the rest of the row, so that their results cannot replace one of its columns."""
-    return docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-
-
-def _unpacked(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
