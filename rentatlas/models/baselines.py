@@ -70,7 +70,9 @@ def baseline_neighborhood_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def model_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the baselines after their first half year and again over all later rows, with a retry."""
-    scored = baseline_estimates(model_dataset(spark, data_dir))
+    needed = model_dataset(spark, data_dir).select("id_neighborhood", "year", "month", "size", *_RENT_MEANS.columns)
+    estimates = baseline_estimates(materialized(needed, "dataset"))
+    scored = materialized(estimates.select("year", "month", LABEL, *BASELINES), "estimates")
     first_half_year = scored.where((F.col("year") == LAST_TRAINING_YEAR + 1) & (F.col("month") <= 6))
     history = MetricsHistory(spark, scratch_folder(spark, "metrics"))
     for run_no, rows in ((1, first_half_year), (2, scored), (2, scored)):

@@ -1,12 +1,12 @@
 """From rows of the modelling dataset to the vectors that the regressors see."""
 
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas.concurrency import run_together
@@ -14,6 +14,8 @@ from rentatlas.frames import small_frame
 from rentatlas.functions.text import truncated_decimal
 from rentatlas.models.dataset import LABEL, LAST_TRAINING_YEAR, model_dataset, past_and_future, reusable_dataset
 from rentatlas.models.floors import FloorImputer, median_floors
+from rentatlas.operators.joins import SideTable
+from rentatlas.operators.ranks import with_positions
 from rentatlas.schemas import INT, LONG, MODEL_DATASET, TEXT, record
 from rentatlas.storage.scratch import checkpointed
 from rentatlas.storage.table import StoredTable
@@ -35,16 +37,13 @@ NUMERIC_FEATURES = (
     "exterior",
 )
 
-# A model has a coefficient or a split candidate per category. Beyond this, fitting is refused.
-MAX_CATEGORIES = 1_000_000
-
 # Features that are derived into a column of their own, which leaves the dataset's values as they were.
 _DERIVED_COLUMNS = {"distance": "whole_distance", "floor": "filled_floor"}
 
-# Spark names each one-hot slot after its label and refuses an empty name, but empty text is a category.
-_LABEL_PREFIX = "="
+_INDEXES = record(feature=TEXT, category_index=INT, category=TEXT)
 
-_SLOTS = record(slot=INT, feature=TEXT, category=TEXT)
+# The features in vector order, each with the width of its block; a number has none.
+_LAYOUT = record(position=INT, feature=TEXT, width=INT)
 
 
 def _column_of(feature: str) -> str:
@@ -60,6 +59,11 @@ def with_numeric_features(rows: DataFrame, floors: FloorImputer) -> DataFrame:
     return _with_whole_distance(floors.fill(rows))
 
 
+def imputed_columns() -> list[Column]:
+    """The dataset's columns in a row from :func:`with_numeric_features`, with floor and distance as models see them."""
+    return [F.col(_column_of(name)).alias(name) for name in MODEL_DATASET.fieldNames()]
+
+
 def has_values(features: Sequence[str]) -> Column:
     """Whether a row from :func:`with_numeric_features` has a value for each of the features."""
     return F.expr(" AND ".join(f"{_column_of(feature)} IS NOT NULL" for feature in features))
@@ -93,8 +97,8 @@ def index_categories(training: DataFrame) -> DataFrame:
     null and unseen values.
     """
     # One known floor is enough to fill all the others; without any, no row is usable.
-    can_fill_floors = not training.where(F.col("floor").isNotNull()).isEmpty()
-    usable = training.where(F.lit(can_fill_floors) & (F.col("complete_rows") > 0))
+    known_floors, combinations = training.agg(F.count("floor"), F.count("*")).collect()[0]
+    usable = training.where(F.lit(known_floors > 0) & (F.col("complete_rows") > 0))
     values = (F.struct(F.lit(name).alias("feature"), F.col(name).alias("category")) for name in CATEGORICAL_FEATURES)
     seen = usable.select(F.inline(F.array(*values)), F.col("complete_rows").alias("rows"))
     spare = [(name, None, 0) for name in CATEGORICAL_FEATURES]
@@ -103,90 +107,98 @@ def index_categories(training: DataFrame) -> DataFrame:
         .groupBy("feature", "category")
         .agg(F.sum("rows").alias("frequency"))
     )
-    order = Window.partitionBy("feature").orderBy(F.col("category").isNull(), F.desc("frequency"), "category")
-    return counts.select("feature", (F.row_number().over(order) - 1).alias("category_index"), "category", "frequency")
-
-
-class Slot(NamedTuple):
-    """One position of the feature vector: a number, or one category of a categorical feature."""
-
-    feature: str
-    category: str | None = None
+    order = [F.col("category").isNull(), F.desc("frequency"), F.col("category")]
+    indexed = with_positions(counts, "category_index", ["feature"], order, at_most=combinations + 1)
+    return indexed.select("feature", "category_index", "category", "frequency")
 
 
 class FeatureEncoder:
-    """Everything that is learned from training rows ahead of a regressor: floor medians and vector slots."""
+    """Everything that is learned from training rows ahead of a regressor: floor medians and category indexes.
 
-    def __init__(self, spark: SparkSession, floors: FloorImputer, slots: Sequence[Slot]):
-        self.spark, self.floors, self.slots = spark, floors, slots
-        self.numeric_features = [slot.feature for slot in slots if slot.category is None]
-        self._pipeline = _vector_pipeline(spark, slots)
+    The indexes stay a table that rows are joined to. Only ``widths``, the size of each one-hot block, is held here.
+    """
+
+    def __init__(self, floors: FloorImputer, indexes: SideTable, widths: Mapping[str, int], numeric: Sequence[str]):
+        self.spark = indexes.frame.sparkSession
+        self.floors, self.indexes, self.numeric_features = floors, indexes, list(numeric)
+        self.widths = {name: widths[name] for name in CATEGORICAL_FEATURES if widths.get(name)}
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> tuple["FeatureEncoder", int]:
         """Learn floors from all training rows and categories from the usable ones, whose number is returned too."""
-        counts = training_counts(train)
-        floors, indexes = run_together(
-            train.sparkSession,
-            lambda: FloorImputer(median_floors(counts)),
-            lambda: index_categories(counts).take(MAX_CATEGORIES + 1),
-        )
-        if len(indexes) > MAX_CATEGORIES:
-            raise ValueError(f"the categorical features have over {MAX_CATEGORIES} values; clean them first")
-        indexes.sort(key=lambda row: (CATEGORICAL_FEATURES.index(row.feature), row.category_index))
-        one_hot = [Slot(row.feature, row.category) for row in indexes if row.category is not None]
-        usable_rows = sum(row.frequency for row in indexes) // len(CATEGORICAL_FEATURES)
-        return cls(train.sparkSession, floors, [*one_hot, *map(Slot, numeric)]), usable_rows
+        spark, counts = train.sparkSession, training_counts(train)
+
+        def learn_categories() -> list:
+            indexes = checkpointed(index_categories(counts))
+            blocks = indexes.groupBy("feature").agg(F.count("category"), F.sum("frequency"))
+            known = indexes.dropna().select(*_INDEXES.fieldNames())
+            return run_together(spark, lambda: SideTable(known, is_stored=True), blocks.collect)
+
+        floors, (indexes, blocks) = run_together(spark, lambda: FloorImputer(median_floors(counts)), learn_categories)
+        return cls(floors, indexes, {feature: width for feature, width, _ in blocks}, numeric), blocks[0][2]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
-        slots = sorted(StoredTable(spark, f"{path}/slots", _SLOTS).read().collect())
-        floors = FloorImputer.load(spark, f"{path}/floor_medians")
-        return cls(spark, floors, [Slot(row.feature, row.category) for row in slots])
+        layout = sorted(StoredTable(spark, f"{path}/layout", _LAYOUT).read().collect())
+        indexes = SideTable(StoredTable(spark, f"{path}/categories", _INDEXES).read(), is_stored=True)
+        widths, numeric = {row.feature: row.width for row in layout}, [row.feature for row in layout if not row.width]
+        return cls(FloorImputer.load(spark, f"{path}/floor_medians"), indexes, widths, numeric)
 
     def save(self, path: str) -> None:
-        numbered = small_frame(self.spark, [(position, *slot) for position, slot in enumerate(self.slots)], _SLOTS)
-        StoredTable(self.spark, f"{path}/slots", _SLOTS).write(numbered.coalesce(1))
-        self.floors.save(f"{path}/floor_medians")
+        features = self.widths | dict.fromkeys(self.numeric_features)
+        layout = small_frame(self.spark, [(position, *item) for position, item in enumerate(features.items())], _LAYOUT)
+        run_together(
+            self.spark,
+            lambda: StoredTable(self.spark, f"{path}/layout", _LAYOUT).write(layout.coalesce(1)),
+            lambda: StoredTable(self.spark, f"{path}/categories", _INDEXES).write(self.indexes.frame),
+            lambda: self.floors.save(f"{path}/floor_medians"),
+        )
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to rows of the modelling dataset. The slot of a missing number is NaN."""
-        return self.assemble(with_numeric_features(rows, self.floors))
-
-    def assemble(self, filled: DataFrame) -> DataFrame:
-        """The part of :meth:`encode` after :func:`with_numeric_features`. It keeps partitions and order."""
-        labels = {f"{name}_label": F.concat(F.lit(_LABEL_PREFIX), name) for name in CATEGORICAL_FEATURES}
-        return self._pipeline.transform(filled.withColumns(labels))
-
-
-def _vector_pipeline(spark: SparkSession, slots: Sequence[Slot]) -> PipelineModel:
-    """Stages that index the categories, one-hot encode them and assemble the vector. No data is read."""
-    labels = defaultdict(list)
-    for feature, category in slots:
-        if category is not None:
-            labels[feature].append(_LABEL_PREFIX + category)
-    indexes, blocks = [f"{name}_index" for name in labels], [f"{name}_block" for name in labels]
-    stages = [
-        StringIndexerModel.from_labels(known, f"{name}_label", f"{name}_index", handleInvalid="keep")
-        for name, known in labels.items()
-    ]
-    if labels:
-        # Dropping the last slot, that of null and unseen values, leaves their block all zero.
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True))
-    numbers = [_column_of(feature) for feature, category in slots if category is None]
-    stages.append(VectorAssembler(inputCols=blocks + numbers, outputCol="features", handleInvalid="keep"))
-    no_rows = small_frame(spark, [], record(**{f"{name}_label": TEXT for name in CATEGORICAL_FEATURES}))
-    return Pipeline(stages=stages).fit(no_rows)
-
-
-def _non_zero_entries(encoded: DataFrame, *keep: str) -> DataFrame:
-    """The vector as ``width``, ``slots`` and ``entries``, whether Spark stored it sparse or dense."""
-    vector = F.unwrap_udt("features")
-    width = F.coalesce(vector["size"], F.size(vector["values"]))
-    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), width - 1))
-    pairs = F.filter(F.arrays_zip(slots.alias("slot"), vector["values"].alias("entry")), lambda pair: pair.entry != 0)
-    unpacked = encoded.select(*keep, width.alias("width"), pairs.alias("pairs"))
-    return unpacked.select(*keep, "width", F.col("pairs.slot").alias("slots"), F.col("pairs.entry").alias("entries"))
+        return self.vector_stages.transform(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The part of :meth:`encode` that joins: :func:`with_numeric_features` and each ``<feature>_index``."""
+        rows = with_numeric_features(rows, self.floors)
+        for name, width in self.widths.items():
+            keyed = rows.select("*", F.lit(name).alias("feature"), F.col(name).alias("category"))
+            index = f"coalesce(category_index, {width}) AS {name}_index"
+            joined = self.indexes.join_to(keyed, ["feature", "category"], "left").selectExpr("*", index)
+            rows = joined.drop(*_INDEXES.fieldNames())
+        return rows
+
+    @cached_property
+    def vector_stages(self) -> PipelineModel:
+        """The rest of :meth:`encode`, which keeps partitions and order. Fitting it reads no data."""
+        declared = (
+            F.lit(0).alias(f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+            for name, width in self.widths.items()
+        )
+        stages = assembling_stages(list(self.widths), [_column_of(name) for name in self.numeric_features])
+        return Pipeline(stages=stages).fit(self.spark.range(0).select(*declared))
+
+    def non_zero_entries(self, prepared: DataFrame, *keep: str) -> DataFrame:
+        """The vector of :meth:`encode` as its ``width`` and the ``slots`` and ``entries`` that are not zero."""
+        *offsets, first_number = accumulate(self.widths.values(), initial=0)
+        pairs = [
+            (offset + F.col(f"{name}_index"), F.col(f"{name}_index") < width)
+            for (name, width), offset in zip(self.widths.items(), offsets)
+        ]
+        numbers = enumerate(map(_column_of, self.numeric_features), start=first_number)
+        pairs += [(F.lit(slot), F.col(name)) for slot, name in numbers]
+        entries = F.array(*(F.struct(slot.alias("slot"), value.cast("double").alias("entry")) for slot, value in pairs))
+        present = prepared.select(*keep, F.filter(entries, lambda pair: pair.entry != 0).alias("pairs"))
+        width = F.lit(first_number + len(self.numeric_features)).alias("width")
+        return present.select(*keep, width, F.col("pairs.slot").alias("slots"), F.col("pairs.entry").alias("entries"))
+
+
+def assembling_stages(categorical: Sequence[str], numbers: Sequence[str]) -> list:
+    """Spark ML stages that one-hot encode each ``<feature>_index`` and assemble ``features``."""
+    indexes, blocks = [f"{name}_index" for name in categorical], [f"{name}_block" for name in categorical]
+    assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features", handleInvalid="keep")
+    # Dropping the last slot, that of null and unseen values, leaves their block all zero.
+    return [OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True), assembler] if blocks else [assembler]
 
 
 def floor_imputation(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -194,8 +206,7 @@ def floor_imputation(spark: SparkSession, data_dir: str, last_training_year: int
     dataset = reusable_dataset(spark, data_dir)
     train, _ = past_and_future(dataset, last_training_year)
     filled = with_numeric_features(dataset, FloorImputer.fit(train))
-    columns = (F.col(_column_of(name)).alias(name) for name in MODEL_DATASET.fieldNames())
-    return filled.select(*columns, "floor_source", is_usable().alias("usable"))
+    return filled.select(*imputed_columns(), "floor_source", is_usable().alias("usable"))
 
 
 def category_indexes(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -208,4 +219,5 @@ def feature_vectors(spark: SparkSession, data_dir: str, last_training_year: int
     """The non-zero entries of each usable row's feature vector, encoded as learned from the training years."""
     dataset = reusable_dataset(spark, data_dir)
     encoder, _ = FeatureEncoder.fit(past_and_future(dataset, last_training_year)[0])
-    return _non_zero_entries(encoder.encode(dataset).where(is_usable()), "id_neighborhood", "year", "month", LABEL)
+    usable = encoder.prepare(dataset).where(is_usable())
+    return encoder.non_zero_entries(usable, "id_neighborhood", "year", "month", LABEL)

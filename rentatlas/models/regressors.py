@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rentatlas.concurrency import in_parallel, run_together
 from rentatlas.models.dataset import LABEL
-from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable, with_numeric_features
+from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable
 from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.schemas import MODEL_DATASET
 from rentatlas.storage import files
@@ -40,14 +40,18 @@ _MAX_ROWS_PER_PARTITION = 200_000
 _MIN_ROWS_PER_PARTITION = 5_000
 
 
+class NothingToLearn(ValueError):
+    """No training row has a price and all numeric features."""
+
+
 def standard_regressors(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
     """The four regressors by name, slowest first, so that fits that share a cluster end together."""
     return {
         BOOSTED_TREES: GBTRegressor(labelCol=LABEL, maxIter=20, maxDepth=5, stepSize=0.1, seed=seed),
         RANDOM_FOREST: random_forest(seed=seed),
         DECISION_TREE: DecisionTreeRegressor(labelCol=LABEL, maxDepth=5, seed=seed),
-        # One-hot blocks are collinear, so Spark solves the normal equations iteratively, without reading the
-        # rows again. Its default of 100 steps can stop short of the least squared error.
+        # One-hot blocks are collinear, so Spark solves iteratively, and its default of 100 steps can stop short of
+        # the least squared error. Up to 4,096 slots the steps need no rows; beyond that each is a pass over them.
         LINEAR: LinearRegression(labelCol=LABEL, regParam=0.0, maxIter=2_000, tol=1e-10),
     }
 
@@ -77,7 +81,7 @@ class RentModel:
     def save(self, folder: str, name: str) -> str:
         """Save as ``<folder>/<name>_<time stamp>`` and return that path.
 
-        The regressor is in Spark ML's format, with its parameters; medians and slots are Parquet tables.
+        The regressor is in Spark ML's format, with its parameters; medians and categories are Parquet tables.
         """
         path = f"{folder}/{name}_{time_stamp()}"
         regressor_path = f"{path}/{type(self.regressor).__name__}"
@@ -126,21 +130,27 @@ class TrainingSet:
 
 @contextmanager
 def training_set(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> Iterator[TrainingSet]:
-    """Learn the encoding from ``train`` and cache the vectors until the block ends.
+    """Learn the encoding from ``train`` and cache its vectors for the block. It is read twice, so store it first."""
+    encoder, rows = _fit_encoder(train, numeric)
+    with cached_vectors(encoder.prepare(train).where(is_usable()), rows, encoder.vector_stages) as vectors:
+        yield TrainingSet(encoder, vectors, rows)
+
+
+@contextmanager
+def cached_vectors(usable: DataFrame, rows: int, stages: Transformer) -> Iterator[DataFrame]:
+    """The features and label of so many ``rows``, cached until the block ends.
 
     Trees sample by position within a partition. Rows are therefore placed and ordered by their own
     hash: the same rows and seed give the same trees whatever the file layout, and a partition that is
-    lost with its executor comes back identical. ``train`` is read twice, so store it first.
+    lost with its executor comes back identical.
     """
-    encoder, rows = _fit_encoder(train, numeric)
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    cores = usable.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(rows / _MAX_ROWS_PER_PARTITION), min(cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION)))
-    usable = with_numeric_features(train, encoder.floors).where(is_usable())
     placed = usable.withColumn("_hash", F.xxhash64(*MODEL_DATASET.fieldNames())).repartition(partitions, "_hash")
-    vectors = encoder.assemble(placed.sortWithinPartitions("_hash")).select("features", LABEL).persist()
+    vectors = stages.transform(placed.sortWithinPartitions("_hash")).select("features", LABEL).persist()
     try:
         vectors.count()
-        yield TrainingSet(encoder, vectors, rows)
+        yield vectors
     finally:
         vectors.unpersist()
 
@@ -158,5 +168,5 @@ def fit_model(train: DataFrame, regressor: Estimator, numeric: Sequence[str] = N
 def _fit_encoder(train: DataFrame, numeric: Sequence[str]) -> tuple[FeatureEncoder, int]:
     encoder, rows = FeatureEncoder.fit(train, numeric)
     if rows == 0:
-        raise ValueError("no training row has a price and all numeric features")
+        raise NothingToLearn("no training row has a price and all numeric features")
     return encoder, rows

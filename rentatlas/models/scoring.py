@@ -14,6 +14,7 @@ from rentatlas.models.regressors import (
     DECISION_TREE,
     LINEAR,
     RANDOM_FOREST,
+    NothingToLearn,
     RentModel,
     fit_model,
     standard_regressors,
@@ -34,9 +35,15 @@ def fit_and_score(
     seed: int = DEFAULT_SEED,
     numeric: Sequence[str] = NUMERIC_FEATURES,
 ) -> DataFrame:
-    """Fit on a random 70% of the dataset, save the model, and give every usable row its side and estimate."""
+    """Fit on a random 70% of the dataset, save the model, and give every usable row its side and estimate.
+
+    Without a usable training row there is no model, and the result has no rows.
+    """
     split = with_split(dataset, seed)
-    model = fit_model(train_and_test(split)[0], standard_regressors(seed)[model_type], numeric)
+    try:
+        model = fit_model(train_and_test(split)[0], standard_regressors(seed)[model_type], numeric)
+    except NothingToLearn:
+        return split.withColumn("prediction", F.lit(None).cast("double")).limit(0)
     model.save(models_folder, model_type)
     return model.score(split).where(F.col("usable")).drop("usable")
 

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rentatlas.functions.text import truncated_decimal
-from rentatlas.models import scoring, selection
+from rentatlas.models import export, scoring, selection
 from rentatlas.models.baselines import baseline_price_metrics, model_metrics_history
 from rentatlas.models.dataset import reusable_dataset
 from rentatlas.models.drift import WATCHED_NUMBERS, feature_drift, input_drift
-from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, Slot, floor_imputation, unusable_rows
+from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, floor_imputation, unusable_rows
 from rentatlas.models.floors import FloorImputer
 from rentatlas.models.regressors import (
     BOOSTED_TREES,
@@ -26,6 +28,7 @@ from rentatlas.models.regressors import (
     training_set,
 )
 from rentatlas.models.split import store_split, train_and_test, train_test_split, with_split
+from rentatlas.operators import ranks
 from rentatlas.schemas import MODEL_DATASET
 from tests.builders import dataset_row, frame
 from tests.compare import assert_same_rows, rows_of
@@ -95,17 +98,27 @@ class TestFeatures:
         train = rows(spark, *({"district": district, "status": None} for district in ("", "Hill", "Hill", None)))
         encoder, usable = FeatureEncoder.fit(train, numeric=["size"])
         assert usable == 4
-        assert encoder.slots == [
-            Slot("district", "Hill"),
-            Slot("district", ""),
-            Slot("neighborhood", "Alder"),
-            Slot("property_type", "flat"),
-            Slot("size"),
+        assert encoder.widths == {"district": 2, "neighborhood": 1, "property_type": 1}
+        assert rows_of(encoder.indexes.frame) == [
+            ("district", 0, "Hill"),
+            ("district", 1, ""),
+            ("neighborhood", 0, "Alder"),
+            ("property_type", 0, "flat"),
         ]
         encoded = encoder.encode(rows(spark, {"district": ""}, {"district": "New", "neighborhood": None}))
         vectors = sorted(row.features.toArray().tolist() for row in encoded.collect())
         assert vectors == [[0, 0, 0, 1, 50], [0, 1, 1, 1, 50]]
 
+    def test_many_categories_are_ranked_in_slices_and_joined_by_a_shuffle(self, spark, no_broadcasts, monkeypatch):
+        monkeypatch.setattr(ranks, "ROWS_FOR_ONE_TASK", 10)
+        names = [f"{number:03d}" for number in range(300)]
+        train = rows(spark, *({"district": name, "rooms": 0} for name in [*names, "150", None]))
+        encoder, _ = FeatureEncoder.fit(train)
+        encoded = encoder.non_zero_entries(encoder.encode(train), "district", "features").collect()
+        order = ["150", *names[:150], *names[151:], None]
+        assert {row.district: row.slots[0] for row in encoded} == {name: slot for slot, name in enumerate(order)}
+        assert all(row.features == Vectors.sparse(row.width, row.slots, row.entries) for row in encoded)
+
 
 class TestDrift:
     def test_it_is_the_share_of_rows_that_would_have_to_change(self, spark):
@@ -164,16 +177,27 @@ class TestLinearModel:
             fit_model(rows(spark, {missing: None}), standard_regressors()[LINEAR])
 
 
-@pytest.mark.parametrize("model_type", [LINEAR, DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES])
+@pytest.mark.parametrize(
+    "query, model_type, kind",
+    [
+        (scoring.price_linear_regression, LINEAR, "LinearRegressionModel"),
+        (scoring.price_decision_tree, DECISION_TREE, "DecisionTreeRegressionModel"),
+        (scoring.price_random_forest, RANDOM_FOREST, "RandomForestRegressionModel"),
+        (scoring.price_boosted_trees, BOOSTED_TREES, "GBTRegressionModel"),
+    ],
+)
 def test_each_model_is_accurate_on_held_out_rows_and_the_same_after_loading(
-    spark, dataset, usable_rows, tmp_path, model_type
+    spark, sample_dir, dataset, usable_rows, tmp_path, monkeypatch, query, model_type, kind
 ):
-    result = scoring.fit_and_score(dataset, model_type, str(tmp_path))
+    monkeypatch.setattr(scoring, "scratch_folder", lambda *_: str(tmp_path))
+    result = query(spark, sample_dir)
+    assert result.columns == [*dataset.columns, "split", "prediction"]
     scored = result.collect()
     assert len(scored) == len(usable_rows)
     assert r2(side(scored, "test")) > 0.7
 
     (saved,) = tmp_path.glob(f"{model_type}_2*")
+    assert (saved / kind).is_dir()
     again = RentModel.load(spark, str(saved)).score(with_split(dataset))
     assert_same_rows(again.where("usable").drop("usable"), result)
 
@@ -201,6 +225,32 @@ def test_a_fair_rent_ignores_what_is_asked(spark, tmp_path):
     assert all(row.price_ratio == pytest.approx(row.price / row.prediction) for row in scored)
 
 
+def test_every_usable_row_gets_a_fair_rent(spark, sample_dir, dataset, usable_rows):
+    estimates = scoring.fair_rent_estimates(spark, sample_dir)
+    assert estimates.columns == [*dataset.columns, "split", "prediction", "price_ratio"]
+    assert estimates.dropna(subset="prediction").count() == len(usable_rows)
+
+
+def test_without_usable_rows_there_are_no_estimates_and_no_exported_models(spark, tmp_path):
+    assert scoring.fair_rents(rows(spark, {"price": None}), str(tmp_path)).collect() == []
+    assert export.export_models(rows(spark, {"price": None}), str(tmp_path)).model_paths == {}
+
+
+def test_exported_models_are_plain_pipelines_for_the_saved_sets(spark, sample_dir, usable_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "scratch_folder", lambda *_: str(tmp_path))
+    scored = export.standalone_models_export(spark, sample_dir).toPandas()
+    tested = scored[scored.split == "test"]
+    errors = tested.filter(like="_prediction").sub(tested.price, axis=0)
+    assert len(scored) == len(usable_rows) and list((errors**2).mean() < 0.3 * tested.price.var()) == [True] * 4
+
+    (sets,), (saved,) = tmp_path.glob("sets_*"), tmp_path.glob(f"{LINEAR}_2*")
+    model = PipelineModel.load(str(saved))
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in model.stages)
+    strange = {"district": F.lit("never seen"), "neighborhood": F.lit(""), "status": F.lit(None).cast("string")}
+    estimates = model.transform(spark.read.parquet(f"{sets}/split=test").withColumns(strange)).select("prediction")
+    assert np.isfinite(estimates.collect()).sum() == len(tested)
+
+
 def test_saved_files_alone_reproduce_the_scores_of_later_rows(spark, sample_dir, dataset, usable_rows):
     scores = scoring.saved_model_scoring(spark, sample_dir)
     assert_same_rows(scores.select(dataset.columns), dataset.where("year > 2020"))
@@ -212,16 +262,18 @@ def test_saved_files_alone_reproduce_the_scores_of_later_rows(spark, sample_dir,
 
 
 class TestSelection:
-    def test_cross_validation_tests_every_usable_row_once(self, dataset, usable_rows):
-        folds = selection.cross_validate(dataset).toPandas()
+    def test_cross_validation_tests_every_usable_row_once(self, spark, sample_dir, usable_rows):
+        folds = selection.price_models_cross_validation(spark, sample_dir).toPandas()
         by_model = folds.groupby("model_type")
         assert len(folds) == 12 and (by_model.test_rows.sum() == len(usable_rows)).all()
         assert (folds.groupby("fold").test_rows.nunique() == 1).all()
         assert list(folds[folds.chosen].model_type) == [by_model.rmse.mean().idxmin()] * 3
         assert (folds.mae <= folds.rmse).all() and (by_model.r2.mean() > 0.7).all()
 
-    def test_only_the_best_forest_is_tested_and_saved(self, spark, dataset, tmp_path):
-        grid = selection.tune_forest(dataset, str(tmp_path), depths=(1, 5), tree_counts=(3, 6)).collect()
+    def test_only_the_best_forest_is_tested_and_saved(self, spark, sample_dir, dataset, tmp_path, monkeypatch):
+        monkeypatch.setattr(selection, "scratch_folder", lambda *_: str(tmp_path))
+        grid = selection.price_forest_tuning(spark, sample_dir).collect()
+        assert [(row.max_depth, row.trees) for row in grid] == [(5, 10), (5, 20), (8, 10), (8, 20)]
         (chosen,) = [row for row in grid if row.chosen]
         assert len(grid) == 4 and chosen.validation_rmse == min(row.validation_rmse for row in grid)
         assert [row for row in grid if row.test_rmse is not None] == [chosen]
@@ -233,9 +285,10 @@ class TestSelection:
         errors = model.score(test).select(F.col("price") - F.col("prediction")).dropna()
         assert math.sqrt(np.mean(np.square(errors.collect()))) == pytest.approx(chosen.test_rmse)
 
-    def test_a_backtest_sees_a_later_rise_in_rents_as_bias(self, dataset, usable_rows):
+    def test_a_backtest_sees_a_later_rise_in_rents_as_bias(self, spark, sample_dir, dataset, usable_rows, monkeypatch):
         rise = F.when((F.col("year") == 2021) & (F.col("month") > 6), 5000).otherwise(0)
-        months = selection.backtest(dataset.withColumn("price", F.col("price") + rise)).collect()
+        monkeypatch.setattr(selection, "reusable_dataset", lambda *_: dataset.withColumn("price", dataset.price + rise))
+        months = selection.price_models_backtest(spark, sample_dir).collect()
         assert sum(row.test_rows for row in months) == 4 * sum(row.year > 2020 for row in usable_rows)
         for row in months:
             assert abs(row.bias) <= row.mae + 1e-9 <= row.rmse + 2e-9
