@@ -4,14 +4,15 @@ The registry is an append-only log next to the saved models. Its last event name
 so a promotion or a rollback is one atomic write, and a review that stops resumes at the next month.
 """
 
+import math
 from dataclasses import dataclass
+from statistics import median_low
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentatlas.frames import small_frame
-from rentatlas.functions.periods import is_calendar_month, month_ordinal
 from rentatlas.models.dataset import LAST_TRAINING_YEAR, reusable_dataset
 from rentatlas.models.evaluation import model_metrics
 from rentatlas.models.regressors import LINEAR, RentModel, fit_model, standard_regressors
@@ -24,22 +25,30 @@ from rentatlas.storage.table import StoredTable
 
 @dataclass(frozen=True)
 class RefreshPolicy:
-    """When a model counts as degraded, and how its challenger is trained and tested."""
+    """When a model counts as degraded, and how its challenger is trained and tested.
+
+    A month with under ``min_rows`` scored rows is judged together with the next. Models learn from all history,
+    unless ``training_months`` limits them to the latest months, which follows a shift in the market sooner.
+    """
 
     model_type: str = LINEAR
     tolerance: float = 0.10
     min_rows: int = 30
-    training_months: int = 12
+    training_months: int | None = None
     holdout_share: float = 0.3
     seed: int = DEFAULT_SEED
 
 
+# The bar is a median of this many reviews, so that one dirty month cannot move it.
+_REVIEWS_PER_BAR = 3
+
+
 class Event(NamedTuple):
     """One line of the log: what was decided for a month, and which version is served from then on.
 
-    ``action`` is ``deployed``, ``kept``, ``too_few_rows``, ``challenger_rejected``, ``promoted`` or
-    ``rolled_back``. ``expected_rmse`` starts as the first version's held-out error. It rises when not even a
-    retrained model reaches it, so a market that has become harder to predict is not retrained on every month.
+    ``action`` is ``deployed``, ``kept``, ``carried_forward``, ``challenger_rejected``, ``promoted`` or
+    ``rolled_back``. ``expected_rmse`` is the bar, the median of the latest values of ``reachable_rmse``. Good
+    months lower it. It rises only after months in which not even retraining helped.
     """
 
     event_no: int
@@ -54,6 +63,7 @@ class Event(NamedTuple):
     month_rmse: float | None = None
     champion_rmse: float | None = None
     challenger_rmse: float | None = None
+    reachable_rmse: float | None = None
 
     def followed_by(self, year: int, month: int, action: str, **measures) -> "Event":
         """The next event, with the same version still served."""
@@ -74,6 +84,7 @@ _EVENTS = record(
     month_rmse=DOUBLE,
     champion_rmse=DOUBLE,
     challenger_rmse=DOUBLE,
+    reachable_rmse=DOUBLE,
 )
 
 
@@ -100,7 +111,8 @@ class ModelRegistry:
         recent = self._recent(dataset, year, month)
         model = self._train(recent)
         expected = model_metrics(model.score(recent.where(self._is_held_out())), ["prediction"]).first().rmse
-        self._append([Event(1, year, month, "deployed", 1, None, expected, self._save(model, 1))])
+        path = self._save(model, 1)
+        self._append([Event(1, year, month, "deployed", 1, None, expected, path, reachable_rmse=expected)])
 
     def review(self, dataset: DataFrame) -> None:
         """Decide, in order, on each month of ``dataset`` after the last one logged.
@@ -108,52 +120,60 @@ class ModelRegistry:
         Pass complete months only, as each is reviewed once. No decision looks at a later month.
         """
         history = self._deployed_events()
-        last, newest = history[-1], max(event.version for event in history)
-        pending, decided = self._monthly_errors(dataset, last), []
-        while pending:
-            last = self._decide(dataset, last, pending.pop(0), newest + 1)
-            decided.append(last)
-            if last.action == "promoted":
-                self._append(decided)
-                newest, pending, decided = last.version, self._monthly_errors(dataset, last), []
-        self._append(decided)
+        logged, errors = len(history), self._monthly_errors(dataset, history)
+        for month in sorted({_month_of(row) for row in errors if _month_of(row) > _month_of(history[-1])}):
+            history.append(_with_bar(self._decide(dataset, history, month, errors), history))
+            if history[-1].version != history[-2].version:
+                self._append(history[logged:])
+                logged, errors = len(history), self._monthly_errors(dataset, history)
+        self._append(history[logged:])
 
     def roll_back(self) -> Event:
         """Serve again the version that the current one replaced."""
         history = self._deployed_events()
-        last = history[-1]
-        if last.previous_version is None:
+        if history[-1].previous_version is None:
             raise ValueError("the served model is the first version; there is nothing to go back to")
-        earlier = next(event for event in reversed(history) if event.version == last.previous_version)
-        event = earlier._replace(event_no=last.event_no).followed_by(last.year, last.month, "rolled_back")
+        event = _rolled_back(history[-1].followed_by(*_month_of(history[-1]), "kept"), history)
         self._append([event])
         return event
 
-    def _decide(self, dataset: DataFrame, last: Event, seen: Row, next_version: int) -> Event:
-        event = last.followed_by(seen.year, seen.month, "kept", month_rows=seen.test_rows, month_rmse=seen.rmse)
-        if seen.test_rows < max(self.policy.min_rows, 1):
-            return event._replace(action="too_few_rows")
-        if last.expected_rmse is not None and seen.rmse <= last.expected_rmse * (1 + self.policy.tolerance):
-            return event
-
-        challenger = self._train(self._recent(dataset, seen.year, seen.month))
-        trial = dataset.where((F.col("year") == seen.year) & (F.col("month") == seen.month) & self._is_held_out())
+    def _decide(self, dataset: DataFrame, history: list[Event], month: tuple[int, int], errors: list[Row]) -> Event:
+        last, since, slack = history[-1], _last_judged(history), 1 + self.policy.tolerance
+        waiting = [row for row in errors if since < _month_of(row) <= month]
+        (rows, rmse), (_, previous_rmse) = _pooled(waiting, "served"), _pooled(waiting, "previous")
+        event = last.followed_by(*month, "kept", month_rows=rows, month_rmse=rmse)
+        if rows < max(self.policy.min_rows, 1):
+            return event._replace(action="carried_forward")
+        if previous_rmse is not None and previous_rmse * max(slack, 1) < rmse:
+            return _rolled_back(event, history)
+        if last.expected_rmse is not None and rmse <= last.expected_rmse * slack:
+            return event._replace(reachable_rmse=min(rmse, last.expected_rmse))
+        tried = next((past.reachable_rmse for past in reversed(history) if past.action != "carried_forward"), None)
+        if tried is not None and rmse <= tried * slack and tried <= rmse * slack:
+            return event._replace(reachable_rmse=min(rmse, tried))
+
+        challenger = self._train(self._recent(dataset, *month))
+        trial = dataset.where(_is_after(since) & ~_is_after(month) & self._is_held_out())
         scored = challenger.score(self._model(last).score(trial, "champion_rmse"), "challenger_rmse")
-        errors = model_metrics(scored, ["champion_rmse", "challenger_rmse"]).collect()
-        event = event._replace(action="challenger_rejected", **{row.model_type: row.rmse for row in errors})
+        outcome = model_metrics(scored, ["champion_rmse", "challenger_rmse"]).collect()
+        event = event._replace(action="challenger_rejected", **{row.model_type: row.rmse for row in outcome})
         if event.challenger_rmse is None:
-            return event
-        reachable = min(event.champion_rmse, event.challenger_rmse)
-        event = event._replace(expected_rmse=max(last.expected_rmse or 0.0, reachable))
+            return event._replace(action="carried_forward")
+        if event.champion_rmse <= event.challenger_rmse * slack:
+            event = event._replace(reachable_rmse=rmse)
         if event.challenger_rmse >= event.champion_rmse:
             return event
-        path = self._save(challenger, next_version)
-        return event._replace(action="promoted", version=next_version, previous_version=last.version, model_path=path)
+        version = max(past.version for past in history) + 1
+        path = self._save(challenger, version)
+        return event._replace(action="promoted", version=version, previous_version=last.version, model_path=path)
 
     def _recent(self, dataset: DataFrame, year: int, month: int) -> DataFrame:
-        """The rows of the training window that ends with this month."""
-        end = month_ordinal(year, month)
-        return dataset.where(_row_month().between(end - self.policy.training_months + 1, end))
+        """The rows to train on at the end of this month."""
+        past = dataset.where(~_is_after((year, month)))
+        if self.policy.training_months is None:
+            return past
+        years_back, months = divmod(min(max(month, 1), 12) - 1 - self.policy.training_months, 12)
+        return past.where(_is_after((year + years_back, months + 1)))
 
     def _train(self, rows: DataFrame) -> RentModel:
         regressor = standard_regressors(self.policy.seed)[self.policy.model_type]
@@ -163,9 +183,14 @@ class ModelRegistry:
         # Drawn per dwelling, not per row: a flat stays listed for months, and no version may have seen it.
         return uniform_draw(["latitude", "longitude", "size"], self.policy.seed, "holdout") < self.policy.holdout_share
 
-    def _monthly_errors(self, dataset: DataFrame, last: Event) -> list[Row]:
-        later = dataset.where(_row_month() > month_ordinal(last.year, last.month))
-        return sorted(model_metrics(self._model(last).score(later), ["prediction"], ["year", "month"]).collect())
+    def _monthly_errors(self, dataset: DataFrame, history: list[Event]) -> list[Row]:
+        """The errors of the served version, and of the one that it replaced, in each month not yet judged."""
+        scored, versions = dataset.where(_is_after(_last_judged(history))), {"served": history[-1]}
+        if history[-1].previous_version is not None:
+            versions["previous"] = _predecessor(history)
+        for name, event in versions.items():
+            scored = self._model(event).score(scored, name)
+        return model_metrics(scored, versions, ["year", "month"]).collect()
 
     def _deployed_events(self) -> list[Event]:
         if history := self.events():
@@ -187,14 +212,56 @@ class ModelRegistry:
             self.log.append(small_frame(self.spark, events, _EVENTS).coalesce(1), label=f"event-{events[0].event_no}")
 
 
-def _row_month() -> Column:
-    return F.when(is_calendar_month(F.col("month")), month_ordinal(F.col("year"), F.col("month")))
+def _month_of(dated: Event | Row) -> tuple[int, int]:
+    return dated.year, dated.month
+
+
+def _is_after(month: tuple[int, int]) -> Column:
+    """Months such as 0 and 13 take their place in the order like any other."""
+    return (F.col("year") > month[0]) | ((F.col("year") == month[0]) & (F.col("month") > month[1]))
+
+
+def _last_judged(history: list[Event]) -> tuple[int, int]:
+    judged = (event for event in history if event.month_rows and event.action != "carried_forward")
+    return max(map(_month_of, [history[0], *judged]))
 
 
-def price_model_refresh(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
-    """Deploy a model at the end of the training years, review each later month and return the decisions."""
+def _pooled(errors: list[Row], version: str) -> tuple[int, float | None]:
+    """The rows and the root mean squared error of several months together."""
+    months = [row for row in errors if row.model_type == version and row.test_rows]
+    rows = sum(row.test_rows for row in months)
+    return rows, math.sqrt(sum(row.test_rows * row.rmse**2 for row in months) / rows) if rows else None
+
+
+def _with_bar(event: Event, history: list[Event]) -> Event:
+    reached = [past.reachable_rmse for past in [*history, event] if past.reachable_rmse is not None]
+    return event._replace(expected_rmse=median_low(reached[-_REVIEWS_PER_BAR:]) if reached else None)
+
+
+def _predecessor(history: list[Event]) -> Event:
+    return next(event for event in reversed(history) if event.version == history[-1].previous_version)
+
+
+def _rolled_back(event: Event, history: list[Event]) -> Event:
+    earlier = _predecessor(history)
+    served = {name: getattr(earlier, name) for name in ("version", "previous_version", "model_path")}
+    return event._replace(action="rolled_back", **served)
+
+
+def price_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    policy: RefreshPolicy = RefreshPolicy(),
+) -> DataFrame:
+    """Deploy a model after the training years, review each later month, and undo the last promotion, if any.
+
+    Returns the log of decisions.
+    """
     dataset = reusable_dataset(spark, data_dir)
-    registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
+    registry = ModelRegistry(spark, scratch_folder(spark, "registry"), policy)
     registry.deploy(dataset, last_training_year, 12)
     registry.review(dataset)
+    if registry.events()[-1].previous_version is not None:
+        registry.roll_back()
     return registry.log.read().drop("model_path")
