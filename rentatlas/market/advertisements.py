@@ -3,40 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentatlas.functions.periods import arrival_periods
 from rentatlas.functions.recode import flag
 from rentatlas.operators.winners import first_per_key, nulls_last
-from rentatlas.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
+from rentatlas.schemas import DATE, DOUBLE, INT, LOCAL_TIME, LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.listings import sightings
-from rentatlas.storage.scratch import scratch_folder
+from rentatlas.storage.scratch import materialized, scratch_folder
 from rentatlas.storage.table import StoredTable, stored
 
+# Neighbouring codes share a bucket. Codes are issued in order, so a load leaves the buckets of old ones alone.
+_CODES_PER_RANGE = 2**20
+_BUCKETS = 1024
+
 
 class CurrentListings:
-    """A stored table with the latest state of every advertisement."""
+    """A stored table with the latest state of every advertisement, partitioned into buckets of codes."""
 
     _PUBLISHED = record(property_code=LONG, first_seen=DATE, last_seen=DATE, price=DOUBLE, neighborhood=TEXT)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, record(self._PUBLISHED, landed_at=LOCAL_TIME))
+        self.table = StoredTable(spark, path, record(self._PUBLISHED, landed_at=LOCAL_TIME, bucket=INT), ("bucket",))
 
     def merge(self, listings: DataFrame) -> None:
-        """Merge a load. The newest snapshot wins, so loads may be repeated or come in any order."""
-        incoming = sightings(listings).withColumns({"first_seen": F.col("seen_on"), "last_seen": F.col("seen_on")})
-        candidates = self.table.read_or_empty().unionByName(incoming.select(*self.table.schema.fieldNames()))
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        newest_first = [
-            -F.unix_date("last_seen"),
-            epoch - F.col("landed_at"),
-            *nulls_last(-F.col("price"), F.col("neighborhood")),
-        ]
-        merged = first_per_key(candidates, ["property_code"], newest_first, F.min("first_seen").alias("earliest"))
-        self.table.write(merged.withColumn("first_seen", F.col("earliest")), overwrite=True)
+        """Merge a load into the buckets of its codes. The newest snapshot wins, so loads may come in any order."""
+        bucket = F.pmod(F.expr(f"property_code div {_CODES_PER_RANGE}"), F.lit(_BUCKETS)).cast("int")
+        derived = {"first_seen": F.col("seen_on"), "last_seen": F.col("seen_on"), "bucket": bucket}
+        incoming = sightings(listings).withColumns(derived).select(*self.table.schema.fieldNames())
+        load = materialized(_latest_states(incoming), "load")
+        touched = [row.bucket for row in load.select("bucket").distinct().collect()]
+        merged = _latest_states(self.table.read_or_empty().where(F.col("bucket").isin(touched)).unionByName(load))
+        self.table.replace_partitions(merged.hint("rebalance", "bucket"), f"merge-{self.table.history().last_number}")
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty().select(*self._PUBLISHED.fieldNames())
 
 
+def _latest_states(states: DataFrame) -> DataFrame:
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("landed_at")
+    newest_first = [-F.unix_date("last_seen"), age, *nulls_last(-F.col("price"), F.col("neighborhood"))]
+    latest = first_per_key(states, ["property_code"], newest_first, F.min("first_seen").alias("earliest"))
+    return latest.withColumn("first_seen", F.col("earliest")).drop("earliest")
+
+
 def price_versions(listings: DataFrame) -> DataFrame:
     """One row per run of snapshots in which an advertisement asked the same price.
 
@@ -58,10 +67,10 @@ def price_versions(listings: DataFrame) -> DataFrame:
 
 def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current advertisements from one load per calendar year of arrival."""
-    listings, arrival_year = LandingTables(spark, data_dir).listings, F.year("landed_at")
+    listings = LandingTables(spark, data_dir).listings
     current = CurrentListings(spark, scratch_folder(spark, "current-listings"))
-    for (year,) in sorted(listings.select(arrival_year).distinct().collect()):
-        current.merge(listings.where(arrival_year == year))
+    for landed_in_year in arrival_periods(listings, "year"):
+        current.merge(listings.where(landed_in_year))
     return current.read()
 
 

@@ -24,8 +24,10 @@ _HALF = 0.5 + 1e-9
 def days_listed(listings: DataFrame, rent_lookup: DataFrame) -> DataFrame:
     """Per neighbourhood: its advertisements, how many have ended, and the estimated ``median_days`` listed.
 
-    An advertisement is listed from its first to its last snapshot in the neighbourhood. The median is null while
-    over half are estimated to be still up. ``lasting_share`` estimates the share listed for over 30 days.
+    An advertisement is listed from its first to its last snapshot, and belongs to the last place that was
+    recognised for it; of several, to the greatest id. A snapshot dated after its own arrival is a mistake and
+    is ignored. The median is null while over half are estimated to be still up. ``lasting_share`` estimates the
+    share listed for over 30 days.
     """
     place = Window.partitionBy("id_neighborhood")
     at_risk = F.sum("ads").over(place.orderBy(F.desc("days")))
@@ -45,11 +47,13 @@ def days_listed(listings: DataFrame, rent_lookup: DataFrame) -> DataFrame:
 
 def _durations(listings: DataFrame, rent_lookup: DataFrame) -> DataFrame:
     """Advertisements counted by place and number of days listed, so the calendar bounds the rows of a place."""
-    placed = enrich(sightings(listings), distinct_ids(rent_names(rent_lookup)), ["neighborhood"], "left")
+    credible = sightings(listings).where(F.col("seen_on") <= F.coalesce(F.col("landed_at").cast("date"), "seen_on"))
+    placed = enrich(credible, distinct_ids(rent_names(rent_lookup)), ["neighborhood"], "left")
+    last_place = F.max(F.when(F.col("id_neighborhood").isNotNull(), F.struct("seen_on", "id_neighborhood")))
     spans = checkpointed(
-        placed.groupBy("id_neighborhood", "property_code")
-        .agg(F.min("seen_on").alias("first_seen"), F.max("seen_on").alias("last_seen"))
-        .groupBy("id_neighborhood", "first_seen", "last_seen")
+        placed.groupBy("property_code")
+        .agg(F.min("seen_on").alias("first_seen"), F.max("seen_on").alias("last_seen"), last_place.alias("place"))
+        .groupBy("place.id_neighborhood", "first_seen", "last_seen")
         .agg(F.count("*").alias("ads"))
     )
     newest_snapshot = spans.agg(F.max("last_seen")).scalar()

@@ -1,78 +1,74 @@
 """A monthly rent index that does not move just because dearer or cheaper places are being advertised.
 
 Log rent per square metre is fitted as a neighbourhood effect plus a month effect. Subtracting each
-neighbourhood's own mean removes its effect and leaves one equation per month. Spark sums those
-equations over all listings and neighbourhoods; only the months-by-months system is solved locally.
+neighbourhood's own mean removes its effect and leaves one equation per month. Conjugate gradients solve
+those without ever forming their matrix: each step is one pass of Spark over the places and months that
+have listings, and only one number per month is held locally.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentatlas.formatted.reconcile import reconciled_listings
 from rentatlas.frames import small_frame
-from rentatlas.functions.periods import is_calendar_month, month_ordinal
+from rentatlas.functions.periods import is_calendar_month
 from rentatlas.schemas import DOUBLE, INT, LONG, record
 from rentatlas.storage.scratch import checkpointed
 
-# Four centuries of months; more than that means the folder names are not dates.
-MAX_MONTHS = 4_800
-
+_MONTH = ["year", "month"]
 _INDEX = record(year=INT, month=INT, listings=LONG, rent_index=DOUBLE)
 
+# The fit has converged when no month's log rents are off by more than this on average.
+_TOLERANCE = 1e-12
+
 
 def monthly_rent_index(reconciled: DataFrame) -> DataFrame:
     """100 in the earliest month; null in a month that no chain of shared neighbourhoods ties to it."""
+    spark, listings = reconciled.sparkSession, F.col("listings")
     cells = checkpointed(
         reconciled.where(is_calendar_month(F.col("month")) & (F.col("price_by_area") > 0))
         .groupBy("id_neighborhood", "year", "month")
-        .agg(F.count("*").alias("listings"), F.sum(F.log("price_by_area")).alias("log_sum"))
-        .withColumn("period", month_ordinal(F.col("year"), F.col("month")))
+        .agg(F.count("*").alias("listings"), F.avg(F.log("price_by_area")).alias("log_rent"))
     )
-    periods = sorted(row.period for row in cells.select("period").distinct().take(MAX_MONTHS + 1))
-    if len(periods) > MAX_MONTHS:
-        raise ValueError(f"the listings span over {MAX_MONTHS} months; check the folder names")
-    months = _month_equations(cells, periods) if periods else []
-    rows = [(row.year, row.month, row.listings, index) for row, index in zip(months, _solve(months))]
-    return small_frame(reconciled.sparkSession, rows, _INDEX)
-
-
-def _month_equations(cells: DataFrame, periods: list[int]) -> list[Row]:
-    """For each month t: ``listings * effect[t] - overlap . effect = deviation``."""
-    listings, place = F.col("listings"), Window.partitionBy("id_neighborhood")
-    profiled = cells.withColumns(
-        {
-            "place_listings": F.sum(listings).over(place),
-            "place_log_sum": F.sum("log_sum").over(place),
-            "place_months": F.map_from_entries(F.collect_list(F.struct("period", listings)).over(place)),
-        }
-    )
-    counts = F.transform(F.lit(periods), lambda month: F.coalesce(F.try_element_at("place_months", month), F.lit(0.0)))
-    share = listings / F.col("place_listings")
-    equations = profiled.groupBy("year", "month").agg(
-        F.sum(listings).alias("listings"),
-        Summarizer.sum(array_to_vector(counts), share).alias("overlap"),
-        F.sum(F.col("log_sum") - share * F.col("place_log_sum")).alias("deviation"),
-    )
-    return sorted(equations.collect(), key=lambda row: (row.year, row.month))
+    deviations = cells.withColumn("deviation", listings * (F.col("log_rent") - _place_mean("log_rent")))
+    months = sorted(deviations.groupBy("year", "month").sum("listings", "deviation").collect())
+    if not months:
+        return small_frame(spark, [], _INDEX)
 
+    def through_places(values: np.ndarray) -> np.ndarray:
+        """Per month, the sum over its listings of the mean value in their place."""
+        rows = [(row.year, row.month, value) for row, value in zip(months, values.tolist())]
+        # Years have four digits, so this has at most 120,000 rows.
+        valued = cells.join(F.broadcast(small_frame(spark, rows, record(year=INT, month=INT, value=DOUBLE))), _MONTH)
+        sums = valued.withColumn("share", listings * _place_mean("value")).groupBy(*_MONTH).sum("share")
+        return np.array([total for _, _, total in sorted(sums.collect())])
 
-def _solve(months: list[Row]) -> list[float | None]:
-    if not months:
-        return []
-    overlap = np.array([row.overlap.toArray() for row in months])
-    linked = frontier = np.arange(len(months)) == 0
-    while frontier.any():
-        frontier = (overlap[frontier] > 0).any(axis=0) & ~linked
-        linked = linked | frontier
-
-    free = np.flatnonzero(linked)[1:]
-    system = np.diag([float(row.listings) for row in months]) - overlap
-    effects = np.zeros(len(months))
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], np.array([row.deviation for row in months])[free])
-    return [float(100 * np.exp(effect)) if is_linked else None for effect, is_linked in zip(effects, linked)]
+    counts, deviation = np.array([row[2:] for row in months], float).T
+    linked = np.arange(len(months)) == 0
+    while not linked.all() and ((reached := through_places(linked * 1.0) > 0) != linked).any():
+        linked = reached
+    effects = _conjugate_gradients(lambda x: counts * x - through_places(x), deviation * linked, counts)
+    index = np.where(linked, 100 * np.exp(effects - effects[0]), None)
+    return small_frame(spark, [(*row[:3], value) for row, value in zip(months, index)], _INDEX)
+
+
+def _place_mean(column: str) -> Column:
+    place = Window.partitionBy("id_neighborhood")
+    return F.sum(F.col("listings") * F.col(column)).over(place) / F.sum("listings").over(place)
+
+
+def _conjugate_gradients(times: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """An ``x`` with ``times(x) == target``, for a symmetric product that is never negative and about ``scale * x``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    while np.abs(residual / scale).max() > _TOLERANCE:
+        product, energy = times(direction), residual @ (residual / scale)
+        step = energy / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / scale + residual @ (residual / scale) / energy * direction
+    return solution
 
 
 def rent_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 -- needs: listing_snapshots
-WITH spans AS (
-    SELECT k._id AS id_neighborhood, (max(seen_on) - min(seen_on))::INT AS days,
-           (SELECT max(seen_on) FROM listing_snapshots) - max(seen_on) >= 14 AS has_ended
-    FROM listing_snapshots l
-    JOIN rent_lookup k ON k.ne IS NOT DISTINCT FROM l.neighborhood
-    WHERE seen_on IS NOT NULL
-    GROUP BY k._id, property_code
+WITH credible AS (
+    SELECT * FROM listing_snapshots WHERE seen_on <= landed_at::DATE
+), spans AS (
+    SELECT first(k._id ORDER BY seen_on DESC, k._id DESC) FILTER (k._id IS NOT NULL) AS id_neighborhood,
+           (max(seen_on) - min(seen_on))::INT AS days,
+           (SELECT max(seen_on) FROM credible) - max(seen_on) >= 14 AS has_ended
+    FROM credible l
+    LEFT JOIN rent_lookup k ON k.ne IS NOT DISTINCT FROM l.neighborhood
+    GROUP BY property_code
+    HAVING count(k._id) > 0
 ), steps AS (
     SELECT id_neighborhood, days, count(*) AS ads, count(*) FILTER (has_ended) AS ended_ads,
            sum(count(*)) OVER (PARTITION BY id_neighborhood ORDER BY days DESC) AS at_risk

@@ -10,7 +10,7 @@ from rentatlas.operators.components import link_by_shared_key, with_components
 from rentatlas.operators.joins import enrich
 from rentatlas.sources.landing import LandingTables
 from rentatlas.sources.listings import dated_listings
-from rentatlas.storage.scratch import scratch_folder
+from rentatlas.storage.scratch import materialized, scratch_folder
 from rentatlas.storage.table import stored
 
 # 2**14 registers: at most about 16 kB per sketch, with a standard error of 0.8%.
@@ -66,7 +66,8 @@ def group_dwellings(listings: DataFrame) -> DataFrame:
     Two advertisements show one dwelling if they share position and size, or address, floor and size,
     directly or through other advertisements. The placeholder position (0, 0) proves nothing.
     """
-    code = F.col("property_code").alias("node")
+    clues = listings.select("property_code", "latitude", "longitude", "neighborhood", "address", "floor", "size")
+    listings, code = materialized(clues.distinct(), "dwelling-clues"), F.col("property_code").alias("node")
     has_position = (F.col("latitude") != 0) | (F.col("longitude") != 0)
     evidence = (
         listings.where(has_position).select(code, "latitude", "longitude", "size").dropna(),

@@ -13,7 +13,7 @@ from rentatlas import schemas
 from rentatlas.formatted.reconcile import reconciled_listings
 from rentatlas.market.advertisements import CurrentListings, price_versions
 from rentatlas.market.durations import days_listed
-from rentatlas.market.prices import QUANTILES, rent_quantiles
+from rentatlas.market.prices import QUANTILES, approx_price_quantiles, rent_quantiles
 from rentatlas.market.rent_index import monthly_rent_index
 from rentatlas.market.segments import MEASURES, neighborhood_segments, segment_places
 from rentatlas.market.supply import advertisements_per_period, approx_distinct_properties, monthly_sketches
@@ -51,6 +51,12 @@ class TestRentIndex:
         index = rows_of(monthly_rent_index(frame(spark, self.SCHEMA, cheap + dear + ignored)))
         assert [row[3] for row in index] == [100, pytest.approx(110), None, pytest.approx(220)]
 
+    def test_the_number_of_months_has_no_limit(self, spark):
+        rents = [(1600 + n // 12, n % 12 + 1, 10.0 + n % 7) for n in range(4_801)]
+        listings = [(place, *month, factor * rent) for place, factor in (("A", 1), ("B", 3)) for *month, rent in rents]
+        index = rows_of(monthly_rent_index(frame(spark, self.SCHEMA, listings[:-1_000])))
+        assert [row[3] for row in index] == pytest.approx([10 * rent for *_, rent in rents])
+
     def test_no_month_or_a_single_one(self, spark):
         assert monthly_rent_index(frame(spark, self.SCHEMA, [])).collect() == []
         assert rows_of(monthly_rent_index(frame(spark, self.SCHEMA, [("A", 2020, 1, 5.0)]))) == [(2020, 1, 1, 100.0)]
@@ -74,6 +80,15 @@ class TestSegments:
         assert rows_of(segment_places(profiles), "place", "segment") == list(enumerate(segments))
 
 
+def test_the_quantiles_of_the_tables_are_rents_of_their_own_place_and_year(spark, sample_dir):
+    rents = defaultdict(set)
+    for row in reconciled_listings(spark, sample_dir).dropna(subset="price").collect():
+        rents[row.id_neighborhood, row.year].add(row.price)
+    quantiles = approx_price_quantiles(spark, sample_dir).collect()
+    assert len(quantiles) == len(rents)
+    assert all({row[name] for name in QUANTILES} <= rents[row.id_neighborhood, row.year] for row in quantiles)
+
+
 def test_approximate_quantiles_are_rents_of_nearly_the_right_rank(spark):
     place = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.floor(F.log2(F.col("id"))).cast("string"))
     price = F.when(F.col("id") % 50 != 7, F.pmod(F.xxhash64("id"), F.lit(10_000)).cast("double"))
@@ -140,9 +155,11 @@ def test_advertisements_that_are_still_up_do_not_shorten_the_time_on_the_market(
     def seen(code, *days, place="Alder"):
         return [listing(property_code=code, folder=f"2020_{day}_portal", neighborhood=place) for day in days]
 
+    misdated = [listing(property_code=9, folder="2031_1_2_portal")]
+    renamed = seen(2, "1_9", place="Birch") + seen(1, "1_9", place="unknown")
     ended = seen(1, "1_2", "1_9") + seen(2, "1_2", "2_6") + seen(3, "1_2", "1_2", "2_13")
     just_listed = seen(4, "3_5") + seen(5, "3_5") + seen(6, "3_5") + seen(7, "3_5", place="Birch")
-    landed = landing(spark, ended + just_listed + seen(8, "1_2", place="unknown"))
+    landed = landing(spark, ended + just_listed + misdated + renamed + seen(8, "1_2", place="unknown"))
     expected = [("A", 6, 3, 35, pytest.approx(2 / 3)), ("B", 1, 0, None, 1.0)]
     assert rows_of(days_listed(landed.listings, landed.rent_lookup)) == expected
 

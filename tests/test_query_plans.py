@@ -2,10 +2,15 @@
 
 import re
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from rentatlas.formatted.incremental import late_incident_restatement
 from rentatlas.formatted.reconcile import reconciled_incidents
 from rentatlas.formatted.zone import FormattedView, FormattedZone, count_place_listings, formatted_listings
+from rentatlas.market.advertisements import current_listings_upsert
+from rentatlas.market.supply import same_dwelling_groups
+from rentatlas.models.baselines import model_metrics_history
 from rentatlas.models.dataset import model_dataset
 
 
@@ -54,3 +59,34 @@ def test_a_spot_check_of_the_stored_table_prunes_months_and_places(spark, sample
     plan = plan_of(count_place_listings(zone.listings, "A", 2020, ["20208"]), capsys)
     assert re.search(r"PartitionFilters: .*year.*month", plan)
     assert "EqualTo(id_neighborhood,A)" in plan
+
+
+@pytest.fixture
+def scans_of(spark, sample_dir, capsys, monkeypatch):
+    """Runs a query and describes the file scans of its result and of everything that it writes on the way."""
+
+    def scans(query) -> list[str]:
+        steps, frames = [], type(spark.range(0))
+        write, checkpoint = DataFrameWriter.parquet, frames.checkpoint
+        monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: steps.append(to._df) or write(to, path))
+        monkeypatch.setattr(frames, "checkpoint", lambda rows: steps.append(rows.select("*")) or checkpoint(rows))
+        result = query(spark, sample_dir)
+        return [part for rows in [*steps, result] for part in plan_of(rows, capsys).split("\n\n") if "Location" in part]
+
+    return scans
+
+
+@pytest.mark.parametrize("query", [same_dwelling_groups, model_metrics_history])
+def test_the_listings_are_read_once(scans_of, query):
+    assert sum("/listings.parquet" in scan for scan in scans_of(query)) == 1
+
+
+def test_each_load_of_advertisements_is_filtered_in_the_scan(scans_of):
+    loads = [scan for scan in scans_of(current_listings_upsert) if "/listings.parquet" in scan]
+    assert len(loads) > 1 and all(re.search(r"PushedFilters: .*Than\w*\(landed_at", scan) for scan in loads)
+
+
+def test_a_restatement_reads_no_landed_listing_and_prunes_the_recorded_months(scans_of):
+    scans = scans_of(late_incident_restatement)
+    assert sum("/listings.parquet" in scan for scan in scans) == 1
+    assert re.search(r"PartitionFilters: .*year.*month", [scan for scan in scans if "/_inputs/" in scan][-1])
