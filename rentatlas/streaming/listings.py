@@ -1,13 +1,15 @@
 """Passing listings on as they land: formatted, without repeats, or scored by a saved model."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentatlas.concurrency import run_together
+from rentatlas.concurrency import run_together, session_setting
+from rentatlas.formatted.incremental import add_listings
 from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import MONTH_PARTITIONS
-from rentatlas.functions.periods import month_number
 from rentatlas.models.dataset import INCOME_VALUES, recoded, with_income
 from rentatlas.models.regressors import RentModel
 from rentatlas.schemas import DOUBLE, INT, LISTING_VALUES, LONG, MODEL_DATASET, TEXT, record
@@ -15,46 +17,61 @@ from rentatlas.sources.listings import dated_listings
 from rentatlas.storage.table import StoredTable
 from rentatlas.streaming.sinks import StreamRun, for_each_labelled_batch
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def format_continuously(
-    listings: DataFrame, formatter: ListingFormatter, table: StoredTable, run: StreamRun
+    listings: DataFrame,
+    formatter: ListingFormatter,
+    table: StoredTable,
+    run: StreamRun,
+    renew: Callable[[], ListingFormatter] | None = None,
 ) -> StreamingQuery:
     """Append newly landed listings to the formatted table, where the batch jobs read them.
 
-    The incident totals are those known when the stream starts. Reports that land later take effect through
-    :func:`~rentatlas.formatted.incremental.restate_months`.
+    Reports that land later take effect through :func:`~rentatlas.formatted.incremental.restate_months`. If another
+    job has written to the table between two batches, ``renew`` is asked for a formatter with the current totals.
     """
-    return for_each_labelled_batch(formatter.format(listings), table.append, run)
+    last_write = table.history().last_number
+
+    def append(batch: DataFrame, label: str) -> None:
+        nonlocal formatter, last_write
+        if renew and table.history().last_number != last_write:
+            formatter = renew()
+        add_listings(table, formatter, batch, label)
+        last_write = table.history().last_number
+
+    return for_each_labelled_batch(listings.select("folder", *LISTING_VALUES.fieldNames()), append, run)
 
 
 class DistinctListings:
     """A stored table with each distinct listing once per month.
 
-    A repeat may land any time later, so ``dropDuplicates`` would have to keep every listing in its state
-    for ever. The table is that memory already: a batch is checked against just the months it touches.
-
-    A batch of up to ``small_batch_rows`` broadcasts an 8-byte hash per row, so that only the stored rows with
-    one of those hashes are shuffled and compared. A larger one is compared with its months in full.
+    A repeat may land any time later, so there is no watermark, and the listings seen are kept on disk in RocksDB.
+    A batch costs a lookup for each of its own listings, however long the history. Unlike ``dropDuplicates``, the
+    aggregate removes copies before the shuffle, so masses of them do not meet in one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, small_batch_rows: int = 2_000_000):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, record(LISTING_VALUES, year=INT, month=INT), MONTH_PARTITIONS)
-        self._small_batch_rows = small_batch_rows
 
     def start(self, listings: DataFrame, run: StreamRun) -> StreamingQuery:
-        sightings = dated_listings(listings).select(*self.table.schema.fieldNames())
-        return for_each_labelled_batch(sightings, self._append_unseen, run)
-
-    def _append_unseen(self, batch: DataFrame, label: str) -> None:
-        month = month_number(F.col("year"), F.col("month"))
-        rows_by_month = dict(batch.groupBy(month).count().collect())
-        seen = self.table.read_or_empty().where(month.isin(list(rows_by_month)))
-        if sum(rows_by_month.values()) <= self._small_batch_rows:
-            row_hash = F.xxhash64(*batch.columns)
-            hashes = F.broadcast(batch.select(row_hash.alias("batch_hash")))
-            seen = seen.join(hashes, row_hash == F.col("batch_hash"), "left_semi")
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
-        self.table.append(both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), label)
+        # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+        stamped = dated_listings(listings).withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        unseen = stamped.groupBy(*self.table.schema.fieldNames()).agg(is_new.alias("is_new")).where("is_new")
+        with (
+            session_setting(listings.sparkSession, f"{_STATE_STORE}.providerClass", _ROCKS_DB),
+            session_setting(listings.sparkSession, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        ):
+            return for_each_labelled_batch(unseen, self._append, run, "update")
+
+    def _append(self, batch: DataFrame, label: str) -> None:
+        if self.table.has(label):
+            # The rows are stored already, but the state advances only if the replayed batch is computed.
+            batch.write.format("noop").mode("append").save()
+        self.table.append(batch, label)
 
 
 class ListingScores:

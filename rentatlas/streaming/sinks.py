@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentatlas.storage.table import StoredTable
 
+# A reader of a stream's totals has this many batches in which to finish.
+VERSIONS_KEPT = 5
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -26,7 +29,7 @@ class StreamRun:
 
 
 def for_each_labelled_batch(
-    stream: DataFrame, append: Callable[[DataFrame, str], None], run: StreamRun
+    stream: DataFrame, append: Callable[[DataFrame, str], None], run: StreamRun, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call ``append(batch, label)`` with a label that is the same when Spark replays the batch after a stop."""
 
@@ -34,7 +37,7 @@ def for_each_labelled_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         append(batch, f"{query_id}-{batch_id}")
 
-    return run.start(stream, "append", handle)
+    return run.start(stream, output_mode, handle)
 
 
 def keep_current(
@@ -44,5 +47,11 @@ def keep_current(
 
     There is no watermark, because any month can still be revised. That suits aggregates by place and
     period, whose state and output grow with the calendar and not with the volume of the feed.
+    The stream removes the tables that it wrote itself once a few newer ones exist.
     """
-    return run.start(totals, "complete", lambda batch, _: table.write(finish(batch).hint("rebalance"), overwrite=True))
+
+    def replace(batch: DataFrame, _: int) -> None:
+        table.write(finish(batch).hint("rebalance"), overwrite=True)
+        table.remove_superseded(keep=VERSIONS_KEPT)
+
+    return run.start(totals, "complete", replace)

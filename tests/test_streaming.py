@@ -6,12 +6,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentatlas.formatted.incremental import restate_months
 from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import FormattedView, FormattedZone
 from rentatlas.models.regressors import DECISION_TREE
 from rentatlas.models.scoring import train_on_past
 from rentatlas.sources.landing import LandingFiles
 from rentatlas.storage.table import StoredTable
+from rentatlas.streaming import sinks
 from rentatlas.streaming.listings import DistinctListings, ListingScores, format_continuously
 from rentatlas.streaming.sinks import StreamRun
 from rentatlas.streaming.totals import IncidentTotals, LandingMonitor, PriceIncidentKpis
@@ -85,9 +87,20 @@ def test_formatted_listings_arrive_once_however_late(spark, feed, request, broad
     assert rows_of(table.read(), "month", "incidents") == [(8, 1), (9, 4), (9, 4), (9, 4)]
 
 
-@pytest.mark.parametrize("small_batch_rows", [100, 0], ids=["small batches", "large batches"])
-def test_a_repeat_is_dropped_within_its_month_only(spark, feed, small_batch_rows):
-    job = DistinctListings(spark, feed.output, small_batch_rows)
+def test_a_restatement_takes_in_streamed_listings_but_not_those_that_are_waiting(spark, feed):
+    table, reports = FormattedZone(spark, feed.output).listings_table, landing(spark, incidents=[report()])
+    feed.listings("2020_08_06_portal/_retry", listing(price=1.0))
+    feed.listings("2020_08_06_portal/_temporary/0", listing(price=9.0))
+    for known in (landing(spark), reports):
+        catch_up(lambda: format_continuously(feed.files.listing_stream(), ListingFormatter.of(known), table, feed.run))
+        feed.listings("2020_08_13_portal", listing(price=2.0))
+        restate_months(table, reports, reports.incidents, "late")
+    assert rows_of(table.read(), "price") == [(1.0,), (2.0,)]
+
+
+def test_a_repeat_is_dropped_within_its_month_only_and_without_reading_the_table(spark, feed, monkeypatch):
+    job = DistinctListings(spark, feed.output)
+    monkeypatch.delattr(StoredTable, "scan")
 
     def start():
         return job.start(feed.files.listing_stream(), feed.run)
@@ -97,6 +110,9 @@ def test_a_repeat_is_dropped_within_its_month_only(spark, feed, small_batch_rows
     feed.listings("2020_8_13_portal", listing(floor=None), listing(floor=""))
     feed.listings("2020_09_03_portal", listing(floor=None))
     crash_and_catch_up(start)
+    feed.listings("2020_09_10_portal", listing(floor=None))
+    catch_up(start)
+    monkeypatch.undo()
     assert rows_of(job.table.read(), "month", "floor") == [(8, None), (8, ""), (9, None)]
 
 
@@ -134,6 +150,16 @@ def test_late_reports_revise_their_month(spark, feed):
     assert rows_of(job.table.read()) == [("A", 2020, 8, 2, 7), ("A", 2022, 8, 1, 0)]
 
 
+def test_a_backlog_is_taken_in_bounded_batches_and_old_totals_expire(spark, feed, monkeypatch):
+    monkeypatch.setattr(sinks, "VERSIONS_KEPT", 2)
+    job = IncidentTotals(spark, feed.output, landing(spark).income_lookup)
+    for _ in range(3):
+        feed.reports(report())
+    job.start(feed.files.incident_stream(maxFilesPerTrigger=1), feed.run).awaitTermination()
+    assert rows_of(job.table.read()) == [("A", 2020, 8, 3, 3)]
+    assert job.table.superseded_folders() == [f"{feed.output}/table_version=000002-full"]
+
+
 def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(spark, feed):
     job = IncidentTotals(spark, feed.output, landing(spark).income_lookup)
     feed.reports(report(n_incidents="2"))
