@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 SLICE_BYTES = 2 * 1024 * 1024
 
 
@@ -30,6 +33,18 @@ def text_udf(spark: SparkSession, compute: Callable[..., pa.Array], result_type:
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
+    """A function that gives tasks ``build(*arguments)``, made once in each Python worker and kept between tasks."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        if "result" not in shared.value:
+            shared.value["result"] = build(*shared.value["arguments"])
+        return shared.value["result"]
+
+    return built
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers that see this checkout import it. Others need it installed or sent with ``--py-files``."""
     environment = spark.sparkContext.environment

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentatlas.llm.batches import struct_array, text_udf
+from rentatlas.llm.batches import per_worker, struct_array, text_udf
 from rentatlas.llm.corpus import text_or_empty, with_fields
 from rentatlas.llm.pretokens import PiecewiseEncoder
 
@@ -32,8 +32,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null or empty text has no ids. Rows are encoded one by one, so repeats and null ids need no care.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
-    to_ids = text_udf(docs.sparkSession, lambda texts: codec.value.encode(texts), "array<int>")
+    codec = per_worker(docs.sparkSession, Codec, Path(tokenizer_file).read_bytes())
+    to_ids = text_udf(docs.sparkSession, lambda texts: codec().encode(texts), "array<int>")
     return docs.withColumn("token_ids", to_ids(text_or_empty()))
 
 
@@ -42,18 +42,18 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and bytes that form no character become U+FFFD.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
-    to_text = text_udf(rows.sparkSession, lambda ids: codec.value.decode(ids), "string")
+    codec = per_worker(rows.sparkSession, Codec, Path(tokenizer_file).read_bytes())
+    to_text = text_udf(rows.sparkSession, lambda ids: codec().decode(ids), "string")
     return rows.withColumn("decoded", to_text(F.coalesce("token_ids", F.array())))
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass through one Python worker."""
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_file))
+    codec = per_worker(docs.sparkSession, Codec, Path(tokenizer_file).read_bytes())
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = codec.value.encode(texts)
-        return struct_array(token_ids=ids, decoded=codec.value.decode(ids))
+        ids = codec().encode(texts)
+        return struct_array(token_ids=ids, decoded=codec().decode(ids))
 
     both = text_udf(docs.sparkSession, there_and_back, "token_ids array<int>, decoded string")
     return with_fields(docs, both(text_or_empty()))
@@ -138,8 +138,8 @@ class StreamDecoder:
 class Codec:
     """A byte-level BPE ``tokenizer.json``. Its own normaliser and splitter find the words; the merging is done here."""
 
-    def __init__(self, tokenizer_file: str):
-        library = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+    def __init__(self, definition: bytes):
+        library = Tokenizer.from_buffer(definition)
         spec = json.loads(library.to_str())
         _check_supported(spec)
         model = spec["model"]

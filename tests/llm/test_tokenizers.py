@@ -36,7 +36,7 @@ def library(file_name: str) -> Tokenizer:
 
 @cache
 def codec(file_name: str) -> bpe.Codec:
-    return bpe.Codec(tokenizer_path(file_name))
+    return bpe.Codec(library(file_name).to_str().encode())
 
 
 def library_ids(file_name: str, text: str | None) -> list[int]:
@@ -103,10 +103,9 @@ class TestBpe:
         text = "".join(map(decoder.feed, ids[:, None])) + decoder.finish()
         assert text == library(BYTE_TOKENIZER).decode(ids.tolist()) and text.startswith("漢\U0001f3e0")
 
-    def test_other_kinds_of_tokenizer_are_refused(self, tmp_path):
-        Tokenizer(models.WordLevel({"a": 0})).save(f"{tmp_path}/words.json")
+    def test_other_kinds_of_tokenizer_are_refused(self):
         with pytest.raises(ValueError, match="byte-level"):
-            bpe.Codec(f"{tmp_path}/words.json")
+            bpe.Codec(Tokenizer(models.WordLevel({"a": 0})).to_str().encode())
 
     def test_odd_rows_make_the_round_trip(self, spark):
         path = tokenizer_path(BYTE_TOKENIZER)
