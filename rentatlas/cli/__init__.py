@@ -17,7 +17,7 @@ def _add_commands(choices, commands: Mapping[str, Command]) -> None:
     for name, command in commands.items():
         parser = choices.add_parser(name, help=command.purpose, description=command.purpose)
         parser.set_defaults(run=command.run, app_name=parser.prog)
-        for option in command.options.split():
+        for option in command.options.replace("--landing", "--landing --csv-option").split():
             parser.add_argument(option, **OPTIONS[option])
 
 

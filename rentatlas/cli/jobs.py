@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentatlas.cli.options import Command, Invocation
-from rentatlas.functions.periods import month_ordinal
+from rentatlas.formatted.incremental import compact_listings, listing_month
 from rentatlas.models.dataset import build_dataset
-from rentatlas.models.registry import ModelRegistry
+from rentatlas.models.export import export_models
+from rentatlas.models.registry import ModelRegistry, RefreshPolicy
 from rentatlas.models.regressors import RentModel, time_stamp
 from rentatlas.models.results import ModelZone
 from rentatlas.plans.all_zones import run_all_zones
 from rentatlas.plans.format_job import run_format_job, skipped_folders_table
 from rentatlas.plans.kpi_job import publish_star, run_kpi_job
 from rentatlas.plans.model_job import publish_model_results, run_model_job
+from rentatlas.plans.refresh_job import Refresh
 from rentatlas.sources.incident_lines import ingest_incident_lines, read_incident_lines
 from rentatlas.star.dashboard import export_dashboard
 from rentatlas.storage.table import stored
@@ -42,6 +44,23 @@ def _run(call: Invocation) -> DataFrame:
     return run_all_zones(call.spark, call.landing, call.args.output, call.args.run_name or time_stamp(), **options)
 
 
+def _catch_up(call: Invocation) -> DataFrame:
+    """Carry all newly landed files into the formatted tables and the star, and list the files that were skipped."""
+    job = Refresh(call.spark, call.landing, call.args.formatted, call.args.star, overwrite=call.args.overwrite)
+    job.run()
+    return job.skipped_files.read()
+
+
+def _compact(call: Invocation) -> None:
+    """Merge the small files of the formatted listings, and print the folders whose Parquet files can be expired."""
+    print(*compact_listings(call.spark, call.formatted.listings_table.path, call.args.file_bytes), sep="\n")
+
+
+def _export_models(call: Invocation) -> None:
+    """Save the four models as plain Spark ML pipelines beside their imputed sets, and print where they are."""
+    print(*export_models(call.dataset, call.args.output, call.args.seed).model_paths.values(), sep="\n")
+
+
 def _parse_annex(call: Invocation) -> DataFrame:
     """Parse the annex offices' CSV files into typed reports, quarantine the broken lines and count both."""
     lines = read_incident_lines(call.spark, call.args.delivery)
@@ -72,9 +91,10 @@ def _score(call: Invocation) -> None:
 
 def _refresh(call: Invocation) -> DataFrame:
     """Deploy a first served model, or review the new months and retrain it if it has degraded."""
-    dataset = call.dataset.where(month_ordinal(F.col("year"), F.col("month")) <= month_ordinal(*call.args.through))
-    registry = ModelRegistry(call.spark, call.args.registry)
-    registry.deploy(dataset, *call.args.through)
+    year, month = call.args.through
+    dataset = call.dataset.where(listing_month() <= 100 * year + month)
+    registry = ModelRegistry(call.spark, call.args.registry, RefreshPolicy(training_months=call.args.training_months))
+    registry.deploy(dataset, year, month)
     registry.review(dataset)
     return registry.log.read().orderBy(F.desc("event_no"))
 
@@ -91,11 +111,14 @@ COMMANDS = {
     "kpis": Command.of(_kpis, "--formatted --output --overwrite"),
     "models": Command.of(_models, "--formatted --output --run-name --seed"),
     "run": Command.of(_run, "--landing --tables --output --run-name --overwrite --stop-after"),
+    "catch-up": Command.of(_catch_up, "--landing --formatted --star --overwrite"),
+    "compact": Command.of(_compact, "--formatted --file-bytes"),
+    "export-models": Command.of(_export_models, "--formatted --output --seed"),
     "parse-annex": Command.of(_parse_annex, "--delivery --output --overwrite"),
     "publish-star": Command.of(_publish_star, "--star --url --property"),
     "publish-models": Command.of(_publish_models, "--models --url --property"),
     "export": Command.of(_export, "--star --output"),
     "score": Command.of(_score, "--formatted --model --output --overwrite"),
-    "refresh": Command.of(_refresh, "--formatted --registry --through"),
+    "refresh": Command.of(_refresh, "--formatted --registry --through --training-months"),
     "roll-back": Command.of(_roll_back, "--registry"),
 }

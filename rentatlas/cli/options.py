@@ -14,6 +14,7 @@ from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.plans.all_zones import JOBS
 from rentatlas.sources.landing import LandingFiles, LandingTables
 from rentatlas.star.zone import StarZone
+from rentatlas.storage.compaction import DEFAULT_FILE_BYTES
 from rentatlas.storage.database import CREDENTIAL_VARIABLES, Database
 from rentatlas.storage.scratch import materialized
 
@@ -26,6 +27,7 @@ def _year_and_month(text: str) -> tuple[int, int]:
 OPTIONS = {
     "--landing": {"required": True, "help": "root of the landing zone"},
     "--tables": {"action": "store_true", "help": "the landing zone holds one Parquet table per input"},
+    "--csv-option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as multiLine=true"},
     "--delivery": {"required": True, "help": "folder with just the newly delivered files"},
     "--load-no": {"required": True, "type": int, "help": "number of the delivery; a retry under it changes nothing"},
     "--formatted": {"required": True, "help": "output of the format job"},
@@ -41,6 +43,9 @@ OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the split and the trees"},
     "--last-training-year": {"type": int, "default": LAST_TRAINING_YEAR, "help": "later rows are only tested on"},
     "--through": {"required": True, "type": _year_and_month, "metavar": "YYYY-MM", "help": "last complete month"},
+    "--training-months": {"type": int, "help": "train on only so many of the latest months (default: all history)"},
+    "--file-bytes": {"type": int, "default": DEFAULT_FILE_BYTES, "help": "size that merged files should have"},
+    "--max-files": {"type": int, "help": "most files of a feed in one batch (default: all that are waiting)"},
     "--url": {"required": True, "help": f"JDBC URL; log in with {' and '.join(CREDENTIAL_VARIABLES.values())}"},
     "--property": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "extra JDBC property"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
@@ -57,8 +62,25 @@ class Invocation:
 
     @property
     def landing(self) -> LandingFiles | LandingTables:
-        form = LandingTables if getattr(self.args, "tables", False) else LandingFiles
-        return form(self.spark, self.args.landing)
+        if getattr(self.args, "tables", False):
+            return LandingTables(self.spark, self.args.landing)
+        return LandingFiles(self.spark, self.args.landing, self.csv_options)
+
+    @property
+    def csv_options(self) -> dict[str, str]:
+        return dict(pair.split("=", 1) for pair in self.args.csv_option)
+
+    @property
+    def listing_stream(self) -> DataFrame:
+        return self.landing.listing_stream(**self._batch_limit)
+
+    @property
+    def incident_stream(self) -> DataFrame:
+        return self.landing.incident_stream(**self._batch_limit)
+
+    @property
+    def _batch_limit(self) -> dict[str, int]:
+        return {"maxFilesPerTrigger": self.args.max_files} if self.args.max_files else {}
 
     @property
     def formatter(self) -> ListingFormatter:

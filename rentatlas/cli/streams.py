@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql.streaming import StreamingQuery
 
 from rentatlas.cli.options import Command, Invocation
+from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.zone import FormattedView, FormattedZone
 from rentatlas.streaming.listings import DistinctListings, ListingScores, format_continuously
 from rentatlas.streaming.sinks import StreamRun
@@ -13,46 +14,50 @@ from rentatlas.streaming.totals import IncidentTotals, LandingMonitor, PriceInci
 
 def _formatted(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Append listings to the formatted table."""
-    table = FormattedZone(call.spark, call.args.output).listings_table
-    return format_continuously(call.landing.listing_stream(), call.formatter, table, run)
+    zone = FormattedZone(call.spark, call.args.output)
+
+    def formatter() -> ListingFormatter:
+        return ListingFormatter.of(zone.repaired(call.landing))
+
+    return format_continuously(call.listing_stream, formatter(), zone.listings_table, run, renew=formatter)
 
 
 def _distinct(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Pass each distinct listing on once per month."""
-    return DistinctListings(call.spark, call.args.output).start(call.landing.listing_stream(), run)
+    return DistinctListings(call.spark, call.args.output).start(call.listing_stream, run)
 
 
 def _scores(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Estimate the rent of each listing with a saved model."""
     view = FormattedView(call.landing)
     scores = ListingScores(call.spark, call.args.output, call.args.model, view.formatter, view.income)
-    return scores.start(call.landing.listing_stream(), run)
+    return scores.start(call.listing_stream, run)
 
 
 def _incidents(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Total the incident reports per neighbourhood and month."""
     totals = IncidentTotals(call.spark, call.args.output, call.landing.income_lookup)
-    return totals.start(call.landing.incident_stream(), run)
+    return totals.start(call.incident_stream, run)
 
 
 def _kpis(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Keep the monthly rent and incident fact current from both feeds."""
     landing = call.landing
     kpis = PriceIncidentKpis(call.spark, call.args.output, landing.income_lookup, landing.rent_lookup)
-    return kpis.start(landing.listing_stream(), landing.incident_stream(), run)
+    return kpis.start(call.listing_stream, call.incident_stream, run)
 
 
 def _monitor(call: Invocation, run: StreamRun) -> StreamingQuery:
     """Count the listings that land each day, and the late, undated and unrecognised ones among them."""
     monitor = LandingMonitor(call.spark, call.args.output, call.landing.rent_lookup)
-    return monitor.start(call.landing.listing_stream(), run)
+    return monitor.start(call.listing_stream, run)
 
 
 def _stream(start: Callable[[Invocation, StreamRun], StreamingQuery], more_options: str = "") -> Command:
     def run(call: Invocation) -> None:
         start(call, StreamRun(call.args.checkpoint, call.args.interval)).awaitTermination()
 
-    return Command(start.__doc__, f"--landing --output --checkpoint --interval {more_options}", run)
+    return Command(start.__doc__, f"--landing --output --checkpoint --interval --max-files {more_options}", run)
 
 
 COMMANDS = {

@@ -1,17 +1,26 @@
 """Merge one delivery into a stored table instead of rebuilding the table."""
 
+import posixpath
+
 from pyspark.sql import DataFrame
 
 from rentatlas.cli.options import Command, Invocation
 from rentatlas.formatted.income_revisions import IncomeFigures
 from rentatlas.formatted.incremental import add_load, restate_months
+from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.summary import summarise_landed
 from rentatlas.market.advertisements import CurrentListings
+from rentatlas.plans.income_job import revise_income
+from rentatlas.plans.refresh_job import refresh_star
+from rentatlas.quality.repair import repair_rent_lookup
 from rentatlas.sources.incidents import read_incident_files
 from rentatlas.sources.income_lines import ingest_income_lines, read_income_lines
 from rentatlas.sources.listings import read_listing_tree
 from rentatlas.star.build import places_of
-from rentatlas.star.upserts import PlaceDimension, PriceFact
+from rentatlas.star.tables import TABLETIME
+from rentatlas.star.upserts import PlaceDimension, PriceFact, merge_periods
+from rentatlas.star.zone import StarZone
+from rentatlas.storage.scratch import checkpointed
 
 
 def _delivered_listings(call: Invocation) -> DataFrame:
@@ -20,13 +29,15 @@ def _delivered_listings(call: Invocation) -> DataFrame:
 
 def _listings(call: Invocation) -> None:
     """Add a tree of newly landed listings to the formatted table."""
-    add_load(call.formatted.listings_table, call.formatter, _delivered_listings(call), call.args.load_no)
+    formatter = ListingFormatter.of(call.formatted.repaired(call.landing))
+    add_load(call.formatted.listings_table, formatter, _delivered_listings(call), call.args.load_no)
 
 
 def _incidents(call: Invocation) -> None:
     """Rebuild the formatted months that late reports speak of. The reports must be in the landing zone already."""
-    late_reports = read_incident_files(call.spark, call.args.delivery)
-    restate_months(call.formatted.listings_table, call.landing, late_reports, f"reports-{call.args.load_no}")
+    late_reports = read_incident_files(call.spark, call.args.delivery, **call.csv_options)
+    landing = call.formatted.repaired(call.landing)
+    restate_months(call.formatted.listings_table, landing, late_reports, f"reports-{call.args.load_no}")
 
 
 def _income(call: Invocation) -> DataFrame:
@@ -40,6 +51,25 @@ def _income(call: Invocation) -> DataFrame:
     return parsed.outcomes().groupBy("outcome").count()
 
 
+def _revisions(call: Invocation) -> DataFrame:
+    """Carry exported income revisions into the formatted income table and the star's income fact."""
+    lines = read_income_lines(call.spark, call.args.delivery)
+    parsed = ingest_income_lines(lines, f"{call.args.formatted}/income_exports/{call.args.load_no}", overwrite=True)
+    revise_income(parsed.typed(), call.landing, call.formatted, call.star)
+    return parsed.outcomes().groupBy("outcome").count()
+
+
+def _lookup(call: Invocation) -> DataFrame:
+    """Add the suggested spellings to the portal's lookup, drop its repeats, and correct the formatted table."""
+    repair_rent_lookup(call.landing, call.formatted)
+    return call.formatted.repaired_lookup.read_or_empty().where("is_gained")
+
+
+def _star(call: Invocation) -> None:
+    """Bring the whole star schema up to date with the formatted tables, reading only their new files."""
+    refresh_star(call.formatted, call.star)
+
+
 def _places(call: Invocation) -> DataFrame:
     """Merge the places of newly landed listings into a place dimension."""
     dimension = PlaceDimension(call.spark, call.args.output)
@@ -48,9 +78,13 @@ def _places(call: Invocation) -> DataFrame:
 
 
 def _facts(call: Invocation) -> DataFrame:
-    """Merge newly landed listings into the means of a monthly rent fact."""
+    """Merge newly landed listings into the means of a monthly rent fact, and into the periods of its star."""
     fact = PriceFact(call.spark, call.args.output)
-    fact.merge(summarise_landed(_delivered_listings(call), call.formatter), f"load-{call.args.load_no}")
+    summary = checkpointed(summarise_landed(_delivered_listings(call), call.formatter))
+    star = StarZone(call.spark, posixpath.dirname(call.args.output.rstrip("/")) or ".")
+    if star.tables[TABLETIME.name].exists():
+        merge_periods(star, summary)
+    fact.merge(summary, f"load-{call.args.load_no}")
     return fact.read().groupBy("outcome").count()
 
 
@@ -63,6 +97,9 @@ COMMANDS = {
     "listings": Command.of(_listings, "--landing --tables --delivery --load-no --formatted"),
     "incidents": Command.of(_incidents, "--landing --tables --delivery --load-no --formatted"),
     "income": Command.of(_income, "--landing --tables --delivery --load-no --output"),
+    "revisions": Command.of(_revisions, "--landing --tables --delivery --load-no --formatted --star"),
+    "lookup": Command.of(_lookup, "--landing --tables --formatted"),
+    "star": Command.of(_star, "--formatted --star"),
     "places": Command.of(_places, "--landing --tables --delivery --output"),
     "facts": Command.of(_facts, "--landing --tables --delivery --load-no --output"),
     "advertisements": Command.of(_advertisements, "--delivery --output"),

@@ -105,14 +105,14 @@ class StarSchema:
 
 
 def _price_candidates(summary: DataFrame) -> DataFrame:
-    return summary.groupBy(*fact_key()).agg(*FACT_MEANS.merge()).withColumns(FACT_MEANS.means())
+    sums = summary.groupBy(*fact_key()).agg(*FACT_MEANS.merge(), F.sum("listings").alias("listings"))
+    return sums.withColumns(FACT_MEANS.means())
 
 
 def combined_rejects(checks: Mapping[str, Checked]) -> DataFrame:
     """The refused rows of several tables in one; a column that a table lacks is null."""
     labelled = (check.rejected.withColumn("table_name", F.lit(name)) for name, check in checks.items())
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
-    return combined.select(*REJECTS.fieldNames())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled).to(REJECTS)
 
 
 def dim_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Names, types, keys and text limits of the star schema, as the dashboard's database has them."""
 
+from dataclasses import replace
+
+from rentatlas.formatted.summary import FACT_MEANS
 from rentatlas.operators.constraints import ForeignKey, TableSpec
-from rentatlas.schemas import DOUBLE, INT, TEXT, record
+from rentatlas.schemas import DOUBLE, INT, LONG, TEXT, record
 
 YEARS = TableSpec("years", record(year_id=INT), primary_key=("year_id",))
 _KNOWN_YEAR = ForeignKey("year_id", YEARS, reason="no_year")
@@ -44,6 +47,9 @@ PRICE_INCIDENTS = TableSpec(
     foreign_keys=(_KNOWN_YEAR, _KNOWN_MONTH, _KNOWN_PLACE),
 )
 
+# As a stored table the fact also has the sums and counts behind its means, so that loads can be merged into it.
+MERGEABLE_PRICES = replace(PRICE_INCIDENTS, schema=record(PRICE_INCIDENTS.schema, FACT_MEANS.schema, listings=LONG))
+
 # Each group refers only to tables of earlier groups, so the tables of one group can load side by side.
 LOAD_ORDER = ((YEARS, PLACE), (TABLETIME,), (INCOME, PRICE_INCIDENTS))
 STAR_TABLES = tuple(spec for group in LOAD_ORDER for spec in group)

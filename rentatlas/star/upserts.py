@@ -1,5 +1,7 @@
 """Merging new periods and late listings into the stored dimension and fact instead of rebuilding them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from rentatlas.formatted.reconcile import ListingFormatter
 from rentatlas.formatted.summary import FACT_MEANS, PLACE_COLUMNS, summarise_landed
 from rentatlas.formatted.zone import FormattedView
 from rentatlas.functions.periods import landed_between
+from rentatlas.operators.constraints import Checked
 from rentatlas.schemas import LONG, TEXT, record
 from rentatlas.sources.landing import LandingTables
-from rentatlas.star.build import FACT_KEY, fact_key, places_of
-from rentatlas.star.tables import PLACE, PRICE_INCIDENTS
+from rentatlas.star.build import FACT_KEY, fact_key, month_candidates, places_of, year_candidates
+from rentatlas.star.tables import MERGEABLE_PRICES, PLACE, PRICE_INCIDENTS, TABLETIME, YEARS
+from rentatlas.star.zone import StarZone
 from rentatlas.storage.scratch import checkpointed, scratch_folder
 from rentatlas.storage.table import StoredTable
 
@@ -28,7 +32,7 @@ class PlaceDimension:
         old, new = F.col("old"), F.col("new")
         on_both_sides = F.when(old == new, "unchanged").otherwise("updated")
         outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise(on_both_sides)
-        stored = self.table.read_or_empty().select(key, details.alias("old"))
+        stored = replace(self.table, schema=PLACE.schema).read_or_empty().select(key, details.alias("old"))
         both = stored.join(places.select(key, details.alias("new")), key, "full")
         merged = both.select(key, F.coalesce(new, old).alias("place"), outcome.alias("outcome"))
         self.table.write(merged.select(key, "place.*", "outcome"), overwrite=True)
@@ -48,7 +52,7 @@ class PriceFact:
     def merge(self, summary: DataFrame, label: str) -> None:
         """Add the summary of a load of listings to its months. A label that is already in is skipped."""
         incoming = summary.select(*fact_key(), "listings", *FACT_MEANS.schema.fieldNames())
-        stored = self.table.read_or_empty().select(*incoming.columns)
+        stored = replace(self.table, schema=MERGEABLE_PRICES.schema).read_or_empty().select(*incoming.columns)
         both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
         outcome = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("kept")
         merged = both.groupBy(*FACT_KEY).agg(
@@ -60,6 +64,13 @@ class PriceFact:
         return self.table.read().select(*self._PUBLISHED.fieldNames())
 
 
+def merge_periods(zone: StarZone, summary: DataFrame) -> None:
+    """Add the years and months of a load to a stored star, so that the load's facts have their parents."""
+    for spec, incoming in ((YEARS, year_candidates(summary)), (TABLETIME, month_candidates(summary))):
+        merged = Checked(zone.table(spec).unionByName(incoming), spec, zone.table).accepted
+        zone.tables[spec.name].write(merged, overwrite=True)
+
+
 def dim_place_upsert(spark: SparkSession, data_dir: str, last_stored_year: int = 2020) -> DataFrame:
     """Store the places seen up to a year, merge in those of the later years and return the dimension."""
     summary = FormattedView.of_tables(spark, data_dir).summary

@@ -6,7 +6,7 @@ from rentatlas.crosscheck import duckdb_sql
 from rentatlas.formatted import income_revisions, incremental, reconcile, zone
 from rentatlas.market import advertisements, durations, incidents, prices, supply, trends
 from rentatlas.models import baselines, dataset, features, floors, split
-from rentatlas.plans import kpi_job
+from rentatlas.plans import income_job, kpi_job
 from rentatlas.quality import audits, gaps, locate, names
 from rentatlas.sources import incident_lines, income_lines
 from rentatlas.star import build, dashboard, upserts
@@ -36,6 +36,7 @@ QUERIES = [
     dashboard.kpi_cube,
     kpi_job.kpi_star_load,
     kpi_job.star_database_load,
+    income_job.income_revisions_to_star,
     dataset.model_dataset,
     split.stable_property_split,
     floors.floor_medians,

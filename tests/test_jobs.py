@@ -14,11 +14,13 @@ from rentatlas.models.evaluation import model_metrics
 from rentatlas.models.regressors import RentModel
 from rentatlas.models.results import MODEL_METRICS, RESULTS_NEIGHBORHOOD, ModelZone
 from rentatlas.models.split import split_table, train_and_test
+from rentatlas.plans import model_job
 from rentatlas.plans.all_zones import run_all_zones
 from rentatlas.plans.format_job import run_format_job, skipped_folders_table
 from rentatlas.plans.kpi_job import run_kpi_job
 from rentatlas.plans.model_job import publish_model_results, run_model_job
-from rentatlas.star.tables import STAR_TABLES
+from rentatlas.star.dashboard import flat_facts
+from rentatlas.star.tables import INCOME, STAR_TABLES
 from rentatlas.star.zone import StarZone
 from rentatlas.storage.database import Database
 from rentatlas.storage.table import StoredTable
@@ -110,6 +112,29 @@ def test_an_empty_landing_zone_gives_empty_tables(spark, tmp_path):
     assert rows_of(load) == sorted((spec.name, 0, 0, 0) for spec in STAR_TABLES)
 
 
+def test_a_run_without_income_finishes_with_empty_outputs(spark, tmp_path):
+    outputs = run_all_zones(spark, landing(spark, [listing()], [report()]), str(tmp_path), "empty").collect()
+    empty = {row.output_name for row in outputs if not row.stored_rows}
+    assert len(outputs) == 8 and empty == {"formatted_income", "income", "model_metrics"}
+
+
+def test_the_model_job_on_tables_publishes_what_it_measured(spark, sample_dir, monkeypatch):
+    zones = []
+    monkeypatch.setattr(model_job, "run_model_job", lambda *a, **b: zones.append(run_model_job(*a, **b)) or zones[-1])
+    published = model_job.model_results_database_load(spark, sample_dir).toPandas()
+    monkeypatch.setattr(model_job, "_run_on_tables", lambda *_: zones[-1])
+    metrics = model_job.price_models_train(spark, sample_dir).toPandas()
+    results = model_job.price_models_publish(spark, sample_dir).toPandas()
+
+    assert list(metrics) == ["model_type", "train_rows", "test_rows", "r2", "rmse", "mae"]
+    assert list(metrics.model_type.value_counts()) == [2] * 4 and (metrics.r2 > 0.5).all()
+    unpublishable = sum(row.count_per_neighborhood for row in zones[-1].rejects.read().collect())
+    assert results.count_per_neighborhood.sum() + unpublishable == metrics.test_rows.sum()
+    assert sorted(published.rmse.dropna()) == sorted(metrics.rmse) and len(published) == len(metrics) + len(results)
+    stamps = published.groupby("run_no").stamped_at
+    assert stamps.max()[1] < stamps.min()[2]
+
+
 class TestModelJob:
     @pytest.fixture
     def zone(self, spark, zones):
@@ -223,6 +248,30 @@ class TestCommandLine:
         run(f"update advertisements {delivery}/advertisements")
         assert rows_of(spark.read.parquet(f"{tmp_path}/advertisements"), "property_code") == [(1,)]
 
+    def test_merging_a_delivery_into_the_built_star_equals_a_rebuild(self, spark, run, landed, zones, tmp_path):
+        root, star = shutil.copytree(landed, tmp_path / "landing"), shutil.copytree(f"{zones}/star", tmp_path / "star")
+        land_reports(root / "incidents/10.csv", report(month="10"))
+        for tree in (tmp_path / "delivery", root / "listings"):
+            for folder in ("2020_8_10_portal", "2020_10_1_portal"):
+                land_listings(tree / folder / "part.parquet", listing(price=7.0))
+        run(f"update facts --landing {root} --delivery {tmp_path}/delivery --load-no 1 --output {star}/price_incidents")
+        run(f"update places --landing {root} --delivery {tmp_path}/delivery --output {star}/place")
+        run(f"export --star {star} --output {tmp_path}/export")
+        rebuilt = f"--formatted {tmp_path}/formatted --star {tmp_path}/rebuilt"
+        run(f"catch-up --landing {root} --csv-option multiLine=true {rebuilt}")
+        exported = spark.read.parquet(f"{tmp_path}/export").drop("table_version")
+        assert_same_rows(exported, flat_facts(StarZone(spark, f"{tmp_path}/rebuilt")))
+
+    def test_a_revision_reaches_the_star_and_survives_a_rebuild(self, spark, run, landed, zones, tmp_path):
+        formatted, star = (shutil.copytree(f"{zones}/{zone}", f"{tmp_path}/{zone}") for zone in ("formatted", "star"))
+        land_documents(tmp_path / "exports/a.jsonl", {"neigh_name ": "alder", "info": [{"year": 2016, "RFD": 9}]})
+        delivery = f"--landing {landed} --delivery {tmp_path}/exports --load-no 1"
+        run(f"update revisions {delivery} --formatted {formatted} --star {star}")
+        assert rows_of(StarZone(spark, star).table(INCOME), "neighborhood_id", "rfd")[:2] == [("A", 9.0), ("B", 71.5)]
+        assert_same_rows(StarZone(spark, star).rejects.read(), StarZone(spark, f"{zones}/star").rejects.read())
+        assert run_format_job(spark, landed, formatted, overwrite=True).income.where("rfd = 9").count() == 1
+        assert "table_version=000001-full-nightly" in run(f"compact --formatted {formatted}")
+
     def test_line_files_are_parsed_and_merged(self, spark, run, landed, tmp_path):
         land_reports(tmp_path / "annex/a.csv", report(), report(month="?"))
         outcomes = run(f"parse-annex --delivery {tmp_path}/annex --output {tmp_path}/reports")

@@ -9,7 +9,7 @@ from rentatlas.star.build import StarSchema
 from rentatlas.star.dashboard import drill_down_cube, export_dashboard
 from rentatlas.star.tables import INCOME, PLACE, PRICE_INCIDENTS, STAR_TABLES, TABLETIME
 from rentatlas.star.upserts import PlaceDimension, PriceFact
-from rentatlas.star.zone import first_rows
+from rentatlas.star.zone import first_rows, star_preview
 from tests.builders import failing, formatted, formatted_row, frame
 from tests.compare import rows_of
 
@@ -59,6 +59,11 @@ def test_the_preview_shows_the_smallest_row_of_each_table(star):
     assert preview["tabletime"]["month_name"] is None
 
 
+def test_the_preview_of_the_tables_has_the_columns_of_each_table(spark, sample_dir):
+    preview = {name: list(json.loads(row)) for name, row in star_preview(spark, sample_dir).collect()}
+    assert preview == {spec.name: spec.schema.fieldNames() for spec in STAR_TABLES}
+
+
 def test_a_new_export_replaces_the_old_one(spark, star, tmp_path):
     assert rows_of(export_dashboard(star, str(tmp_path)), "year_id", "rfd") == [(202, None), (2020, 80.0), (2021, None)]
     nothing = StarSchema.of(formatted(spark))
