@@ -20,8 +20,8 @@ from rentatlas.llm.workspace import Workspace
 # In UTF-32 a shingle is found by its offset, where UTF-8 would be walked from the start of the line each time.
 _CHARACTER_BYTES = 4
 
-# Shingles per exploded row. They share one lookup and one update of their line's signature.
-_SHINGLES_PER_ROW = 16
+# Shingles per exploded row, a power of two. They share one lookup and one update of their line's signature.
+_SHINGLES_PER_ROW = 32
 
 # With many more words, the generated join outgrows what the JVM will compile.
 _SKETCH_WORDS = 20
