@@ -22,6 +22,9 @@ _TILE = 2048
 # A sketch costs about as much as a comparison, so it pays only in buckets of at least this size.
 _WORTH_SKETCHING = 5
 
+# Texts that meet by chance do so in buckets of up to about this size.
+_SMALL_BUCKET = 32
+
 
 class Sketch(NamedTuple):
     """How to summarise ``(node, text)`` rows, and a condition that the summaries of linked texts always meet."""
@@ -36,6 +39,15 @@ def in_shared_buckets(postings: DataFrame) -> DataFrame:
     return join_summary(postings, shared, "bucket", "left_semi")
 
 
+def with_possible_partner(members: DataFrame, may_link: str) -> DataFrame:
+    """The members, less those of small buckets that cannot link with anyone there and so need no text."""
+    counted = join_summary(members, members.groupBy("bucket").count(), "bucket")
+    small = counted.where(F.col("count") <= _SMALL_BUCKET)
+    is_partner = F.expr(f"one.bucket = other.bucket AND one.node != other.node AND ({may_link})")
+    hopeful = small.alias("one").join(small.alias("other"), is_partner, "left_semi")
+    return hopeful.unionByName(counted.where(F.col("count") > _SMALL_BUCKET)).drop("count")
+
+
 @dataclass(frozen=True)
 class Buckets:
     """``members`` has ``(bucket, node, standing)``, the highest standing making a hub; ``texts`` has ``(node, text)``.

@@ -5,13 +5,14 @@ with equal sets become one class. Classes that share a signature, and whose size
 then compared on their real words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,12 @@ from rentatlas.llm.batches import (
     text_slices,
     text_udf,
 )
-from rentatlas.llm.buckets import Buckets, in_shared_buckets
+from rentatlas.llm.buckets import Buckets, in_shared_buckets, with_possible_partner
 from rentatlas.llm.corpus import join_summary, private_name, text_or_empty
 from rentatlas.llm.shingles import PrefixScheme, counter_of, exact_shingles, hashed_shingles
 from rentatlas.llm.workspace import Workspace
 
-_STRIPES = 64
+_STRIPES = 1024
 _STRIPE_SCHEMA = "stripe long, counts binary"
 _PROFILE_SCHEMA = "n_shingles long, digest binary, signatures array<struct<bucket: long, reach: long>>"
 
@@ -127,6 +128,7 @@ class JaccardJoin:
         )
         classes = workspace.save(classes.withColumn("node", F.monotonically_increasing_id()))
         members = workspace.save(in_shared_buckets(classes.select(F.inline("signatures"), "node", "standing", "size")))
+        members = workspace.save(with_possible_partner(members, self._may_link()))
 
         wanted = classes.join(members.select("node").distinct(), "node").select("node", "first").hint("shuffle_hash")
         texts = workspace.save(rows.join(wanted, _is_row("first")).groupBy("node").agg(F.first("text").alias("text")))
@@ -147,13 +149,14 @@ class JaccardJoin:
         stripes = rows.select("text").mapInArrow(count, _STRIPE_SCHEMA).repartition("stripe")
         totals = stripes.mapInArrow(_add_stripes, _STRIPE_SCHEMA).toArrow()
         counts = np.zeros((_STRIPES, stripe_length), np.uint32)
-        for stripe, packed in zip(totals["stripe"].to_pylist(), totals["counts"]):
-            counts[stripe] = np.frombuffer(packed.as_buffer(), np.uint32)
+        for stripe, values in _unpacked(totals):
+            counts[stripe] = values
 
         # Counts are kept relative to the lowest, so that sixteen bits serve a corpus of any size.
-        lowest, typical = int(counts.min()), int(np.median(counts))
+        lowest, typical = int(counts.min()), int(np.median(counts[:: _STRIPES // 16]))
         limits = self._rare_count, typical + 8 * (self._rare_count + int(typical**0.5))
-        relative = np.minimum(counts.ravel() - lowest, 2**16 - 1).astype(np.uint16)
+        counts -= lowest
+        relative = np.minimum(counts, 2**16 - 1, out=counts).astype(np.uint16).ravel()
         return PrefixScheme(relative, (limits[0] - lowest, limits[1] - lowest), self._threshold)
 
 
@@ -167,19 +170,26 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], length: int, stripe_lengt
         for rows in text_slices(batch["text"]):
             shingles = np.concatenate(list(hashed_shingles(batch["text"][rows], length)))
             np.add.at(counts, counter_of(shingles, len(counts)), np.uint32(1))
-    for stripe, values in enumerate(counts.reshape(_STRIPES, -1)):
-        if values.any():
-            yield pa.record_batch({"stripe": [stripe], "counts": [values.tobytes()]})
+    yield _packed(enumerate(counts.reshape(_STRIPES, -1)))
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
-        for stripe, packed in zip(batch["stripe"].to_pylist(), batch["counts"]):
-            totals[stripe] = totals.get(stripe, np.int64(0)) + np.frombuffer(packed.as_buffer(), np.uint32)
-    for stripe, values in totals.items():
-        saturated = np.minimum(values, 2**32 - 1).astype(np.uint32)
-        yield pa.record_batch({"stripe": [stripe], "counts": [saturated.tobytes()]})
+        for stripe, values in _unpacked(batch):
+            totals[stripe] = totals.get(stripe, np.int64(0)) + values
+    yield _packed((stripe, np.minimum(values, 2**32 - 1).astype(np.uint32)) for stripe, values in totals.items())
+
+
+def _packed(stripes: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    compressor = zstandard.ZstdCompressor(level=1)
+    rows = [{"stripe": stripe, "counts": compressor.compress(values)} for stripe, values in stripes if values.any()]
+    return pa.RecordBatch.from_pylist(rows, pa.schema({"stripe": pa.int64(), "counts": pa.binary()}))
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    for row in rows.to_pylist():
+        yield row["stripe"], np.frombuffer(zstandard.decompress(row["counts"]), np.uint32)
 
 
 def _profiles(texts: pa.Array, length: int, scheme: PrefixScheme) -> pa.Array:
