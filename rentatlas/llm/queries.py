@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict and its probability in each category of toxicity."""
     docs = read_table(spark, data_dir, "documents")
     chain = toxicity_chain(docs, data_dir)
-    return chain.apply(docs).select("doc_id", "is_toxic", *reversed(chain.score_columns))
+    return chain.apply(docs, "toxic").select("doc_id", "is_toxic", *reversed(chain.score_columns))
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:

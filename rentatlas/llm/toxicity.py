@@ -126,8 +126,8 @@ class ToxicityChain:
     def score_columns(self) -> list[str]:
         return [f"{category}_score" for category in self.weights]
 
-    def apply(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``<category>_score`` for each category, and ``is_toxic`` if any of them is over the threshold.
+    def apply(self, docs: DataFrame, *rejected: str, threshold: float = 0.5) -> DataFrame:
+        """Add each ``<category>_score``, and ``is_toxic`` if a ``rejected`` one, by default any, is over the threshold.
 
         Every row is scored on its own whole text, so repeated rows score alike and ids may be null. Null and empty
         texts score like any text without a known term.
@@ -135,7 +135,8 @@ class ToxicityChain:
         schema = ", ".join(f"`{name}` double" for name in self.score_columns)
         score = text_udf(docs.sparkSession, lambda texts: struct_array(**self.probabilities(texts)), schema)
         scored = with_fields(docs, score(text_or_empty()))
-        return scored.withColumn("is_toxic", F.array_max(F.array(*self.score_columns)) > threshold)
+        highest = F.array_max(F.array(*(f"{category}_score" for category in rejected or self.weights)))
+        return scored.withColumn("is_toxic", highest > threshold)
 
 
 def _telling_terms(uses: DataFrame, base_rates: np.ndarray, max_terms: int) -> DataFrame:
