@@ -18,7 +18,7 @@ from rentatlas.llm.workspace import Workspace
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity chain rejects. Null and empty texts stay; without any labels, all do."""
     renamed = Renamed(docs)
-    return renamed.restored(toxicity_chain(docs, sf_dir).apply(renamed.rows).where(~F.col("is_toxic")))
+    return renamed.restored(toxicity_chain(docs, sf_dir).apply(renamed.rows, "toxic").where(~F.col("is_toxic")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
