@@ -34,7 +34,8 @@ class Renamed:
 
     def __init__(self, docs: DataFrame):
         self._names = docs.columns
-        self.rows = docs.toDF(*(name if name in _INPUTS else f"extra_{at}" for at, name in enumerate(self._names)))
+        aliases = (name if name.lower() in _INPUTS else f"extra_{at}" for at, name in enumerate(self._names))
+        self.rows = docs.toDF(*aliases)
 
     def restored(self, rows: DataFrame, *results: str) -> DataFrame:
         """The documents' columns under their own names, followed by ``results`` in place of any namesakes."""

@@ -1,7 +1,7 @@
 """Union-find over a table of parent pointers, in Spark joins only.
 
-In each round every root that is linked to a smaller root hooks onto the smallest of them, and pointer jumping then
-compresses all paths (Shiloach and Vishkin, 1982). Rounds and jumps are both logarithmic in number. No step gathers
+In each pass every root that is linked to a smaller root hooks onto the smallest of them, and pointer jumping then
+compresses all paths (Shiloach and Vishkin, 1982). Passes and jumps are both logarithmic in number. No step gathers
 a component: the aggregates combine map-side, and adaptive execution splits the joins on a large component's root.
 """
 

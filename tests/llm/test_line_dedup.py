@@ -56,6 +56,18 @@ def test_it_equals_a_comparison_of_all_lines_without_running_python(spark, monke
     assert not any("Python" in step._jdf.queryExecution().optimizedPlan().toString() for step in [*plans, result])
 
 
+def test_large_groups_need_only_a_few_comparisons_per_line(spark, monkeypatch):
+    rng, compared = random.Random(20), []
+    original, passage = prose(rng, 80), prose(rng, 60)
+    near_copies = [original, original, *(edited(rng, original, 1) for _ in range(400))]
+    around_a_passage = [f"{passage} {prose(rng, 15)}" for _ in range(400)]
+    verified = buckets.Buckets._verified
+    monkeypatch.setattr(buckets.Buckets, "_verified", lambda *ins: compared.append(ins[1].count()) or verified(*ins))
+    kept = deduplicate_lines(documents(spark, near_copies + around_a_passage)).where("text != ''")
+    assert sorted(row.text for row in kept.collect()) == sorted([original, *around_a_passage])
+    assert sum(compared) < 4 * 800
+
+
 def test_null_ids_come_last_and_identical_rows_are_one_document(spark):
     docs = documents(spark, ["menu\nnull's own", "menu\nfive", "menu\nfive", "five\nsix"], [None, 5, 5, 6])
     expected = [(None, "null's own", 1), (5, "menu\nfive", 0), (5, "menu\nfive", 0), (6, "six", 1)]
