@@ -86,16 +86,13 @@ class ListingFormatter:
         return ListingFormatter(checkpointed(self.place_months))
 
     @cached_property
-    def _side(self) -> SideTable:
+    def totals(self) -> SideTable:
+        """The side that listings are joined to, computed and measured on first use."""
         return SideTable(self.place_months)
 
     def format(self, listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Rows of the formatted listing table, followed by the ``keep`` columns of either side of the join.
-
-        ``listings`` have their ``folder``, or in its place the ``year`` and ``month`` that were read from it.
-        """
-        dated = dated_listings(listings) if "folder" in listings.columns else listings
-        matched = self._side.join_to(dated, SPELLING_MONTH)
+        """Rows of the formatted listing table, followed by the ``keep`` columns of either side of the join."""
+        matched = self.totals.join_to(dated_listings(listings), SPELLING_MONTH)
         return with_canonical_place(matched).select(*schemas.FORMATTED_LISTINGS.fieldNames(), *keep)
 
 

@@ -161,12 +161,17 @@ class FeatureEncoder:
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of :meth:`encode` that joins: :func:`with_numeric_features` and each ``<feature>_index``."""
         rows = with_numeric_features(rows, self.floors)
-        for name, width in self.widths.items():
-            keyed = rows.select("*", F.lit(name).alias("feature"), F.col(name).alias("category"))
-            index = f"coalesce(category_index, {width}) AS {name}_index"
-            joined = self.indexes.join_to(keyed, ["feature", "category"], "left").selectExpr("*", index)
-            rows = joined.drop(*_INDEXES.fieldNames())
-        return rows
+        for name, indexes in self._indexes_by_feature.items():
+            rows = indexes.join_to(rows, [name], "left")
+        return rows.fillna({f"{name}_index": width for name, width in self.widths.items()}) if self.widths else rows
+
+    @cached_property
+    def _indexes_by_feature(self) -> dict[str, SideTable]:
+        category, index = F.col("category"), F.col("category_index")
+        return {
+            name: self.indexes.part(F.col("feature") == name, category.alias(name), index.alias(f"{name}_index"))
+            for name in self.widths
+        }
 
     @cached_property
     def vector_stages(self) -> PipelineModel:

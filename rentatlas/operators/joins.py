@@ -1,5 +1,6 @@
 """Equi-joins in which null matches null and a hot key cannot pile up in one task."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,12 @@ class SideTable:
         limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.is_broadcast = (size or 0) <= limit
 
+    def part(self, condition: Column, *columns: Column) -> "SideTable":
+        """Some rows and columns of this table. Being no larger, they need not be measured again."""
+        smaller = copy.copy(self)
+        smaller.frame = self.frame.where(condition).select(*columns)
+        return smaller
+
     def join_to(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """:func:`null_safe_join` with ``large`` on the left and this table on the right."""
         if self.is_broadcast:

@@ -100,8 +100,8 @@ class Refresh:
 
         def restate() -> None:
             if number > 1 and (new["income_lookup"] or new["rent_lookup"]):
-                months = incremental.distinct_months(incremental.loaded_listings(table), incremental.listing_month())
-                incremental.reformat_months(table, landing, months, f"{label}-restated")
+                loaded = incremental.loaded_listings(table)
+                incremental.rebuild(table, formatter, loaded, overwrite=True, label=f"{label}-restated")
             elif number > 1 and new["incidents"]:
                 incremental.restate_months(table, landing, self._reports(new["incidents"]), f"{label}-restated")
 

@@ -119,7 +119,12 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def dated_listings(listings: DataFrame) -> DataFrame:
-    """The listings of dated folders, each with the ``year`` and ``month`` of its own folder."""
+    """The listings of dated folders, each with the ``year`` and ``month`` of its own folder.
+
+    Listings that were dated earlier and have lost their ``folder`` since are returned as they are.
+    """
+    if "folder" not in listings.columns:
+        return listings
     folder = F.col("folder")
     return listings.where(is_dated(folder)).withColumns({"year": folder_year(folder), "month": folder_month(folder)})
 
