@@ -133,7 +133,7 @@ class JaccardJoin:
         wanted = classes.join(members.select("node").distinct(), "node").select("node", "first").hint("shuffle_hash")
         texts = workspace.save(rows.join(wanted, _is_row("first")).groupBy("node").agg(F.first("text").alias("text")))
         compare = partial(_compare, length=length, threshold=self._threshold)
-        is_linked = text_udf(self._spark, lambda ones, others: compare(ones, others), "boolean")
+        is_linked = text_udf(self._spark, compare, "boolean")
         return profiles, classes, Buckets(members, texts, is_linked, self._may_link())
 
     def _may_link(self) -> str:

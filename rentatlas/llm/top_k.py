@@ -5,7 +5,6 @@ walk, and Spark keeps the best of the partial results. No task holds more than o
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +40,8 @@ def top_k(
     sides = _usable(queries), _usable(candidates)
     blocks = {name: max(math.ceil(side.count() / block_rows), 1) for name, side in zip(_CELL, sides)}
     asking, offered = (_dealt(side, own, blocks).groupBy(*_CELL) for own, side in zip(_CELL, sides))
-    search = partial(_search_cell, k=k, exclude_self=exclude_self)
     found = asking.cogroup(offered).applyInArrow(
-        lambda left, right: search(left, right), "query_id long, vec_id long, score double"
+        lambda left, right: _search_cell(left, right, k, exclude_self), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
