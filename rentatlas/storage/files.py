@@ -56,7 +56,7 @@ def depth(spark: SparkSession, path: str) -> int:
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
