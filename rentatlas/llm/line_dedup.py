@@ -89,9 +89,13 @@ class LineSimilarity:
         return Sketch(summarise, f"abs(double(one.size) - other.size) {is_few} AND ({differing}) {is_few}")
 
     def is_linked(self, one: Column, other: Column) -> Column:
+        """The exact test. The lengths bound the union from above, which settles most links without building it."""
+        part, whole = self._share.as_integer_ratio()
+        positions = self._positions(one) + self._positions(other)
         one, other = self._shingles(one), self._shingles(other)
-        common, either = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
-        return common.cast("long") * self._share.denominator >= either.cast("long") * self._share.numerator
+        common = F.size(F.array_intersect(one, other)).cast("long")
+        either = F.size(F.array_union(one, other)).cast("long")
+        return (common * (whole + part) >= positions * part) | (common * whole >= either * part)
 
     @property
     def _share(self) -> Fraction:
@@ -106,6 +110,9 @@ class LineSimilarity:
         # The array of one binds the encoded line, which would otherwise be encoded anew for every shingle.
         return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
+    def _positions(self, line: Column) -> Column:
+        return F.greatest(F.length(line).cast("long") - self.shingle_length, F.lit(0)) + 1
+
     def _last_offset(self, wide: Column) -> Column:
         return F.greatest(F.length(wide) - _CHARACTER_BYTES * self.shingle_length, F.lit(0)) + 1
 
@@ -148,7 +155,9 @@ def _document_key() -> Column:
 def _occurrences(docs: DataFrame) -> DataFrame:
     keyed = docs.select(_document_key().alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").withColumn("node", F.xxhash64("line"))
+    # Trimming walks the whole line, and the first character spares nearly all lines that walk.
+    has_content = (F.ascii("line") > ord(" ")) | (F.btrim("line", F.lit(" \t\v\f\r")) != "")
+    return lines.where(has_content).withColumn("node", F.xxhash64("line"))
 
 
 def _suspects(occurrences: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:

@@ -74,6 +74,23 @@ def test_null_ids_come_last_and_identical_rows_are_one_document(spark):
     assert rows_of(deduplicate_lines(docs), "doc_id", "text", "n_removed_lines") == expected
 
 
+def test_indented_lines_are_compared_and_blank_ones_stay(spark):
+    docs = documents(spark, ["  indented\n \t\r\n\x01", "  indented\n \t\r\n\x01\nown"])
+    assert rows_of(deduplicate_lines(docs), "doc_id", "text")[1][1] == " \t\r\nown"
+
+
+def test_the_comparison_is_exact_also_where_a_line_repeats_its_own_shingles(spark):
+    rng = random.Random(21)
+    lines = [prose(rng, rng.randrange(10, 40)) * rng.choice([1, 1, 3]) for _ in range(200)]
+    pairs = [(line, edited(rng, line, rng.randrange(1, 5))) for line in lines]
+    pairs += [("-" * 10, "-" * 500), ("short", "short"), ("short", "shorn"), ("\U0001f3e0" * 7, "\U0001f3e0" * 9)]
+    rows = frame(spark, "number int, one string, other string", [(at, *pair) for at, pair in enumerate(pairs)])
+    judged = rows.withColumn("linked", LineSimilarity().is_linked(F.col("one"), F.col("other")))
+    expected = [5 * len(shingles(a) & shingles(b)) >= 4 * len(shingles(a) | shingles(b)) for a, b in pairs]
+    assert rows_of(judged, "number", "linked") == list(enumerate(expected))
+    assert 20 < sum(expected) < 180
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
 
