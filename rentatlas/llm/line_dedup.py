@@ -8,6 +8,7 @@ shingles are told apart by 64-bit hashes.
 import random
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,27 +46,27 @@ class LineSimilarity:
             raise ValueError("the threshold must lie in (0, 1], and the other settings must be positive")
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """``(node, copies, length, buckets)`` for ``(node, copies, line)``, with no shuffle if rows lie by node."""
-        stride = _CHARACTER_BYTES * _SHINGLES_PER_ROW
-        wide = lines.select("node", "copies", F.encode("line", "UTF-32").alias("wide"))
-        wide = wide.withColumn("last", self._last_offset(F.col("wide")))
-        rows = wide.withColumn("offset", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
-        width, names = _CHARACTER_BYTES * self.shingle_length, [f"h{index}" for index in range(_SHINGLES_PER_ROW)]
-        hashes = (
-            f"xxhash64(substring(wide, least(offset | {_CHARACTER_BYTES * index}, last), {width})) AS {name}"
-            for index, name in enumerate(names)
+        """``(node, copies, length, buckets)`` for ``(node, copies, line)``, with no shuffle if rows lie by node.
+
+        The minima of a line's opening are found first, and all later shingles are held against them. A new minimum
+        is then a rare event, which spares the processor most of its mispredicted branches.
+        """
+        orders, stride = self._orders(), _CHARACTER_BYTES * _SHINGLES_PER_ROW
+        opening = self._widened(lines, F.substring("line", 1, _SHINGLES_PER_ROW + self.shingle_length - 1))
+        opened = (
+            opening.withColumn("offset", F.lit(1))
+            .selectExpr("node", "copies", "line", *self._row_hashes())
+            .groupBy("node", "copies", "line")
+            .agg(*(F.expr(f"min(least({order})) AS {name}") for name, order in orders.items()))
         )
-
-        # Flipping fixed bits of a random hash reorders the shingles. Each row of a band leads with other bits.
-        masks = random.Random(self.seed)
-
-        def minimum(row: int) -> str:
-            shift, mask = 40 * row // self.band_rows, masks.getrandbits(64) - 2**63
-            return f"min(least({', '.join(f'shiftleft({name}, {shift}) ^ {mask}L' for name in names)}))"
-
-        keys = (f"xxhash64({band}, {', '.join(map(minimum, range(self.band_rows)))})" for band in range(self.bands))
+        first = F.when(F.col("last") > stride, 1 + stride).otherwise(1)
+        offsets = F.explode(F.sequence(first, "last", F.lit(stride)))
+        rest = self._widened(opened, F.col("line")).withColumn("offset", offsets)
+        minima = [f"min(least({name}, {order}))" for name, order in orders.items()]
+        bands = (minima[start : start + self.band_rows] for start in range(0, len(minima), self.band_rows))
+        keys = (f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands))
         return (
-            rows.selectExpr("node", "copies", "last", *hashes)
+            rest.selectExpr("node", "copies", "last", *orders, *self._row_hashes())
             .groupBy("node")
             .agg(F.max("copies"), F.max("last"), F.expr(f"array({', '.join(keys)})"))
             .toDF("node", "copies", "length", "buckets")
@@ -101,6 +102,29 @@ class LineSimilarity:
     def _share(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def _orders(self) -> dict[str, str]:
+        """For each value of the signature, a name and the SQL list of a row's hashes as it ranks them.
+
+        Flipping fixed bits of a random hash reorders the shingles. Each row of a band leads with other bits.
+        """
+        masks, orders = random.Random(self.seed), {}
+        for band, row in product(range(self.bands), range(self.band_rows)):
+            shift, mask = 40 * row // self.band_rows, masks.getrandbits(64) - 2**63
+            ranks = (f"shiftleft(h{index}, {shift}) ^ {mask}L" for index in range(_SHINGLES_PER_ROW))
+            orders[f"least_{band}_{row}"] = ", ".join(ranks)
+        return orders
+
+    def _widened(self, rows: DataFrame, text: Column) -> DataFrame:
+        return rows.withColumn("wide", F.encode(text, "UTF-32")).withColumn("last", self._last_offset(F.col("wide")))
+
+    def _row_hashes(self) -> list[str]:
+        """SQL for the hashes of the shingles from ``offset`` on. The last shingle fills the rest of its row."""
+        width = _CHARACTER_BYTES * self.shingle_length
+        return [
+            f"xxhash64(substring(wide, least(offset | {_CHARACTER_BYTES * index}, last), {width})) AS h{index}"
+            for index in range(_SHINGLES_PER_ROW)
+        ]
+
     def _shingles(self, line: Column) -> Column:
         def hashes(wide: Column) -> Column:
             offsets = F.sequence(F.lit(1), self._last_offset(wide), F.lit(_CHARACTER_BYTES))
