@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentatlas.frames import small_frame
 from rentatlas.models.dataset import LAST_TRAINING_YEAR, reusable_dataset
 from rentatlas.models.evaluation import model_metrics
-from rentatlas.models.regressors import LINEAR, RentModel, fit_model, standard_regressors
+from rentatlas.models.regressors import LINEAR, NothingToLearn, RentModel, fit_model, standard_regressors
 from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.operators.sampling import uniform_draw
 from rentatlas.schemas import DOUBLE, INT, LONG, TEXT, record
@@ -256,11 +256,14 @@ def price_model_refresh(
 ) -> DataFrame:
     """Deploy a model after the training years, review each later month, and undo the last promotion, if any.
 
-    Returns the log of decisions.
+    Returns the log of decisions, which is empty if the training years hold nothing to learn from.
     """
     dataset = reusable_dataset(spark, data_dir)
     registry = ModelRegistry(spark, scratch_folder(spark, "registry"), policy)
-    registry.deploy(dataset, last_training_year, 12)
+    try:
+        registry.deploy(dataset, last_training_year, 12)
+    except NothingToLearn:
+        return registry.log.read_or_empty().drop("model_path")
     registry.review(dataset)
     if registry.events()[-1].previous_version is not None:
         registry.roll_back()

@@ -92,15 +92,19 @@ def fair_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Save a linear model of the training years, load it back, and store its scores for the later rows.
 
-    ``prediction_before_save`` lets a reader confirm that the saved files reproduce the fitted model.
+    ``prediction_before_save`` lets a reader confirm that the saved files reproduce the fitted model. Without a
+    usable training row no model is saved, and every later row is stored as not scored.
     """
     train, later = past_and_future(reusable_dataset(spark, data_dir), last_training_year)
-    fitted = fit_model(train, standard_regressors()[LINEAR])
-    folder = scratch_folder(spark, "scoring")
+    folder, estimates = scratch_folder(spark, "scoring"), ("prediction", "prediction_before_save")
+    try:
+        fitted = fit_model(train, standard_regressors()[LINEAR])
+    except NothingToLearn:
+        unscored = {"scored": F.lit(False)} | dict.fromkeys(estimates, F.lit(None).cast("double"))
+        return stored(later.withColumns(unscored), f"{folder}/scores")
     path = fitted.save(f"{folder}/models", LINEAR)
     loaded, _ = run_together(spark, lambda: RentModel.load(spark, path), lambda: stored(train, f"{path}/train"))
 
-    estimates = ("prediction", "prediction_before_save")
     both = fitted.score(loaded.score(later, estimates[0]), estimates[1])
     of_usable_rows = (F.when(F.col("usable"), F.col(name)).alias(name) for name in estimates)
     return stored(both.select(*later.columns, F.col("usable").alias("scored"), *of_usable_rows), f"{folder}/scores")

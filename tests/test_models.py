@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rentatlas.functions.text import truncated_decimal
-from rentatlas.models import export, scoring, selection
+from rentatlas.models import export, registry, scoring, selection
 from rentatlas.models.baselines import baseline_price_metrics, model_metrics_history
 from rentatlas.models.dataset import reusable_dataset
 from rentatlas.models.drift import WATCHED_NUMBERS, feature_drift, input_drift
@@ -302,6 +302,32 @@ class TestSelection:
         assert {"size", "price_by_area"} <= {row.feature for row in ranking[:6]}
 
 
+class TestNothingToLearn:
+    @pytest.fixture(params=[[], [{"price": None, "year": 2020}]], ids=["no rows", "no prices"])
+    def unusable(self, spark, request):
+        return rows(spark, *request.param)
+
+    def test_cross_validation_tests_no_rows(self, unusable):
+        assert rows_of(selection.cross_validate(unusable), "test_rows", "rmse") == [(0, None)] * 12
+
+    def test_no_forest_is_chosen_or_saved(self, unusable, tmp_path):
+        grid = selection.tune_forest(unusable, str(tmp_path))
+        assert rows_of(grid, "validation_rmse", "chosen") == [(None, False)] * 4
+        assert not any(tmp_path.iterdir())
+
+    def test_no_input_matters(self, unusable):
+        ranking = rows_of(selection.forest_importances(unusable), "feature", "importance", "importance_rank")
+        assert [row[1:] for row in ranking] == [(0.0, rank) for rank in range(1, 17)]
+
+    def test_later_rows_alone_are_neither_scored_nor_reviewed(self, spark, monkeypatch):
+        later = rows(spark, {"year": 2021}, {"year": 2022})
+        for module in (scoring, registry):
+            monkeypatch.setattr(module, "reusable_dataset", lambda *_: later)
+        scores = scoring.saved_model_scoring(spark, "unused")
+        assert rows_of(scores, "year", "scored", "prediction") == [(2021, False, None), (2022, False, None)]
+        assert selection.backtest(later).isEmpty() and registry.price_model_refresh(spark, "unused").isEmpty()
+
+
 def test_the_metrics_history_holds_each_run_once_in_order(spark, sample_dir):
     history = model_metrics_history(spark, sample_dir)
     assert [run for _, run in rows_of(history, "timestamp_column", "run_no")] == [1, 1, 2, 2]
