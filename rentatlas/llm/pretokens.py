@@ -40,8 +40,9 @@ class Memo:
 class PiecewiseEncoder:
     """Token ids of whole texts, put together from those of their distinct pieces.
 
-    ``spec`` is the content of a ``tokenizer.json``. Texts are cut before a space that leads a word, and between a
-    letter and a sentence mark. A tokenizer that is not known to split there by itself is given whole texts.
+    ``spec`` is the content of a ``tokenizer.json``. Texts are cut before a space that leads a word, around a line
+    break that does, and between a letter and a sign or digit. A tokenizer that is not known to split there by itself
+    is given whole texts.
     """
 
     def __init__(self, spec: dict):
@@ -49,28 +50,37 @@ class PiecewiseEncoder:
         added = [token["content"].encode() for token in spec["added_tokens"]]
         self._leads_word = ~_byte_set(bytes(range(33)) + _WIDE_SPACE_LEADS + bytes(token[0] for token in added))
         self._may_cut = _splits_at_words(spec) and not any(set(token) & set(b" .,;:!?\n") for token in added)
+        self._signs = _SIGNS & ~_byte_set(b"".join(added))
 
     def encode(self, texts: pa.Array, encode_pieces: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
         """``encode_pieces`` gives the ids of each piece as native 32-bit integers."""
         data, bounds = utf8_bytes(texts)
-        is_start = np.zeros(len(data), bool)
-        if self._may_cut and len(data):
-            is_start[:-1] = (data[:-1] == ord(" ")) & self._leads_word[data[1:]]
-            is_start[bounds[1:] - 1] = False
-            marks = np.flatnonzero(_SENTENCE_MARKS[data])
-            is_start[marks] = _LETTERS[data[marks - 1]]
+        is_start = self._cuts(data, bounds) if self._may_cut and len(data) else np.zeros(len(data), bool)
         pieces = Words.cut(data, bounds, is_start)
         packed = self._memo.look_up(pieces.vocabulary, encode_pieces)
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         in_order = list_array(np.frombuffer(b"".join(packed), np.int32), bounds_of(lengths)).take(pieces.codes)
         return list_array(in_order.values, in_order.offsets.to_numpy()[pieces.bounds])
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(((data | 32) - np.uint8(ord("a")) >= 26) & (data < 128))
+        before, here, after = (data.take(places + step, mode="clip") for step in (-1, 0, 1))
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[bounds] = True
+        leads = self._leads_word[after] & ~is_start[places + 1]
+        is_sign, is_break = self._signs[here], here == ord("\n")
+        opens = ((is_sign | is_break) & _LETTERS[before]) | (leads & (is_break | (here == ord(" "))))
+        # An apostrophe may belong to the letters after it.
+        closes = (is_sign & (here != ord("'")) & _LETTERS[after]) | (leads & is_break)
+        is_start[places.compress(opens)] = is_start[places.compress(closes) + 1] = True
+        return is_start[:-1]
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_SENTENCE_MARKS = _byte_set(b".,;:!?\n")
+_SIGNS = _byte_set((string.punctuation + string.digits).encode())
 _LETTERS = _byte_set(string.ascii_letters.encode())
 
 

@@ -10,6 +10,7 @@ go to any store that it can reach, and a task that is run again leaves no half-w
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -36,6 +37,10 @@ _SHARD_SCHEMA = (
 _PART_SCHEMA = "part int, part_start long"
 _PIECES_PER_CALL = 2_000
 
+# Byte-level splitting leaves such a piece whole, and changes nothing in it but the spelling of its space.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_BYTE_LEVEL_SPACE = "\u0120"
+
 
 def write_token_shards(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, *, shard_tokens: int = 2**21
@@ -151,7 +156,13 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._pieces = PiecewiseEncoder(json.loads(self._tokenizer.to_str()))
+        spec = json.loads(self._tokenizer.to_str())
+        self._pieces = PiecewiseEncoder(spec)
+        self._keeps_plain_words = (
+            spec["normalizer"] is None
+            and (spec["pre_tokenizer"] or {}).items() >= {"type": "ByteLevel", "add_prefix_space": False}.items()
+            and not any(re.fullmatch("[ A-Za-z]*", token["content"]) for token in spec["added_tokens"])
+        )
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         ids = self._pieces.encode(texts, self._encode_pieces)
@@ -159,6 +170,17 @@ class _LibraryEncoder:
         return list_array(np.insert(ids.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Plain words go straight to the tokenizer's model; preparing one would cost twice as much as merging it."""
+        words = list(map(_PLAIN_WORD.fullmatch, pieces)) if self._keeps_plain_words else [None] * len(pieces)
+        others = self._encode_texts([piece for piece, word in zip(pieces, words) if not word])
+        tokenize = self._tokenizer.model.tokenize
+        for piece, word in zip(pieces, words):
+            if word:
+                yield array("i", [token.id for token in tokenize(piece.replace(" ", _BYTE_LEVEL_SPACE))]).tobytes()
+            else:
+                yield next(others)
+
+    def _encode_texts(self, pieces: list[str]) -> Iterator[bytes]:
         # Spark has already given every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for start in range(0, len(pieces), _PIECES_PER_CALL):

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer, models, normalizers
 
 from rentatlas.llm import batches, bpe, queries
 from rentatlas.llm.corpus import tokenizer_path
-from rentatlas.llm.pretokens import Memo
+from rentatlas.llm.pretokens import Memo, PiecewiseEncoder
 from rentatlas.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from rentatlas.llm.token_counts import ForwardTrie, UnigramModel, count_tokens, token_totals
-from rentatlas.llm.token_shards import write_token_shards
+from rentatlas.llm.token_shards import _LibraryEncoder, write_token_shards
 from rentatlas.llm.wavelet import WaveletMatrix
 from tests.builders import frame
 from tests.compare import rows_of
@@ -61,6 +61,23 @@ def test_the_memo_forgets_when_full_and_stays_right():
     assert asked == list("abcdea")
 
 
+def test_a_word_is_encoded_once_whatever_signs_surround_it():
+    encoder, asked = PiecewiseEncoder(json.loads(library(BYTE_TOKENIZER).to_str())), []
+    texts = pa.array(["word%%%", "word$$$", "(word)", "word.\nword"])
+    encoder.encode(texts, lambda new: asked.extend(new) or [b""] * len(new))
+    assert sorted(asked) == ["\n", "$$$", "%%%", "(", ")", ".", "word"]
+
+
+@pytest.mark.parametrize("file_name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_ids_put_together_from_pieces_are_those_of_whole_texts(file_name):
+    rng, fragments = random.Random(1), [*FRAGMENTS, *"%(-_=|>sKe\r\x1c\x85\u0338", " word", "42", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(20_000)]
+    expected = [library_ids(file_name, text) for text in texts]
+    stored = _LibraryEncoder(tokenizer_path(file_name)).encode(pa.array(texts), 2)
+    assert stored.to_pylist() == [[*ids, 2] for ids in expected]
+    assert codec(file_name).encode(pa.array(texts)).to_pylist() == expected
+
+
 class TestBpe:
     @pytest.mark.parametrize("file_name", [WORD_TOKENIZER, BYTE_TOKENIZER])
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
