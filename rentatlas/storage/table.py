@@ -21,10 +21,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentatlas.concurrency import session_setting
 from rentatlas.frames import small_frame
 from rentatlas.storage import files
 from rentatlas.storage.versions import APPEND, FULL, LABEL, PARTITIONS, History, Version, data_files, data_folders
 
+# With one open file, a task must first sort all its rows by partition, at many times their size as Parquet. With
+# several it passes them straight on, and sorts only what is left once it has met this many partitions.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = "48"
+
 
 class _OwnWrite(NamedTuple):
     columns: set[str]
@@ -171,13 +177,14 @@ class StoredTable:
         if version.number > 1:
             history.save(version)
         remove = files.claim(self.spark, f"{self.path}/{version.folder}")
-        (
-            rows.select(*columns)
-            .to(self.schema)
-            .write.partitionBy(*self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{version.folder}")
-        )
+        with session_setting(self.spark, _OPEN_FILES_SETTING, self.spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES)):
+            (
+                rows.select(*columns)
+                .to(self.schema)
+                .write.partitionBy(*self.partition_by)
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                .parquet(f"{self.path}/{version.folder}")
+            )
         _own_writes[self.path][version.folder] = _OwnWrite(set(columns), remove)
         if kind == PARTITIONS:
             # Working out what was replaced takes listings, which readers need not repeat.

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from rentatlas.concurrency import in_parallel, session_setting
 from rentatlas.operators.constraints import ForeignKey, TableSpec
@@ -40,6 +41,20 @@ class TestStoredTable:
         table.write(rows())
         assert table.exists() and table.read().collect() == []
 
+    def test_rows_are_not_sorted_on_their_way_into_partitions(self, spark, table, rows, monkeypatch):
+        write, plans = DataFrameWriter.parquet, []
+
+        def write_and_plan_another(writer, path):
+            write(writer, path)
+            spark.read.parquet(path).createOrReplaceTempView("written")
+            plans.append(spark.sql("EXPLAIN INSERT INTO written SELECT string(id), int(id) FROM range(9)").first()[0])
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_and_plan_another)
+        values = [(name, month) for name in "ab" for month in range(60)]
+        table.write(rows(*values).coalesce(1))
+        assert "InsertIntoHadoopFsRelationCommand" in plans[0] and "Sort [" not in plans[0]
+        assert sorted(rows_of(table.read())) == values
+
     def test_overwriting_must_be_asked_for(self, table, rows):
         table.write(rows(("old", 1)))
         with pytest.raises(FileExistsError):
