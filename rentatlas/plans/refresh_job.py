@@ -103,7 +103,8 @@ class Refresh:
                 loaded = incremental.loaded_listings(table)
                 incremental.rebuild(table, formatter, loaded, overwrite=True, label=f"{label}-restated")
             elif number > 1 and new["incidents"]:
-                incremental.restate_months(table, landing, self._reports(new["incidents"]), f"{label}-restated")
+                late_reports = self._reports(new["incidents"])
+                incremental.restate_months(table, landing, late_reports, f"{label}-restated", formatter)
 
         def update_listings() -> None:
             for step in (restate, add_listings) if incidents_first else (add_listings, restate):

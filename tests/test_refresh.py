@@ -2,6 +2,7 @@
 
 import pytest
 
+from rentatlas.formatted import reconcile
 from rentatlas.formatted.zone import FormattedView
 from rentatlas.plans import refresh_job
 from rentatlas.plans.format_job import skipped_folders_table
@@ -49,3 +50,17 @@ def test_stopped_and_repeated_refreshes_end_as_a_rebuild_would(spark, tmp_path,
     assert_same_rows(job.star.rejects.read(), star.rejects())
     assert rows_of(job.skipped_files.read()) == [("listings/2020_09_03_portal/_temporary/a.parquet", "unfinished")]
     assert rows_of(skipped_folders_table(spark, f"{output}/formatted").read()) == [("_retry", 1)]
+
+
+def test_a_refresh_with_both_feeds_totals_the_reports_once(spark, tmp_path, monkeypatch):
+    root, total, totalled = tmp_path / "landing", reconcile.place_months, []
+    job = Refresh(spark, str(root), f"{tmp_path}/formatted", f"{tmp_path}/star")
+    monkeypatch.setattr(reconcile, "place_months", lambda *inputs: totalled.append(inputs) or total(*inputs))
+    land_lookups(root)
+    land_documents(root / "income/all.json", {"neigh_name ": "birch", "info": [{"year": 2016, "RFD": 70}]})
+    for number in (1, 2):
+        land_listings(root / f"listings/2020_08_06_portal/{number}.parquet", listing())
+        land_reports(root / f"incidents/{number}.csv", report(n_incidents="2"))
+        job.run()
+        assert len(totalled) == number
+    assert rows_of(job.formatted.listings, "incidents") == [(4,), (4,)]
