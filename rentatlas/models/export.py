@@ -23,7 +23,7 @@ from rentatlas.models.regressors import (
     DECISION_TREE,
     LINEAR,
     RANDOM_FOREST,
-    cached_vectors,
+    learner,
     standard_regressors,
     time_stamp,
 )
@@ -62,12 +62,14 @@ def export_models(dataset: DataFrame, folder: str, seed: int = DEFAULT_SEED) ->
     rows, *known = train.agg(*map(F.count, ["*", *CATEGORICAL_FEATURES])).first()
     if not rows:
         return Export(sets, {})
-    encoding = _encoding([name for name, values in zip(CATEGORICAL_FEATURES, known) if values]).fit(train)
+    categorical = [name for name, values in zip(CATEGORICAL_FEATURES, known) if values]
+    encoding = _encoding(categorical).fit(train)
+    widths = dict(zip(categorical, map(len, encoding.stages[1].labelsArray))) if categorical else {}
     paths = {name: f"{folder}/{name}_{stamp}" for name in regressors}
-    with cached_vectors(train, rows, encoding) as vectors:
+    with learner(train, rows, encoding, widths, NUMERIC_FEATURES) as ready:
 
         def fit_and_save(name: str) -> None:
-            PipelineModel([*encoding.stages, regressors[name].fit(vectors)]).save(paths[name])
+            PipelineModel([*encoding.stages, ready.fit(regressors[name])]).save(paths[name])
 
         in_parallel(spark, fit_and_save, regressors)
     return Export(sets, paths)

@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 from rentatlas.models import trees
+from rentatlas.models.export import export_models
 from rentatlas.models.regressors import DENSE_BINS_SETTING, RentModel, fit_model, random_forest, training_set
 from rentatlas.schemas import MODEL_DATASET
 from tests.builders import dataset_row, frame, settings
@@ -85,3 +87,15 @@ def test_one_row_without_categories_gives_its_own_rent(spark, prepared):
     unnamed = dict.fromkeys(["district", "neighborhood", "property_type", "status"])
     single = frame(spark, MODEL_DATASET, [dataset_row(price=700.0, **unnamed)])
     assert fit_model(single, GBTRegressor(labelCol="price", maxIter=2)).score(single).first().prediction == 700
+
+
+def test_trees_from_binned_rows_are_exported_as_plain_pipelines(market, prepared, tmp_path, monkeypatch):
+    for kind in trees.TREE_MODELS:
+        monkeypatch.setattr(kind, "fit", None)
+    exported = export_models(market, str(tmp_path))
+    assert len(exported.model_paths) == 4
+    for model in map(PipelineModel.load, exported.model_paths.values()):
+        assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in model.stages)
+        tested = model.transform(exported.sets.where("split = 'test'"))
+        prices, estimated = np.array(tested.select("price", "prediction").collect()).T
+        assert np.mean((prices - estimated) ** 2) < 0.3 * prices.var()
