@@ -99,12 +99,15 @@ class ListingScores:
 
     def _append(self, batch: DataFrame, label: str) -> None:
         is_scored = F.col("prediction").isNotNull()
-        batch.persist()
+        # Only quarantined rows need their features, which would otherwise make up most of the cache.
+        features = F.when(~is_scored, F.struct(*MODEL_DATASET.fieldNames())).alias("features")
+        batch = batch.select(*self.table.schema.fieldNames(), features).persist()
+        set_aside = batch.where(~is_scored).select(*self._SIGHTING.fieldNames(), "features.*")
         try:
             run_together(
                 batch.sparkSession,
                 lambda: self.table.append(batch.where(is_scored), label),
-                lambda: self.quarantine.append(batch.where(~is_scored), label),
+                lambda: self.quarantine.append(set_aside, label),
             )
         finally:
             batch.unpersist()

@@ -136,6 +136,19 @@ def test_streamed_scores_equal_batch_scores_and_incomplete_listings_are_quaranti
     assert rows_of(job.quarantine.read(), "property_code") == [(2,)]
 
 
+def test_a_batch_keeps_features_only_for_its_quarantined_listings(spark, feed, tmp_path, monkeypatch):
+    past = [listing(size=40.0), listing(size=60.0)]
+    view = FormattedView(landing(spark, past, [report()], [income_doc(1, "alder", (2016, 1000, 80.0))]))
+    model_path = train_on_past(view, DECISION_TREE, f"{tmp_path}/models", 2020)
+    job, cached = ListingScores(spark, feed.output, model_path, view.formatter, view.income), []
+    monkeypatch.setattr(type(view.income), "persist", lambda batch: cached.extend(batch.collect()) or batch)
+    feed.listings("2020_08_06_portal", listing(status="complete"), listing(status="no size", size=None))
+    catch_up(lambda: job.start(feed.files.listing_stream(), feed.run))
+    assert len(cached) == 2 and "complete" not in str(cached)
+    set_aside = job.quarantine.read()
+    assert_same_rows(set_aside, job.score(feed.files.listings).where("status = 'no size'").select(set_aside.columns))
+
+
 def test_late_reports_revise_their_month(spark, feed):
     lookup = landing(spark, income_lookup=[("A", "alder", "x"), ("A", "alder", "x"), ("A", None, "x")]).income_lookup
     job = IncidentTotals(spark, feed.output, lookup)
