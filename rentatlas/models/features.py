@@ -181,12 +181,7 @@ class FeatureEncoder:
     @cached_property
     def vector_stages(self) -> PipelineModel:
         """The rest of :meth:`encode`, which keeps partitions and order. Fitting it reads no data."""
-        declared = (
-            F.lit(0).alias(f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
-            for name, width in self.widths.items()
-        )
-        stages = assembling_stages(list(self.widths), self.number_columns)
-        return Pipeline(stages=stages).fit(self.spark.range(0).select(*declared))
+        return vector_assembly(self.spark, self.widths, self.number_columns)
 
     def non_zero_entries(self, prepared: DataFrame, *keep: str) -> DataFrame:
         """The vector of :meth:`encode` as its ``width`` and the ``slots`` and ``entries`` that are not zero."""
@@ -211,6 +206,15 @@ def assembling_stages(categorical: Sequence[str], numbers: Sequence[str]) -> lis
     return [OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True), assembler] if blocks else [assembler]
 
 
+def vector_assembly(spark: SparkSession, widths: Mapping[str, int], numbers: Sequence[str]) -> PipelineModel:
+    """:func:`assembling_stages` fitted to blocks of these ``widths``."""
+    declared = (
+        F.lit(0).alias(f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+        for name, width in widths.items()
+    )
+    return Pipeline(stages=assembling_stages(list(widths), numbers)).fit(spark.range(0).select(*declared))
+
+
 def floor_imputation(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """The modelling dataset with floors filled from the training years, and whether each row is usable."""
     dataset = reusable_dataset(spark, data_dir)

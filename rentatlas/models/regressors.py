@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from rentatlas.concurrency import in_parallel, run_together
 from rentatlas.models.dataset import LABEL
-from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable
+from rentatlas.models.features import NUMERIC_FEATURES, FeatureEncoder, has_values, is_usable, vector_assembly
+from rentatlas.models.least_squares import WEIGHT, condensed
 from rentatlas.models.split import DEFAULT_SEED
 from rentatlas.models.trees import BinnedRows, binned_rows, can_grow
 from rentatlas.schemas import MODEL_DATASET
 from rentatlas.storage import files
+from rentatlas.storage.scratch import materialized
 
 # The names under which the models appear in the published result tables.
 RANDOM_FOREST = "regression_random_forest"
@@ -123,10 +125,28 @@ class Learner:
     """Fits regressors to one set of encoded rows. See :func:`learner`."""
 
     vectors: DataFrame
-    binned: BinnedRows | None = None
 
     def fit(self, regressor: Estimator) -> Model:
-        return self.binned.fit(regressor) if self.binned and can_grow(regressor) else regressor.fit(self.vectors)
+        return regressor.fit(self.vectors)
+
+
+@dataclass(frozen=True)
+class CompactLearner(Learner):
+    """For many rows: trees learn from their bins and least squares from their stand-ins, without a vector per row."""
+
+    binned: BinnedRows
+    stand_ins: DataFrame
+    assembly: Transformer
+
+    def fit(self, regressor: Estimator) -> Model:
+        if can_grow(regressor):
+            return self.binned.fit(regressor)
+        if not _is_least_squares(regressor):
+            return super().fit(regressor)
+        weighted = self.assembly.transform(materialized(self.stand_ins, "stand-ins"))
+        model = regressor.copy().setWeightCol(WEIGHT).fit(weighted)
+        model.clear(model.weightCol)
+        return model
 
 
 @dataclass(frozen=True)
@@ -171,8 +191,10 @@ def learner(
             yield Learner(vectors)
     else:
         encoded = stages.transform(usable)
+        few = condensed(encoded, [f"{name}_index" for name in widths], [*numbers, LABEL])
+        assembly = vector_assembly(usable.sparkSession, widths, numbers)
         with binned_rows(encoded, rows, widths, numbers, _row_hash()) as binned:
-            yield Learner(encoded.select("features", LABEL), binned)
+            yield CompactLearner(encoded.select("features", LABEL), binned, few, assembly)
 
 
 @contextmanager
@@ -204,6 +226,15 @@ def fit_model(train: DataFrame, regressor: Estimator, numeric: Sequence[str] = N
         return prepared.fit(regressor)
 
 
+def _is_least_squares(regressor: Estimator) -> bool:
+    plain = {"featuresCol": "features", "labelCol": LABEL, "loss": "squaredError", "regParam": 0.0}
+    return (
+        type(regressor) is LinearRegression
+        and not regressor.isSet(regressor.weightCol)
+        and all(regressor.getOrDefault(name) == value for name, value in plain.items())
+    )
+
+
 def _row_hash() -> Column:
     return F.xxhash64(*MODEL_DATASET.fieldNames())
 

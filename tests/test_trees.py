@@ -3,11 +3,19 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 
-from rentatlas.models import trees
+from rentatlas.models import least_squares, trees
 from rentatlas.models.export import export_models
-from rentatlas.models.regressors import DENSE_BINS_SETTING, RentModel, fit_model, random_forest, training_set
+from rentatlas.models.regressors import (
+    DENSE_BINS_SETTING,
+    LINEAR,
+    RentModel,
+    fit_model,
+    random_forest,
+    standard_regressors,
+    training_set,
+)
 from rentatlas.schemas import MODEL_DATASET
 from tests.builders import dataset_row, frame, settings
 from tests.compare import assert_same_rows
@@ -99,3 +107,36 @@ def test_trees_from_binned_rows_are_exported_as_plain_pipelines(market, prepared
         tested = model.transform(exported.sets.where("split = 'test'"))
         prices, estimated = np.array(tested.select("price", "prediction").collect()).T
         assert np.mean((prices - estimated) ** 2) < 0.3 * prices.var()
+
+
+def test_least_squares_needs_few_vectors_for_the_model_of_all_rows(spark, monkeypatch):
+    rng, listings, fit, fitted_rows = random.Random(5), [], LinearRegression.fit, []
+    for _ in range(ROWS):
+        place, size, rooms = rng.randrange(6), rng.uniform(30, 130), rng.randrange(1, 6)
+        names = {"neighborhood": f"place {place}" if place else None, "status": rng.choice(["good", "renew", None])}
+        listings.append(dataset_row(size=size, rooms=rooms, price=size * (9 + place) + rng.gauss(0, 50), **names))
+    train = frame(spark, MODEL_DATASET, listings).coalesce(2)
+    regressor = standard_regressors()[LINEAR]
+    with settings(spark, {DENSE_BINS_SETTING: "0"}), training_set(train) as ready:
+        expected = regressor.fit(ready.vectors)
+        monkeypatch.setattr(LinearRegression, "fit", lambda *ins: fitted_rows.append(ins[1].count()) or fit(*ins))
+        model = ready.fit(regressor).regressor
+        assert estimates(model, ready.vectors) == pytest.approx(estimates(expected, ready.vectors), rel=1e-6)
+    assert len(fitted_rows) == 1 and fitted_rows[0] < 100
+    assert not model.isSet(model.weightCol) and not regressor.isSet(regressor.weightCol)
+
+
+@pytest.mark.parametrize("categories", [1, 7, 500])
+def test_stand_ins_keep_the_sums_and_products_of_all_rows(spark, monkeypatch, categories):
+    def moments(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        design = np.hstack([np.eye(categories)[rows[:, 0].astype(int)], rows[:, 1:]])
+        return design.T * weights @ design
+
+    rng = random.Random(6)
+    rows = [(number % categories, rng.gauss(80, 20), 2020.0, rng.expovariate(1e-3)) for number in range(1_001)]
+    monkeypatch.setattr(least_squares, "_ROWS_AT_ONCE", 200)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        given = frame(spark, "place int, size double, year double, price double", rows).coalesce(1)
+        few = np.array(least_squares.condensed(given, ["place"], ["size", "year", "price"]).collect())
+    np.testing.assert_allclose(moments(few[:, :-1], few[:, -1]), moments(np.array(rows), np.ones(len(rows))), 1e-11)
+    assert set(few[:, 2]) == {2020.0}
