@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each row's cells, the value to learn for it, and its hash.
+# The rows' cells, input by input; the value to learn for each row; and each row's hash.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 Route = int | tuple | None
 
@@ -29,9 +29,9 @@ def packed(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], kind:
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         *inputs, labels, hashes = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        cells, first = np.empty((len(labels), len(edges)), kind), 0
+        cells, first = np.empty((len(edges), len(labels)), kind), 0
         for index, (values, between) in enumerate(zip(inputs, edges, strict=True)):
-            cells[:, index] = first + np.searchsorted(between, values)
+            cells[index] = first + np.searchsorted(between, values)
             first += len(between) + 1
         return pa.record_batch({"cells": [cells.tobytes()], "labels": [labels.tobytes()], "hashes": [hashes.tobytes()]})
 
@@ -48,25 +48,34 @@ def packed(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], kind:
 
 def unpacked(row: Sequence[bytes], kind: np.dtype) -> Block:
     cells, labels, hashes = map(np.frombuffer, row, (kind, np.float64, np.uint64))
-    return cells.reshape(len(labels), -1), labels, hashes
+    return cells.reshape(-1, len(labels)), labels, hashes
 
 
 def totals(blocks: Iterable[Block], trees: Sequence[tuple], nodes: int, width: int) -> Iterator[np.ndarray]:
     """The count, sum and sum of squares per node and cell. A tree is a route and the key of its resample, if any."""
-    sums = np.zeros((nodes, 3, width))
+    counts, sums = np.zeros((nodes, width)), np.zeros((nodes, width), complex)
     poisson = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
     copies_by_draw = np.searchsorted(poisson, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
     for cells, labels, hashes in blocks:
         for route, key in trees:
-            copies = None if key is None else copies_by_draw[(hashes * key) >> np.uint64(64 - _DRAW_BITS)]
+            copies = None if key is None else copies_by_draw.take(_draws(hashes, key))
             drawn = np.arange(len(labels)) if key is None else np.flatnonzero(copies > 0)
-            for node, rows in _arrivals(route, cells, drawn):
-                hit, values = cells.take(rows, axis=0).ravel().astype(np.intp), labels[rows].repeat(cells.shape[1])
-                weights = None if key is None else copies[rows].astype(float).repeat(cells.shape[1])
-                weighted = values if key is None else weights * values
-                for total, amounts in zip(sums[node], (weights, weighted, weighted * values)):
-                    total += np.bincount(hit, amounts, width)
-    yield sums
+            arrivals = dict(_arrivals(route, cells, drawn))
+            if not arrivals:
+                continue
+            rows, size = np.concatenate(list(arrivals.values())), len(arrivals) * width
+            firsts = np.arange(0, size, width).repeat([len(part) for part in arrivals.values()])
+            weights = 1.0 if key is None else copies.take(rows).astype(float)
+            powers = _powers(labels.take(rows), weights)
+            counted, summed = np.zeros(size), np.zeros(size, complex)
+            for of_input in cells:
+                hit = firsts + of_input.take(rows)
+                np.add.at(counted, hit, weights)
+                np.add.at(summed, hit, powers)
+            for node, own_counts, own_sums in zip(arrivals, counted.reshape(-1, width), summed.reshape(-1, width)):
+                counts[node] += own_counts
+                sums[node] += own_sums
+    yield np.stack([counts, sums.real, sums.imag], axis=1)
 
 
 def residuals(block: Block, trees: Sequence[tuple[Route, Sequence[float]]], scale: float) -> Block:
@@ -78,12 +87,24 @@ def residuals(block: Block, trees: Sequence[tuple[Route, Sequence[float]]], scal
     return cells, remainder, None
 
 
+def _draws(hashes: np.ndarray, key: np.uint64) -> np.ndarray:
+    return ((hashes * key) >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
+
+
+def _powers(values: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+    """Each weighted value and square as the parts of a complex number, so that one addition totals both."""
+    powers = np.empty(len(values), complex)
+    powers.real = weights * values
+    powers.imag = powers.real * values
+    return powers
+
+
 def _arrivals(route: Route, cells: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     if isinstance(route, int):
         yield route, rows
     elif len(rows):
         index, low, high, left, right = route
-        own = cells[:, index][rows]
+        own = cells[index].take(rows)
         goes_right = (own >= low) & (own <= high)
         for branch, is_taken in ((left, ~goes_right), (right, goes_right)):
             if branch is not None:

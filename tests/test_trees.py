@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 
-from rentatlas.models import least_squares, trees
+from rentatlas.models import histograms, least_squares, trees
 from rentatlas.models.export import export_models
 from rentatlas.models.regressors import (
     DENSE_BINS_SETTING,
@@ -140,3 +140,13 @@ def test_stand_ins_keep_the_sums_and_products_of_all_rows(spark, monkeypatch, ca
         few = np.array(least_squares.condensed(given, ["place"], ["size", "year", "price"]).collect())
     np.testing.assert_allclose(moments(few[:, :-1], few[:, -1]), moments(np.array(rows), np.ones(len(rows))), 1e-11)
     assert set(few[:, 2]) == {2020.0}
+
+
+def test_totals_are_taken_input_by_input_and_keep_their_sum_when_a_square_overflows():
+    cells, labels = np.array([[0, 1, 1, 0, 1], [2, 2, 3, 4, 4]], np.uint8), np.array([1.0, 2.0, 3.0, 1e200, 5.0])
+    by_first_input, to_no_row = (0, 1, 1, 1, 0), (0, 0, 1, (1, 3, 4, 2, None), None)
+    with np.errstate(over="ignore"):
+        (found,) = histograms.totals([(cells, labels, None)] * 2, [(by_first_input, None), (to_no_row, None)], 3, 5)
+    assert found[0].tolist() == [[0, 6, 2, 2, 2], [0, 20, 4, 6, 10], [0, 76, 8, 18, 50]]
+    assert found[1].tolist() == [[4, 0, 2, 0, 2], [2e200, 0, 2, 0, 2e200], [np.inf, 0, 2, 0, np.inf]]
+    assert not found[2].any()
