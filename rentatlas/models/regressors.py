@@ -129,6 +129,9 @@ class Learner:
     def fit(self, regressor: Estimator) -> Model:
         return regressor.fit(self.vectors)
 
+    def fit_all(self, regressors: Sequence[Estimator]) -> list[Model]:
+        return in_parallel(self.vectors.sparkSession, self.fit, regressors)
+
 
 @dataclass(frozen=True)
 class CompactLearner(Learner):
@@ -148,6 +151,9 @@ class CompactLearner(Learner):
         model.clear(model.weightCol)
         return model
 
+    def fit_all(self, regressors: Sequence[Estimator]) -> list[Model]:
+        return self.binned.fit_nested(regressors) if self.binned.are_nested(regressors) else super().fit_all(regressors)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -165,7 +171,8 @@ class TrainingSet:
         return RentModel(self.encoder, self.learner.fit(regressor))
 
     def fit_all(self, regressors: Mapping[Hashable, Estimator]) -> dict[Hashable, RentModel]:
-        return dict(zip(regressors, in_parallel(self.vectors.sparkSession, self.fit, regressors.values())))
+        fitted = self.learner.fit_all(list(regressors.values()))
+        return {name: RentModel(self.encoder, model) for name, model in zip(regressors, fitted)}
 
 
 @contextmanager

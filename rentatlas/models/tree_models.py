@@ -3,7 +3,7 @@
 import json
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -60,6 +60,12 @@ class Node:
         for child in self.children:
             yield from child.walk()
 
+    def top(self, depth: int) -> "Node":
+        """The tree as it was when it had grown to this depth."""
+        if not depth:
+            return Node(self.place, self.sums)
+        return replace(self, children=tuple(child.top(depth - 1) for child in self.children))
+
 
 def as_spark_model(
     spark: SparkSession, regressor: Estimator, roots: Sequence[Node], weights: Sequence[float], slots: int

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentatlas.concurrency import in_parallel
 from rentatlas.models import histograms
 from rentatlas.models.dataset import LABEL
 from rentatlas.models.tree_models import TREE_MODELS, Node, as_spark_model
@@ -69,6 +70,27 @@ class BinnedRows:
             roots, weights = self._grow(self.blocks, regressor, range(trees)), [1.0] * trees
         return as_spark_model(self.spark, regressor, roots, weights, self._slots)
 
+    def are_nested(self, regressors: Sequence[Estimator]) -> bool:
+        """Whether these are forests that differ in nothing but their depth and number of trees."""
+        if not all(can_grow(each) and isinstance(each, RandomForestRegressor) for each in regressors):
+            return False
+        return len({(each.getSeed(), each.getBootstrap(), self._slots_per_split(each)) for each in regressors}) == 1
+
+    def fit_nested(self, forests: Sequence[RandomForestRegressor]) -> list[Model]:
+        """What :meth:`fit` gives for each of the forests that :meth:`are_nested`, with shared nodes totalled once.
+
+        A node's rows and slots follow from the seed, its tree's number and its place. A smaller forest is therefore
+        the top of the first trees of a larger one.
+        """
+        widest, depth = max(forests, key=lambda each: each.getNumTrees()), max(each.getMaxDepth() for each in forests)
+        grown = self._grow(self.blocks, widest.copy().setMaxDepth(depth), range(widest.getNumTrees()))
+
+        def model(forest: RandomForestRegressor) -> Model:
+            roots = [root.top(forest.getMaxDepth()) for root in grown[: forest.getNumTrees()]]
+            return as_spark_model(self.spark, forest, roots, [1.0] * len(roots), self._slots)
+
+        return in_parallel(self.spark, model, forests)
+
     def _boost(self, regressor: GBTRegressor) -> tuple[list[Node], list[float]]:
         """As in Spark ML, the first tree learns the label, and the others the gradient: twice what is left of it."""
         roots, weights, steps, cached = self._grow(self.blocks, regressor, [0]), [1.0], [], []

@@ -150,3 +150,20 @@ def test_totals_are_taken_input_by_input_and_keep_their_sum_when_a_square_overfl
     assert found[0].tolist() == [[0, 6, 2, 2, 2], [0, 20, 4, 6, 10], [0, 76, 8, 18, 50]]
     assert found[1].tolist() == [[4, 0, 2, 0, 2], [2e200, 0, 2, 0, 2e200], [np.inf, 0, 2, 0, np.inf]]
     assert not found[2].any()
+
+
+def test_forests_of_several_sizes_cost_no_more_passes_than_the_largest(prepared, monkeypatch):
+    forests, totals, nodes = {}, trees.BinnedRows._totals, []
+    monkeypatch.setattr(trees.BinnedRows, "_totals", lambda *ins: nodes.append(ins[-1]) or totals(*ins))
+    for shape in [(1, 4), (3, 2), (3, 4)]:
+        nodes.clear()
+        forests[shape] = prepared.fit(random_forest(*shape)).regressor
+    of_the_largest = nodes.copy()
+    nodes.clear()
+    together = prepared.fit_all({shape: random_forest(*shape) for shape in forests})
+    assert nodes == of_the_largest
+    for shape, alone in forests.items():
+        model = together[shape].regressor
+        assert (model.getMaxDepth(), model.getNumTrees, model.totalNumNodes) == (*shape, alone.totalNumNodes)
+        assert estimates(model, prepared.vectors) == pytest.approx(estimates(alone, prepared.vectors), rel=1e-12)
+    assert not prepared.learner.binned.are_nested([random_forest(seed=1), random_forest(seed=2)])
