@@ -33,10 +33,14 @@ class Sketch(NamedTuple):
     may_link: str
 
 
-def in_shared_buckets(postings: DataFrame) -> DataFrame:
-    """The rows whose ``bucket`` has another row. In a corpus of mostly unique texts these are few."""
-    shared = postings.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return join_summary(postings, shared, "bucket", "left_semi")
+def shared_buckets(postings: DataFrame, min_rows: int = 2) -> DataFrame:
+    """Each ``bucket`` with at least ``min_rows`` rows. In a corpus of mostly unique texts these are few."""
+    return postings.groupBy("bucket").count().where(F.col("count") >= min_rows).select("bucket")
+
+
+def in_shared_buckets(postings: DataFrame, min_rows: int = 2) -> DataFrame:
+    """The rows of the :func:`shared_buckets`."""
+    return join_summary(postings, shared_buckets(postings, min_rows), "bucket", "left_semi")
 
 
 def with_possible_partner(members: DataFrame, may_link: str) -> DataFrame:
@@ -65,20 +69,37 @@ class Buckets:
     def components(self, workspace: Workspace) -> UnionFind:
         if self.members.isEmpty():
             return UnionFind(workspace)
-        compared = workspace.save(self._verified(self._hub_pairs()))
+        sketches = self._sketches(workspace)
+        compared = workspace.save(self._verified(self._not_ruled_out(self._hub_pairs(), sketches)))
         sets = UnionFind(workspace, compared.where("linked"))
         contested = workspace.save(_contested(sets.find(self.members, "node", "label")))
         if not contested.isEmpty():
             known = compared.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-            pairs = self._pairs_across(contested, workspace).join(known, ["low", "high"], "left_anti")
+            pairs = self._pairs_across(contested, sketches, workspace).join(known, ["low", "high"], "left_anti")
             sets.union(compared.unionByName(workspace.save(self._verified(pairs))).where("linked"))
         return sets
 
     def links(self, workspace: Workspace) -> DataFrame:
         """Every linked pair ``(a, b)``, once. Unlike the components, these grow with the square of a group."""
-        pairs = self._pairs_across(_contested(self.members.withColumn("label", F.col("node"))), workspace)
+        contested = _contested(self.members.withColumn("label", F.col("node")))
+        pairs = self._pairs_across(contested, self._sketches(workspace), workspace)
         return workspace.save(self._verified(pairs)).where("linked").select("a", "b")
 
+    def _sketches(self, workspace: Workspace) -> DataFrame | None:
+        """The summaries of the texts in crowded buckets, if there is a sketch."""
+        if not self.sketch:
+            return None
+        crowded = in_shared_buckets(self.members, _WORTH_SKETCHING)
+        return workspace.save(self.sketch.summarise(self.texts.join(crowded, "node", "left_semi")))
+
+    def _not_ruled_out(self, pairs: DataFrame, sketches: DataFrame | None) -> DataFrame:
+        """The pairs, less those whose sketches show that they cannot link."""
+        if sketches is None:
+            return pairs
+        for end, side in (("a", "one"), ("b", "other")):
+            pairs = pairs.join(sketches.alias(side), F.col(end) == F.col(f"{side}.node"), "left")
+        return pairs.where(f"({self.sketch.may_link}) IS NOT FALSE").select("a", "b")
+
     def _hub_pairs(self) -> DataFrame:
         """Each member with the hub of each of its buckets. Hubs rank in one order, so these pairs form no cycle."""
         details = ["node", *self.members.drop("bucket", "node", "standing").columns]
@@ -87,12 +108,10 @@ class Buckets:
         spokes = spokes.where(f"one.node != other.node AND ({self.may_link})")
         return spokes.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
-    def _pairs_across(self, rows: DataFrame, workspace: Workspace) -> DataFrame:
+    def _pairs_across(self, rows: DataFrame, sketches: DataFrame | None, workspace: Workspace) -> DataFrame:
         """Possible links between different labels in a bucket. Pairs within its largest label are never formed."""
         conditions = ["other.is_inside OR one.label < other.label", self.may_link]
-        if self.sketch:
-            crowded = rows.where(F.col("everyone") >= _WORTH_SKETCHING)
-            sketches = workspace.save(self.sketch.summarise(self.texts.join(crowded, "node", "left_semi")))
+        if sketches is not None:
             rows = workspace.save(rows.join(sketches, "node", "left"))
             conditions.append(f"({self.sketch.may_link}) IS NOT FALSE")
         outsiders = rows.where(~F.col("is_inside"))

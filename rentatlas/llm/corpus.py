@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 _INPUTS = ("doc_id", "text", "source", "n_chars")
 
+# A Bloom filter with this many keys to a 64-bit word lets about one in eighteen other keys through.
+_KEYS_PER_FILTER_WORD = 8
+
+# The filter is broadcast, so it stops growing here. With more keys it only lets more of the others through.
+_MAX_FILTER_WORDS = 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -63,6 +69,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(keyed, F.bitwise_not(key) == F.col(inverse), how).drop(inverse)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key``, a 64-bit hash, occurs in ``wanted``, and some others, found without shuffling the rows.
+
+    Ahead of an exact join, this Bloom filter keeps most rows without a partner out of the shuffle. ``wanted`` is read
+    twice.
+    """
+    n_words = min(wanted.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(key, F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {start}) & 63))" for start in (52, 58)))
+    number, present = private_name("word"), private_name("bits")
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(present))
+    is_likely = (word == F.col(number)) & (bits.bitwiseAND(F.bitwise_not(present)) == 0)
+    return rows.join(F.broadcast(words), is_likely).drop(number, present)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_rows: int) -> DataFrame:
     """At most ``max_rows`` different texts, with their ``targets`` as an array of 0 and 1 named ``targets``.
 

@@ -13,8 +13,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentatlas.llm.buckets import Buckets, Sketch, in_shared_buckets
-from rentatlas.llm.corpus import join_summary, private_name
+from rentatlas.llm.buckets import Buckets, Sketch, shared_buckets
+from rentatlas.llm.corpus import join_summary, likely_among, private_name
 from rentatlas.llm.union_find import UnionFind
 from rentatlas.llm.workspace import Workspace
 
@@ -46,27 +46,15 @@ class LineSimilarity:
             raise ValueError("the threshold must lie in (0, 1], and the other settings must be positive")
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """``(node, copies, length, buckets)`` for ``(node, copies, line)``, with no shuffle if rows lie by node.
-
-        The minima of a line's opening are found first, and all later shingles are held against them. A new minimum
-        is then a rare event, which spares the processor most of its mispredicted branches.
-        """
-        orders, stride = self._orders(), _CHARACTER_BYTES * _SHINGLES_PER_ROW
-        opening = self._widened(lines, F.substring("line", 1, _SHINGLES_PER_ROW + self.shingle_length - 1))
-        opened = (
-            opening.withColumn("offset", F.lit(1))
-            .selectExpr("node", "copies", "line", *self._row_hashes())
-            .groupBy("node", "copies", "line")
-            .agg(*(F.expr(f"min(least({order})) AS {name}") for name, order in orders.items()))
-        )
-        first = F.when(F.col("last") > stride, 1 + stride).otherwise(1)
-        offsets = F.explode(F.sequence(first, "last", F.lit(stride)))
-        rest = self._widened(opened, F.col("line")).withColumn("offset", offsets)
-        minima = [f"min(least({name}, {order}))" for name, order in orders.items()]
+        """``(node, copies, length, buckets)`` for ``(node, copies, line)``, with no shuffle if rows lie by node."""
+        widened = lines.withColumn("wide", F.encode("line", "UTF-32"))
+        offsets = F.explode(F.sequence(F.lit(1), "last", F.lit(_CHARACTER_BYTES * _SHINGLES_PER_ROW)))
+        rows = widened.withColumn("last", self._last_offset(F.col("wide"))).withColumn("offset", offsets)
+        minima = [f"min(least({order}))" for order in self._orders()]
         bands = (minima[start : start + self.band_rows] for start in range(0, len(minima), self.band_rows))
         keys = (f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands))
         return (
-            rest.selectExpr("node", "copies", "last", *orders, *self._row_hashes())
+            rows.selectExpr("node", "copies", "last", *self._row_hashes())
             .groupBy("node")
             .agg(F.max("copies"), F.max("last"), F.expr(f"array({', '.join(keys)})"))
             .toDF("node", "copies", "length", "buckets")
@@ -102,21 +90,18 @@ class LineSimilarity:
     def _share(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _orders(self) -> dict[str, str]:
-        """For each value of the signature, a name and the SQL list of a row's hashes as it ranks them.
+    def _orders(self) -> list[str]:
+        """For each value of the signature, the SQL list of a row's hashes as it ranks them.
 
         Flipping fixed bits of a random hash reorders the shingles. Each row of a band leads with other bits.
         """
-        masks, orders = random.Random(self.seed), {}
+        masks, orders = random.Random(self.seed), []
         for band, row in product(range(self.bands), range(self.band_rows)):
             shift, mask = 40 * row // self.band_rows, masks.getrandbits(64) - 2**63
             ranks = (f"shiftleft(h{index}, {shift}) ^ {mask}L" for index in range(_SHINGLES_PER_ROW))
-            orders[f"least_{band}_{row}"] = ", ".join(ranks)
+            orders.append(", ".join(ranks))
         return orders
 
-    def _widened(self, rows: DataFrame, text: Column) -> DataFrame:
-        return rows.withColumn("wide", F.encode(text, "UTF-32")).withColumn("last", self._last_offset(F.col("wide")))
-
     def _row_hashes(self) -> list[str]:
         """SQL for the hashes of the shingles from ``offset`` on. The last shingle fills the rest of its row."""
         width = _CHARACTER_BYTES * self.shingle_length
@@ -159,8 +144,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         # The line that others vary is likely the one with the most copies, or else the shortest.
         standing = (F.shiftleft("copies", 20) - F.col("length")).alias("standing")
         postings = signed.select(F.explode("buckets").alias("bucket"), "node", standing)
-        members = workspace.save(in_shared_buckets(postings))
-        suspects = workspace.save(_suspects(occurrences, signed, members))
+        shared = workspace.save(shared_buckets(postings))
+        members = workspace.save(join_summary(likely_among(postings, shared, "bucket"), shared, "bucket"))
+        suspects = workspace.save(_suspects(occurrences, workspace.save(_suspect_nodes(signed, members))))
         texts = workspace.save(suspects.dropna(subset="line").groupBy("node").agg(F.first("line").alias("text")))
         buckets = Buckets(members, texts, similarity.is_linked, sketch=similarity.parity_sketch())
         components = buckets.components(workspace)
@@ -184,12 +170,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(has_content).withColumn("node", F.xxhash64("line"))
 
 
-def _suspects(occurrences: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
-    """The occurrences of lines that repeat or share a band. Only the latter keep their text."""
+def _suspect_nodes(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, is_member)`` of the lines that repeat or share a band."""
     repeated = signed.where(F.col("copies") > 1).select("node", F.lit(False).alias("is_member"))
     either = repeated.union(members.select("node", F.lit(True)))
-    nodes = either.groupBy("node").agg(F.max("is_member").alias("is_member"))
-    found = join_summary(occurrences, nodes, "node")
+    return either.groupBy("node").agg(F.max("is_member").alias("is_member"))
+
+
+def _suspects(occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The occurrences of these nodes. Only the members of a bucket keep their text."""
+    found = join_summary(likely_among(occurrences, nodes, "node"), nodes, "node")
     return found.select("node", "document", "position", F.when(F.col("is_member"), F.col("line")).alias("line"))
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rentatlas.llm import buckets
+from rentatlas.llm import buckets, corpus
 from rentatlas.llm.line_dedup import LineSimilarity, deduplicate_lines
 from rentatlas.llm.union_find import UnionFind
 from rentatlas.llm.workspace import Workspace
@@ -68,6 +68,27 @@ def test_large_groups_need_only_a_few_comparisons_per_line(spark, monkeypatch):
     assert sum(compared) < 4 * 800
 
 
+def test_lines_that_only_share_a_passage_are_told_apart_without_exact_comparisons(spark, monkeypatch):
+    rng, compared = random.Random(22), []
+    passage = prose(rng, 60)
+    lines = [f"{passage} {prose(rng, 15)}" for _ in range(200)]
+    verified = buckets.Buckets._verified
+    monkeypatch.setattr(buckets.Buckets, "_verified", lambda *ins: compared.append(ins[1].count()) or verified(*ins))
+    result = deduplicate_lines(documents(spark, [*lines, edited(rng, lines[7], 1)]))
+    assert rows_of(result, "doc_id", "text") == list(enumerate([*lines, ""]))
+    assert sum(compared) < 20
+
+
+@pytest.mark.parametrize("max_words, most_others", [(2**20, 1_000), (50, 3_000), (1, 10_000)])
+def test_the_filter_ahead_of_a_join_keeps_every_wanted_row_however_full(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(corpus, "_MAX_FILTER_WORDS", max_words)
+    rows = spark.range(11_000).withColumn("node", F.xxhash64("id"))
+    passed = corpus.likely_among(rows, rows.where("id < 1000").select("node"), "node")
+    ids = sorted(row.id for row in passed.collect())
+    assert passed.columns == rows.columns
+    assert ids[:1_000] == list(range(1_000)) and len(ids) <= 1_000 + most_others
+
+
 def test_null_ids_come_last_and_identical_rows_are_one_document(spark):
     docs = documents(spark, ["menu\nnull's own", "menu\nfive", "menu\nfive", "five\nsix"], [None, 5, 5, 6])
     expected = [(None, "null's own", 1), (5, "menu\nfive", 0), (5, "menu\nfive", 0), (6, "six", 1)]
