Read each incident file once in a refresh

Symptom: landing_to_star_refresh parsed every incident file ever landed in each refresh, and the new ones a second time to find their months.
Evidence: With 2 million listings and 1.5 million reports, five CSV scans read 3,879,638 rows and their steps took 13.7 JVM CPU seconds; the query read 20,324,519 rows and 304 MB.
Fix: A refresh stores the sums of its new reports per reported place and month in report_sums, and takes totals and late months from there; sums that an existing zone lacks are filled in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 1017 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.00 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4800 -> 3976 s, shuffle 0.19 -> 0.16 GB, spill 17.94 -> 17.63 GB, read 35.63 -> 23.54 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 2196 -> 2049 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.40 GB, longest task 86 -> 57 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from rentatlas.concurrency import run_together
 from rentatlas.formatted import incremental
-from rentatlas.formatted.reconcile import ListingFormatter
+from rentatlas.formatted.reconcile import REPORT_GROUP, ListingFormatter
 from rentatlas.formatted.summary import summarise
 from rentatlas.formatted.zone import FormattedZone
 from rentatlas.frames import small_frame
 from rentatlas.plans.format_job import skipped_files_table, skipped_folders_table
 from rentatlas.plans.kpi_job import store_star
 from rentatlas.schemas import INT, LONG, TEXT, record
-from rentatlas.sources.incidents import read_incident_files
+from rentatlas.sources.incidents import read_incident_files, summed_reports
 from rentatlas.sources.landing import AmendedLanding, LandingFiles
 from rentatlas.sources.listings import ListingTree, skip_reason, undated_folders
 from rentatlas.star.build import StarSchema, combined_rejects
@@ -35,6 +35,7 @@ _FEEDS = ("listings", "incidents")
 _COLLECTIONS = ("income", "income_lookup", "rent_lookup")
 
 _TAKEN = record(source=TEXT, file=TEXT, edition=LONG, reason=TEXT)
+_REPORT_SUMS = record(**dict.fromkeys(REPORT_GROUP, TEXT), n_incidents=TEXT)
 
 
 class Refresh:
@@ -53,6 +54,7 @@ class Refresh:
         self.taken = StoredTable(spark, f"{formatted}/taken_files", record(_TAKEN, refresh_no=INT))
         self.skipped_files = skipped_files_table(spark, formatted)
         self._undated = skipped_folders_table(spark, formatted)
+        self._report_sums = StoredTable(spark, f"{formatted}/report_sums", _REPORT_SUMS)
 
     def run(self, *, incidents_first: bool = True) -> None:
         """Apply what has landed since the last refresh, if anything has.
@@ -80,16 +82,16 @@ class Refresh:
         return small_frame(self.spark, rows, _TAKEN)
 
     def _apply(self, number: int, incidents_first: bool) -> None:
-        label, taken, new, reports = _label(number), self.taken.read(), defaultdict(list), []
+        label, taken, new, reports = _label(number), self.taken.read(), defaultdict(list), defaultdict(list)
         is_needed = F.col("reason").isNull() & ((F.col("refresh_no") == number) | (F.col("source") == "incidents"))
         for file in taken.where(is_needed).collect():
             if file.refresh_no == number:
                 new[file.source].append(file.file)
             if file.source == "incidents":
-                reports.append(file.file)
+                reports[_label(file.refresh_no)].append(file.file)
         logger.info("%s: %s", label, ", ".join(f"{len(paths)} files of {source}" for source, paths in new.items()))
         tree = ListingTree(self.spark, f"{self.landing.root}/listings", only=new["listings"])
-        landing = self.formatted.repaired(AmendedLanding(self.landing, incidents=self._reports(reports)))
+        landing = self.formatted.repaired(AmendedLanding(self.landing, incidents=self._summed(reports)))
         table, formatter = self.formatted.listings_table, ListingFormatter.of(landing)
 
         def add_listings() -> None:
@@ -103,7 +105,7 @@ class Refresh:
                 loaded = incremental.loaded_listings(table)
                 incremental.rebuild(table, formatter, loaded, overwrite=True, label=f"{label}-restated")
             elif number > 1 and new["incidents"]:
-                late_reports = self._reports(new["incidents"])
+                late_reports = self._report_sums.written_as(label)
                 incremental.restate_months(table, landing, late_reports, f"{label}-restated", formatter)
 
         def update_listings() -> None:
@@ -117,6 +119,14 @@ class Refresh:
         run_together(self.spark, update_listings, update_income, lambda: self._report_skips(number, tree, taken))
         refresh_star(self.formatted, self.star, label)
 
+    def _summed(self, paths_by_refresh: dict[str, list[str]]) -> DataFrame:
+        """The summed reports of these refreshes. Only the files of those without stored sums are read."""
+        stored = self._report_sums.history().labels
+        for label, paths in paths_by_refresh.items():
+            if label not in stored:
+                self._report_sums.append(summed_reports(self._reports(paths), REPORT_GROUP), label)
+        return self._report_sums.written_as(*paths_by_refresh)
+
     def _reports(self, paths: list[str]) -> DataFrame:
         located = [files.literal(f"{self.landing.root}/incidents/{path}") for path in paths]
         return read_incident_files(self.spark, located, **self.landing.csv_options)

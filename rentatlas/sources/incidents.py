@@ -13,6 +13,9 @@ from rentatlas.sources import ACCEPT_LATE_FILES
 
 _CSV_OPTIONS = {"header": "true", "sep": ",", "escape": '"', "recursiveFileLookup": "true"}
 
+# A plain decimal has at most nine digits.
+_LARGEST_COUNT = 999_999_999
+
 
 def read_incident_files(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """The ten text fields of every report under ``path``. ``options`` go to Spark's CSV reader."""
@@ -41,6 +44,18 @@ def incident_totals(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return typed_reports(by_spelling).groupBy(*keys).agg(F.sum("incidents").alias("incidents"))
 
 
+def summed_reports(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One report per raw text of the ``keys``, which together give the same :func:`incident_totals` as all reports.
+
+    A sum that is too large to be a readable count is divided among as many reports as it takes.
+    """
+    sums = incidents.groupBy(*keys).agg(total(_typed(schemas.INCIDENT_REPORT["n_incidents"])).alias("incidents"))
+    parts = sums.withColumn("part", F.explode(F.sequence(F.lit(0), F.expr(f"incidents DIV {_LARGEST_COUNT}"))))
+    remainder = F.col("incidents") % _LARGEST_COUNT
+    count = F.when(F.col("part") > 0, _LARGEST_COUNT).when(F.col("part") < 0, -_LARGEST_COUNT).otherwise(remainder)
+    return parts.select(*keys, count.cast("string").alias("n_incidents"))
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     return empty_to_null(text) if field.dataType == schemas.TEXT else truncated_decimal(text).cast(field.dataType)

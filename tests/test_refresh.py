@@ -10,7 +10,7 @@ from rentatlas.plans.refresh_job import Refresh
 from rentatlas.sources.landing import LandingFiles
 from rentatlas.star.build import StarSchema
 from rentatlas.star.tables import STAR_TABLES
-from tests.builders import land_documents, land_listings, land_lookups, land_reports, listing, report
+from tests.builders import frame, land_documents, land_listings, land_lookups, land_reports, listing, report
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -64,3 +64,38 @@ def test_a_refresh_with_both_feeds_totals_the_reports_once(spark, tmp_path, monk
         job.run()
         assert len(totalled) == number
     assert rows_of(job.formatted.listings, "incidents") == [(4,), (4,)]
+
+
+@pytest.fixture
+def formatting(spark, tmp_path, monkeypatch) -> Refresh:
+    """A refresh of ``tmp_path`` that ends with the formatted tables. Lookups and income have landed."""
+
+    def finish(formatted, star, label):
+        star.rejects.write(frame(spark, star.rejects.schema, []), overwrite=True, label=label)
+
+    monkeypatch.setattr(refresh_job, "refresh_star", finish)
+    land_lookups(tmp_path)
+    land_documents(tmp_path / "income/all.json", {"neigh_name ": "birch", "info": [{"year": 2016, "RFD": 70}]})
+    return Refresh(spark, str(tmp_path), f"{tmp_path}/formatted", f"{tmp_path}/star")
+
+
+def test_each_report_file_is_read_once_and_odd_reports_total_as_in_a_rebuild(spark, tmp_path, formatting, monkeypatch):
+    read, opened = Refresh._reports, []
+    monkeypatch.setattr(Refresh, "_reports", lambda job, paths: opened.extend(paths) or read(job, paths))
+    for lookup in ("rent_lookup", "income_lookup"):
+        land_documents(tmp_path / lookup / "unnamed.json", {"_id": "U"})
+    places = [listing(neighborhood=name) for name in ("Alder", "Birch", None)]
+    land_listings(tmp_path / "listings/2020_08_06_portal/a.parquet", *places)
+    # The broken and outsized values are made up for the test.
+    reports = [report(), report(), report(month="08", n_incidents="2.9"), report(year="?"), {}]
+    reports += [report(neighborhood=None, n_incidents="many"), report(neighborhood="", n_incidents=None)]
+    reports += [report(neighborhood="birch", n_incidents="999999999")] * 3
+    reports += [report(neighborhood="birch", district=None, n_incidents="-700000000")] * 2
+    for number, delivery in enumerate([reports, [], reports]):
+        land_reports(tmp_path / f"incidents/{number}.csv", *delivery)
+        formatting.run()
+
+    assert opened == ["0.csv", "1.csv", "2.csv"]
+    totals = rows_of(formatting.formatted.listings, "id_neighborhood", "incidents")
+    assert totals == [("A", 8), ("B", -2_800_000_000), ("B", 5_999_999_994), ("U", 0)]
+    assert_same_rows(formatting.formatted.listings, FormattedView(LandingFiles(spark, str(tmp_path))).listings)
