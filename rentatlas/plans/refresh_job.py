Leave freshly formatted months out of a restatement

Symptom: With listings applied first, landing_to_star_refresh formatted the new listings with all reports and then read and wrote them again when it restated the months of the late reports.
Evidence: With 2 million listings, the third refresh restated 1,399,011 recorded listings in 46 tasks and 9.5 JVM CPU seconds, and wrote 47 MB.
Fix: restate_months can be told which load already has the late reports, and then restates only months that another load holds, found from folder names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 1017 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.00 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4800 -> 3976 s, shuffle 0.19 -> 0.16 GB, spill 17.94 -> 17.63 GB, read 35.63 -> 23.54 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 2196 -> 2049 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.40 GB, longest task 86 -> 57 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -106,7 +106,9 @@ class Refresh:
                 incremental.rebuild(table, formatter, loaded, overwrite=True, label=f"{label}-restated")
             elif number > 1 and new["incidents"]:
                 late_reports = self._report_sums.written_as(label)
-                incremental.restate_months(table, landing, late_reports, f"{label}-restated", formatter)
+                incremental.restate_months(
+                    table, landing, late_reports, f"{label}-restated", formatter, fresh_load=label
+                )
 
         def update_listings() -> None:
             for step in (restate, add_listings) if incidents_first else (add_listings, restate):

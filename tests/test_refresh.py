@@ -99,3 +99,18 @@ def test_each_report_file_is_read_once_and_odd_reports_total_as_in_a_rebuild(spa
     totals = rows_of(formatting.formatted.listings, "id_neighborhood", "incidents")
     assert totals == [("A", 8), ("B", -2_800_000_000), ("B", 5_999_999_994), ("U", 0)]
     assert_same_rows(formatting.formatted.listings, FormattedView(LandingFiles(spark, str(tmp_path))).listings)
+
+
+@pytest.mark.parametrize("incidents_first", [True, False])
+def test_only_months_with_earlier_listings_are_restated(spark, tmp_path, formatting, incidents_first):
+    land_listings(tmp_path / "listings/2020_08_06_portal/a.parquet", listing(), listing(neighborhood=None))
+    land_reports(tmp_path / "incidents/none.csv")
+    formatting.run()
+    for folder in ("2020_08_13_portal", "2020_09_03_portal"):
+        land_listings(tmp_path / f"listings/{folder}/a.parquet", listing(), listing())
+    land_reports(tmp_path / "incidents/late.csv", report(), report(month="9", n_incidents="3"), report(month=None))
+    formatting.run(incidents_first=incidents_first)
+
+    history = formatting.formatted.listings_table.history()
+    assert history.partitions(history.labels["refresh-2-restated"]) == ["/year=2020/month=8"]
+    assert rows_of(formatting.formatted.listings, "month", "incidents") == [(8, 1)] * 3 + [(9, 3)] * 2
