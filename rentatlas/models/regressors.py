@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -197,11 +198,16 @@ def learner(
         with cached_vectors(usable, rows, stages) as vectors:
             yield Learner(vectors)
     else:
-        encoded = stages.transform(usable)
-        few = condensed(encoded, [f"{name}_index" for name in widths], [*numbers, LABEL])
+        encoded, indexes = stages.transform(usable), [f"{name}_index" for name in widths]
         assembly = vector_assembly(usable.sparkSession, widths, numbers)
-        with binned_rows(encoded, rows, widths, numbers, _row_hash()) as binned:
-            yield CompactLearner(encoded.select("features", LABEL), binned, few, assembly)
+        # Bin edges, bins and stand-ins each take a pass over these columns. On disk they leave the memory to the bins.
+        inputs = encoded.select(*indexes, *numbers, LABEL, _row_hash().alias("_hash")).persist(StorageLevel.DISK_ONLY)
+        try:
+            few = condensed(inputs, indexes, [*numbers, LABEL])
+            with binned_rows(inputs, rows, widths, numbers, F.col("_hash")) as binned:
+                yield CompactLearner(encoded.select("features", LABEL), binned, few, assembly)
+        finally:
+            inputs.unpersist()
 
 
 @contextmanager

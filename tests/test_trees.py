@@ -4,14 +4,18 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import functions as F
 
+from rentatlas.concurrency import session_setting
 from rentatlas.models import histograms, least_squares, trees
 from rentatlas.models.export import export_models
+from rentatlas.models.features import FeatureEncoder, is_usable
 from rentatlas.models.regressors import (
     DENSE_BINS_SETTING,
     LINEAR,
     RentModel,
     fit_model,
+    learner,
     random_forest,
     standard_regressors,
     training_set,
@@ -126,6 +130,29 @@ def test_least_squares_needs_few_vectors_for_the_model_of_all_rows(spark, monkey
     assert not model.isSet(model.weightCol) and not regressor.isSet(regressor.weightCol)
 
 
+def test_trees_and_least_squares_encode_each_row_once_nulls_and_repeats_included(spark):
+    rows = [dataset_row(size=float(size), price=20.0 * size) for size in range(30, 70)] * 2
+    rows += [dataset_row(id_neighborhood=None, neighborhood=None, status="", floor=None, price=700.0)]
+    unusable = [dataset_row(price=None), dataset_row(distance="far"), {}]
+    train, encodings = frame(spark, MODEL_DATASET, rows + unusable), spark.sparkContext.accumulator(0)
+    encoder, count = FeatureEncoder.fit(train)
+    counted = F.udf(lambda: encodings.add(1) or True, "boolean").asNondeterministic()
+    usable = encoder.prepare(train).where(is_usable()).where(counted())
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with (
+        session_setting(spark, DENSE_BINS_SETTING, "0"),
+        learner(usable, count, encoder.vector_stages, encoder.widths, encoder.number_columns) as ready,
+    ):
+        stump = ready.fit(DecisionTreeRegressor(labelCol="price", maxDepth=0))
+        linear = ready.fit(standard_regressors()[LINEAR])
+    assert encodings.value == len(rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    vectors, prices = encoder.encode(train).where(is_usable()), sorted(row["price"] for row in rows)
+    assert estimates(stump, vectors) == pytest.approx(np.mean(prices))
+    assert estimates(linear, vectors) == pytest.approx(prices, rel=1e-4)
+
+
 @pytest.mark.parametrize("categories", [1, 7, 500])
 def test_stand_ins_keep_the_sums_and_products_of_all_rows(spark, monkeypatch, categories):
     def moments(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
